@@ -1,0 +1,116 @@
+"""Mini-batch training that needs one Spark job per epoch instead of one per mini-batch.
+
+The examples are dealt into random shards. In an epoch every shard runs mini-batch Adam from the same start,
+and the results are averaged (iterative parameter mixing: McDonald, Hall and Mann, 2010). The number of
+shards and their size both grow with the square root of the data, and a task streams its shard.
+"""
+
+from __future__ import annotations
+
+import logging
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from moodmill.models.classifier import Classifier
+from moodmill.operators.batching import SEED, random_draw
+from moodmill.operators.encoding import encode_examples
+from moodmill.sources.storage import cached
+from moodmill.training.adam import Learner, Schedule
+from moodmill.training.passes import TrainingSet, mini_batches
+
+log = logging.getLogger(__name__)
+
+# Up to this many examples make one shard.
+_SINGLE_SHARD = 2000
+
+
+@dataclass(frozen=True)
+class Recipe:
+    """How to train. A *step* is one update of every shard, from ``step_size`` of its examples."""
+
+    epochs: int = 3
+    lr: float = 0.03
+    step_size: int = 32
+    warmup_steps: int = 0
+    seed: int = SEED
+
+
+class Trained(NamedTuple):
+    """A model and its loss curve: ``epoch_no``, ``step_no``, ``n_examples`` and ``mean_loss`` of each step."""
+
+    model: Classifier
+    losses: pa.Table
+
+
+class Epoch(NamedTuple):
+    """A learner after one pass, and how many examples and how much loss each step of the pass had."""
+
+    learner: Learner
+    sizes: np.ndarray
+    losses: np.ndarray
+
+
+def train_classifier(
+    examples: DataFrame, identity: Sequence[str], model: Classifier, recipe: Recipe = Recipe()
+) -> Trained:
+    """Fine-tune all of a model's weights on examples with a ``sentence`` and a ``gt``.
+
+    The ``identity`` columns decide an example's shard and its place there, so the result depends on neither
+    the order of the input nor the size of the cluster.
+    """
+    drawn = examples.select("sentence", "gt", random_draw(identity, recipe.seed).alias("draw"))
+    learner, curve = Learner(model), []
+    with cached(encode_examples(drawn, model.encoder)) as encoded:
+        n_examples = encoded.count()
+        n_shards = count_shards(n_examples)
+        n_steps = math.ceil(n_examples / n_shards / recipe.step_size)
+        schedule = Schedule(recipe.lr, recipe.warmup_steps, recipe.epochs * n_steps)
+        dealt = encoded.repartition(n_shards, "draw").sortWithinPartitions("draw").drop("draw")
+        with cached(dealt) as shards:
+            for epoch_no in range(recipe.epochs if n_examples else 0):
+                first_step = learner.steps
+                learner, sizes, losses = averaged_pass(
+                    TrainingSet(shards, n_shards), learner, schedule.rate, recipe.step_size, n_steps
+                )
+                for step_no, (size, loss) in enumerate(zip(sizes, losses / sizes), first_step):
+                    log.debug("step %d: loss %.4f", step_no, loss)
+                    curve.append((epoch_no, step_no, int(size), loss))
+                log.info("epoch %d: loss %.4f", epoch_no, losses.sum() / n_examples)
+    schema = pa.schema({"epoch_no": "int32", "step_no": "int64", "n_examples": "int64", "mean_loss": "double"})
+    return Trained(learner.model, pa.Table.from_struct_array(pa.array(curve, pa.struct(schema))))
+
+
+def count_shards(n_examples: float) -> int:
+    return max(1, math.ceil(math.sqrt(n_examples / _SINGLE_SHARD)))
+
+
+def averaged_pass(
+    shards: TrainingSet, start: Learner, rate: Callable[[int], float], step_size: int, n_steps: int
+) -> Epoch:
+    """Let every shard learn from each of its examples once, and average the learners by their examples.
+
+    ``n_steps`` is what a shard of average size needs. A larger one books its surplus on the last step.
+    """
+    n_parameters = len(start.model.parameters)
+
+    def learn_from_shard(shared: Learner, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        learner = shared.copy()
+        sizes, losses = np.zeros((2, n_steps))
+        for index, (encodings, gt) in enumerate(mini_batches(batches, step_size)):
+            step = min(index, n_steps - 1)
+            losses[step] += len(gt) * learner.learn(encodings, gt, rate(shared.steps + step))
+            sizes[step] += len(gt)
+        change = learner.model.parameters - shared.model.parameters
+        return np.concatenate([sizes, losses, sizes.sum() * change, sizes.sum() * learner.moments.ravel()])
+
+    sums = shards.add_up(learn_from_shard, start, 2 * n_steps + 3 * n_parameters)
+    sizes, losses, state = np.split(sums, [n_steps, 2 * n_steps])
+    state = state.reshape(3, n_parameters) / sizes.sum()
+    model = start.model.with_parameters(start.model.parameters + state[0])
+    return Epoch(Learner(model, state[1:], start.steps + n_steps), sizes, losses)

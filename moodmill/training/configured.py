@@ -1,0 +1,87 @@
+"""Many independent training runs at once, each with one update per mini-batch."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from moodmill.models.classifier import Classifier
+from moodmill.models.sequences import Sequences, rows_to_arrow
+from moodmill.models.store import MEMBER_SCHEMA
+from moodmill.operators.batching import replay_epochs
+from moodmill.sharing import share
+from moodmill.sources.storage import task_count
+from moodmill.training.adam import Learner, Schedule
+
+
+class _Run(NamedTuple):
+    config_id: int
+    model_name: str
+    epochs: int
+    batches_per_epoch: int
+    num_warmup_steps: int
+    lr: float
+    max_length: int
+    add_special_tokens: bool
+    n_batches: int
+
+
+def train_runs(batches: DataFrame, models: Mapping[str, Classifier]) -> DataFrame:
+    """Train every run of :func:`~moodmill.operators.run_configs.run_batches` as it is configured.
+
+    One row per run: ``config_id``, its model as a member of a collection, ``n_steps`` per epoch and the
+    ``epoch_losses``. Each step of a run needs the weights of the step before, so the runs are what is spread
+    over the cluster. Spark sorts the steps, and a task streams through them holding one model at a time.
+    """
+    spark = batches.sparkSession
+    shared = share(spark, dict(models))
+
+    def train(arrow_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run, stretches in groupby(_stretches(arrow_batches), itemgetter(0)):
+            yield _train_run(run, shared.value[run.model_name], map(itemgetter(1), stretches))
+
+    return (
+        replay_epochs(batches.repartition(task_count(spark), "config_id"), F.col("epochs"))
+        .sortWithinPartitions("config_id", "step_no")
+        .select(*_Run._fields, "tokens", "gts")
+        .mapInArrow(train, f"config_id bigint, {MEMBER_SCHEMA}, n_steps bigint, epoch_losses array<double>")
+    )
+
+
+def _stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[_Run, pa.RecordBatch]]:
+    """Cut Arrow batches wherever another run begins."""
+    for batch in batches:
+        start = 0
+        for stop in pc.run_end_encode(batch["config_id"]).run_ends.to_pylist():
+            yield _Run(*(batch[name][start].as_py() for name in _Run._fields)), batch[start:stop]
+            start = stop
+
+
+def _train_run(run: _Run, start: Classifier, stretches: Iterable[pa.RecordBatch]) -> pa.RecordBatch:
+    learner = Learner(start.with_encoding(max_length=run.max_length, add_special_tokens=run.add_special_tokens))
+    schedule = Schedule(run.lr, run.num_warmup_steps, run.epochs * run.batches_per_epoch)
+    losses = [0.0] * run.epochs
+    for stretch in stretches:
+        encodings = learner.model.encoder.encode_tokens(Sequences.from_arrow(stretch["tokens"].flatten()))
+        gts = Sequences.from_arrow(stretch["gts"])
+        for first, stop in zip(gts.offsets, gts.offsets[1:]):
+            step = learner.steps
+            loss = learner.learn(encodings.slice(first, stop), gts.values[first:stop], schedule.rate(step))
+            losses[step // run.n_batches] += loss
+    return pa.record_batch(
+        {
+            "config_id": [run.config_id],
+            "max_length": pa.array([run.max_length], pa.int32()),
+            "add_special_tokens": [run.add_special_tokens],
+            "parameters": rows_to_arrow(learner.model.parameters[None]),
+            "n_steps": [run.n_batches],
+            "epoch_losses": [[loss / run.n_batches for loss in losses]],
+        }
+    )

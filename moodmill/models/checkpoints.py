@@ -1,0 +1,117 @@
+"""Transformer models in the folder layout in which they are commonly published.
+
+A checkpoint folder holds its tokenizer as the fastBPE files ``vocab.txt`` and ``bpe.codes``, and either
+
+* ``config.json`` and ``model.safetensors`` of a RoBERTa sequence classifier, which can be scored and trained;
+* or ``model.onnx``, an export of any architecture, which can only be scored.
+"""
+
+from __future__ import annotations
+
+import json
+from functools import cached_property
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import SparkSession
+
+from moodmill.models.classifier import Tensors
+from moodmill.models.sequences import Sequences
+from moodmill.models.tokenizer import END, PAD, START, UNKNOWN, WORD_END, Encoder, Tokenizer
+from moodmill.models.transformer import TransformerClassifier
+from moodmill.sources.storage import Location
+
+# A weights file is handed to every executor, and so may be no larger than this.
+MAX_WEIGHTS_BYTES = 1 << 30
+
+# In fastBPE files the special pieces take the first ids, and a suffix marks the pieces that don't end a word.
+_SPECIAL_PIECES = (START, PAD, END, UNKNOWN)
+_CONTINUES = "@@"
+
+_OPTIONS = ("num_hidden_layers", "num_attention_heads", "layer_norm_eps")
+_FLOAT_TYPES = {"F16": "<f2", "F32": "<f4", "F64": "<f8"}
+
+
+class ExportedModel:
+    """An ONNX graph from ``input_ids`` and ``attention_mask`` to logits. Needs ``onnxruntime`` on the executors."""
+
+    def __init__(self, encoder: Encoder, graph: bytes):
+        self.encoder = encoder
+        self.graph = graph
+
+    def __reduce__(self):
+        return type(self), (self.encoder, self.graph)
+
+    def logits(self, encodings: Sequences) -> np.ndarray:
+        return encodings.map_by_length(self._run).astype(np.float64)
+
+    def _run(self, encodings: Sequences) -> np.ndarray:
+        tokenizer = self.encoder.tokenizer
+        rows, mask = encodings.padded(tokenizer.pad)
+        known = {"input_ids": tokenizer.token_ids[rows], "attention_mask": mask, "token_type_ids": 0 * rows}
+        inputs = {wanted.name: known[wanted.name].astype(np.int64) for wanted in self._session.get_inputs()}
+        return self._session.run(None, inputs)[0]
+
+    @cached_property
+    def _session(self):
+        import onnxruntime
+
+        # Spark already runs one task per core.
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = 1
+        return onnxruntime.InferenceSession(self.graph, options, providers=["CPUExecutionProvider"])
+
+
+def is_checkpoint(spark: SparkSession, folder: str) -> bool:
+    return (Location(spark, folder) / "vocab.txt").exists()
+
+
+def read_exported_model(spark: SparkSession, folder: str) -> ExportedModel | None:
+    """The ONNX export in a checkpoint folder, if there is one."""
+    checkpoint = Location(spark, folder)
+    if not (checkpoint / "model.onnx").exists():
+        return None
+    return ExportedModel(Encoder(_read_tokenizer(checkpoint)), _read_weights_file(checkpoint / "model.onnx"))
+
+
+def read_checkpoint(spark: SparkSession, folder: str) -> TransformerClassifier:
+    checkpoint = Location(spark, folder)
+    config = (checkpoint / "config.json").read_json()
+    if (config.get("model_type"), config.get("hidden_act")) != ("roberta", "gelu"):
+        raise ValueError(f"{folder} is no RoBERTa model with GELU; export it as model.onnx to score with it")
+    tensors = _parse_safetensors(_read_weights_file(checkpoint / "model.safetensors"))
+    if "classifier.out_proj.weight" not in tensors:
+        raise ValueError(f"the model in {folder} has no classification head")
+    used = {name: tensor for name, tensor in tensors.items() if ".pooler." not in name}
+    options = {name: config[name] for name in _OPTIONS}
+    return TransformerClassifier(Encoder(_read_tokenizer(checkpoint)), used, **options)
+
+
+def _read_weights_file(file: Location) -> bytes:
+    if file.size() > MAX_WEIGHTS_BYTES:
+        raise ValueError(f"{file.path} is larger than {MAX_WEIGHTS_BYTES:,} bytes, too large to broadcast")
+    return file.read_bytes()
+
+
+def _parse_safetensors(content: bytes) -> Tensors:
+    """The floating-point tensors of a file: an 8-byte length, a JSON index of that length, then the numbers."""
+    body = 8 + int.from_bytes(content[:8], "little")
+    numbers = memoryview(content)[body:]
+    return {
+        name: np.frombuffer(numbers[slice(*entry["data_offsets"])], number_type).reshape(entry["shape"])
+        for name, entry in json.loads(content[8:body]).items()
+        if (number_type := _FLOAT_TYPES.get(entry.get("dtype")))
+    }
+
+
+def _read_tokenizer(checkpoint: Location) -> Tokenizer:
+    def fields(name: str) -> list[list[str]]:
+        return [line.decode().split(" ") for line in (checkpoint / name).read_bytes().splitlines() if line]
+
+    spelled = (line[0] for line in fields("vocab.txt"))
+    pieces = [piece.removesuffix(_CONTINUES) if piece.endswith(_CONTINUES) else piece + WORD_END for piece in spelled]
+    pieces = [*_SPECIAL_PIECES, *pieces]
+    pairs = fields("bpe.codes")
+    sides = {"left_piece": [pair[0] for pair in pairs], "right_piece": [pair[1] for pair in pairs]}
+    vocabulary = pa.table({"token_id": range(len(pieces)), "piece": pieces})
+    return Tokenizer(vocabulary, pa.table({"merge_rank": range(len(pairs)), **sides}))

@@ -7,7 +7,7 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
-from typing import ClassVar
+from typing import ClassVar, Protocol
 
 import numpy as np
 
@@ -20,6 +20,15 @@ Tensors = dict[str, np.ndarray]
 Backward = Callable[[np.ndarray], Tensors]
 
 
+class Scorer(Protocol):
+    """All that scoring needs. Any picklable object with these two members can score a table or stream."""
+
+    encoder: Encoder
+
+    def logits(self, encodings: Sequences) -> np.ndarray:
+        """One row of logits per encoding."""
+
+
 class Classifier(ABC):
     """A text encoder and named tensors that map its encodings to logits.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 
@@ -44,6 +46,25 @@ class Sequences:
         wrapped.values[np.arange(len(self.values)) + 2 * self.owners() + 1] = self.values
         return wrapped
 
+    def padded(self, filler: int) -> tuple[np.ndarray, np.ndarray]:
+        """A matrix with a row per sequence and at least one column, and the mask of its own values."""
+        mask = np.arange(self.lengths.max(initial=1)) < self.lengths[:, None]
+        matrix = np.full(mask.shape, filler)
+        matrix[mask] = self.values
+        return matrix, mask
+
+    def map_by_length(self, function: Callable[[Sequences], np.ndarray], max_values: int = 2048) -> np.ndarray:
+        """Apply a function that gives a row per sequence to small groups of equal length, which need no padding."""
+        groups = []
+        for length in np.unique(self.lengths):
+            alike = np.flatnonzero(self.lengths == length)
+            size = max(1, max_values // max(1, length))
+            groups += np.split(alike, range(size, len(alike), size))
+        if not groups:
+            return function(self)
+        rows = np.concatenate([function(self.take(group)) for group in groups])
+        return rows[np.argsort(np.concatenate(groups))]
+
     def owners(self) -> np.ndarray:
         """For each value, the index of its sequence."""
         return np.repeat(np.arange(len(self)), self.lengths)

@@ -17,14 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.models.bag_of_tokens import LinearClassifier, NetworkClassifier
-from moodmill.models.classifier import Classifier, unflatten
+from moodmill.models.checkpoints import is_checkpoint, read_checkpoint, read_exported_model
+from moodmill.models.classifier import Classifier, Scorer, unflatten
 from moodmill.models.tokenizer import Encoder, Tokenizer
+from moodmill.models.transformer import TransformerClassifier
 from moodmill.sources.commits import Commits
 from moodmill.sources.storage import Location
 
 MEMBER_SCHEMA = "max_length int, add_special_tokens boolean, parameters array<double>"
 
-_KINDS = {kind.kind: kind for kind in (LinearClassifier, NetworkClassifier)}
+_KINDS = {kind.kind: kind for kind in (LinearClassifier, NetworkClassifier, TransformerClassifier)}
 _FILES = ("model.json", "parameters.parquet", "vocab_pieces.parquet", "bpe_merges.parquet")
 
 
@@ -48,9 +50,11 @@ def save_models(members: DataFrame, key: str, template: Classifier, folder: str)
 
 
 def load_model(spark: SparkSession, folder: str, member: str | int | None = None) -> Classifier:
-    """Load the model in a folder, or one ``member`` of the collection in it."""
+    """Load the model in a folder, one ``member`` of the collection in it, or a published checkpoint."""
     saved = Commits(spark, folder).latest()
     if saved is None:
+        if is_checkpoint(spark, folder):
+            return read_checkpoint(spark, folder)
         raise FileNotFoundError(f"no model has been saved in {folder}")
     members = saved / "members"
     if members.exists() == (member is None):
@@ -68,6 +72,11 @@ def load_model(spark: SparkSession, folder: str, member: str | int | None = None
     return model.with_parameters(pa.array(row.parameters).to_numpy())
 
 
+def load_scorer(spark: SparkSession, folder: str) -> Scorer:
+    """Load a model only to score with it: its ONNX export if the folder has one, as that runs fastest."""
+    return read_exported_model(spark, folder) or load_model(spark, folder)
+
+
 def write_model(folder: Location, model: Classifier) -> None:
     """Write a model's files into a commit that is being drafted."""
     encoder = model.encoder

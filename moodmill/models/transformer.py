@@ -1,0 +1,171 @@
+"""A transformer classifier in the layout of RoBERTa (Liu et al., 2019), under its published tensor names.
+
+Each layer returns its output together with the function that carries errors back through it. Dropout is
+left out, so that a task that is run again computes the same update.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterable
+from functools import partial
+
+import numpy as np
+
+from moodmill.models.classifier import Backward, Classifier, Tensors
+from moodmill.models.sequences import Sequences
+
+Step = tuple[np.ndarray, Callable[[np.ndarray], np.ndarray]]
+Layer = Callable[[np.ndarray], Step]
+
+# The error function to within 1.5e-7: formula 7.1.26 of Abramowitz and Stegun, highest power first.
+_ERF_SCALE = 0.3275911
+_ERF_POLYNOMIAL = (1.061405429, -1.453152027, 1.421413741, -0.284496736, 0.254829592, 0.0)
+
+
+class TransformerClassifier(Classifier):
+    """Takes the options ``num_hidden_layers``, ``num_attention_heads`` and ``layer_norm_eps``."""
+
+    kind = "transformer"
+
+    def logits(self, encodings: Sequences) -> np.ndarray:
+        return encodings.map_by_length(lambda alike: self.forward(alike)[0])
+
+    def forward(self, encodings: Sequences) -> tuple[np.ndarray, Backward]:
+        pad = self.encoder.tokenizer.pad
+        rows, mask = encodings.padded(pad)
+        layers = _Layers(self.tensors, mask, self.options["num_attention_heads"], self.options["layer_norm_eps"])
+        stack = [partial(layers.embed, "roberta.embeddings", pad + 1), partial(layers.norm, "roberta.embeddings")]
+        for layer_no in range(self.options["num_hidden_layers"]):
+            stack += layers.block(f"roberta.encoder.layer.{layer_no}")
+        head = [partial(layers.dense, "classifier.dense"), _tanh, partial(layers.dense, "classifier.out_proj")]
+        logits, back = _chain([*stack, _first_token, *head], rows)
+
+        def backward(errors: np.ndarray) -> Tensors:
+            back(errors)
+            return layers.gradients
+
+        return logits, backward
+
+
+class _Layers:
+    """The layers that have weights, for one padded batch. Going back through them fills ``gradients``."""
+
+    def __init__(self, tensors: Tensors, mask: np.ndarray, n_heads: int, epsilon: float):
+        self.tensors, self.mask, self.n_heads, self.epsilon = tensors, mask, n_heads, epsilon
+        self.gradients = {}
+
+    def block(self, name: str) -> list[Layer]:
+        attention = [
+            partial(self.attend, f"{name}.attention.self"),
+            partial(self.dense, f"{name}.attention.output.dense"),
+        ]
+        widen, narrow = (partial(self.dense, f"{name}.{part}.dense") for part in ("intermediate", "output"))
+        return [
+            partial(_residual, attention),
+            partial(self.norm, f"{name}.attention.output"),
+            partial(_residual, [widen, _gelu, narrow]),
+            partial(self.norm, f"{name}.output"),
+        ]
+
+    def embed(self, name: str, first_position: int, rows: np.ndarray) -> Step:
+        positions = np.broadcast_to(first_position + np.arange(rows.shape[1]), rows.shape)
+        lookups = {"word": rows, "position": positions, "token_type": np.zeros_like(rows)}
+        indexes = {f"{name}.{kind}_embeddings.weight": index for kind, index in lookups.items()}
+
+        def back(errors: np.ndarray) -> np.ndarray:
+            per_token = errors.reshape(rows.size, errors.shape[-1])
+            for table, index in indexes.items():
+                tokens = Sequences(index.ravel(), np.ones(rows.size, np.int64))
+                self.gradients[table] = tokens.spread_rows(per_token, len(self.tensors[table]))
+            return errors
+
+        return sum(self.tensors[table][index] for table, index in indexes.items()), back
+
+    def dense(self, name: str, inputs: np.ndarray) -> Step:
+        weight = self.tensors[f"{name}.weight"]
+        flat = inputs.reshape(-1, weight.shape[1])
+
+        def back(errors: np.ndarray) -> np.ndarray:
+            errors = errors.reshape(-1, len(weight))
+            self.gradients |= {f"{name}.weight": errors.T @ flat, f"{name}.bias": errors.sum(axis=0)}
+            return (errors @ weight).reshape(inputs.shape)
+
+        return (flat @ weight.T + self.tensors[f"{name}.bias"]).reshape(*inputs.shape[:-1], len(weight)), back
+
+    def norm(self, name: str, inputs: np.ndarray) -> Step:
+        gain, bias = f"{name}.LayerNorm.weight", f"{name}.LayerNorm.bias"
+        centred = inputs - _mean(inputs)
+        spread = np.sqrt(_mean(centred**2) + self.epsilon)
+        unit = centred / spread
+
+        def back(errors: np.ndarray) -> np.ndarray:
+            self.gradients |= {gain: (errors * unit).sum(axis=(0, 1)), bias: errors.sum(axis=(0, 1))}
+            scaled = errors * self.tensors[gain]
+            return (scaled - _mean(scaled) - unit * _mean(scaled * unit)) / spread
+
+        return unit * self.tensors[gain] + self.tensors[bias], back
+
+    def attend(self, name: str, inputs: np.ndarray) -> Step:
+        size, length, width = inputs.shape
+        scale = 1 / math.sqrt(width // self.n_heads)
+
+        def split(joined: np.ndarray) -> np.ndarray:
+            return joined.reshape(size, length, self.n_heads, width // self.n_heads).swapaxes(1, 2)
+
+        def join(heads: np.ndarray) -> np.ndarray:
+            return heads.swapaxes(1, 2).reshape(inputs.shape)
+
+        projected, backs = zip(*(self.dense(f"{name}.{role}", inputs) for role in ("query", "key", "value")))
+        query, key, value = map(split, projected)
+        scores = np.where(self.mask[:, None, None, :], query @ key.mT * scale, np.finfo(np.float32).min)
+        shares = np.exp(scores - scores.max(axis=-1, keepdims=True))
+        shares /= shares.sum(axis=-1, keepdims=True)
+
+        def back(errors: np.ndarray) -> np.ndarray:
+            errors = split(errors)
+            by_share = errors @ value.mT
+            by_score = shares * (by_share - (by_share * shares).sum(axis=-1, keepdims=True)) * scale
+            by_role = by_score @ key, by_score.mT @ query, shares.mT @ errors
+            return sum(role_back(join(own)) for role_back, own in zip(backs, by_role))
+
+        return join(shares @ value), back
+
+
+def _chain(layers: Iterable[Layer], values: np.ndarray) -> Step:
+    backs = []
+    for layer in layers:
+        values, layer_back = layer(values)
+        backs.append(layer_back)
+
+    def back(errors: np.ndarray) -> np.ndarray:
+        for layer_back in reversed(backs):
+            errors = layer_back(errors)
+        return errors
+
+    return values, back
+
+
+def _residual(layers: Iterable[Layer], inputs: np.ndarray) -> Step:
+    outputs, back = _chain(layers, inputs)
+    return inputs + outputs, lambda errors: errors + back(errors)
+
+
+def _first_token(inputs: np.ndarray) -> Step:
+    return inputs[:, 0], lambda errors: np.pad(errors[:, None], ((0, 0), (0, inputs.shape[1] - 1), (0, 0)))
+
+
+def _tanh(inputs: np.ndarray) -> Step:
+    outputs = np.tanh(inputs)
+    return outputs, lambda errors: errors * (1 - outputs**2)
+
+
+def _gelu(inputs: np.ndarray) -> Step:
+    bell = np.exp(-(inputs**2) / 2)
+    tail = np.polyval(_ERF_POLYNOMIAL, 1 / (1 + _ERF_SCALE / math.sqrt(2) * np.abs(inputs))) * bell / 2
+    below = np.where(inputs < 0, tail, 1 - tail)
+    return inputs * below, lambda errors: errors * (below + inputs * bell / math.sqrt(2 * math.pi))
+
+
+def _mean(values: np.ndarray) -> np.ndarray:
+    return values.mean(axis=-1, keepdims=True)

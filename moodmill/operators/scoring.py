@@ -14,13 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.functions.parsing import evaluated_once
-from moodmill.models.classifier import Classifier
+from moodmill.models.classifier import Scorer
 from moodmill.models.sequences import Sequences, rows_to_arrow
 from moodmill.operators.metrics import predict_labels
 from moodmill.sharing import share
 
 
-def score_texts(examples: DataFrame, model: Classifier) -> DataFrame:
+def score_texts(examples: DataFrame, model: Scorer) -> DataFrame:
     """Add the ``logits`` and ``pred`` of each ``sentence``; nulls for a null one."""
     shared = share(examples.sparkSession, model)
 
@@ -32,7 +32,7 @@ def score_texts(examples: DataFrame, model: Classifier) -> DataFrame:
     return predict_labels(examples.withColumn("logits", evaluated_once(logits("sentence"))))
 
 
-def score_with_each(examples: DataFrame, models: Sequence[Classifier]) -> DataFrame:
+def score_with_each(examples: DataFrame, models: Sequence[Scorer]) -> DataFrame:
     """Add ``scores``, an array with a struct per model: its ``logits``, and whether the text was ``truncated``.
 
     Sentences must not be null. Models that share a tokenizer share the work of tokenizing.
@@ -56,7 +56,7 @@ def score_with_each(examples: DataFrame, models: Sequence[Classifier]) -> DataFr
     return scored.withColumn("scores", F.array(*(f"scores.{name}" for name in names)))
 
 
-def score_per_model(examples: DataFrame, models: Mapping[str | int, Classifier], name: str) -> DataFrame:
+def score_per_model(examples: DataFrame, models: Mapping[str | int, Scorer], name: str) -> DataFrame:
     """Like :func:`score_with_each`, but with a row per example and model, whose key is in column ``name``."""
     scored = score_with_each(examples, list(models.values()))
     rows = scored.select(*examples.columns, F.posexplode("scores").alias("model_no", "score"))
@@ -64,7 +64,7 @@ def score_per_model(examples: DataFrame, models: Mapping[str | int, Classifier],
     return predict_labels(rows.select(*examples.columns, key, "score.*"))
 
 
-def score_encodings(encoded: DataFrame, models: Sequence[Classifier], model_no: Column) -> DataFrame:
+def score_encodings(encoded: DataFrame, models: Sequence[Scorer], model_no: Column) -> DataFrame:
     """Add the ``logits`` and ``pred`` of each ``encoding``, under the one of ``models`` that its row names."""
     shared = share(encoded.sparkSession, list(models))
 

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.examples import is_topic_of, is_usable
 from moodmill.functions.logits import argmax, per_class
+from moodmill.models.classifier import Scorer
 from moodmill.models.pretrained import read_linear_model, read_network, weights_table
-from moodmill.models.store import save_model, save_models
+from moodmill.models.store import load_model, save_model, save_models
 from moodmill.operators.batching import usable_examples
-from moodmill.operators.messages import distinct_messages, message_examples
+from moodmill.operators.messages import EXAMPLE_KEY, distinct_messages, message_examples
 from moodmill.operators.ordering import Order
 from moodmill.operators.scoring import score_with_each
-from moodmill.plans import output_folder
+from moodmill.plans import model_folder, output_folder
 from moodmill.plans.inputs import deliveries, feedback_examples, labelled_documents, split_by_id, usable_feedback
 from moodmill.sources.storage import materialize
 from moodmill.sources.tables import local_table, read_table
@@ -26,6 +27,7 @@ from moodmill.training.stepped import SteppedRun
 
 FINETUNING = Schedule(lr=0.05, warmup_steps=4, total_steps=20)
 NETWORK_RECIPE = averaging.Recipe(step_size=128)
+TRANSFORMER_RECIPE = averaging.Recipe(epochs=2, lr=0.01, step_size=64, warmup_steps=5)
 
 # All topics side by side. Most of them share their low offsets, so a block is a single offset.
 _ACROSS_TOPICS = Order("msg_offset", ("partition_no", "topic", "pos"), block_bits=0)
@@ -123,9 +125,25 @@ def finetune_network(
     network = read_network(spark, data_dir)
     trained = averaging.train_classifier(usable_feedback(spark, data_dir, "train"), ["record_id"], network, recipe)
     save_model(spark, trained.model, f"{output_folder(spark, out_dir)}/model", losses=trained.losses)
-    scored = score_with_each(usable_feedback(spark, data_dir, "test"), [network, trained.model])
-    before, after = (argmax(F.col("scores")[index]["logits"]) for index in range(2))
-    return scored.select("record_id", "gt", before.alias("pred_before"), after.alias("pred_after"))
+    return _before_and_after(usable_feedback(spark, data_dir, "test"), ["record_id"], network, trained.model)
+
+
+def finetune_transformer(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_name: str,
+    models_dir: str | None = None,
+    recipe: averaging.Recipe = TRANSFORMER_RECIPE,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Fine-tune the named transformer on the train topics, save it, and predict the test topics before and after."""
+    folder = f"{output_folder(spark, out_dir)}/model"
+    pretrained = load_model(spark, model_folder(data_dir, models_dir, model_name))
+    trained = averaging.train_classifier(_topic_examples(spark, data_dir, "train"), EXAMPLE_KEY, pretrained, recipe)
+    save_model(spark, trained.model, folder, losses=trained.losses)
+    test = _topic_examples(spark, data_dir, "test")
+    return _before_and_after(test, EXAMPLE_KEY, pretrained, load_model(spark, folder))
 
 
 def train_classifier(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -160,11 +178,21 @@ def train_dense_classifier(spark: SparkSession, data_dir: str, *, dimensions: in
     return head.classify(vectors).drop("embedding")
 
 
+def _topic_examples(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
+    messages = distinct_messages(deliveries(spark, data_dir).where(is_topic_of(split)))
+    return usable_examples(message_examples(messages))
+
+
+def _before_and_after(examples: DataFrame, key: Sequence[str], before: Scorer, after: Scorer) -> DataFrame:
+    old, new = (argmax(F.col("scores")[index]["logits"]) for index in range(2))
+    scored = score_with_each(examples, [before, after])
+    return scored.select(*key, "gt", old.alias("pred_before"), new.alias("pred_after"))
+
+
 def _prepared_run(spark: SparkSession, data_dir: str, folder: str, schedule: Schedule) -> SteppedRun:
-    messages = distinct_messages(deliveries(spark, data_dir).where(is_topic_of("train")))
     run = SteppedRun(spark, folder)
     model = read_linear_model(spark, data_dir, "base")
-    run.prepare(usable_examples(message_examples(messages)), _ACROSS_TOPICS, model, schedule)
+    run.prepare(_topic_examples(spark, data_dir, "train"), _ACROSS_TOPICS, model, schedule)
     return run
 
 

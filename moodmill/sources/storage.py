@@ -44,6 +44,9 @@ class Location:
     def is_file(self) -> bool:
         return self._file_system.isFile(self._hadoop_path)
 
+    def size(self) -> int:
+        return self._file_system.getFileStatus(self._hadoop_path).getLen()
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the children that match a glob pattern; none if the folder is absent."""
         matches = self._file_system.globStatus((self / pattern)._hadoop_path) or []
@@ -139,3 +142,9 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
 def task_count(spark: SparkSession) -> int:
     """A partition count for work that is heavy for its bytes, which Spark would merge into too few tasks."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Deal a scan out to all cores if it has too few splits for the costly work on each row that follows."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)

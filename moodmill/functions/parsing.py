@@ -12,13 +12,3 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def utf8_text(content: Column) -> Column:
     """Bytes as text; null unless they are well-formed UTF-8."""
     return F.try_validate_utf8(content.cast("string"))
-
-
-def evaluated_once(value: Column) -> Column:
-    """The same value, for use in ``withColumn``, behind a one-row generator.
-
-    Spark copies a column's expression into every filter that it pushes down, which would parse the same
-    JSON once per condition. It does not push conditions on a generated column below the generator, while
-    conditions on other columns still reach the scan.
-    """
-    return F.explode(F.array(value))

@@ -48,5 +48,5 @@ class NetworkClassifier(Classifier):
 
 
 def _layer(inputs: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    # Unlike a BLAS product, einsum gives a row the same bits wherever it stands in the batch.
-    return np.einsum("ni,ui->nu", inputs, weights) + bias
+    # Unlike a BLAS product, einsum gives a contiguous row the same bits wherever it stands in the batch.
+    return np.einsum("ni,ui->nu", np.ascontiguousarray(inputs), weights) + bias

@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 
 from moodmill.models.classifier import Tensors
 from moodmill.models.sequences import Sequences
-from moodmill.models.tokenizer import END, PAD, START, UNKNOWN, WORD_END, Encoder, Tokenizer
+from moodmill.models.tokenizer import SPECIAL_PIECES, WORD_END, BytePairTokenizer, Encoder
 from moodmill.models.transformer import TransformerClassifier
 from moodmill.sources.storage import Location
 
@@ -25,7 +25,6 @@ from moodmill.sources.storage import Location
 MAX_WEIGHTS_BYTES = 1 << 30
 
 # In fastBPE files the special pieces take the first ids, and a suffix marks the pieces that don't end a word.
-_SPECIAL_PIECES = (START, PAD, END, UNKNOWN)
 _CONTINUES = "@@"
 
 _OPTIONS = ("num_hidden_layers", "num_attention_heads", "layer_norm_eps")
@@ -104,14 +103,14 @@ def _parse_safetensors(content: bytes) -> Tensors:
     }
 
 
-def _read_tokenizer(checkpoint: Location) -> Tokenizer:
+def _read_tokenizer(checkpoint: Location) -> BytePairTokenizer:
     def fields(name: str) -> list[list[str]]:
         return [line.decode().split(" ") for line in (checkpoint / name).read_bytes().splitlines() if line]
 
     spelled = (line[0] for line in fields("vocab.txt"))
     pieces = [piece.removesuffix(_CONTINUES) if piece.endswith(_CONTINUES) else piece + WORD_END for piece in spelled]
-    pieces = [*_SPECIAL_PIECES, *pieces]
+    pieces = [*SPECIAL_PIECES, *pieces]
     pairs = fields("bpe.codes")
     sides = {"left_piece": [pair[0] for pair in pairs], "right_piece": [pair[1] for pair in pairs]}
     vocabulary = pa.table({"token_id": range(len(pieces)), "piece": pieces})
-    return Tokenizer(vocabulary, pa.table({"merge_rank": range(len(pairs)), **sides}))
+    return BytePairTokenizer(vocabulary, pa.table({"merge_rank": range(len(pairs)), **sides}))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.models.bag_of_tokens import LinearClassifier, NetworkClassifier
-from moodmill.models.tokenizer import Encoder, Tokenizer
+from moodmill.models.tokenizer import BytePairTokenizer, Encoder, Tokenizer
 from moodmill.sources.storage import run_together
 from moodmill.sources.tables import collect_model_table, read_table
 
@@ -70,7 +70,7 @@ def _fetch(spark: SparkSession, data_dir: str, **weights: DataFrame) -> tuple:
     tables = {name: read_table(spark, data_dir, name) for name in ("vocab_pieces", "bpe_merges")} | weights
     fetches = (partial(collect_model_table, table, name) for name, table in tables.items())
     vocabulary, merges, *others = run_together(spark, *fetches)
-    return Tokenizer(vocabulary, merges), *others
+    return BytePairTokenizer(vocabulary, merges), *others
 
 
 def _by_row(tokenizer: Tokenizer, table: pa.Table, values: np.ndarray) -> np.ndarray:

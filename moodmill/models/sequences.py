@@ -46,6 +46,12 @@ class Sequences:
         wrapped.values[np.arange(len(self.values)) + 2 * self.owners() + 1] = self.values
         return wrapped
 
+    def distinct(self) -> Sequences:
+        """Each sequence's values, which must not be negative, sorted and without repeats."""
+        pairs = np.sort(self.owners() << 32 | self.values)
+        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+        return Sequences(pairs.astype(np.int32), np.bincount(pairs >> 32, minlength=len(self)))
+
     def padded(self, filler: int) -> tuple[np.ndarray, np.ndarray]:
         """A matrix with a row per sequence and at least one column, and the mask of its own values."""
         mask = np.arange(self.lengths.max(initial=1)) < self.lengths[:, None]
@@ -75,18 +81,21 @@ class Sequences:
 
     def sum_rows(self, table: np.ndarray) -> np.ndarray:
         """For each sequence, the sum of the rows of ``table`` that its values index."""
-        sums = np.zeros((len(self), table.shape[1]))
-        filled = self.lengths > 0
-        sums[filled] = np.add.reduceat(table.take(self.values, axis=0), self.offsets[:-1][filled])
-        return sums
+        filled = np.flatnonzero(self.lengths)
+        indexes, starts = self.values.astype(np.intp), self.offsets[filled]
+        # NumPy is several times faster on one long column than on many short rows.
+        sums = np.zeros((table.shape[1], len(self)))
+        for total, column in zip(sums, table.T):
+            total[filled] = np.add.reduceat(column[indexes], starts)
+        return sums.T
 
     def spread_rows(self, rows: np.ndarray, table_size: int) -> np.ndarray:
         """The transpose of :meth:`sum_rows`: a table in which each value has added its sequence's row."""
-        width = rows.shape[1]
-        cells = self.values[:, None].astype(np.int64) * width + np.arange(width)
-        amounts = np.repeat(rows, self.lengths, axis=0)
-        table = np.bincount(cells.ravel(), amounts.ravel(), table_size * width)
-        return table.astype(np.float64, copy=False).reshape(table_size, width)
+        indexes = self.values.astype(np.intp)
+        table = np.zeros((table_size, rows.shape[1]))
+        for column, amounts in zip(table.T, rows.T.astype(np.float64, copy=False)):
+            np.add.at(column, indexes, amounts.repeat(self.lengths))
+        return table
 
     def _gather(self, starts: np.ndarray, lengths: np.ndarray) -> Sequences:
         ends = np.cumsum(lengths)
@@ -97,3 +106,10 @@ class Sequences:
 def rows_to_arrow(matrix: np.ndarray, nulls: pa.Array | None = None) -> pa.ListArray:
     """One list per row of a matrix."""
     return Sequences(matrix.ravel(), np.full(len(matrix), matrix.shape[1])).to_arrow(nulls)
+
+
+def nest_like(lists: pa.Array, elements: pa.Array) -> pa.ListArray:
+    """Group ``elements``, one for each of ``lists.flatten()``, into lists of the same lengths."""
+    lengths = lists.value_lengths().fill_null(0).to_numpy()
+    offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
+    return pa.ListArray.from_arrays(offsets, elements, mask=lists.is_null())

@@ -5,8 +5,8 @@ even under a job that is loading it. A commit is self-contained::
 
     model.json             the kind of classifier, its tensors' shapes and its encoder settings
     parameters.parquet     the weights
-    vocab_pieces.parquet   the tokenizer's vocabulary
-    bpe_merges.parquet     the tokenizer's merges
+    vocab_pieces.parquet   the vocabulary of a byte-pair tokenizer
+    bpe_merges.parquet     its merges
     members/member=<key>   only in a collection: the weights and encoder settings of each member
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from moodmill.models.bag_of_tokens import LinearClassifier, NetworkClassifier
 from moodmill.models.checkpoints import is_checkpoint, read_checkpoint, read_exported_model
 from moodmill.models.classifier import Classifier, Scorer, unflatten
-from moodmill.models.tokenizer import Encoder, Tokenizer
+from moodmill.models.tokenizer import BytePairTokenizer, Encoder, HashingTokenizer
 from moodmill.models.transformer import TransformerClassifier
 from moodmill.sources.commits import Commits
 from moodmill.sources.storage import Location
@@ -27,7 +27,6 @@ from moodmill.sources.storage import Location
 MEMBER_SCHEMA = "max_length int, add_special_tokens boolean, parameters array<double>"
 
 _KINDS = {kind.kind: kind for kind in (LinearClassifier, NetworkClassifier, TransformerClassifier)}
-_FILES = ("model.json", "parameters.parquet", "vocab_pieces.parquet", "bpe_merges.parquet")
 
 
 def save_model(spark: SparkSession, model: Classifier, folder: str, **reports: pa.Table) -> None:
@@ -79,27 +78,38 @@ def load_scorer(spark: SparkSession, folder: str) -> Scorer:
 
 def write_model(folder: Location, model: Classifier) -> None:
     """Write a model's files into a commit that is being drafted."""
-    encoder = model.encoder
+    tokenizer = model.encoder.tokenizer
+    is_hashed = isinstance(tokenizer, HashingTokenizer)
     description = {
         "kind": model.kind,
         "shapes": model.shapes,
         "options": model.options,
-        "max_length": encoder.max_length,
-        "add_special_tokens": encoder.add_special_tokens,
+        "hashed_rows": len(tokenizer) if is_hashed else None,
+        "max_length": model.encoder.max_length,
+        "add_special_tokens": model.encoder.add_special_tokens,
     }
     (folder / "model.json").write_json(description)
     (folder / "parameters.parquet").write_arrow(pa.table({"value": model.parameters}))
-    (folder / "vocab_pieces.parquet").write_arrow(encoder.tokenizer.vocabulary)
-    (folder / "bpe_merges.parquet").write_arrow(encoder.tokenizer.merges)
+    if not is_hashed:
+        (folder / "vocab_pieces.parquet").write_arrow(tokenizer.vocabulary)
+        (folder / "bpe_merges.parquet").write_arrow(tokenizer.merges)
 
 
 def read_model(folder: Location) -> Classifier:
     """Read what :func:`write_model` wrote."""
-    present = folder.names()
-    if missing := [name for name in _FILES if name not in present]:
-        raise FileNotFoundError(f"the model in {folder.path} is incomplete: it lacks {', '.join(missing)}")
-    description = (folder / "model.json").read_json()
-    parameters, vocabulary, merges = ((folder / name).read_arrow() for name in _FILES[1:])
-    encoder = Encoder(Tokenizer(vocabulary, merges), description["max_length"], description["add_special_tokens"])
-    tensors = unflatten(parameters["value"].to_numpy(), description["shapes"])
+
+    def required(name: str) -> Location:
+        file = folder / name
+        if not file.exists():
+            raise FileNotFoundError(f"the model in {folder.path} is incomplete: it lacks {name}")
+        return file
+
+    description = required("model.json").read_json()
+    if description["hashed_rows"]:
+        tokenizer = HashingTokenizer(description["hashed_rows"])
+    else:
+        tables = (required(name).read_arrow() for name in ("vocab_pieces.parquet", "bpe_merges.parquet"))
+        tokenizer = BytePairTokenizer(*tables)
+    encoder = Encoder(tokenizer, description["max_length"], description["add_special_tokens"])
+    tensors = unflatten(required("parameters.parquet").read_arrow()["value"].to_numpy(), description["shapes"])
     return _KINDS[description["kind"]](encoder, tensors, **description["options"])

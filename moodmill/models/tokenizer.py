@@ -1,40 +1,44 @@
-"""A byte-pair tokenizer, and the settings that turn its tokens into a model's input."""
+"""Tokenizers, and the settings that turn their tokens into a model's input."""
 
 from __future__ import annotations
 
+import re
+import unicodedata
+import zlib
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from moodmill.models.sequences import Sequences
 
 # The special pieces of a vocabulary, and the suffix of a piece that ends a word.
-START, END, PAD, UNKNOWN = "<s>", "</s>", "<pad>", "<unk>"
+SPECIAL_PIECES = ("<s>", "<pad>", "</s>", "<unk>")
 WORD_END = "</w>"
 
 MAX_LENGTH = 32
 
+# A max_length that cuts nothing.
+UNLIMITED = 2**31 - 1
+
 _CACHED_WORDS = 200_000
+_TERM = re.compile(r"\w+|\S")
 
 
-class Tokenizer:
-    """Splits sentences at ASCII white space, and words into the pieces that ``merges`` builds.
+class Tokenizer(ABC):
+    """Splits sentences at ASCII white space, and each word into tokens.
 
-    ``vocabulary`` has the columns ``token_id`` and ``piece``; ``merges`` has ``merge_rank``, ``left_piece``
-    and ``right_piece``. Ids need not be dense, so inside the package a token is its *row*: its place among
-    the sorted ids. Models index their weights by row, and ``token_ids[row]`` gives the id back.
+    Ids need not be dense, so inside the package a token is its *row*: its place among the sorted ids. Models
+    index their weights by row, and ``token_ids[row]`` gives the id back. ``start``, ``pad``, ``end`` and
+    ``unknown`` are the rows of the special pieces.
     """
 
-    def __init__(self, vocabulary: pa.Table, merges: pa.Table):
-        self.vocabulary = vocabulary.sort_by("token_id")
-        self.merges = merges.sort_by("merge_rank")
-        self.token_ids = self.vocabulary["token_id"].to_numpy()
-        self.start, self.end, self.pad, self.unknown = map(self._special_row, (START, END, PAD, UNKNOWN))
-
-    def __reduce__(self):
-        return type(self), (self.vocabulary, self.merges)
+    def __init__(self, token_ids: np.ndarray, special_rows: list[int]):
+        self.token_ids = token_ids
+        self.start, self.pad, self.end, self.unknown = special_rows
 
     def __len__(self) -> int:
         return len(self.token_ids)
@@ -49,16 +53,42 @@ class Tokenizer:
         """
         words = pc.ascii_split_whitespace(sentences.fill_null(""))
         coded = words.flatten().dictionary_encode()
-        spellings = pa.array(map(self._cached_word_rows, coded.dictionary.to_pylist()), pa.list_(pa.int32()))
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        spellings = pa.array(list(map(self._cached_word_rows, distinct)), pa.list_(pa.int32()))
         by_word = Sequences.from_arrow(spellings).take(coded.indices.to_numpy())
-        bounds = by_word.offsets[words.offsets.to_numpy()]
-        return Sequences(by_word.values, bounds[1:] - bounds[:-1])
+        return Sequences(by_word.values, np.diff(by_word.offsets[words.offsets.to_numpy()]))
+
+    @abstractmethod
+    def _word_rows(self, word: str) -> list[int]:
+        """The tokens of one word. White space at either end of a sentence leaves an empty word."""
+
+    @cached_property
+    def _cached_word_rows(self):
+        return lru_cache(_CACHED_WORDS)(self._word_rows)
+
+
+class BytePairTokenizer(Tokenizer):
+    """Joins a word's characters into pieces by ``merges``, and looks the pieces up in ``vocabulary``.
+
+    The two tables have the columns of ``bpe_merges`` and ``vocab_pieces``.
+    """
+
+    def __init__(self, vocabulary: pa.Table, merges: pa.Table):
+        self.vocabulary = vocabulary.sort_by("token_id")
+        self.merges = merges.sort_by("merge_rank")
+        self._rows = {piece: row for row, piece in enumerate(self.vocabulary["piece"].to_numpy())}
+        pairs = zip(self.merges["left_piece"].to_numpy(), self.merges["right_piece"].to_numpy())
+        self._ranks = {pair: rank for rank, pair in enumerate(pairs)}
+        if missing := [piece for piece in SPECIAL_PIECES if piece not in self._rows]:
+            raise ValueError(f"the vocabulary lacks {', '.join(missing)}")
+        super().__init__(self.vocabulary["token_id"].to_numpy(), [self._rows[piece] for piece in SPECIAL_PIECES])
+
+    def __reduce__(self):
+        return type(self), (self.vocabulary, self.merges)
 
     def _word_rows(self, word: str) -> list[int]:
-        if not word:
-            return []
         ranks = self._ranks
-        pieces = [*word[:-1], word[-1] + WORD_END]
+        pieces = [*word[:-1], word[-1] + WORD_END] if word else []
         while pairs := [pair for pair in zip(pieces, pieces[1:]) if pair in ranks]:
             left, right = min(pairs, key=ranks.__getitem__)
             joined = pieces[:1]
@@ -70,24 +100,26 @@ class Tokenizer:
             pieces = joined
         return [self._rows.get(piece, self.unknown) for piece in pieces]
 
-    @cached_property
-    def _cached_word_rows(self):
-        return lru_cache(_CACHED_WORDS)(self._word_rows)
 
-    @cached_property
-    def _ranks(self) -> dict[tuple[str, str], int]:
-        pairs = zip(self.merges["left_piece"].to_pylist(), self.merges["right_piece"].to_pylist())
-        return {pair: rank for rank, pair in enumerate(pairs)}
+class HashingTokenizer(Tokenizer):
+    """Needs no vocabulary: hashes each term to one of ``size`` rows, and lists a text's rows once each.
 
-    @cached_property
-    def _rows(self) -> dict[str, int]:
-        return {piece: row for row, piece in enumerate(self.vocabulary["piece"].to_pylist())}
-
-    def _special_row(self, piece: str) -> int:
-        row = pc.index(self.vocabulary["piece"], piece).as_py()
-        if row < 0:
-            raise ValueError(f"the vocabulary lacks the special piece {piece}")
-        return row
+    A term is a run of letters and digits, or one other visible character, in lower case and composed form.
+    """
+
+    def __init__(self, size: int):
+        super().__init__(np.arange(size), list(range(len(SPECIAL_PIECES))))
+
+    def __reduce__(self):
+        return type(self), (len(self),)
+
+    def tokenize(self, sentences: pa.Array) -> Sequences:
+        return super().tokenize(sentences).distinct()
+
+    def _word_rows(self, word: str) -> list[int]:
+        terms = _TERM.findall(unicodedata.normalize("NFC", word).lower())
+        reserved = len(SPECIAL_PIECES)
+        return [reserved + zlib.crc32(term.encode()) % (len(self) - reserved) for term in terms]
 
 
 @dataclass(frozen=True)

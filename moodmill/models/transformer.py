@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 
-from moodmill.models.classifier import Backward, Classifier, Tensors
+from moodmill.models.classifier import Backward, Classifier, Tensors, unflatten
 from moodmill.models.sequences import Sequences
 
 Step = tuple[np.ndarray, Callable[[np.ndarray], np.ndarray]]
@@ -24,28 +24,39 @@ _ERF_POLYNOMIAL = (1.061405429, -1.453152027, 1.421413741, -0.284496736, 0.25482
 
 
 class TransformerClassifier(Classifier):
-    """Takes the options ``num_hidden_layers``, ``num_attention_heads`` and ``layer_norm_eps``."""
+    """Takes the options ``num_hidden_layers``, ``num_attention_heads``, ``layer_norm_eps`` and ``dtype``."""
 
     kind = "transformer"
 
     def logits(self, encodings: Sequences) -> np.ndarray:
-        return encodings.map_by_length(lambda alike: self.forward(alike)[0])
+        tensors = self._working_tensors()
+        return encodings.map_by_length(lambda alike: self._forward(tensors, alike)[0])
 
     def forward(self, encodings: Sequences) -> tuple[np.ndarray, Backward]:
-        pad = self.encoder.tokenizer.pad
+        return self._forward(self._working_tensors(), encodings)
+
+    def _working_tensors(self) -> Tensors:
+        return unflatten(self.parameters.astype(self.options.get("dtype", "float32")), self.shapes)
+
+    def _forward(self, tensors: Tensors, encodings: Sequences) -> tuple[np.ndarray, Backward]:
+        pad, n_blocks = self.encoder.tokenizer.pad, self.options["num_hidden_layers"]
         rows, mask = encodings.padded(pad)
-        layers = _Layers(self.tensors, mask, self.options["num_attention_heads"], self.options["layer_norm_eps"])
+        # An encoding without any token is read as one place of padding.
+        mask[:, 0] = True
+        layers = _Layers(tensors, mask, self.options["num_attention_heads"], self.options["layer_norm_eps"])
         stack = [partial(layers.embed, "roberta.embeddings", pad + 1), partial(layers.norm, "roberta.embeddings")]
-        for layer_no in range(self.options["num_hidden_layers"]):
-            stack += layers.block(f"roberta.encoder.layer.{layer_no}")
-        head = [partial(layers.dense, "classifier.dense"), _tanh, partial(layers.dense, "classifier.out_proj")]
-        logits, back = _chain([*stack, _first_token, *head], rows)
+        for block_no in range(n_blocks):
+            # The head reads only the first token, so the last block computes no other.
+            n_outputs = rows.shape[1] if block_no < n_blocks - 1 else 1
+            stack += layers.block(f"roberta.encoder.layer.{block_no}", n_outputs)
+        stack += [partial(layers.dense, "classifier.dense"), _tanh, partial(layers.dense, "classifier.out_proj")]
+        logits, back = _chain(stack, rows)
 
         def backward(errors: np.ndarray) -> Tensors:
-            back(errors)
+            back(errors[:, None].astype(logits.dtype))
             return layers.gradients
 
-        return logits, backward
+        return logits[:, 0].astype(np.float64), backward
 
 
 class _Layers:
@@ -55,32 +66,34 @@ class _Layers:
         self.tensors, self.mask, self.n_heads, self.epsilon = tensors, mask, n_heads, epsilon
         self.gradients = {}
 
-    def block(self, name: str) -> list[Layer]:
-        attention = [
-            partial(self.attend, f"{name}.attention.self"),
-            partial(self.dense, f"{name}.attention.output.dense"),
-        ]
-        widen, narrow = (partial(self.dense, f"{name}.{part}.dense") for part in ("intermediate", "output"))
+    def block(self, name: str, n_outputs: int) -> list[Layer]:
+        attend = partial(self.attend, f"{name}.attention.self", n_outputs)
+        parts = ("attention.output", "intermediate", "output")
+        mix, widen, narrow = (partial(self.dense, f"{name}.{part}.dense") for part in parts)
         return [
-            partial(_residual, attention),
+            partial(_residual, [attend, mix]),
             partial(self.norm, f"{name}.attention.output"),
             partial(_residual, [widen, _gelu, narrow]),
             partial(self.norm, f"{name}.output"),
         ]
 
     def embed(self, name: str, first_position: int, rows: np.ndarray) -> Step:
-        positions = np.broadcast_to(first_position + np.arange(rows.shape[1]), rows.shape)
-        lookups = {"word": rows, "position": positions, "token_type": np.zeros_like(rows)}
-        indexes = {f"{name}.{kind}_embeddings.weight": index for kind, index in lookups.items()}
+        names = [f"{name}.{kind}_embeddings.weight" for kind in ("word", "position", "token_type")]
+        words, positions, types = (self.tensors[table] for table in names)
+        used = slice(first_position, first_position + rows.shape[1])
+        if used.stop > len(positions):
+            raise ValueError(f"the model takes a max_length of at most {len(positions) - first_position}")
 
         def back(errors: np.ndarray) -> np.ndarray:
-            per_token = errors.reshape(rows.size, errors.shape[-1])
-            for table, index in indexes.items():
-                tokens = Sequences(index.ravel(), np.ones(rows.size, np.int64))
-                self.gradients[table] = tokens.spread_rows(per_token, len(self.tensors[table]))
+            tokens = Sequences(rows[self.mask], np.ones(self.mask.sum(), np.int64))
+            by_position, by_type = np.zeros_like(positions), np.zeros_like(types)
+            by_position[used] = errors.sum(axis=0)
+            by_type[0] = by_position.sum(axis=0)
+            by_word = tokens.spread_rows(errors[self.mask], len(words))
+            self.gradients.update(zip(names, (by_word, by_position, by_type)))
             return errors
 
-        return sum(self.tensors[table][index] for table, index in indexes.items()), back
+        return words[rows] + (positions[used] + types[0]), back
 
     def dense(self, name: str, inputs: np.ndarray) -> Step:
         weight = self.tensors[f"{name}.weight"]
@@ -106,19 +119,20 @@ class _Layers:
 
         return unit * self.tensors[gain] + self.tensors[bias], back
 
-    def attend(self, name: str, inputs: np.ndarray) -> Step:
-        size, length, width = inputs.shape
+    def attend(self, name: str, n_outputs: int, inputs: np.ndarray) -> Step:
+        size, _, width = inputs.shape
         scale = 1 / math.sqrt(width // self.n_heads)
 
         def split(joined: np.ndarray) -> np.ndarray:
-            return joined.reshape(size, length, self.n_heads, width // self.n_heads).swapaxes(1, 2)
+            return joined.reshape(*joined.shape[:2], self.n_heads, width // self.n_heads).swapaxes(1, 2)
 
         def join(heads: np.ndarray) -> np.ndarray:
-            return heads.swapaxes(1, 2).reshape(inputs.shape)
+            return heads.swapaxes(1, 2).reshape(size, heads.shape[2], width)
 
-        projected, backs = zip(*(self.dense(f"{name}.{role}", inputs) for role in ("query", "key", "value")))
+        sources = {"query": inputs[:, :n_outputs], "key": inputs, "value": inputs}
+        projected, backs = zip(*(self.dense(f"{name}.{role}", source) for role, source in sources.items()))
         query, key, value = map(split, projected)
-        scores = np.where(self.mask[:, None, None, :], query @ key.mT * scale, np.finfo(np.float32).min)
+        scores = np.where(self.mask[:, None, None, :], query @ key.mT * scale, -math.inf)
         shares = np.exp(scores - scores.max(axis=-1, keepdims=True))
         shares /= shares.sum(axis=-1, keepdims=True)
 
@@ -127,7 +141,8 @@ class _Layers:
             by_share = errors @ value.mT
             by_score = shares * (by_share - (by_share * shares).sum(axis=-1, keepdims=True)) * scale
             by_role = by_score @ key, by_score.mT @ query, shares.mT @ errors
-            return sum(role_back(join(own)) for role_back, own in zip(backs, by_role))
+            by_query, by_key, by_value = (role_back(join(own)) for role_back, own in zip(backs, by_role))
+            return _add_in_front(by_key + by_value, by_query)
 
         return join(shares @ value), back
 
@@ -148,11 +163,12 @@ def _chain(layers: Iterable[Layer], values: np.ndarray) -> Step:
 
 def _residual(layers: Iterable[Layer], inputs: np.ndarray) -> Step:
     outputs, back = _chain(layers, inputs)
-    return inputs + outputs, lambda errors: errors + back(errors)
+    return inputs[:, : outputs.shape[1]] + outputs, lambda errors: _add_in_front(back(errors), errors)
 
 
-def _first_token(inputs: np.ndarray) -> Step:
-    return inputs[:, 0], lambda errors: np.pad(errors[:, None], ((0, 0), (0, inputs.shape[1] - 1), (0, 0)))
+def _add_in_front(all_tokens: np.ndarray, first_tokens: np.ndarray) -> np.ndarray:
+    all_tokens[:, : first_tokens.shape[1]] += first_tokens
+    return all_tokens
 
 
 def _tanh(inputs: np.ndarray) -> Step:
@@ -162,10 +178,11 @@ def _tanh(inputs: np.ndarray) -> Step:
 
 def _gelu(inputs: np.ndarray) -> Step:
     bell = np.exp(-(inputs**2) / 2)
-    tail = np.polyval(_ERF_POLYNOMIAL, 1 / (1 + _ERF_SCALE / math.sqrt(2) * np.abs(inputs))) * bell / 2
+    polynomial = np.array(_ERF_POLYNOMIAL, inputs.dtype)
+    tail = np.polyval(polynomial, 1 / (1 + _ERF_SCALE / math.sqrt(2) * np.abs(inputs))) * bell / 2
     below = np.where(inputs < 0, tail, 1 - tail)
     return inputs * below, lambda errors: errors * (below + inputs * bell / math.sqrt(2 * math.pi))
 
 
 def _mean(values: np.ndarray) -> np.ndarray:
-    return values.mean(axis=-1, keepdims=True)
+    return values @ np.full((values.shape[-1], 1), 1 / values.shape[-1], values.dtype)

@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodmill.functions.once import evaluated_once
 from moodmill.functions.tokens import attention_mask, padded, truncated
-from moodmill.models.sequences import Sequences
+from moodmill.models.sequences import Sequences, nest_like
 from moodmill.models.tokenizer import Encoder, Tokenizer
+from moodmill.operators.batching import unbatch
 from moodmill.sharing import share
 
 
@@ -20,22 +22,42 @@ def tokenize_corpus(examples: DataFrame, tokenizer: Tokenizer, *, with_ids: bool
     A report that only needs the counts can turn ``with_ids`` off, and the ids never leave the Python task.
     """
     shared = share(examples.sparkSession, tokenizer)
-    counts = "n_tokens int, n_unknown int"
 
-    @F.arrow_udf(f"token_ids array<bigint>, {counts}" if with_ids else counts)
+    @F.arrow_udf(_tokens_type(with_ids))
     def tokenize(sentences: pa.Array) -> pa.Array:
-        local = shared.value
-        tokens = local.tokenize(sentences)
-        fields = {}
-        if with_ids:
-            fields["token_ids"] = Sequences(local.token_ids[tokens.values], tokens.lengths).to_arrow()
-        fields["n_tokens"] = pa.array(tokens.lengths, pa.int32())
-        fields["n_unknown"] = pa.array(tokens.count(local.unknown), pa.int32())
-        return pa.StructArray.from_arrays(list(fields.values()), list(fields), mask=sentences.is_null())
+        return _tokens(shared.value, sentences, with_ids)
 
     return examples.withColumn("_tokens", tokenize("sentence")).select("*", "_tokens.*").drop("_tokens")
 
 
+def tokenize_batches(batches: DataFrame, tokenizer: Tokenizer, *, with_ids: bool = True) -> DataFrame:
+    """Add ``tokenized``: for each of a mini-batch's ``sentences``, the columns of :func:`tokenize_corpus`.
+
+    The batch stays one row, so what depends on all its sentences needs no shuffle to bring them together.
+    """
+    shared = share(batches.sparkSession, tokenizer)
+
+    @F.arrow_udf(f"array<{_tokens_type(with_ids)}>")
+    def tokenize(lists: pa.Array) -> pa.Array:
+        return nest_like(lists, _tokens(shared.value, lists.flatten(), with_ids))
+
+    return batches.withColumn("tokenized", evaluated_once(tokenize("sentences")))
+
+
+def _tokens_type(with_ids: bool) -> str:
+    return f"struct<{'token_ids: array<bigint>, ' if with_ids else ''}n_tokens: int, n_unknown: int>"
+
+
+def _tokens(tokenizer: Tokenizer, sentences: pa.Array, with_ids: bool) -> pa.StructArray:
+    tokens = tokenizer.tokenize(sentences)
+    fields = {}
+    if with_ids:
+        fields["token_ids"] = Sequences(tokenizer.token_ids[tokens.values], tokens.lengths).to_arrow()
+    fields["n_tokens"] = pa.array(tokens.lengths, pa.int32())
+    fields["n_unknown"] = pa.array(tokens.count(tokenizer.unknown), pa.int32())
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields), mask=sentences.is_null())
+
+
 def truncate_tokens(tokenized: DataFrame, encoder: Encoder) -> DataFrame:
     """Add ``input_ids``, the ``token_ids`` cut and marked as the encoder says, and ``n_dropped``."""
     tokenizer = encoder.tokenizer
@@ -51,23 +73,25 @@ def truncate_tokens(tokenized: DataFrame, encoder: Encoder) -> DataFrame:
     )
 
 
-def pad_batches(
-    encoded: DataFrame, tokenizer: Tokenizer, batch_key: Sequence[str] = (), pad_to: int | None = None
-) -> DataFrame:
-    """Pad ``input_ids`` and add their ``attention_mask``.
+def pad_batches(batches: DataFrame, keys: Sequence[str], encoder: Encoder, *, fixed_width: bool = False) -> DataFrame:
+    """One row per sentence of each mini-batch: ``keys``, ``pos``, ``label_id``, ``input_ids``, ``attention_mask``.
 
-    The width is that of the longest row in the same mini-batch, or the fixed ``pad_to``. A fixed width needs
-    no window, and so also works on a stream.
+    Rows are padded to the longest of their batch, or with ``fixed_width`` to the encoder's ``max_length``.
     """
-    if bool(batch_key) == (pad_to is not None):
-        raise ValueError("give either the key of a mini-batch or a fixed width")
-    ids = F.col("input_ids")
-    width = F.max(F.array_size(ids)).over(Window.partitionBy(*batch_key)) if batch_key else F.lit(pad_to)
-    return (
-        encoded.withColumn("_width", width)
-        .withColumn("attention_mask", attention_mask(ids, F.col("_width")))
-        .withColumn("input_ids", padded(ids, F.col("_width"), tokenizer.token_id(tokenizer.pad)))
-        .drop("_width")
+    tokenizer = encoder.tokenizer
+    n_markers = encoder.max_length - encoder.max_tokens
+    longest = F.least(F.array_max("tokenized.n_tokens"), F.lit(encoder.max_tokens)) + n_markers
+    batch_width = F.lit(encoder.max_length) if fixed_width else longest
+    sized = tokenize_batches(batches, tokenizer).withColumn("width", batch_width)
+    examples = unbatch(sized, [*keys, "width"], {"tokens": "tokenized", "label_id": "label_ids"})
+    encoded = truncate_tokens(examples.where(F.col("tokens").isNotNull()).select("*", "tokens.token_ids"), encoder)
+    ids, width = F.col("input_ids"), F.col("width")
+    return encoded.select(
+        *keys,
+        "pos",
+        "label_id",
+        padded(ids, width, tokenizer.token_id(tokenizer.pad)).alias("input_ids"),
+        attention_mask(ids, width).alias("attention_mask"),
     )
 
 

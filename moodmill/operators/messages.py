@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.functions.examples import is_usable
-from moodmill.functions.parsing import STRICT_JSON, evaluated_once, utf8_text
+from moodmill.functions.once import evaluated_once
+from moodmill.functions.parsing import STRICT_JSON, utf8_text
 from moodmill.operators.batching import BATCH_ARRAYS, unbatch
 
 PARTITION_KEY = ("topic", "partition_no")

@@ -90,7 +90,7 @@ def _fold(
             folded[total] = combine(columns[0]).over(whole)
         return rows.withColumns(folded)
 
-    block = f"_block_{order.position_bits}"
+    block = f"_block_of_{order.position}"
     blocked = rows.withColumns({block: F.shiftright(order.position, order.block_bits), "_own": F.lit(True)})
     totals = blocked.groupBy(*keys, block).agg(*(combine(name).alias(name) for name in columns))
     block_order = Order(block, block_bits=_TOTALS_BITS, position_bits=order.position_bits - order.block_bits)
@@ -124,12 +124,12 @@ def first_rows(
         rows.withColumn("_salt", F.spark_partition_id() % _TOP_K_SALTS)
         .withColumn("place", F.dense_rank().over(heat))
         .where(F.col("place") <= limit)
-        .drop("_salt", "place")
     )
     if identity:
-        finalists = finalists.dropDuplicates(list(identity))
+        merged = finalists.dropDuplicates([*identity, "_salt"])
+        finalists = merged.repartition(*keys).dropDuplicates(list(identity))
     final = Window.partitionBy(*keys).orderBy(*order_by)
-    return finalists.withColumn("place", F.row_number().over(final)).where(F.col("place") <= limit)
+    return finalists.withColumn("place", F.row_number().over(final)).where(F.col("place") <= limit).drop("_salt")
 
 
 def expand_range(rows: DataFrame, name: str, first: Column, last: Column, keys: Sequence[str]) -> DataFrame:

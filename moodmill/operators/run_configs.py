@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.examples import is_usable, topic_name
 from moodmill.models.classifier import Classifier
+from moodmill.models.sequences import nest_like
 from moodmill.models.tokenizer import Encoder, Tokenizer
 from moodmill.operators.batching import unbatch
 from moodmill.operators.messages import MESSAGE_KEY, count_usable, distinct_messages, parse_messages
@@ -79,8 +80,7 @@ def run_batches(runs: DataFrame, deliveries: DataFrame, tokenizer: Tokenizer) ->
 
     @F.arrow_udf("array<array<int>>")
     def tokenize(sentences: pa.Array) -> pa.Array:
-        offsets = sentences.offsets.to_numpy()
-        return pa.ListArray.from_arrays(offsets - offsets[0], shared.value.encode(sentences.flatten()).to_arrow())
+        return nest_like(sentences, shared.value.encode(sentences.flatten()).to_arrow())
 
     taken = take_batches(useful, most_batches or 1).select(
         "topic", "batch_no", tokenize("usable.sentences").alias("tokens"), F.col("usable.label_ids").alias("gts")
@@ -96,7 +96,8 @@ def predict_test_runs(batches: DataFrame, models: dict[str, Classifier]) -> Data
     """``gt`` and ``pred`` of each example of :func:`run_batches`, under its run's model and encoder settings."""
     tokenizer = next(iter(models.values())).encoder.tokenizer
     keys = ["config_id", "n_batches", "batch_no"]
-    examples = unbatch(batches, [*keys, "model_name", "max_length", "add_special_tokens"], {"own": "tokens", "gt": "gts"})
+    settings = ["model_name", "max_length", "add_special_tokens"]
+    examples = unbatch(batches, keys + settings, {"own": "tokens", "gt": "gts"})
     start, end = (F.array(F.lit(marker)) for marker in (tokenizer.start, tokenizer.end))
     marked = F.concat(start, F.slice("own", 1, F.col("max_length") - 2), end)
     encoding = F.when(F.col("add_special_tokens"), marked).otherwise(F.slice("own", 1, F.col("max_length")))

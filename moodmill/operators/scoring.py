@@ -13,11 +13,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.functions.parsing import evaluated_once
+from moodmill.functions.examples import is_label
+from moodmill.functions.once import evaluated_once
 from moodmill.models.classifier import Scorer
 from moodmill.models.sequences import Sequences, rows_to_arrow
+from moodmill.operators.batching import with_sentence
+from moodmill.operators.messages import EXAMPLE_KEY, MESSAGE_KEY, message_examples
 from moodmill.operators.metrics import predict_labels
 from moodmill.sharing import share
+from moodmill.sources.storage import spread
 
 
 def score_texts(examples: DataFrame, model: Scorer) -> DataFrame:
@@ -32,6 +36,17 @@ def score_texts(examples: DataFrame, model: Scorer) -> DataFrame:
     return predict_labels(examples.withColumn("logits", evaluated_once(logits("sentence"))))
 
 
+def score_deliveries(deliveries: DataFrame, model: Scorer, **measures: Column) -> DataFrame:
+    """One row per example with a sentence: its key, ``gt``, ``pred`` and the given ``measures`` of ``logits``.
+
+    ``gt`` is null unless the label id is a class. Repeated deliveries are merged last, as rows of a few numbers.
+    """
+    examples = with_sentence(message_examples(spread(deliveries, *MESSAGE_KEY)))
+    gt = F.when(is_label(F.col("label_id")), F.col("label_id"))
+    scored = score_texts(examples.withColumn("gt", gt), model).withColumns(measures)
+    return scored.select(*EXAMPLE_KEY, "gt", "pred", *measures).dropDuplicates(list(EXAMPLE_KEY))
+
+
 def score_with_each(examples: DataFrame, models: Sequence[Scorer]) -> DataFrame:
     """Add ``scores``, an array with a struct per model: its ``logits``, and whether the text was ``truncated``.
 
@@ -52,7 +67,7 @@ def score_with_each(examples: DataFrame, models: Sequence[Scorer]) -> DataFrame:
             results.append(pa.StructArray.from_arrays([logits, truncated], ["logits", "truncated"]))
         return pa.StructArray.from_arrays(results, names)
 
-    scored = examples.withColumn("scores", scores("sentence"))
+    scored = examples.withColumn("scores", evaluated_once(scores("sentence")))
     return scored.withColumn("scores", F.array(*(f"scores.{name}" for name in names)))
 
 

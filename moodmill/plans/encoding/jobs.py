@@ -11,7 +11,7 @@ from moodmill.models.pretrained import read_tokenizer
 from moodmill.models.tokenizer import MAX_LENGTH, Encoder
 from moodmill.operators import encoding
 from moodmill.operators.batching import with_sentence
-from moodmill.operators.messages import EXAMPLE_KEY, MESSAGE_KEY, distinct_messages, message_examples
+from moodmill.operators.messages import MESSAGE_KEY, distinct_messages, parse_messages
 from moodmill.plans.inputs import deliveries, feedback_examples
 
 
@@ -31,16 +31,15 @@ def truncate_tokens(spark: SparkSession, data_dir: str, *, max_length: int = MAX
 
 def pad_batches(spark: SparkSession, data_dir: str, *, max_length: int = MAX_LENGTH) -> DataFrame:
     """Encode each mini-batch for a model: pad its sentences to the longest one, and give attention masks."""
-    tokenizer = read_tokenizer(spark, data_dir)
-    examples = with_sentence(message_examples(distinct_messages(deliveries(spark, data_dir))))
-    encoded = encoding.truncate_tokens(encoding.tokenize_corpus(examples, tokenizer), Encoder(tokenizer, max_length))
-    return encoding.pad_batches(encoded, tokenizer, MESSAGE_KEY).select(*EXAMPLE_KEY, "input_ids", "attention_mask")
+    batches = parse_messages(distinct_messages(deliveries(spark, data_dir)))
+    encoder = Encoder(read_tokenizer(spark, data_dir), max_length)
+    return encoding.pad_batches(batches, MESSAGE_KEY, encoder).drop("label_id")
 
 
 def encoding_report(spark: SparkSession, data_dir: str, *, max_length: int = MAX_LENGTH) -> DataFrame:
     """Show per topic what the tokenizer settings cost: text cut off, unknown tokens and padding."""
     encoder = Encoder(read_tokenizer(spark, data_dir), max_length)
-    examples = with_sentence(message_examples(distinct_messages(deliveries(spark, data_dir))))
+    counted = encoding.tokenize_batches(parse_messages(deliveries(spark, data_dir)), encoder.tokenizer, with_ids=False)
     n_kept = F.least("n_tokens", F.lit(encoder.max_tokens))
     costs = {
         "n_examples": F.count("*"),
@@ -52,7 +51,9 @@ def encoding_report(spark: SparkSession, data_dir: str, *, max_length: int = MAX
         "n_pad_fixed": F.sum(encoder.max_tokens - n_kept),
     }
     return (
-        encoding.tokenize_corpus(examples, encoder.tokenizer, with_ids=False)
+        distinct_messages(counted.select(*MESSAGE_KEY, "tokenized"))
+        .select(*MESSAGE_KEY, F.inline("tokenized"))
+        .where(F.col("n_tokens").isNotNull())
         .groupBy(*MESSAGE_KEY)
         .agg(*(cost.alias(name) for name, cost in costs.items()))
         .groupBy("topic")

@@ -19,8 +19,9 @@ from moodmill.operators.scoring import score_texts
 from moodmill.plans import output_folder
 from moodmill.plans.inputs import deliveries, labelled_documents
 from moodmill.settings import Settings
+from moodmill.sources.commits import commit_table
 from moodmill.sources.predictions import write_predictions
-from moodmill.sources.storage import materialize, run_together
+from moodmill.sources.storage import cached, materialize, run_together
 from moodmill.sources.tables import read_table, table_path
 from moodmill.training.configured import train_runs
 
@@ -77,10 +78,11 @@ def configured_train_runs(spark: SparkSession, data_dir: str, *, out_dir: str |
     """Run every sound train configuration as specified, save its model, and give its loss per epoch."""
     models = read_linear_models(spark, data_dir)
     template = next(iter(models.values()))
-    trained = materialize(train_runs(_run_batches(spark, data_dir, "train", models), models), "runs")
-    save_models(trained, "config_id", template, f"{output_folder(spark, out_dir)}/models")
-    losses = trained.select("config_id", "n_steps", F.posexplode("epoch_losses").alias("epoch_no", "mean_loss"))
-    return losses.select("config_id", "epoch_no", "n_steps", "mean_loss")
+    folder = output_folder(spark, out_dir)
+    with cached(train_runs(_run_batches(spark, data_dir, "train", models), models)) as trained:
+        save_models(trained, "config_id", template, f"{folder}/models")
+        losses = trained.select("config_id", "n_steps", F.posexplode("epoch_losses").alias("epoch_no", "mean_loss"))
+        return commit_table(losses.select("config_id", "epoch_no", "n_steps", "mean_loss"), f"{folder}/losses")
 
 
 def configured_test_runs(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:

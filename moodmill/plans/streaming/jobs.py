@@ -12,20 +12,13 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.functions.logits import confidence
+from moodmill.functions.logits import confidence, cross_entropy
 from moodmill.models.pretrained import read_linear_model, read_tokenizer
 from moodmill.models.tokenizer import MAX_LENGTH, Encoder
 from moodmill.operators import encoding, metrics
-from moodmill.operators.batching import BATCH_SIZE, usable_examples, with_sentence
-from moodmill.operators.messages import (
-    EXAMPLE_KEY,
-    MESSAGE_KEY,
-    PAYLOAD,
-    decode_envelope,
-    message_examples,
-    parse_messages,
-)
-from moodmill.operators.scoring import score_texts
+from moodmill.operators.batching import BATCH_SIZE
+from moodmill.operators.messages import MESSAGE_KEY, PAYLOAD, decode_envelope, distinct_messages, parse_messages
+from moodmill.operators.scoring import score_deliveries
 from moodmill.plans import output_folder
 from moodmill.sources.tables import stream_table, table_path
 from moodmill.sources.topics import FileTopics
@@ -43,8 +36,8 @@ _MESSAGE = "topic string, partition_no int, msg_offset bigint"
 def read_message_stream(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Subscribe to all topics from the earliest offset, and decode each message's key and value to text."""
 
-    def decode(messages: DataFrame) -> DataFrame:
-        return decode_envelope(messages).select(*MESSAGE_KEY, "key_text", "value_text", "n_bytes")
+    def decode(deliveries: DataFrame) -> DataFrame:
+        return decode_envelope(distinct_messages(deliveries)).select(*MESSAGE_KEY, "key_text", "value_text", "n_bytes")
 
     schema = f"{_MESSAGE}, key_text string, value_text string, n_bytes int"
     return _append(_topics(spark, data_dir).stream(), decode, schema, out_dir)
@@ -80,13 +73,11 @@ def stream_encode_fixed_length(
     spark: SparkSession, data_dir: str, *, max_length: int = MAX_LENGTH, out_dir: str | None = None
 ) -> DataFrame:
     """Encode arriving sentences into a table of model inputs that are all ``max_length`` wide."""
-    tokenizer = read_tokenizer(spark, data_dir)
+    encoder = Encoder(read_tokenizer(spark, data_dir), max_length)
 
-    def encode(messages: DataFrame) -> DataFrame:
-        tokenized = encoding.tokenize_corpus(with_sentence(message_examples(messages)), tokenizer)
-        encoded = encoding.truncate_tokens(tokenized, Encoder(tokenizer, max_length))
-        padded = encoding.pad_batches(encoded, tokenizer, pad_to=max_length)
-        return padded.select(*EXAMPLE_KEY, "label_id", "input_ids", "attention_mask")
+    def encode(deliveries: DataFrame) -> DataFrame:
+        batches = parse_messages(distinct_messages(deliveries))
+        return encoding.pad_batches(batches, MESSAGE_KEY, encoder, fixed_width=True)
 
     schema = f"{_MESSAGE}, pos int, label_id int, input_ids array<bigint>, attention_mask array<int>"
     return _append(_topics(spark, data_dir).stream(), encode, schema, out_dir)
@@ -98,9 +89,8 @@ def stream_score_texts(
     """Classify the sentiment of every arriving sentence."""
     model = read_linear_model(spark, data_dir, model_name)
 
-    def score(messages: DataFrame) -> DataFrame:
-        scored = score_texts(with_sentence(message_examples(messages)), model)
-        return scored.select(*EXAMPLE_KEY, "pred", confidence(F.col("logits")).alias("confidence"))
+    def score(deliveries: DataFrame) -> DataFrame:
+        return score_deliveries(deliveries, model, confidence=confidence(F.col("logits"))).drop("gt")
 
     schema = f"{_MESSAGE}, pos int, pred int, confidence double"
     return _append(_topics(spark, data_dir).stream(), score, schema, out_dir)
@@ -112,8 +102,9 @@ def stream_batch_metrics(
     """Log loss, accuracy, precision, recall and F1 of each test mini-batch as it arrives."""
     model = read_linear_model(spark, data_dir, model_name)
 
-    def measure(messages: DataFrame) -> DataFrame:
-        scored = metrics.with_loss(score_texts(usable_examples(message_examples(messages)), model))
+    def measure(deliveries: DataFrame) -> DataFrame:
+        loss = cross_entropy(F.col("logits"), F.col("gt"))
+        scored = score_deliveries(deliveries, model, loss=loss).where(F.col("gt").isNotNull())
         return metrics.batch_metrics(scored, MESSAGE_KEY, n_usable=F.count("*").cast("int"), mean_loss=F.avg("loss"))
 
     schema = f"{_MESSAGE}, n_usable int, " + ", ".join(f"{name} double" for name in ("mean_loss", *metrics.SUMMARY))

@@ -9,25 +9,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.functions.examples import is_topic_of, is_usable
-from moodmill.functions.logits import argmax, per_class
+from moodmill.functions.logits import argmax
 from moodmill.models.classifier import Scorer
 from moodmill.models.pretrained import read_linear_model, read_network, weights_table
 from moodmill.models.store import load_model, save_model, save_models
 from moodmill.operators.batching import usable_examples
 from moodmill.operators.messages import EXAMPLE_KEY, distinct_messages, message_examples
+from moodmill.operators.metrics import class_probabilities
 from moodmill.operators.ordering import Order
-from moodmill.operators.scoring import score_with_each
+from moodmill.operators.scoring import score_texts, score_with_each
 from moodmill.plans import model_folder, output_folder
 from moodmill.plans.inputs import deliveries, feedback_examples, labelled_documents, split_by_id, usable_feedback
-from moodmill.sources.storage import materialize
+from moodmill.sources.storage import materialize, spread, task_count
 from moodmill.sources.tables import local_table, read_table
-from moodmill.training import averaging, descent, from_scratch, per_group
+from moodmill.training import averaging, descent, per_group
 from moodmill.training.adam import Schedule
+from moodmill.training.from_scratch import DocumentClassifier, VectorClassifier, blank_text_model
 from moodmill.training.stepped import SteppedRun
 
 FINETUNING = Schedule(lr=0.05, warmup_steps=4, total_steps=20)
+SCRATCH_RECIPE = averaging.Recipe(lr=0.05, step_size=64)
 NETWORK_RECIPE = averaging.Recipe(step_size=128)
-TRANSFORMER_RECIPE = averaging.Recipe(epochs=2, lr=0.01, step_size=64, warmup_steps=5)
+TRANSFORMER_RECIPE = averaging.Recipe(epochs=2, lr=0.01, step_size=64, warmup_steps=5, max_step_size=256)
 
 # All topics side by side. Most of them share their low offsets, so a block is a single offset.
 _ACROSS_TOPICS = Order("msg_offset", ("partition_no", "topic", "pos"), block_bits=0)
@@ -146,22 +149,24 @@ def finetune_transformer(
     return _before_and_after(test, EXAMPLE_KEY, pretrained, load_model(spark, folder))
 
 
-def train_classifier(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
+def train_classifier(
+    spark: SparkSession, data_dir: str, *, recipe: averaging.Recipe = SCRATCH_RECIPE, out_dir: str | None = None
+) -> DataFrame:
     """Fit a sentiment classifier from scratch, save and reload it, and predict the val and test splits."""
     folder = f"{output_folder(spark, out_dir)}/model"
-    fitted = from_scratch.fit_text_classifier(usable_feedback(spark, data_dir, "train"))
-    from_scratch.save_text_classifier(spark, fitted, folder)
-    held_out = usable_feedback(spark, data_dir, "val", "test")
-    scored = from_scratch.classify_texts(held_out, from_scratch.load_text_classifier(spark, folder))
-    return scored.select("record_id", "split", "gt", *per_class("prob", F.col("probs")), "pred")
+    train = usable_feedback(spark, data_dir, "train")
+    trained = averaging.train_classifier(train, ["record_id"], blank_text_model(), recipe)
+    save_model(spark, trained.model, folder, losses=trained.losses)
+    scored = score_texts(usable_feedback(spark, data_dir, "val", "test"), load_model(spark, folder))
+    return class_probabilities(scored).select("record_id", "split", "gt", "prob_0", "prob_1", "prob_2", "pred")
 
 
 def train_document_classifier(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Fit the text classifier on long documents with unbalanced classes, and predict their test split."""
-    documents = labelled_documents(spark, data_dir).select("doc_id", "split", "sentence", F.col("label_id").alias("gt"))
-    model = from_scratch.fit_text_classifier(documents.where("split = 'train'"), balanced=True)
-    from_scratch.save_text_classifier(spark, model, f"{output_folder(spark, out_dir)}/model")
-    return from_scratch.classify_texts(documents.where("split = 'test'"), model).select("doc_id", "gt", "pred")
+    documents = usable_examples(labelled_documents(spark, data_dir))
+    model = DocumentClassifier.fit(documents.where("split = 'train'").repartition(task_count(spark), "doc_id"))
+    model.save(spark, f"{output_folder(spark, out_dir)}/model")
+    return model.classify(documents.where("split = 'test'")).select("doc_id", "gt", "pred")
 
 
 def train_dense_classifier(spark: SparkSession, data_dir: str, *, dimensions: int = 64) -> DataFrame:
@@ -172,7 +177,7 @@ def train_dense_classifier(spark: SparkSession, data_dir: str, *, dimensions: in
         .where(F.col("label").isNotNull() & (F.array_size("embedding") == dimensions) & finite)
         .withColumn("held_out", split_by_id("vec_id") == "test")
     )
-    head = from_scratch.VectorClassifier.fit(vectors.where("NOT held_out"))
+    head = VectorClassifier.fit(vectors.where("NOT held_out"))
     if head is None:
         return local_table(spark, [], "vec_id bigint, label int, held_out boolean, probs array<double>, pred int")
     return head.classify(vectors).drop("embedding")
@@ -197,4 +202,5 @@ def _prepared_run(spark: SparkSession, data_dir: str, folder: str, schedule: Sch
 
 
 def _train_and_val(spark: SparkSession, data_dir: str) -> DataFrame:
-    return usable_feedback(spark, data_dir, "train", "val").withColumn("held_out", F.col("split") == "val")
+    examples = spread(usable_feedback(spark, data_dir, "train", "val"), "record_id")
+    return examples.withColumn("held_out", F.col("split") == "val")

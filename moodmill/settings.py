@@ -36,6 +36,7 @@ class Settings:
         batch_size: Examples per message.
         batches_per_epoch: How many mini-batches of each topic a run reads; all of them if None.
         step_size: Examples per update within a shard of the training data.
+        max_step_size: How far ``step_size`` may grow on large data.
     """
 
     topics: str
@@ -50,6 +51,7 @@ class Settings:
     epochs: int = Recipe.epochs
     lr: float = Recipe.lr
     step_size: int = Recipe.step_size
+    max_step_size: int = Recipe.max_step_size
     num_warmup_steps: int = Recipe.warmup_steps
     max_length: int = MAX_LENGTH
     add_special_tokens: bool = True
@@ -81,7 +83,7 @@ class Settings:
 
     @property
     def recipe(self) -> Recipe:
-        return Recipe(self.epochs, self.lr, self.step_size, self.num_warmup_steps, self.seed)
+        return Recipe(self.epochs, self.lr, self.step_size, self.max_step_size, self.num_warmup_steps, self.seed)
 
     @property
     def model_dir(self) -> str:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from moodmill.operators.ordering import Order, with_ordinal
 from moodmill.sources.commits import Commits
+from moodmill.sources.storage import task_count
 
 
 def write_predictions(predictions: DataFrame, key: str, order: Order, folder: str) -> None:
@@ -16,7 +17,7 @@ def write_predictions(predictions: DataFrame, key: str, order: Order, folder: st
     """
     lines = (
         with_ordinal(predictions.select(key, order.position, *order.ties, "gt", "pred"), [key], order, "row_no")
-        .repartitionByRange(key, "row_no")
+        .repartitionByRange(task_count(predictions.sparkSession), key, "row_no")
         .sortWithinPartitions(key, "row_no")
         .select(F.col("row_no").alias(""), "gt", "pred", key)
     )

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.functions.examples import is_known_split, is_label
-from moodmill.functions.parsing import STRICT_JSON, evaluated_once
+from moodmill.functions.once import evaluated_once
+from moodmill.functions.parsing import STRICT_JSON
 from moodmill.operators.ordering import Order
 from moodmill.sources.storage import materialize
 

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.operators.messages import PARTITION_KEY, distinct_messages
+from moodmill.operators.messages import PARTITION_KEY
 from moodmill.streaming.job import Draft, StreamJob
 
 # Up to this many bitmaps of 4 KB are broadcast; more are joined by a shuffle.
@@ -26,32 +26,33 @@ _SEEN_SCHEMA = "topic string, partition_no int, bitmap_no bigint, bitmap binary"
 
 
 class Consumer(StreamJob):
-    """A job on a stream of deliveries, which is handed each message once."""
+    """A job on a stream of deliveries, which is handed each message in one trigger only."""
 
     @abstractmethod
-    def handle(self, messages: DataFrame, draft: Draft) -> None:
-        """Put what follows from a trigger's new messages into its commit."""
+    def handle(self, deliveries: DataFrame, draft: Draft) -> None:
+        """Put what follows from a trigger's new messages into its commit.
+
+        A new message may still come several times within ``deliveries``. The handler merges those copies at
+        the point where its rows are smallest, which for most jobs spares shuffling the text.
+        """
 
     def process(self, batch: DataFrame, trigger: str) -> None:
         seen = self.state("seen", _SEEN_SCHEMA)
-        messages = distinct_messages(batch)
         with self.commit() as draft:
             draft.keep("seen", _mark_seen(batch, seen))
-            self.handle(messages if seen is None else _unseen(messages, seen), draft)
+            self.handle(batch if seen is None else _unseen(batch, seen), draft)
 
 
 class Appender(Consumer):
-    """Appends ``transform(new messages)`` to a table of the given schema."""
+    """Appends ``transform(deliveries)`` to a table of the given schema. The transform merges copies."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, transform: Callable[[DataFrame], DataFrame], schema: str
-    ):
+    def __init__(self, spark: SparkSession, folder: str, transform: Callable[[DataFrame], DataFrame], schema: str):
         super().__init__(spark, folder)
         self.transform = transform
         self.schema = schema
 
-    def handle(self, messages: DataFrame, draft: Draft) -> None:
-        draft.append(self.transform(messages))
+    def handle(self, deliveries: DataFrame, draft: Draft) -> None:
+        draft.append(self.transform(deliveries))
 
     def rows(self) -> DataFrame:
         return self.commits.rows(self.schema)
@@ -69,10 +70,10 @@ def _mark_seen(deliveries: DataFrame, seen: DataFrame | None) -> DataFrame:
     return arrived.unionByName(seen).groupBy(*_BITMAP_KEY).agg(F.bitmap_or_agg("bitmap").alias("bitmap"))
 
 
-def _unseen(messages: DataFrame, seen: DataFrame) -> DataFrame:
+def _unseen(deliveries: DataFrame, seen: DataFrame) -> DataFrame:
     # Bitmaps compress so well that their size on disk would mislead Spark's own choice of join.
     strategy = "broadcast" if seen.count() <= MAX_BROADCAST_BITMAPS else "merge"
     byte = F.conv(F.hex(F.substring("bitmap", F.shiftright("bit_no", 3).cast("int") + 1, 1)), 16, 10)
     is_seen = F.getbit(byte.cast("int"), (F.col("bit_no") % 8).cast("int")).eqNullSafe(1)
-    marked = _with_bit(messages).join(seen.hint(strategy), list(_BITMAP_KEY), "left")
-    return marked.where(~is_seen).select(messages.columns)
+    marked = _with_bit(deliveries).join(seen.hint(strategy), list(_BITMAP_KEY), "left")
+    return marked.where(~is_seen).select(deliveries.columns)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from moodmill.operators.messages import PARTITION_KEY, PAYLOAD_SCHEMA, parse_messages
+from moodmill.operators.messages import PARTITION_KEY, PAYLOAD_SCHEMA, distinct_messages, parse_messages
 from moodmill.sources.commits import Commits
 from moodmill.sources.storage import Location
 from moodmill.sources.topics import Topics
@@ -36,8 +36,9 @@ class Landing(Consumer):
         if table_name:
             self._register(table_name)
 
-    def handle(self, messages: DataFrame, draft: Draft) -> None:
-        draft.append(parse_messages(messages).withColumn("landed_in", F.lit(self.run_no)).to(self._schema))
+    def handle(self, deliveries: DataFrame, draft: Draft) -> None:
+        parsed = parse_messages(distinct_messages(deliveries))
+        draft.append(parsed.withColumn("landed_in", F.lit(self.run_no)).to(self._schema))
 
     def process(self, batch: DataFrame, trigger: str) -> None:
         super().process(batch, trigger)

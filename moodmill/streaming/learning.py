@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import logging
-import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.models.classifier import Classifier
 from moodmill.operators.batching import LEARNED_ARRAYS, SHUFFLE_BITS, random_draw, unbatch, usable_examples
 from moodmill.operators.encoding import encode_examples
-from moodmill.operators.messages import EXAMPLE_KEY, MESSAGE_KEY, count_usable, parse_messages
+from moodmill.operators.messages import EXAMPLE_KEY, MESSAGE_KEY, count_usable, distinct_messages, parse_messages
 from moodmill.operators.metrics import with_loss
 from moodmill.operators.ordering import Order, with_ordinal
 from moodmill.operators.scoring import score_encodings
@@ -19,7 +18,7 @@ from moodmill.sources.storage import cached
 from moodmill.streaming.consumer import Consumer
 from moodmill.streaming.job import Draft
 from moodmill.training.adam import Learner, constant_rate
-from moodmill.training.averaging import averaged_pass, count_shards
+from moodmill.training.averaging import Recipe, averaged_pass, count_shards
 from moodmill.training.passes import TrainingSet
 
 log = logging.getLogger(__name__)
@@ -36,7 +35,8 @@ class OnlineTrainer(Consumer):
 
     A trigger's messages are dealt into up to ``groups_per_trigger`` equal groups. Learning from a group makes
     the next *version* of the model, so the logged scores show its quality on text it had not seen. Scores,
-    weights, optimiser, version and the messages seen are committed together.
+    weights, optimiser, version and the messages seen are committed together. Of the ``recipe``, the epochs and
+    the warm-up don't apply: a stream is one pass at a constant rate.
     """
 
     def __init__(
@@ -44,15 +44,12 @@ class OnlineTrainer(Consumer):
         spark: SparkSession,
         folder: str,
         model: Classifier,
-        *,
-        lr: float = 0.03,
-        step_size: int = 32,
+        recipe: Recipe = Recipe(),
         groups_per_trigger: int = 6,
     ):
         super().__init__(spark, folder)
         self.initial_model = model
-        self.lr = lr
-        self.step_size = step_size
+        self.recipe = recipe
         self.groups_per_trigger = groups_per_trigger
 
     def current(self) -> tuple[Learner, int]:
@@ -65,28 +62,32 @@ class OnlineTrainer(Consumer):
     def scores(self) -> DataFrame:
         return self.commits.rows(SCORES_SCHEMA)
 
-    def handle(self, messages: DataFrame, draft: Draft) -> None:
+    def handle(self, deliveries: DataFrame, draft: Draft) -> None:
         learner, version = self.current()
-        parsed = parse_messages(messages).select(*MESSAGE_KEY, "sentences", "label_ids")
+        parsed = parse_messages(distinct_messages(deliveries)).select(*MESSAGE_KEY, *LEARNED_ARRAYS.values())
         with cached(parsed.withColumn("n_usable", count_usable()).where("n_usable > 0")) as batches:
             n_messages, n_examples = batches.agg(F.count("*"), F.sum("n_usable")).first()
             n_groups = min(self.groups_per_trigger, n_messages)
             if n_groups:
-                numbered = with_ordinal(batches.withColumn("block", _random_block()), [], _RANDOM_ORDER)
-                grouped = numbered.withColumn("group_no", F.expr(f"int(ordinal * {n_groups} div {n_messages})"))
-                learner = self._score_and_learn(grouped, n_groups, n_examples / n_groups, learner, version, draft)
+                examples = self._grouped_examples(batches, n_messages, n_groups)
+                learner = self._score_and_learn(examples, n_groups, n_examples / n_groups, learner, version, draft)
         learner.write(draft.state_folder)
         (draft.state_folder / "version.json").write_json(version + n_groups)
 
+    def _grouped_examples(self, batches: DataFrame, n_messages: int, n_groups: int) -> DataFrame:
+        block = F.shiftright(random_draw(MESSAGE_KEY, self.recipe.seed), 64 - SHUFFLE_BITS)
+        numbered = with_ordinal(batches.withColumn("block", block), [], _RANDOM_ORDER)
+        grouped = numbered.withColumn("group_no", F.expr(f"int(ordinal * {n_groups} div {n_messages})"))
+        return usable_examples(unbatch(grouped, [*MESSAGE_KEY, "group_no"], LEARNED_ARRAYS))
+
     def _score_and_learn(
-        self, grouped: DataFrame, n_groups: int, group_size: float, learner: Learner, version: int, draft: Draft
+        self, examples: DataFrame, n_groups: int, group_size: float, learner: Learner, version: int, draft: Draft
     ) -> Learner:
         n_shards = count_shards(group_size)
-        n_steps = math.ceil(group_size / n_shards / self.step_size)
-        examples = usable_examples(unbatch(grouped, [*MESSAGE_KEY, "group_no"], LEARNED_ARRAYS))
+        steps, rate = self.recipe.steps_for(group_size / n_shards), constant_rate(self.recipe.lr)
         dealt = (
             encode_examples(examples, learner.model.encoder)
-            .withColumn("draw", random_draw(EXAMPLE_KEY))
+            .withColumn("draw", random_draw(EXAMPLE_KEY, self.recipe.seed))
             .repartition(n_shards, "draw")
             .sortWithinPartitions("group_no", "draw")
         )
@@ -94,15 +95,11 @@ class OnlineTrainer(Consumer):
             versions = []
             for group_no in range(n_groups):
                 versions.append(learner.model)
-                group = TrainingSet(shards.where(F.col("group_no") == group_no).select("encoding", "gt"), n_shards)
-                learner, sizes, losses = averaged_pass(group, learner, constant_rate(self.lr), self.step_size, n_steps)
+                group = shards.where(f"group_no = {group_no}").select("encoding", "gt")
+                learner, sizes, losses = averaged_pass(TrainingSet(group, n_shards), learner, rate, steps)
                 log.info("version %d: loss %.4f", version + group_no, losses.sum() / sizes.sum())
             scored = with_loss(score_encodings(shards, versions, F.col("group_no")))
             model_version = (F.col("group_no") + version).alias("model_version")
             draft.append(scored.select(*EXAMPLE_KEY, "gt", model_version, "pred", "loss"))
             draft.flush()
         return learner
-
-
-def _random_block() -> Column:
-    return F.shiftright(random_draw(MESSAGE_KEY), 64 - SHUFFLE_BITS)

@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.tally import ClassCounts
 from moodmill.models.classifier import Classifier
-from moodmill.operators.batching import usable_examples
-from moodmill.operators.messages import message_examples
 from moodmill.operators.metrics import class_counts, with_class_ratios
 from moodmill.operators.offsets import RANGES_SCHEMA, offset_ranges, ready_offsets
-from moodmill.operators.scoring import score_texts
+from moodmill.operators.scoring import score_deliveries
 from moodmill.streaming.consumer import Consumer
 from moodmill.streaming.job import Draft, StreamJob
 
@@ -35,8 +33,8 @@ class RunningMetrics(Consumer):
         super().__init__(spark, folder)
         self.model = model
 
-    def handle(self, messages: DataFrame, draft: Draft) -> None:
-        counts = class_counts(score_texts(usable_examples(message_examples(messages)), self.model), ["topic"])
+    def handle(self, deliveries: DataFrame, draft: Draft) -> None:
+        counts = class_counts(score_deliveries(deliveries, self.model).where(F.col("gt").isNotNull()), ["topic"])
         earlier = self.state("metrics", METRICS_SCHEMA)
         if earlier is not None:
             sums = (F.sum(name).alias(name) for name in ClassCounts._fields)

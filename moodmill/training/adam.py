@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -48,19 +49,29 @@ class Learner:
         return Learner(self.model, self.moments, self.steps)
 
     def update(self, gradient: np.ndarray, rate: float) -> None:
+        """One step of Adam with bias correction. It runs once per mini-batch, and so works in place."""
         mean, square = self.moments
         self.steps += 1
+        work = (1 - BETA_1) * gradient
         mean *= BETA_1
-        mean += (1 - BETA_1) * gradient
+        mean += work
+        np.square(gradient, out=work)
+        work *= 1 - BETA_2
         square *= BETA_2
-        square += (1 - BETA_2) * gradient**2
-        spread = np.sqrt(square / (1 - BETA_2**self.steps)) + EPSILON
-        self.model.parameters -= rate / (1 - BETA_1**self.steps) * mean / spread
+        square += work
+
+        root_bias = math.sqrt(1 - BETA_2**self.steps)
+        np.sqrt(square, out=work)
+        work += EPSILON * root_bias
+        np.divide(mean, work, out=work)
+        work *= rate * root_bias / (1 - BETA_1**self.steps)
+        self.model.parameters -= work
 
     def learn(self, encodings: Sequences, gt: np.ndarray, rate: float) -> float:
         """Update from one mini-batch, and return its mean loss before the update."""
         loss, gradient = self.model.loss_and_gradient(encodings, gt)
-        self.update(gradient / len(gt), rate)
+        gradient *= 1 / len(gt)
+        self.update(gradient, rate)
         return loss / len(gt)
 
     def write(self, folder: Location) -> None:

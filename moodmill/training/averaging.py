@@ -22,24 +22,42 @@ from moodmill.operators.batching import SEED, random_draw
 from moodmill.operators.encoding import encode_examples
 from moodmill.sources.storage import cached
 from moodmill.training.adam import Learner, Schedule
-from moodmill.training.passes import TrainingSet, mini_batches
+from moodmill.training.passes import TrainingSet, kept_for_passes, mini_batches
 
 log = logging.getLogger(__name__)
 
 # Up to this many examples make one shard.
 _SINGLE_SHARD = 2000
 
+_ENOUGH_STEPS = 256
+
 
 @dataclass(frozen=True)
 class Recipe:
-    """How to train. A *step* is one update of every shard, from ``step_size`` of its examples."""
+    """How to train. A *step* is one update of every shard, from a mini-batch of its examples.
+
+    A mini-batch has ``step_size`` examples. Where that would make over 256 steps per epoch it grows, up to
+    ``max_step_size``, because further small steps cost time and add more noise than progress.
+    """
 
     epochs: int = 3
     lr: float = 0.03
     step_size: int = 32
+    max_step_size: int = 2048
     warmup_steps: int = 0
     seed: int = SEED
 
+    def steps_for(self, shard_size: float) -> Steps:
+        size = max(self.step_size, min(self.max_step_size, math.ceil(shard_size / _ENOUGH_STEPS)))
+        return Steps(size, math.ceil(shard_size / size))
+
+
+class Steps(NamedTuple):
+    """How a shard of average size is cut into mini-batches."""
+
+    size: int
+    number: int
+
 
 class Trained(NamedTuple):
     """A model and its loss curve: ``epoch_no``, ``step_no``, ``n_examples`` and ``mean_loss`` of each step."""
@@ -69,16 +87,13 @@ def train_classifier(
     with cached(encode_examples(drawn, model.encoder)) as encoded:
         n_examples = encoded.count()
         n_shards = count_shards(n_examples)
-        n_steps = math.ceil(n_examples / n_shards / recipe.step_size)
-        schedule = Schedule(recipe.lr, recipe.warmup_steps, recipe.epochs * n_steps)
+        steps = recipe.steps_for(n_examples / n_shards)
+        schedule = Schedule(recipe.lr, recipe.warmup_steps, recipe.epochs * steps.number)
         dealt = encoded.repartition(n_shards, "draw").sortWithinPartitions("draw").drop("draw")
-        with cached(dealt) as shards:
+        with kept_for_passes(dealt) as shards:
             for epoch_no in range(recipe.epochs if n_examples else 0):
-                first_step = learner.steps
-                learner, sizes, losses = averaged_pass(
-                    TrainingSet(shards, n_shards), learner, schedule.rate, recipe.step_size, n_steps
-                )
-                for step_no, (size, loss) in enumerate(zip(sizes, losses / sizes), first_step):
+                learner, sizes, losses = averaged_pass(shards, learner, schedule.rate, steps)
+                for step_no, (size, loss) in enumerate(zip(sizes, losses / sizes), epoch_no * steps.number):
                     log.debug("step %d: loss %.4f", step_no, loss)
                     curve.append((epoch_no, step_no, int(size), loss))
                 log.info("epoch %d: loss %.4f", epoch_no, losses.sum() / n_examples)
@@ -90,19 +105,17 @@ def count_shards(n_examples: float) -> int:
     return max(1, math.ceil(math.sqrt(n_examples / _SINGLE_SHARD)))
 
 
-def averaged_pass(
-    shards: TrainingSet, start: Learner, rate: Callable[[int], float], step_size: int, n_steps: int
-) -> Epoch:
+def averaged_pass(shards: TrainingSet, start: Learner, rate: Callable[[int], float], steps: Steps) -> Epoch:
     """Let every shard learn from each of its examples once, and average the learners by their examples.
 
-    ``n_steps`` is what a shard of average size needs. A larger one books its surplus on the last step.
+    A shard that is larger than the average books its surplus on the last step.
     """
-    n_parameters = len(start.model.parameters)
+    n_parameters, n_steps = len(start.model.parameters), steps.number
 
     def learn_from_shard(shared: Learner, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         learner = shared.copy()
         sizes, losses = np.zeros((2, n_steps))
-        for index, (encodings, gt) in enumerate(mini_batches(batches, step_size)):
+        for index, (encodings, gt) in enumerate(mini_batches(batches, steps.size)):
             step = min(index, n_steps - 1)
             losses[step] += len(gt) * learner.learn(encodings, gt, rate(shared.steps + step))
             sizes[step] += len(gt)

@@ -19,12 +19,13 @@ from moodmill.models.bag_of_tokens import LinearClassifier
 from moodmill.models.classifier import Classifier
 from moodmill.operators.encoding import encode_examples
 from moodmill.sharing import share
-from moodmill.sources.storage import cached
 from moodmill.training.adam import Learner
-from moodmill.training.passes import TrainingSet, unpack
+from moodmill.training.passes import TrainingSet, examples_of, kept_for_passes
 
 log = logging.getLogger(__name__)
 
+_COLUMNS = ["sentence", "gt", "held_out"]
+
 
 class Measurement(NamedTuple):
     """A model's mean losses, None over no examples, and the gradient of the training loss."""
@@ -64,8 +65,8 @@ def measure(examples: TrainingSet, models: Sequence[Classifier]) -> list[Measure
 def _sum_losses_and_gradients(models: list[Classifier], batches: Iterator[pa.RecordBatch]) -> np.ndarray:
     sums = np.zeros((len(models), 4 + len(models[0].parameters)))
     for batch in batches:
-        train, train_gt = unpack(batch.filter(pc.invert(batch["held_out"])))
-        val, val_gt = unpack(batch.filter(batch["held_out"]))
+        train, train_gt = examples_of(batch.filter(pc.invert(batch["held_out"])))
+        val, val_gt = examples_of(batch.filter(batch["held_out"]))
         for row, model in zip(sums, models):
             loss, gradient = model.loss_and_gradient(train, train_gt)
             row[:4] += len(train), loss, len(val), model.loss(val, val_gt)
@@ -108,8 +109,7 @@ def train_until_no_gain(
     given model. The result is None unless there are both training and held-out examples.
     """
     learner, losses, best, best_model = Learner(model), [], 0, model
-    with cached(encode_examples(examples.select("sentence", "gt", "held_out"), model.encoder)) as encoded:
-        training_set = TrainingSet.of(encoded)
+    with kept_for_passes(encode_examples(examples.select(_COLUMNS), model.encoder)) as training_set:
         for epoch in range(max_epochs + 1):
             [measured] = measure(training_set, [learner.model])
             if measured.train_loss is None or measured.val_loss is None:
@@ -129,8 +129,7 @@ def try_learning_rates(
 ) -> Search | None:
     """Train one copy of the model per constant rate. Input and result are as in :func:`train_until_no_gain`."""
     learners = [Learner(model) for _ in rates]
-    with cached(encode_examples(examples.select("sentence", "gt", "held_out"), model.encoder)) as encoded:
-        training_set = TrainingSet.of(encoded)
+    with kept_for_passes(encode_examples(examples.select(_COLUMNS), model.encoder)) as training_set:
         trials = measure(training_set, [model]) * len(rates)
         if trials[0].train_loss is None or trials[0].val_loss is None:
             return None

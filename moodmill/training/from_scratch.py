@@ -1,8 +1,9 @@
-"""Classifiers that need no pretrained model: MLlib's multinomial logistic regression on text or vectors."""
+"""Classifiers that need no pretrained model: for sentences, for long documents and for dense vectors."""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -11,59 +12,70 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.examples import NUM_LABELS
 from moodmill.functions.logits import argmax
+from moodmill.models.bag_of_tokens import LinearClassifier
+from moodmill.models.tokenizer import UNLIMITED, Encoder, HashingTokenizer
 from moodmill.sources.commits import Commits
+from moodmill.sources.storage import cached
 from moodmill.sources.tables import collect_model_table
 
 # A term is a run of letters and digits, or one other visible character.
 TERM_PATTERN = r"[\p{L}\p{M}\p{N}]+|\S"
 
+HASHED_TERMS = 1 << 15
 MAX_CLASSES = 10_000
 
 
-def fit_text_classifier(
-    examples: DataFrame,
-    *,
-    num_labels: int = NUM_LABELS,
-    num_features: int = 1 << 16,
-    l2: float = 1e-3,
-    max_iterations: int = 15,
-    balanced: bool = False,
-) -> PipelineModel:
-    """Fit a classifier from ``sentence`` to ``gt`` on the hashed terms of the whole text.
+def blank_text_model(size: int = HASHED_TERMS) -> LinearClassifier:
+    """A linear model of zeros over the hashed terms of whole texts. Any trainer can start from it."""
+    return LinearClassifier(Encoder(HashingTokenizer(size), UNLIMITED), {"weights": np.zeros((size, NUM_LABELS))})
 
-    With ``balanced`` every class weighs the same in the loss, however rare it is.
-    """
-    regression = LogisticRegression(
-        family="multinomial", labelCol="class", regParam=l2, standardization=False, maxIter=max_iterations
-    )
-    labelled = examples.select("sentence", _class_column(F.col("gt"), num_labels))
-    if balanced:
-        sizes = examples.agg(*(F.count_if(F.col("gt") == k) for k in range(num_labels))).first()
-        weights = F.lit([sum(sizes) / max(size, 1) for size in sizes])
-        labelled = labelled.withColumn("weight", F.get(weights, F.col("class").cast("int")))
-        regression.setWeightCol("weight")
-    terms = RegexTokenizer(inputCol="sentence", outputCol="terms", pattern=TERM_PATTERN, gaps=False)
-    features = HashingTF(inputCol="terms", outputCol="features", numFeatures=num_features, binary=True)
-    return Pipeline(stages=[terms, features, regression]).fit(labelled)
 
+class DocumentClassifier:
+    """A sparse regression on the hashed terms of long texts with few labels and unbalanced classes.
+
+    A long text has hundreds of terms of which only a few tell its class, so an L1 penalty picks those. Every
+    class weighs the same in the loss. A classifier that has seen no example finds all classes alike.
+    """
 
-def classify_texts(examples: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add ``probs`` and ``pred`` for each ``sentence``, which must not be null."""
-    scored = model.transform(examples).select(*examples.columns, vector_to_array("probability").alias("probs"))
-    return scored.withColumn("pred", argmax(F.col("probs")))
+    def __init__(self, stages: PipelineModel):
+        self.stages = stages
 
+    @classmethod
+    def fit(cls, examples: DataFrame, *, l1: float = 0.01, max_iterations: int = 15) -> DocumentClassifier:
+        """Fit from ``sentence`` to ``gt``."""
+        encoder = [
+            RegexTokenizer(inputCol="sentence", outputCol="terms", pattern=TERM_PATTERN, gaps=False),
+            HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True),
+        ]
+        encoded = PipelineModel(encoder).transform(examples)
+        with cached(encoded.select("features", "gt", _class_column(F.col("gt"), NUM_LABELS))) as labelled:
+            sizes = labelled.agg(*(F.count_if(F.col("gt") == k) for k in range(NUM_LABELS))).first()
+            if not any(sizes):
+                return cls(PipelineModel(encoder))
+            weight = F.get(F.lit([sum(sizes) / max(size, 1) for size in sizes]), "gt")
+            regression = _regression(
+                regParam=l1, elasticNetParam=1.0, standardization=False, weightCol="weight", maxIter=max_iterations
+            )
+            return cls(PipelineModel([*encoder, regression.fit(labelled.withColumn("weight", weight))]))
 
-def save_text_classifier(spark: SparkSession, model: PipelineModel, folder: str) -> None:
-    """Save the classifier with its text encoder, as the folder's latest commit."""
-    with Commits(spark, folder).commit() as draft:
-        model.save((draft / "model").path)
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> DocumentClassifier:
+        latest = Commits(spark, folder).latest()
+        if latest is None:
+            raise FileNotFoundError(f"no classifier has been saved in {folder}")
+        return cls(PipelineModel.load((latest / "stages").path))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Save the classifier with its text encoder, as the folder's latest commit."""
+        with Commits(spark, folder).commit() as draft:
+            self.stages.save((draft / "stages").path)
 
-def load_text_classifier(spark: SparkSession, folder: str) -> PipelineModel:
-    latest = Commits(spark, folder).latest()
-    if latest is None:
-        raise FileNotFoundError(f"no classifier has been saved in {folder}")
-    return PipelineModel.load((latest / "model").path)
+    def classify(self, examples: DataFrame) -> DataFrame:
+        """Add ``probs`` and ``pred`` for each ``sentence``, which must not be null."""
+        scored = self.stages.transform(examples)
+        is_fitted = "probability" in scored.columns
+        probs = vector_to_array("probability") if is_fitted else F.lit([1 / NUM_LABELS] * NUM_LABELS)
+        return scored.select(*examples.columns, probs.alias("probs")).withColumn("pred", argmax(F.col("probs")))
 
 
 class VectorClassifier:
@@ -82,8 +94,7 @@ class VectorClassifier:
             return None
         class_no = F.array_position(F.lit(classes), F.col("label")) - 1
         labelled = examples.select(_features(), _class_column(class_no, len(classes)))
-        regression = LogisticRegression(family="multinomial", labelCol="class", regParam=l2, maxIter=max_iterations)
-        return cls(classes, regression.fit(labelled))
+        return cls(classes, _regression(regParam=l2, maxIter=max_iterations).fit(labelled))
 
     def classify(self, examples: DataFrame) -> DataFrame:
         """Add ``probs``, one per class, and ``pred``, the most probable label."""
@@ -92,6 +103,10 @@ class VectorClassifier:
         return probs.withColumn("pred", F.get(F.lit(self.classes), argmax(F.col("probs"))))
 
 
+def _regression(**settings) -> LogisticRegression:
+    return LogisticRegression(family="multinomial", labelCol="class", **settings)
+
+
 def _features() -> Column:
     return array_to_vector(F.col("embedding")).alias("features")
 

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, replace
+from contextlib import contextmanager
+from dataclasses import dataclass
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.models.sequences import Sequences, rows_to_arrow
 from moodmill.sharing import share
+from moodmill.sources.storage import cached
 
 # If all tasks' vectors together hold at most this many numbers (64 MB), they are fetched as they are.
 MAX_FETCHED_NUMBERS = 8_000_000
@@ -25,17 +27,14 @@ State = TypeVar("State")
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Examples with an ``encoding`` and a ``gt``, which at most ``n_tasks`` tasks read."""
+    """Examples with an ``encoding`` and a ``gt``, which at most ``n_tasks`` tasks read.
+
+    In a ``packed`` set, a row of ``frame`` is a whole Arrow batch of examples.
+    """
 
     frame: DataFrame
     n_tasks: int
-
-    @classmethod
-    def of(cls, frame: DataFrame) -> TrainingSet:
-        return cls(frame, frame.rdd.getNumPartitions())
-
-    def where(self, condition: Column) -> TrainingSet:
-        return replace(self, frame=self.frame.where(condition))
+    packed: bool = False
 
     def add_up(
         self, visit: Callable[[State, Iterator[pa.RecordBatch]], np.ndarray], state: State, size: int
@@ -45,11 +44,12 @@ class TrainingSet:
         Beyond :data:`MAX_FETCHED_NUMBERS` the vectors are added by a shuffle on their index first, so what
         is fetched has the size of one vector however many tasks there are.
         """
-        shared = share(self.frame.sparkSession, state)
+        shared, packed = share(self.frame.sparkSession, state), self.packed
         padded_size = size + -size % _CHUNK
 
         def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            chunks = np.pad(visit(shared.value, batches), (0, padded_size - size)).reshape(-1, _CHUNK)
+            vector = visit(shared.value, _unpack(batches) if packed else batches)
+            chunks = np.pad(vector, (0, padded_size - size)).reshape(-1, _CHUNK)
             used = np.flatnonzero(chunks.any(axis=1))
             yield pa.record_batch({"chunk": used, "amounts": rows_to_arrow(chunks[used])})
 
@@ -68,7 +68,28 @@ class TrainingSet:
         return total.ravel()[:size]
 
 
-def unpack(batch: pa.RecordBatch) -> tuple[Sequences, np.ndarray]:
+@contextmanager
+def kept_for_passes(encoded: DataFrame) -> Iterator[TrainingSet]:
+    """Keep examples on the executors as Arrow batches, so that no later pass converts them row by row."""
+    with cached(encoded.mapInArrow(_pack, "block binary")) as blocks:
+        yield TrainingSet(blocks, blocks.rdd.getNumPartitions(), packed=True)
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        content = pa.BufferOutputStream()
+        with pa.ipc.new_stream(content, batch.schema) as writer:
+            writer.write(batch)
+        yield pa.record_batch({"block": [content.getvalue().to_pybytes()]})
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block in batch["block"]:
+            yield from pa.ipc.open_stream(block.as_buffer())
+
+
+def examples_of(batch: pa.RecordBatch) -> tuple[Sequences, np.ndarray]:
     """The encodings and true classes of an Arrow batch."""
     return Sequences.from_arrow(batch["encoding"]), batch["gt"].to_numpy()
 
@@ -79,10 +100,10 @@ def mini_batches(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[tuple
     for batch in batches:
         if rest:
             batch = pa.concat_batches([rest, batch])
-        encodings, gt = unpack(batch)
+        encodings, gt = examples_of(batch)
         whole = len(gt) - len(gt) % size
         for start in range(0, whole, size):
             yield encodings.slice(start, start + size), gt[start : start + size]
         rest = batch.slice(whole)
     if rest:
-        yield unpack(rest)
+        yield examples_of(rest)

@@ -6,7 +6,6 @@ models are rows of a table, and each group's examples are dealt into shards of a
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -23,7 +22,7 @@ from moodmill.sources.storage import materialize, task_count
 from moodmill.training.adam import Learner, Schedule
 from moodmill.training.averaging import Recipe
 
-SHARD_SIZE = 100_000
+SHARD_SIZE = 50_000
 
 
 def train_per_group(
@@ -110,11 +109,12 @@ def _pair(shards: DataFrame, examples: DataFrame, key: str):
 
 def _fit(model: Classifier, examples: pa.Table, recipe: Recipe) -> np.ndarray:
     encodings, gt = model.encoder.encode(examples["sentence"].combine_chunks()), examples["gt"].to_numpy()
-    schedule = Schedule(recipe.lr, recipe.warmup_steps, recipe.epochs * math.ceil(len(gt) / recipe.step_size))
+    steps = recipe.steps_for(len(gt))
+    schedule = Schedule(recipe.lr, recipe.warmup_steps, recipe.epochs * steps.number)
     learner = Learner(model)
     for _ in range(recipe.epochs):
-        for start in range(0, len(gt), recipe.step_size):
-            stop = start + recipe.step_size
+        for start in range(0, len(gt), steps.size):
+            stop = start + steps.size
             learner.learn(encodings.slice(start, stop), gt[start:stop], schedule.rate(learner.steps))
     return learner.model.parameters
 

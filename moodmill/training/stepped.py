@@ -57,9 +57,9 @@ class SteppedRun:
 
         table = self._commits.labelled("start") / "steps"
         steps = self.spark.read.schema("encoding array<int>, gt int, step_no int").parquet(table.path)
-        examples = TrainingSet.of(steps.withColumn("held_out", F.lit(False)))
+        examples, n_tasks = steps.withColumn("held_out", F.lit(False)), steps.rdd.getNumPartitions()
         for step in range(learner.steps, stop):
-            [measured] = measure(examples.where(F.col("step_no") == step), [learner.model])
+            [measured] = measure(TrainingSet(examples.where(f"step_no = {step}"), n_tasks), [learner.model])
             learner.update(measured.gradient, schedule.rate(step))
             log.info("step %d: %d examples, loss %s", step, measured.n_train, measured.train_loss)
             history.append(

@@ -1,13 +1,17 @@
 """Comparing Spark results with DuckDB's and with plain Python."""
 
 import math
+import shutil
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from moodmill.sources.tables import SCHEMAS
+from tests.awkward import write_table
 
 
 def table_rows(data_dir: str, name: str) -> list[dict]:
@@ -36,8 +40,26 @@ def assert_same_rows(actual: list[dict], expected: list[dict], tolerance: float
         assert all(_close(got[name], wanted[name], tolerance) for name in got), f"{got} != {wanted}"
 
 
+def with_table(data_dir: str, folder: Path, name: str, rows: list) -> str:
+    """A copy of a data folder in which one table holds other rows."""
+    shutil.copytree(data_dir, folder, ignore=shutil.ignore_patterns(f"{name}.parquet"), dirs_exist_ok=True)
+    write_table(folder, name, rows)
+    return str(folder)
+
+
+@contextmanager
+def spark_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def physical_plan(frame: DataFrame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
+    with spark_setting(frame.sparkSession, "spark.sql.maxMetadataStringLength", 10_000):
+        return frame._jdf.queryExecution().executedPlan().toString()
 
 
 def _sort_key(row: dict) -> str:

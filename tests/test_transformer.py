@@ -1,0 +1,182 @@
+"""Transformer checkpoints: reading them, scoring, training and ONNX exports. All weights are made up."""
+
+import json
+import math
+from pathlib import Path
+
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from moodmill.models.checkpoints import ExportedModel
+from moodmill.models.store import load_model, load_scorer
+from moodmill.operators.scoring import score_texts
+from moodmill.plans.scoring.jobs import score_with_transformer
+from moodmill.plans.training.jobs import finetune_transformer
+from moodmill.sources.tables import stream_table
+from moodmill.training.averaging import Recipe
+from tests.awkward import payload, write_table
+from tests.brute_force import accuracy, assert_gradient_is_right, probabilities
+from tests.helpers import frame_rows, table_rows
+
+WIDTH, HEADS, BLOCKS = 8, 2, 2
+VOCABULARY = ["a", "b", "c", "a@@", "ab", "ab@@"]
+SENTENCES = {"abab c": [0, 9, 8, 6, 2], "": [0, 2], "aa Z": [0, 7, 4, 3, 2], "b": [0, 5, 2]}
+
+
+def random_tensors() -> dict[str, np.ndarray]:
+    shapes = {"roberta.embeddings.LayerNorm": (WIDTH,), "classifier.dense": (WIDTH, WIDTH)}
+    shapes["classifier.out_proj"] = (3, WIDTH)
+    for block in (f"roberta.encoder.layer.{number}" for number in range(BLOCKS)):
+        for part in ("self.query", "self.key", "self.value", "output.dense"):
+            shapes[f"{block}.attention.{part}"] = (WIDTH, WIDTH)
+        shapes |= {f"{block}.intermediate.dense": (12, WIDTH), f"{block}.output.dense": (WIDTH, 12)}
+        shapes |= {f"{block}.attention.output.LayerNorm": (WIDTH,), f"{block}.output.LayerNorm": (WIDTH,)}
+    named = {f"{name}.weight": shape for name, shape in shapes.items()}
+    named |= {f"{name}.bias": shape[:1] for name, shape in shapes.items()}
+    for kind, size in (("word", 4 + len(VOCABULARY)), ("position", 34), ("token_type", 1)):
+        named[f"roberta.embeddings.{kind}_embeddings.weight"] = (size, WIDTH)
+    rng = np.random.default_rng(0)
+    return {name: rng.normal("Norm.weight" in name, 0.3, shape).astype("<f4") for name, shape in named.items()}
+
+
+def write_checkpoint(folder: Path) -> str:
+    folder.mkdir(parents=True)
+    index, body = {"__metadata__": {"format": "pt"}}, b""
+    for name, tensor in random_tensors().items():
+        index[name] = {"dtype": "F32", "shape": tensor.shape, "data_offsets": [len(body), len(body) + tensor.nbytes]}
+        body += tensor.tobytes()
+    header = json.dumps(index).encode()
+    (folder / "model.safetensors").write_bytes(len(header).to_bytes(8, "little") + header + body)
+    sizes = {"num_hidden_layers": BLOCKS, "num_attention_heads": HEADS, "layer_norm_eps": 1e-5}
+    (folder / "config.json").write_text(json.dumps({"model_type": "roberta", "hidden_act": "gelu", **sizes}))
+    (folder / "vocab.txt").write_text("".join(f"{piece} 9\n" for piece in VOCABULARY))
+    (folder / "bpe.codes").write_text("a b</w> 9\na b 8\n")
+    return str(folder)
+
+
+def token_by_token(ids: list[int]) -> np.ndarray:
+    """The logits of one encoding, without batching, padding or shortcuts."""
+    tensors = {name: tensor.astype(float) for name, tensor in random_tensors().items()}
+
+    def dense(name, vector):
+        return tensors[f"{name}.weight"] @ vector + tensors[f"{name}.bias"]
+
+    def norm(name, vector):
+        unit = (vector - vector.mean()) / math.sqrt(vector.var() + 1e-5)
+        return unit * tensors[f"{name}.LayerNorm.weight"] + tensors[f"{name}.LayerNorm.bias"]
+
+    def block(name, state, states):
+        query = dense(f"{name}.attention.self.query", state)
+        keys = np.array([dense(f"{name}.attention.self.key", other) for other in states])
+        values = np.array([dense(f"{name}.attention.self.value", other) for other in states])
+        context = np.zeros(WIDTH)
+        for head in np.split(np.arange(WIDTH), HEADS):
+            odds = np.exp(keys[:, head] @ query[head] / math.sqrt(len(head)))
+            context[head] = odds @ values[:, head] / odds.sum()
+        mixed = norm(f"{name}.attention.output", state + dense(f"{name}.attention.output.dense", context))
+        wide = [x * (1 + math.erf(x / math.sqrt(2))) / 2 for x in dense(f"{name}.intermediate.dense", mixed)]
+        return norm(f"{name}.output", mixed + dense(f"{name}.output.dense", wide))
+
+    def embedding(**rows):
+        return sum(tensors[f"roberta.embeddings.{kind}_embeddings.weight"][row] for kind, row in rows.items())
+
+    states = [embedding(word=token, position=2 + place, token_type=0) for place, token in enumerate(ids)]
+    states = [norm("roberta.embeddings", state) for state in states]
+    for number in range(BLOCKS):
+        states = [block(f"roberta.encoder.layer.{number}", state, states) for state in states]
+    return dense("classifier.out_proj", np.tanh(dense("classifier.dense", states[0])))
+
+
+def onnx_sum_of_rows(table: np.ndarray) -> bytes:
+    """An ONNX model that adds up a row of ``table`` per input id, written as protocol buffer fields."""
+
+    def varint(number: int) -> bytes:
+        return bytes([number]) if number < 128 else bytes([number & 127 | 128]) + varint(number >> 7)
+
+    def field(tag: int, value: int | bytes) -> bytes:
+        if isinstance(value, int):
+            return varint(tag << 3) + varint(value)
+        return varint(tag << 3 | 2) + varint(len(value)) + value
+
+    def message(*fields: tuple) -> bytes:
+        return b"".join(field(*pair) for pair in fields)
+
+    def port(name: bytes, number_type: int) -> bytes:
+        return message((1, name), (2, message((1, message((1, number_type))))))
+
+    gather = message((1, b"table"), (1, b"input_ids"), (2, b"rows"), (4, b"Gather"))
+    total = message((1, b"rows"), (2, b"logits"), (4, b"ReduceSum"), (5, message((1, b"axes"), (8, 1), (20, 7))))
+    total += message((5, message((1, b"keepdims"), (3, 0), (20, 2))))
+    weights = message((1, len(table)), (1, 3), (2, 1), (8, b"table"), (9, table.astype("<f4").tobytes()))
+    ports = (11, port(b"input_ids", 7)), (11, port(b"attention_mask", 7)), (12, port(b"logits", 1))
+    graph = message((1, gather), (1, total), (2, b"sum"), (5, weights), *ports)
+    return message((1, 7), (7, graph), (8, message((2, 11))))
+
+
+@pytest.fixture
+def checkpoint(tmp_path) -> str:
+    return write_checkpoint(tmp_path / "models" / "team" / "tiny")
+
+
+def test_a_checkpoint_scores_as_its_architecture_says(spark, checkpoint):
+    model = load_model(spark, checkpoint)
+    encodings = model.encoder.encode(pa.array(SENTENCES))
+    assert encodings.to_arrow().to_pylist() == list(SENTENCES.values())
+    expected = [token_by_token(ids) for ids in SENTENCES.values()]
+    np.testing.assert_allclose(model.logits(encodings), expected, atol=1e-5)
+    np.testing.assert_allclose(model.forward(encodings)[0], expected, atol=1e-5)
+
+
+def test_gradients_equal_finite_differences(spark, checkpoint):
+    model = load_model(spark, checkpoint)
+    model.options["dtype"] = "float64"
+    assert_gradient_is_right(model, model.encoder.encode(pa.array(SENTENCES)), np.array([0, 1, 2, 0]))
+
+
+def test_an_encoding_beyond_the_positions_is_refused(spark, checkpoint):
+    model = load_model(spark, checkpoint).with_encoding(max_length=33)
+    with pytest.raises(ValueError, match="at most 32"):
+        model.logits(model.encoder.encode(pa.array(["a " * 40])))
+
+
+def test_a_table_and_a_stream_get_the_same_scores(spark, awkward_dir, checkpoint, tmp_path):
+    model = load_model(spark, checkpoint)
+    records = [row for row in table_rows(awkward_dir, "feedback") if row["sentence"] is not None]
+    records.sort(key=lambda row: row["record_id"])
+    logits = model.logits(model.encoder.encode(pa.array([row["sentence"] for row in records])))
+
+    table = score_with_transformer(spark, awkward_dir, model_name="team/tiny", models_dir=str(tmp_path / "models"))
+    scores = table.orderBy("record_id").select("prob_0", "prob_1", "prob_2").collect()
+    np.testing.assert_allclose(scores, probabilities(logits), atol=1e-5)
+
+    stream = score_texts(stream_table(spark, awkward_dir, "feedback"), model).writeStream.trigger(availableNow=True)
+    stream.start(str(tmp_path / "scores"), checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    streamed = spark.read.parquet(str(tmp_path / "scores")).where("sentence IS NOT NULL").orderBy("record_id")
+    np.testing.assert_allclose([row.logits for row in streamed.collect()], logits, atol=1e-5)
+
+
+def test_fine_tuning_learns_what_only_word_order_tells(spark, checkpoint, tmp_path):
+    rng = np.random.default_rng(1)
+
+    def example() -> tuple:
+        words = rng.permutation(list("aabbcc"))
+        return " ".join(words), "x", "abc".index(words[0])
+
+    topics = ["d_train"] * 700 + ["d_test"] * 50
+    values = [payload(*(example() for _ in range(4))) for _ in topics]
+    write_table(tmp_path, "topic_messages", [(t, 0, n, None, v, 0) for n, (t, v) in enumerate(zip(topics, values))])
+    recipe = Recipe(epochs=3, lr=0.01, step_size=16)
+    rows = frame_rows(finetune_transformer(spark, str(tmp_path), model_name="team/tiny", recipe=recipe))
+    assert len(rows) == 200 and accuracy(rows, "pred_before") < 0.7 and accuracy(rows, "pred_after") > 0.95
+
+
+def test_an_onnx_export_is_preferred_for_scoring(spark, checkpoint):
+    pytest.importorskip("onnxruntime")
+    table = np.random.default_rng(2).normal(size=(4 + len(VOCABULARY), 3))
+    (Path(checkpoint) / "model.onnx").write_bytes(onnx_sum_of_rows(table))
+    model = load_scorer(spark, checkpoint)
+    assert isinstance(model, ExportedModel)
+    scored = score_texts(spark.createDataFrame([(sentence,) for sentence in SENTENCES], "sentence string"), model)
+    for row in scored.collect():
+        np.testing.assert_allclose(row.logits, table[SENTENCES[row.sentence]].sum(axis=0), atol=1e-5)

@@ -77,8 +77,8 @@ def _status() -> Column:
     return (
         F.when(well_typed, F.when(aligned, "valid").otherwise("bad_length"))
         .when(F.coalesce("n_bytes", F.lit(0)) == 0, "empty")
-        .when(F.json_object_keys("value_text").isNull(), "malformed")
-        .otherwise("bad_field")
+        .when(F.schema_of_variant(F.try_parse_json("value_text")).startswith("OBJECT"), "bad_field")
+        .otherwise("malformed")
     )
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodmill.operators.joins import join_lookup
 from moodmill.operators.messages import MESSAGE_KEY, PARTITION_KEY, count_usable, distinct_messages
 from moodmill.operators.ordering import (
     MAX_PRUNED_RANK,
@@ -77,7 +78,8 @@ def get_batch(candidates: DataFrame, lengths: DataFrame) -> DataFrame:
     spans = with_previous_max(winners, ["topic"], Order("msg_offset"), "previous", F.col("msg_offset"))
     first = F.coalesce(F.col("previous") + 1, F.lit(0))
     last = F.least("msg_offset", F.col("n_messages") - 1)
-    answers = expand_range(spans.join(lengths, "topic"), "idx", first, last, ["topic"])
+    bounded = join_lookup(spans, lengths, ["topic"], salt_by="msg_offset")
+    answers = expand_range(bounded, "idx", first, last, ["topic"])
     return answers.select("topic", "idx", "partition_no", "msg_offset", *others)
 
 

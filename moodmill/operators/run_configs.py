@@ -14,6 +14,7 @@ from moodmill.models.classifier import Classifier
 from moodmill.models.sequences import nest_like
 from moodmill.models.tokenizer import Encoder, Tokenizer
 from moodmill.operators.batching import unbatch
+from moodmill.operators.joins import join_lookup
 from moodmill.operators.messages import MESSAGE_KEY, count_usable, distinct_messages, parse_messages
 from moodmill.operators.offsets import take_batches
 from moodmill.operators.ordering import expand_range
@@ -41,28 +42,29 @@ def is_sound(model_names: Collection[str]) -> Column:
 
 
 def sound_runs(configs: DataFrame, run_mode: str, model_names: Collection[str]) -> DataFrame:
-    """The configurations of one mode that may run, with their ``topic``. All others are refused."""
+    """The configurations of one mode that may run, with their ``topic``."""
     accepted = configs.where((F.col("run_mode") == run_mode) & is_sound(model_names))
     return accepted.withColumn("topic", topic_name("run_mode"))
 
 
+def refused_configs(configs: DataFrame, model_names: Collection[str]) -> DataFrame:
+    return configs.where(~is_sound(model_names))
+
+
 def check_run_configs(configs: DataFrame, deliveries: DataFrame, model_names: Collection[str]) -> DataFrame:
     """Say for each configuration whether it is ``refused``, or its topic is ``empty``, ``short`` or ``ready``."""
     useful = parse_messages(deliveries).where(count_usable() > 0).select(*MESSAGE_KEY)
-    available = distinct_messages(useful).groupBy("topic").agg(F.count("*").alias("n_available"))
-    sound = is_sound(model_names)
-    n_available = F.coalesce("n_available", F.lit(0))
+    available = materialize(distinct_messages(useful).groupBy("topic").count(), "available")
+    named = configs.withColumn("topic", F.when(is_sound(model_names), topic_name("run_mode")))
+    n_available = F.when(F.col("topic").isNotNull(), F.coalesce("count", F.lit(0)))
     status = (
-        F.when(n_available == 0, "empty").when(n_available < F.col("batches_per_epoch"), "short").otherwise("ready")
-    )
-    checked = (
-        configs.where(sound)
-        .withColumn("topic", topic_name("run_mode"))
-        .join(available, "topic", "left")
-        .select("config_id", status.alias("status"), "topic", n_available.alias("n_available"))
+        F.when(n_available.isNull(), "refused")
+        .when(n_available == 0, "empty")
+        .when(n_available < F.col("batches_per_epoch"), "short")
+        .otherwise("ready")
     )
-    refused = configs.where(~sound).select("config_id", F.lit("refused").alias("status"))
-    return checked.unionByName(refused, allowMissingColumns=True)
+    checked = join_lookup(named, available, ["topic"], "left", salt_by="config_id")
+    return checked.select("config_id", status.alias("status"), "topic", n_available.alias("n_available"))
 
 
 def run_batches(runs: DataFrame, deliveries: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -86,10 +88,11 @@ def run_batches(runs: DataFrame, deliveries: DataFrame, tokenizer: Tokenizer) ->
         "topic", "batch_no", tokenize("usable.sentences").alias("tokens"), F.col("usable.label_ids").alias("gts")
     )
     batches = materialize(taken, "run-batches")
-    sized = runs.join(batches.groupBy("topic").agg(F.count("*").alias("n_batches")), "topic")
+    lengths = batches.groupBy("topic").agg(F.count("*").alias("n_batches"))
+    sized = join_lookup(runs, lengths, ["topic"], salt_by="config_id")
     bounded = sized.withColumn("n_batches", F.least("n_batches", "batches_per_epoch"))
     wanted = expand_range(bounded, "batch_no", F.lit(0), F.col("n_batches") - 1, ["config_id"])
-    return wanted.join(batches.hint("shuffle_hash"), ["topic", "batch_no"])
+    return wanted.join(batches, ["topic", "batch_no"])
 
 
 def predict_test_runs(batches: DataFrame, models: dict[str, Classifier]) -> DataFrame:

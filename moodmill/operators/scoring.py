@@ -18,10 +18,9 @@ from moodmill.functions.once import evaluated_once
 from moodmill.models.classifier import Scorer
 from moodmill.models.sequences import Sequences, rows_to_arrow
 from moodmill.operators.batching import with_sentence
-from moodmill.operators.messages import EXAMPLE_KEY, MESSAGE_KEY, message_examples
+from moodmill.operators.messages import EXAMPLE_KEY, message_examples
 from moodmill.operators.metrics import predict_labels
 from moodmill.sharing import share
-from moodmill.sources.storage import spread
 
 
 def score_texts(examples: DataFrame, model: Scorer) -> DataFrame:
@@ -41,7 +40,7 @@ def score_deliveries(deliveries: DataFrame, model: Scorer, **measures: Column) -
 
     ``gt`` is null unless the label id is a class. Repeated deliveries are merged last, as rows of a few numbers.
     """
-    examples = with_sentence(message_examples(spread(deliveries, *MESSAGE_KEY)))
+    examples = with_sentence(message_examples(deliveries))
     gt = F.when(is_label(F.col("label_id")), F.col("label_id"))
     scored = score_texts(examples.withColumn("gt", gt), model).withColumns(measures)
     return scored.select(*EXAMPLE_KEY, "gt", "pred", *measures).dropDuplicates(list(EXAMPLE_KEY))

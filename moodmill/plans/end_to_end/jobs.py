@@ -79,7 +79,7 @@ def configured_train_runs(spark: SparkSession, data_dir: str, *, out_dir: str |
     models = read_linear_models(spark, data_dir)
     template = next(iter(models.values()))
     folder = output_folder(spark, out_dir)
-    with cached(train_runs(_run_batches(spark, data_dir, "train", models), models)) as trained:
+    with cached(train_runs(_run_batches(spark, data_dir, "train", models, folder), models)) as trained:
         save_models(trained, "config_id", template, f"{folder}/models")
         losses = trained.select("config_id", "n_steps", F.posexplode("epoch_losses").alias("epoch_no", "mean_loss"))
         return commit_table(losses.select("config_id", "epoch_no", "n_steps", "mean_loss"), f"{folder}/losses")
@@ -88,10 +88,10 @@ def configured_train_runs(spark: SparkSession, data_dir: str, *, out_dir: str |
 def configured_test_runs(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Run every sound test configuration as specified, write its predictions, and give its metrics."""
     models = read_linear_models(spark, data_dir)
-    batches = _run_batches(spark, data_dir, "test", models)
+    folder = output_folder(spark, out_dir)
+    batches = _run_batches(spark, data_dir, "test", models, folder)
     predictions = materialize(run_configs.predict_test_runs(batches, models), "predictions")
-    folder = f"{output_folder(spark, out_dir)}/results"
-    write_predictions(predictions, "config_id", Order("batch_no", ("pos",), position_bits=32), folder)
+    write_predictions(predictions, "config_id", Order("batch_no", ("pos",), position_bits=32), f"{folder}/results")
     return metrics.batch_metrics(predictions, ["config_id", "n_batches"], n_examples=F.count("*"))
 
 
@@ -127,7 +127,16 @@ def _install_model(spark: SparkSession, settings: Settings, model_name: str) ->
     save_model(spark, read_linear_model(spark, settings.model_tables, model_name), settings.model_dir)
 
 
-def _run_batches(spark: SparkSession, data_dir: str, run_mode: str, models: dict[str, Classifier]) -> DataFrame:
-    runs = run_configs.sound_runs(read_table(spark, data_dir, "run_configs"), run_mode, models)
-    tokenizer = next(iter(models.values())).encoder.tokenizer
-    return run_configs.run_batches(runs, deliveries(spark, data_dir).where(is_topic_of(run_mode)), tokenizer)
+def _run_batches(
+    spark: SparkSession, data_dir: str, run_mode: str, models: dict[str, Classifier], folder: str
+) -> DataFrame:
+    """The mini-batches of a mode's sound runs. Configurations that aren't sound go to ``<folder>/refused``."""
+    configs = read_table(spark, data_dir, "run_configs")
+    runs = run_configs.sound_runs(configs, run_mode, models)
+    log = deliveries(spark, data_dir).where(is_topic_of(run_mode))
+    batches, _ = run_together(
+        spark,
+        partial(run_configs.run_batches, runs, log, next(iter(models.values())).encoder.tokenizer),
+        partial(commit_table, run_configs.refused_configs(configs, models), f"{folder}/refused"),
+    )
+    return batches

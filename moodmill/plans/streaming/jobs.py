@@ -1,4 +1,4 @@
-"""Stream jobs over the message log and the split files.
+"""Stream jobs over the message log, the split files and the feedback.
 
 Each drains its input and returns. Run again with the same ``out_dir``, it takes up only what is new.
 """
@@ -16,7 +16,7 @@ from moodmill.functions.logits import confidence, cross_entropy
 from moodmill.models.pretrained import read_linear_model, read_tokenizer
 from moodmill.models.tokenizer import MAX_LENGTH, Encoder
 from moodmill.operators import encoding, metrics
-from moodmill.operators.batching import BATCH_SIZE
+from moodmill.operators.batching import BATCH_SIZE, project_examples
 from moodmill.operators.messages import MESSAGE_KEY, PAYLOAD, decode_envelope, distinct_messages, parse_messages
 from moodmill.operators.scoring import score_deliveries
 from moodmill.plans import output_folder
@@ -26,7 +26,7 @@ from moodmill.streaming.consumer import Appender
 from moodmill.streaming.landing import Landing, stream_from
 from moodmill.streaming.learning import OnlineTrainer
 from moodmill.streaming.monitoring import OffsetTracker, RunningMetrics
-from moodmill.streaming.publishing import FilePublisher
+from moodmill.streaming.publishing import Collator, FilePublisher
 
 SUBSCRIBED_AT = datetime(2025, 3, 15, tzinfo=timezone.utc)
 
@@ -140,6 +140,25 @@ def stream_publish_files(
     return parse_messages(topics.read()).select(file_id, "batch_id", "topic", *PAYLOAD)
 
 
+def stream_collate_batches(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    batch_size: int = BATCH_SIZE,
+    files_per_trigger: int | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Pack arriving feedback into full mini-batches per topic, and trace each record to its place.
+
+    Batches that are still unfinished when the input is drained are sent short.
+    """
+    folder = output_folder(spark, out_dir)
+    collator = Collator(spark, folder, FileTopics(spark, f"{folder}/topics"), batch_size)
+    collator.drain(project_examples(stream_table(spark, data_dir, "feedback", files_per_trigger)))
+    collator.flush()
+    return collator.placements()
+
+
 def _topics(spark: SparkSession, data_dir: str) -> FileTopics:
     return FileTopics(spark, table_path(data_dir, "topic_messages"))
 

@@ -14,6 +14,7 @@ from moodmill.models.classifier import Scorer
 from moodmill.models.pretrained import read_linear_model, read_network, weights_table
 from moodmill.models.store import load_model, save_model, save_models
 from moodmill.operators.batching import usable_examples
+from moodmill.operators.joins import join_lookup
 from moodmill.operators.messages import EXAMPLE_KEY, distinct_messages, message_examples
 from moodmill.operators.metrics import class_probabilities
 from moodmill.operators.ordering import Order
@@ -118,7 +119,8 @@ def train_per_dataset(
 
     test = usable_feedback(spark, data_dir, "test").drop("split")
     predicted = per_group.predict_per_group(test, sizes.drop("n_train"), ["record_id"], members, model, shard_size)
-    return predicted.join(sizes, "dataset").select("record_id", "dataset", "gt", "n_train", "pred")
+    sized = join_lookup(predicted, sizes, ["dataset"], salt_by="record_id")
+    return sized.select("record_id", "dataset", "gt", "n_train", "pred")
 
 
 def finetune_network(

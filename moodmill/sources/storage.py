@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import json
 import tempfile
 import uuid
@@ -56,11 +57,13 @@ class Location:
         self._file_system.mkdirs(self._hadoop_path)
 
     def read_bytes(self) -> bytes:
-        stream = self._file_system.open(self._hadoop_path)
-        try:
-            return bytes(stream.readAllBytes())
-        finally:
-            stream.close()
+        # Py4J converts a byte array one byte at a time, and text many times faster.
+        jvm = self.spark._jvm
+        text = getattr(jvm, "java.io.ByteArrayOutputStream")()
+        encoder = getattr(jvm, "java.util.Base64").getEncoder().wrap(text)
+        source = self._file_system.open(self._hadoop_path)
+        getattr(jvm, "org.apache.hadoop.io.IOUtils").copyBytes(source, encoder, 1 << 16, True)
+        return base64.b64decode(text.toString())
 
     def write_bytes(self, content: bytes) -> None:
         """Write a new file; fails if it exists."""

@@ -50,15 +50,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+    return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name], files_per_trigger)
 
 
 def stream_parquet(
     spark: SparkSession, path: str, schema: str, files_per_trigger: int | None = None
 ) -> DataFrame:
     """Follow the Parquet files at ``path``: those that are there, and those that arrive later."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    # By default Spark would skip a file that arrives with a modification time over a week old.
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     else:

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.examples import SPLITS, is_topic_of, require_split
 from moodmill.operators.batching import BATCH_ARRAYS
+from moodmill.operators.joins import join_lookup
 from moodmill.operators.messages import encode_messages
 from moodmill.sources.commits import Commits
-from moodmill.sources.storage import Location
+from moodmill.sources.storage import Location, task_count
 from moodmill.sources.tables import SCHEMAS, local_table, stream_parquet
 
 ORIGINS_TYPE = "array<struct<source_id: bigint, record_no: int>>"
@@ -78,7 +79,7 @@ class FileTopics:
         with commits.commit(label) as draft:
             if starts is not None:
                 starts.write.parquet((draft / _STARTS).path)
-                messages = messages.join(self._starts(draft), "topic", "left")
+                messages = join_lookup(messages, self._starts(draft), ["topic"], "left", salt_by="sequence_no")
                 offset += F.coalesce("next_offset", F.lit(0))
             envelope = messages.select(
                 "topic",
@@ -149,7 +150,14 @@ class KafkaTopics:
     def subscription(self, *splits: str) -> dict[str, str]:
         """The source options for the topics of the given splits, or of all splits."""
         pattern = f".*_({'|'.join(map(require_split, splits or SPLITS))})"
-        return {"subscribePattern": pattern, "startingOffsets": "earliest", "includeHeaders": "true"} | self.options
+        defaults = {
+            "subscribePattern": pattern,
+            "startingOffsets": "earliest",
+            "includeHeaders": "true",
+            # Lets several tasks share one large partition.
+            "minPartitions": str(task_count(self.spark)),
+        }
+        return defaults | self.options
 
 
 def to_kafka_records(batches: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from moodmill.operators.joins import join_lookup
 from moodmill.operators.messages import PARTITION_KEY, PAYLOAD_SCHEMA, distinct_messages, parse_messages
 from moodmill.sources.commits import Commits
 from moodmill.sources.storage import Location
@@ -75,4 +76,5 @@ def stream_from(topics: Topics, moment: datetime, folder: str) -> DataFrame:
             starts = recent.groupBy(*PARTITION_KEY).agg(F.min("msg_offset").alias("start"))
             starts.write.mode("append").parquet(draft.path)
     starts = commits.rows("topic string, partition_no int, start bigint")
-    return topics.stream().join(starts, list(PARTITION_KEY)).where("msg_offset >= start").drop("start")
+    subscribed = join_lookup(topics.stream(), starts, PARTITION_KEY, salt_by="msg_offset")
+    return subscribed.where("msg_offset >= start").drop("start")

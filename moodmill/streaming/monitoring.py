@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.tally import ClassCounts
 from moodmill.models.classifier import Classifier
+from moodmill.operators.joins import join_lookup, upsert
+from moodmill.operators.messages import PARTITION_KEY
 from moodmill.operators.metrics import class_counts, with_class_ratios
 from moodmill.operators.offsets import RANGES_SCHEMA, offset_ranges, ready_offsets
 from moodmill.operators.scoring import score_deliveries
@@ -22,11 +24,13 @@ PROGRESS_SCHEMA = (
     "ready_offset bigint, n_waiting bigint"
 )
 
+_CLASS_KEY = ["topic", "label_id"]
+
 
 class RunningMetrics(Consumer):
     """Keeps precision, recall and F1 per topic and class, over all usable examples seen so far.
 
-    A trigger scores only its new messages and merges their counts into the table.
+    A trigger scores only its new messages and upserts the rows whose counts they change.
     """
 
     def __init__(self, spark: SparkSession, folder: str, model: Classifier):
@@ -37,9 +41,11 @@ class RunningMetrics(Consumer):
         counts = class_counts(score_deliveries(deliveries, self.model).where(F.col("gt").isNotNull()), ["topic"])
         earlier = self.state("metrics", METRICS_SCHEMA)
         if earlier is not None:
+            added = draft.keep_now("added", counts)
+            touched = earlier.join(added, _CLASS_KEY, "left_semi").select(added.columns)
             sums = (F.sum(name).alias(name) for name in ClassCounts._fields)
-            counts = counts.unionByName(earlier.select(counts.columns)).groupBy("topic", "label_id").agg(*sums)
-        draft.keep("metrics", with_class_ratios(counts))
+            counts = added.unionByName(touched).groupBy(_CLASS_KEY).agg(*sums)
+        draft.keep("metrics", upsert(earlier, with_class_ratios(counts), _CLASS_KEY))
 
     def metrics(self) -> DataFrame:
         return self.state_or_empty("metrics", METRICS_SCHEMA)
@@ -53,9 +59,13 @@ class OffsetTracker(StreamJob):
     """
 
     def process(self, batch: DataFrame, trigger: str) -> None:
+        earlier = self.state("progress", PROGRESS_SCHEMA)
         with self.commit() as draft:
             ranges = draft.keep_now("ranges", offset_ranges(batch, self.state("ranges", RANGES_SCHEMA)))
-            draft.keep("progress", ready_offsets(ranges))
+            if earlier is not None:
+                touched = draft.keep_now("touched", batch.select(*PARTITION_KEY).distinct())
+                ranges = join_lookup(ranges, touched, PARTITION_KEY, salt_by="first_offset")
+            draft.keep("progress", upsert(earlier, ready_offsets(ranges), PARTITION_KEY))
 
     def progress(self) -> DataFrame:
         return self.state_or_empty("progress", PROGRESS_SCHEMA)

@@ -16,6 +16,7 @@ from moodmill.operators.batching import (
     routed,
     unbatch,
 )
+from moodmill.operators.joins import join_lookup
 from moodmill.operators.messages import PAYLOAD_SCHEMA, key_as_batch_id
 from moodmill.operators.ordering import Order, with_ordinal
 from moodmill.sources.split_files import FILE_ORDER, REJECTS_SCHEMA, complete_only, parse_split_files, rejects
@@ -108,8 +109,7 @@ class Collator(StreamJob):
         starts = opened.select("topic", "first_batch", F.array_size("origins").alias("n_waiting"))
         arrived = routed(records).select("topic", "record_id", *BATCH_ARRAYS)
         numbered = (
-            with_ordinal(arrived, ["topic"], RECORD_ORDER)
-            .join(starts, "topic", "left")
+            join_lookup(with_ordinal(arrived, ["topic"], RECORD_ORDER), starts, ["topic"], "left", salt_by="ordinal")
             .fillna(0, ["first_batch", "n_waiting"])
             .withColumn("ordinal", F.col("first_batch") * self.batch_size + F.col("n_waiting") + F.col("ordinal"))
             .withColumn("origin", origin(F.col("record_id")))

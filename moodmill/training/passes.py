@@ -9,6 +9,8 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ MAX_FETCHED_NUMBERS = 8_000_000
 # Vectors travel in chunks, and chunks of zeros are left out.
 _CHUNK = 512
 
+_VECTORS_PER_SUM = 1000
+
 State = TypeVar("State")
 
 
@@ -41,8 +45,8 @@ class TrainingSet:
     ) -> np.ndarray:
         """The sum over all tasks of ``visit(state, batches)``, a vector of ``size`` numbers.
 
-        Beyond :data:`MAX_FETCHED_NUMBERS` the vectors are added by a shuffle on their index first, so what
-        is fetched has the size of one vector however many tasks there are.
+        Beyond :data:`MAX_FETCHED_NUMBERS` the vectors are added by a shuffle first. However many tasks
+        there are, what is fetched stays within that limit or the size of a single vector.
         """
         shared, packed = share(self.frame.sparkSession, state), self.packed
         padded_size = size + -size % _CHUNK
@@ -54,16 +58,15 @@ class TrainingSet:
             yield pa.record_batch({"chunk": used, "amounts": rows_to_arrow(chunks[used])})
 
         parts = self.frame.mapInArrow(task, "chunk bigint, amounts array<double>")
+        if self.n_tasks * padded_size > MAX_FETCHED_NUMBERS:
+            n_sums = max(1, min(self.n_tasks // _VECTORS_PER_SUM, MAX_FETCHED_NUMBERS // padded_size))
+            added = vector_to_array(Summarizer.sum(array_to_vector(F.col("amounts")))).alias("amounts")
+            parts = parts.withColumn("sum_no", F.spark_partition_id() % n_sums).groupBy("chunk", "sum_no").agg(added)
         total = np.zeros(padded_size).reshape(-1, _CHUNK)
-        if self.n_tasks * padded_size <= MAX_FETCHED_NUMBERS:
-            for part in parts.toArrow().to_batches():
-                amounts = part["amounts"].flatten().to_numpy().reshape(-1, _CHUNK)
-                np.add.at(total, part["chunk"].to_numpy(), amounts)
-        else:
-            cells = parts.select("chunk", F.posexplode("amounts").alias("index", "amount"))
-            sums = cells.where("amount != 0").groupBy("chunk", "index").sum("amount").toArrow()
-            chunk, index, amount = (column.to_numpy() for column in sums.columns)
-            total[chunk, index] = amount
+        for part in parts.toArrow().to_batches():
+            amounts = part["amounts"].flatten().to_numpy().reshape(-1, _CHUNK)
+            for chunk, amount in zip(part["chunk"].to_numpy(), amounts):
+                total[chunk] += amount
         shared.destroy()
         return total.ravel()[:size]
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from moodmill.models.classifier import Classifier
 from moodmill.models.sequences import rows_to_arrow
 from moodmill.operators.batching import SEED, random_draw
+from moodmill.operators.joins import join_lookup
 from moodmill.sharing import share
 from moodmill.sources.storage import materialize, task_count
 from moodmill.training.adam import Learner, Schedule
@@ -97,8 +98,9 @@ def _each_shard(sized: DataFrame) -> DataFrame:
 def _deal(examples: DataFrame, sized: DataFrame, identity: Sequence[str], seed: int) -> DataFrame:
     """Add a random ``shard``. Only the few groups with several shards are looked up."""
     large = sized.where("n_shards > 1")
-    drawn = examples.withColumn("draw", random_draw(identity, seed)).join(large, sized.columns[0], "left")
-    return drawn.withColumn("shard", F.pmod("draw", F.coalesce("n_shards", F.lit(1)))).drop("n_shards")
+    drawn = examples.withColumn("draw", random_draw(identity, seed))
+    counted = join_lookup(drawn, large, sized.columns[:1], "left", salt_by="draw")
+    return counted.withColumn("shard", F.pmod("draw", F.coalesce("n_shards", F.lit(1)))).drop("n_shards")
 
 
 def _pair(shards: DataFrame, examples: DataFrame, key: str):

@@ -78,6 +78,7 @@ BAD_VALUES = [
     b"[]",
     b'{"sentences": ["a"], "labels": ["x"], "label_ids": [1]',
     b'{"sentences": ["\xc3"], "labels": ["x"], "label_ids": [1]}',
+    b'{"sentences": ["a\nb"], "labels": ["x"], "label_ids": [1]}',
     b'[{"sentences": ["a"], "labels": ["x"], "label_ids": [1]}]',
     b'{"Sentences": ["a"], "labels": ["x"], "label_ids": [1]}',
     b'{"sentences": "a", "labels": ["x"], "label_ids": [1]}',

@@ -1,20 +1,33 @@
 """Every job that has SQL beside it returns what DuckDB returns, on real, awkward and empty tables."""
 
-from importlib import import_module
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from moodmill import plans
+from moodmill.cli import find_jobs
+from moodmill.operators import joins
 from moodmill.plans.sql import job_sql
+from moodmill.sources.storage import run_together
 from tests.helpers import assert_same_rows, frame_rows, sql_rows
 
 STATEMENTS = sorted(path for path in Path(plans.__file__).parent.glob("*/*.sql") if path.parent.name != "shared_sql")
 
 
 @pytest.mark.parametrize("statement", STATEMENTS, ids=lambda path: path.stem)
-def test_job_equals_its_sql(spark, any_dir, empty_dir, statement):
-    job = getattr(import_module(f"moodmill.plans.{statement.parent.name}.jobs"), statement.stem)
-    expected = sql_rows(any_dir, job_sql(statement.stem))
-    assert bool(expected) == (any_dir != empty_dir)
-    assert_same_rows(frame_rows(job(spark, any_dir)), expected)
+def test_job_equals_its_sql(spark, data_dir, awkward_dir, empty_dir, statement):
+    job = find_jobs()[statement.stem]
+
+    def compare(folder: str) -> None:
+        expected = sql_rows(folder, job_sql(statement.stem))
+        assert bool(expected) == (folder != empty_dir)
+        assert_same_rows(frame_rows(job(spark, folder)), expected)
+
+    run_together(spark, *(partial(compare, folder) for folder in (data_dir, awkward_dir, empty_dir)))
+
+
+@pytest.mark.parametrize("name", ["get_batch", "publish_messages", "check_run_configs", "stream_from_latest"])
+def test_salted_lookups_give_the_same_result(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    assert_same_rows(frame_rows(find_jobs()[name](spark, awkward_dir)), sql_rows(awkward_dir, job_sql(name)))

@@ -18,6 +18,7 @@ from moodmill.plans.sql import job_sql
 from moodmill.plans.topics import jobs as topic_jobs
 from moodmill.settings import Settings
 from moodmill.sources.split_files import parse_split_files
+from moodmill.sources.storage import task_count
 from moodmill.sources.topics import (
     ORIGINS_TYPE,
     FileTopics,
@@ -153,6 +154,7 @@ def test_kafka_subscription(spark):
         "subscribePattern": ".*_(val|test)",
         "startingOffsets": "earliest",
         "includeHeaders": "true",
+        "minPartitions": str(task_count(spark)),
     }
     assert KafkaTopics(spark, "broker-1:9092", startingOffsets="latest").subscription()["startingOffsets"] == "latest"
 

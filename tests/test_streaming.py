@@ -1,5 +1,6 @@
 """Stream jobs give the same result however they are cut into triggers, stopped, crashed and restarted."""
 
+import os
 import time
 from collections import Counter, defaultdict
 from datetime import timedelta
@@ -14,7 +15,7 @@ from moodmill.operators.messages import MESSAGE_KEY, PAYLOAD, parse_messages
 from moodmill.plans.sql import job_sql
 from moodmill.plans.streaming.jobs import SUBSCRIBED_AT, stream_from_latest
 from moodmill.sources.storage import Location
-from moodmill.sources.tables import SCHEMAS, stream_parquet, stream_table, table_path
+from moodmill.sources.tables import stream_table
 from moodmill.sources.topics import TRACED_ARRAYS, FileTopics
 from moodmill.streaming import consumer
 from moodmill.streaming.landing import Landing
@@ -27,7 +28,7 @@ from tests.helpers import assert_same_rows, frame_rows, sql_rows, table_rows
 
 
 def file_by_file(spark, data_dir: str, name: str = "topic_messages"):
-    return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name], files_per_trigger=1)
+    return stream_table(spark, data_dir, name, files_per_trigger=1)
 
 
 def message(offset: int, days: int = 0) -> tuple:
@@ -107,6 +108,16 @@ def test_sql_sees_the_table_grow_until_the_caller_stops_the_stream(spark, tmp_pa
         Landing(spark, str(tmp_path / "elsewhere"), "live_batches")
 
 
+def test_a_file_with_an_old_modification_time_is_still_read(spark, tmp_path):
+    landing = Landing(spark, str(tmp_path / "landed"))
+    write_table(tmp_path, "topic_messages", [message(0)])
+    landing.drain(stream_table(spark, tmp_path, "topic_messages"))
+    write_table(tmp_path, "topic_messages", [message(1)])
+    os.utime(tmp_path / "topic_messages.parquet" / "part-3.parquet", (1, 1))
+    landing.drain(stream_table(spark, tmp_path, "topic_messages"))
+    assert landing.rows().count() == 2
+
+
 def test_starting_offsets_stay_fixed_across_restarts(spark, tmp_path):
     write_table(tmp_path, "topic_messages", [message(3, days=-1), message(5), message(6, days=-9)])
     stream_from_latest(spark, str(tmp_path), out_dir=tmp_path / "out")

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from moodmill.plans.inputs import labelled_documents, usable_feedback
 from moodmill.plans.sql import job_sql
 from moodmill.plans.streaming.jobs import stream_train_classifier
 from moodmill.plans.training import jobs
+from moodmill.sources.storage import run_together
 from moodmill.training.averaging import Recipe, train_classifier
 from tests.brute_force import accuracy, example_key, losses, macro_f1, tables_of
 from tests.helpers import frame_rows, spark_setting, sql_rows, table_rows, with_table
@@ -191,7 +193,7 @@ OPEN_JOBS = [
 
 @pytest.mark.parametrize("job", OPEN_JOBS)
 def test_awkward_and_empty_tables_stop_nothing(spark, awkward_dir, empty_dir, job):
-    filled, empty = job(spark, awkward_dir), job(spark, empty_dir)
+    filled, empty = run_together(spark, partial(job, spark, awkward_dir), partial(job, spark, empty_dir))
     rows = frame_rows(filled)
     assert rows and all(value is not None and value == value for row in rows for value in row.values())
     assert empty.count() == 0 and empty.dtypes == filled.dtypes

@@ -10,9 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodmill.execution import run_together
 from moodmill.models.bag_of_tokens import LinearClassifier, NetworkClassifier
 from moodmill.models.tokenizer import BytePairTokenizer, Encoder, Tokenizer
-from moodmill.sources.storage import run_together
 from moodmill.sources.tables import collect_model_table, read_table
 
 _WEIGHT_COLUMNS = ("w0", "w1", "w2")

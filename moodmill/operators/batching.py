@@ -17,7 +17,7 @@ SEED = 42
 SHUFFLED_SPLITS = ("val", "test")
 
 # A group in random order is spread over 2 ** 14 blocks, by the leading bits of its rows' draws.
-SHUFFLE_BITS = 14
+_SHUFFLE_BITS = 14
 
 RECORD_ORDER = Order("record_id")
 
@@ -70,7 +70,7 @@ def shuffle_examples(
     """Add each example's ``ordinal`` in its group: random in ``splits``, by ``load_order`` in the others."""
     identity = (load_order.position, *load_order.ties)
     drawn = examples.withColumn("_draw", F.when(F.col("split").isin(*splits), random_draw(identity, seed)))
-    leading_bits = F.shiftright("_draw", 64 - SHUFFLE_BITS - load_order.block_bits)
+    leading_bits = F.shiftright("_draw", 64 - _SHUFFLE_BITS - load_order.block_bits)
     placed = drawn.withColumn("_position", F.coalesce(leading_bits, load_order.position))
     order = Order("_position", ("_draw", *identity), load_order.block_bits)
     return with_ordinal(placed, keys, order).drop("_position", "_draw")

@@ -24,7 +24,7 @@ OFFSET_ORDER = Order("msg_offset", ("partition_no",))
 RANGES_SCHEMA = "topic string, partition_no int, first_offset bigint, last_offset bigint"
 
 _BY_OFFSET = ("msg_offset", "partition_no")
-_RANGE_BLOCK_BITS = 16
+_RANGE_BLOCK_BITS = 14
 
 
 def count_batches(parsed: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def get_batch(candidates: DataFrame, lengths: DataFrame) -> DataFrame:
 def offset_ranges(deliveries: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """The offsets that have arrived, as ranges of consecutive ones, merged with ranges ``known`` before.
 
-    No range crosses a multiple of 65,536, so a partition of any length is merged in parallel.
+    No range crosses a multiple of 16,384, so a partition of any length is merged in parallel.
     """
     offset = F.col("msg_offset")
     ranges = deliveries.select(*PARTITION_KEY, offset.alias("first_offset"), offset.alias("last_offset"))

@@ -15,8 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A window over block totals holds at most 2 ** 24 narrow rows.
-_TOTALS_BITS = 24
+# A window over block totals holds at most 2 ** 25 narrow rows.
+_TOTALS_BITS = 25
 
 # Up to this rank, Spark drops the rows beyond a rank filter before it shuffles them.
 MAX_PRUNED_RANK = 1000
@@ -35,7 +35,7 @@ class Order:
 
     position: str
     ties: tuple[str, ...] = ()
-    block_bits: int = 16
+    block_bits: int = 14
     position_bits: int = 64
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill import workflow
+from moodmill.execution import cached, run_together
 from moodmill.functions.examples import is_topic_of, topic_dataset
 from moodmill.models.classifier import Classifier
 from moodmill.models.pretrained import read_linear_model, read_linear_models, read_model_names
@@ -21,7 +22,7 @@ from moodmill.plans.inputs import deliveries, labelled_documents
 from moodmill.settings import Settings
 from moodmill.sources.commits import commit_table
 from moodmill.sources.predictions import write_predictions
-from moodmill.sources.storage import cached, materialize, run_together
+from moodmill.sources.storage import materialize
 from moodmill.sources.tables import read_table, table_path
 from moodmill.training.configured import train_runs
 
@@ -64,8 +65,8 @@ def publish_train_test(spark: SparkSession, data_dir: str, *, out_dir: str | Non
     settings = _settings(spark, data_dir, out_dir)
     workflow.publish(spark, settings, "train", "test", label="train-test")
     workflow.run(spark, settings, "train")
-    predictions = workflow.run(spark, settings, "test").predictions
-    return predictions.select(topic_dataset("test").alias("dataset"), "sentence", "gt", "pred")
+    scored = workflow.run(spark, settings, "test").scored
+    return scored.select(topic_dataset("test").alias("dataset"), "sentence", "gt", "pred")
 
 
 def check_run_configs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill import workflow
+from moodmill.execution import run_together
 from moodmill.functions.examples import SPLITS, is_known_split, topic_name
 from moodmill.operators import batching, messages
 from moodmill.operators.batching import BATCH_SIZE, SEED
@@ -17,7 +18,6 @@ from moodmill.plans.inputs import feedback_examples
 from moodmill.settings import Settings
 from moodmill.sources import split_files
 from moodmill.sources.commits import commit_table
-from moodmill.sources.storage import run_together
 from moodmill.sources.tables import read_table, table_path
 from moodmill.sources.topics import TRACED_ARRAYS, FileTopics
 

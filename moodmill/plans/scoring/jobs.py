@@ -9,6 +9,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodmill.execution import run_together, spread
 from moodmill.functions.examples import SPLITS
 from moodmill.functions.logits import argmax, margin, per_class
 from moodmill.models.classifier import Classifier
@@ -19,7 +20,6 @@ from moodmill.operators.batching import SEED, random_draw, with_sentence
 from moodmill.operators.ordering import first_rows
 from moodmill.plans import model_folder, output_folder
 from moodmill.plans.inputs import feedback_examples, usable_feedback
-from moodmill.sources.storage import run_together, spread
 
 
 def score_texts(spark: SparkSession, data_dir: str, *, model_name: str = "saved") -> DataFrame:

@@ -126,7 +126,7 @@ def stream_train_classifier(
     """Keep training while train batches arrive, scoring each one before learning from it."""
     job = OnlineTrainer(spark, output_folder(spark, out_dir), read_linear_model(spark, data_dir, model_name))
     job.drain(_topics(spark, data_dir).stream("train"))
-    return job.scores()
+    return job.rows()
 
 
 def stream_publish_files(
@@ -167,6 +167,6 @@ def _append(
     deliveries: DataFrame, transform: Callable[[DataFrame], DataFrame], schema: str, out_dir: str | None
 ) -> DataFrame:
     spark = deliveries.sparkSession
-    job = Appender(spark, output_folder(spark, out_dir), transform, schema)
+    job = Appender(spark, output_folder(spark, out_dir), schema, transform)
     job.drain(deliveries)
     return job.rows()

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodmill.execution import spread, task_count
 from moodmill.functions.examples import is_topic_of, is_usable
 from moodmill.functions.logits import argmax
 from moodmill.models.classifier import Scorer
@@ -21,7 +22,7 @@ from moodmill.operators.ordering import Order
 from moodmill.operators.scoring import score_texts, score_with_each
 from moodmill.plans import model_folder, output_folder
 from moodmill.plans.inputs import deliveries, feedback_examples, labelled_documents, split_by_id, usable_feedback
-from moodmill.sources.storage import materialize, spread, task_count
+from moodmill.sources.storage import materialize
 from moodmill.sources.tables import local_table, read_table
 from moodmill.training import averaging, descent, per_group
 from moodmill.training.adam import Schedule
@@ -145,10 +146,10 @@ def finetune_transformer(
     """Fine-tune the named transformer on the train topics, save it, and predict the test topics before and after."""
     folder = f"{output_folder(spark, out_dir)}/model"
     pretrained = load_model(spark, model_folder(data_dir, models_dir, model_name))
-    trained = averaging.train_classifier(_topic_examples(spark, data_dir, "train"), EXAMPLE_KEY, pretrained, recipe)
+    examples = materialize(_topic_examples(spark, data_dir, "train", "test").drop("label"), "examples")
+    trained = averaging.train_classifier(examples.where(is_topic_of("train")), EXAMPLE_KEY, pretrained, recipe)
     save_model(spark, trained.model, folder, losses=trained.losses)
-    test = _topic_examples(spark, data_dir, "test")
-    return _before_and_after(test, EXAMPLE_KEY, pretrained, load_model(spark, folder))
+    return _before_and_after(examples.where(is_topic_of("test")), EXAMPLE_KEY, pretrained, load_model(spark, folder))
 
 
 def train_classifier(
@@ -185,8 +186,8 @@ def train_dense_classifier(spark: SparkSession, data_dir: str, *, dimensions: in
     return head.classify(vectors).drop("embedding")
 
 
-def _topic_examples(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
-    messages = distinct_messages(deliveries(spark, data_dir).where(is_topic_of(split)))
+def _topic_examples(spark: SparkSession, data_dir: str, *splits: str) -> DataFrame:
+    messages = distinct_messages(deliveries(spark, data_dir).where(is_topic_of(*splits)))
     return usable_examples(message_examples(messages))
 
 

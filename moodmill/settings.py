@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, fields
 from pathlib import Path
@@ -12,6 +13,17 @@ from moodmill.models.tokenizer import MAX_LENGTH
 from moodmill.operators.batching import BATCH_SIZE, SEED
 from moodmill.training.averaging import Recipe
 
+log = logging.getLogger(__name__)
+
+# The dataset of a configuration that lists the files of its splits without naming one.
+DEFAULT_DATASET = "feedback"
+
+# The sections of a configuration file, the keys that differ from the attributes, and the keys of
+# single-machine training that are accepted although nothing here depends on them.
+_SECTIONS = ("training", "tokenizer", "model")
+_ATTRIBUTES = {"data": "split_files", "save": "save_dir"}
+_WITHOUT_EFFECT = {"device", "pad_to_max_length", "return_tensors", "hidden_size"}
+
 _MINIMUMS = {
     "batch_size": 1,
     "batches_per_epoch": 1,
@@ -66,14 +78,25 @@ class Settings:
 
     @classmethod
     def from_yaml(cls, path: str | Path) -> Settings:
-        """Read a YAML file whose keys are the attributes. An unknown key is an error, not a silent no-op."""
-        values = yaml.safe_load(Path(path).read_text(encoding="utf-8")) or {}
-        if unknown := sorted(set(values) - {field.name for field in fields(cls)}):
+        """Read a YAML file like ``examples/config.yml``. An unknown key is an error, not a silent no-op.
+
+        ``data`` gives the split files and ``save`` the save folder; the other keys are named as the attributes,
+        and may be grouped in sections. Topics and working data lie in the save folder unless they are given.
+        """
+        values = _without_sections(yaml.safe_load(Path(path).read_text(encoding="utf-8")) or {})
+        if ignored := sorted(values.keys() & _WITHOUT_EFFECT):
+            log.warning("these settings have no effect: %s", ", ".join(ignored))
+        values = {_ATTRIBUTES.get(key, key): value for key, value in values.items() if key not in ignored}
+        if unknown := sorted(values.keys() - {field.name for field in fields(cls)}):
             raise ValueError(f"{path} has unknown settings: {', '.join(unknown)}")
-        if "lr" in values:
-            # YAML reads 5e-5 as text.
-            values["lr"] = float(values["lr"])
-        return cls(**values)
+        if "save_dir" not in values:
+            raise ValueError(f"{path} lacks the setting save")
+        files = values.get("split_files")
+        if isinstance(files, dict) and all(isinstance(own, str) for own in files.values()):
+            values["split_files"] = {DEFAULT_DATASET: files}
+        # YAML reads 5e-5 as text.
+        values["lr"] = float(values.get("lr", cls.lr))
+        return cls(**{"topics": f"{values['save_dir']}/topics", "work_dir": f"{values['save_dir']}/work", **values})
 
     @classmethod
     def within(cls, folder: str, **values) -> Settings:
@@ -88,3 +111,10 @@ class Settings:
     @property
     def model_dir(self) -> str:
         return f"{self.save_dir}/model"
+
+
+def _without_sections(values: Mapping) -> dict:
+    flat = {}
+    for key, value in values.items():
+        flat |= _without_sections(value) if key in _SECTIONS and isinstance(value, Mapping) else {key: value}
+    return flat

@@ -52,7 +52,7 @@ class Commits:
             raise ValueError(f"a label holds only letters, digits, '_', '.' and '-', not {label!r}")
         number = int(_NAME.match(self._names[-1])["number"]) + 1 if self._names else 0
         numbered = f"commit={number:010d}"
-        draft = self.folder / f"_draft-{uuid.uuid4().hex}"
+        draft = self.folder / "_drafts" / uuid.uuid4().hex
         draft.make_folder()
         yield draft
         if self.folder.names(f"{numbered}*"):

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodmill.execution import task_count
 from moodmill.operators.ordering import Order, with_ordinal
 from moodmill.sources.commits import Commits
-from moodmill.sources.storage import task_count
 
 
 def write_predictions(predictions: DataFrame, key: str, order: Order, folder: str) -> None:

@@ -6,16 +6,14 @@ import base64
 import json
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from functools import cached_property
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from moodmill.execution import is_local
+
 
 class Location:
     """A file or folder on any file system that Spark can reach. ``location / name`` is a child."""
@@ -103,7 +101,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="moodmill-"))
         root = context.getCheckpointDir()
@@ -121,33 +119,3 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     frame.write.parquet(table.path)
     table._file_system.deleteOnExit(table._hadoop_path)
     return spark.read.schema(frame.schema).parquet(table.path)
-
-
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame on the executors for several passes. What a lost executor held is computed again."""
-    frame.persist()
-    try:
-        yield frame
-    finally:
-        frame.unpersist()
-
-
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Run independent Spark actions side by side, so that small ones don't leave the cluster idle."""
-    if len(actions) < 2:
-        return [action() for action in actions]
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in running]
-
-
-def task_count(spark: SparkSession) -> int:
-    """A partition count for work that is heavy for its bytes, which Spark would merge into too few tasks."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Deal a scan out to all cores if it has too few splits for the costly work on each row that follows."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *keys)

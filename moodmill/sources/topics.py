@@ -16,12 +16,13 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodmill.execution import task_count
 from moodmill.functions.examples import SPLITS, is_topic_of, require_split
 from moodmill.operators.batching import BATCH_ARRAYS
 from moodmill.operators.joins import join_lookup
 from moodmill.operators.messages import encode_messages
 from moodmill.sources.commits import Commits
-from moodmill.sources.storage import Location, task_count
+from moodmill.sources.storage import Location
 from moodmill.sources.tables import SCHEMAS, local_table, stream_parquet
 
 ORIGINS_TYPE = "array<struct<source_id: bigint, record_no: int>>"

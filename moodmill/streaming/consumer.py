@@ -26,11 +26,19 @@ _SEEN_SCHEMA = "topic string, partition_no int, bitmap_no bigint, bitmap binary"
 
 
 class Consumer(StreamJob):
-    """A job on a stream of deliveries, which is handed each message in one trigger only."""
+    """A job that turns each message of a stream into rows of its table, in one trigger only.
+
+    ``schema`` is that of the rows, and includes the message's key. A message counts as seen once it has a row,
+    so the state comes from the few columns just written and the stream itself is read only once.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str):
+        super().__init__(spark, folder)
+        self.schema = schema
 
     @abstractmethod
     def handle(self, deliveries: DataFrame, draft: Draft) -> None:
-        """Put what follows from a trigger's new messages into its commit.
+        """Append the rows of a trigger's new messages to its commit, and keep any further state there.
 
         A new message may still come several times within ``deliveries``. The handler merges those copies at
         the point where its rows are smallest, which for most jobs spares shuffling the text.
@@ -39,32 +47,31 @@ class Consumer(StreamJob):
     def process(self, batch: DataFrame, trigger: str) -> None:
         seen = self.state("seen", _SEEN_SCHEMA)
         with self.commit() as draft:
-            draft.keep("seen", _mark_seen(batch, seen))
             self.handle(batch if seen is None else _unseen(batch, seen), draft)
+            draft.keep("seen", _mark_seen(draft.appended(self.schema), seen))
+
+    def rows(self) -> DataFrame:
+        return self.commits.rows(self.schema)
 
 
 class Appender(Consumer):
-    """Appends ``transform(deliveries)`` to a table of the given schema. The transform merges copies."""
+    """Appends ``transform(deliveries)``, in which the transform has merged the copies."""
 
-    def __init__(self, spark: SparkSession, folder: str, transform: Callable[[DataFrame], DataFrame], schema: str):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, schema: str, transform: Callable[[DataFrame], DataFrame]):
+        super().__init__(spark, folder, schema)
         self.transform = transform
-        self.schema = schema
 
     def handle(self, deliveries: DataFrame, draft: Draft) -> None:
         draft.append(self.transform(deliveries))
 
-    def rows(self) -> DataFrame:
-        return self.commits.rows(self.schema)
-
 
-def _with_bit(deliveries: DataFrame) -> DataFrame:
+def _with_bit(rows: DataFrame) -> DataFrame:
     bit_no = F.col("msg_offset").bitwiseAND((1 << _BITMAP_BITS) - 1)
-    return deliveries.withColumns({"bitmap_no": F.shiftright("msg_offset", _BITMAP_BITS), "bit_no": bit_no})
+    return rows.withColumns({"bitmap_no": F.shiftright("msg_offset", _BITMAP_BITS), "bit_no": bit_no})
 
 
-def _mark_seen(deliveries: DataFrame, seen: DataFrame | None) -> DataFrame:
-    arrived = _with_bit(deliveries).groupBy(*_BITMAP_KEY).agg(F.bitmap_construct_agg("bit_no").alias("bitmap"))
+def _mark_seen(rows: DataFrame, seen: DataFrame | None) -> DataFrame:
+    arrived = _with_bit(rows).groupBy(*_BITMAP_KEY).agg(F.bitmap_construct_agg("bit_no").alias("bitmap"))
     if seen is None:
         return arrived
     return arrived.unionByName(seen).groupBy(*_BITMAP_KEY).agg(F.bitmap_or_agg("bitmap").alias("bitmap"))

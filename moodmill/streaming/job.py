@@ -10,38 +10,43 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from moodmill.execution import run_together
 from moodmill.sources.commits import Commits
-from moodmill.sources.storage import Location, run_together
+from moodmill.sources.storage import Location
 from moodmill.sources.tables import local_table
 
 _STATE = "_state"
 
 
 class Draft:
-    """A trigger's commit while it is being filled. Tables are written side by side when it is flushed."""
+    """A trigger's commit while it is being filled."""
 
     def __init__(self, folder: Location):
+        self.spark = folder.spark
         self.folder = folder
         self.state_folder = folder / _STATE
-        self._writes = []
+        self._pending = []
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to the job's table."""
-        self._writes.append(partial(rows.write.mode("append").parquet, self.folder.path))
+        rows.write.mode("append").parquet(self.folder.path)
+
+    def appended(self, schema: str) -> DataFrame:
+        """The rows that this trigger has added."""
+        return self.spark.read.schema(schema).parquet(self.folder.path)
 
     def keep(self, name: str, state: DataFrame) -> None:
-        """Hand a table on to the next trigger."""
-        self._writes.append(partial(state.write.parquet, (self.state_folder / name).path))
+        """Hand a table on to the next trigger. Such tables are written side by side, just before the commit."""
+        self._pending.append(partial(state.write.parquet, (self.state_folder / name).path))
 
     def keep_now(self, name: str, state: DataFrame) -> DataFrame:
         """Like :meth:`keep`, but write at once and return the written table, to derive more from it."""
-        self.keep(name, state)
-        self.flush()
-        return self.folder.spark.read.schema(state.schema).parquet((self.state_folder / name).path)
+        path = (self.state_folder / name).path
+        state.write.parquet(path)
+        return self.spark.read.schema(state.schema).parquet(path)
 
-    def flush(self) -> None:
-        writes, self._writes = self._writes, []
-        run_together(self.folder.spark, *writes)
+    def finish(self) -> None:
+        run_together(self.spark, *self._pending)
 
 
 class StreamJob(ABC):
@@ -90,7 +95,7 @@ class StreamJob(ABC):
         with self.commits.commit(label) as folder:
             draft = Draft(folder)
             yield draft
-            draft.flush()
+            draft.finish()
 
     def _on_trigger(self, batch: DataFrame, trigger_id: int) -> None:
         # The query id is kept in the checkpoint: it survives restarts and tells streams apart.

@@ -30,30 +30,27 @@ class Landing(Consumer):
     """
 
     def __init__(self, spark: SparkSession, folder: str, table_name: str | None = None, run_no: int = 1):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, LANDED_SCHEMA)
         self.table_name = table_name
         self.run_no = run_no
-        self._schema = StructType.fromDDL(LANDED_SCHEMA)
+        self._fields = StructType.fromDDL(LANDED_SCHEMA)
         if table_name:
             self._register(table_name)
 
     def handle(self, deliveries: DataFrame, draft: Draft) -> None:
         parsed = parse_messages(distinct_messages(deliveries))
-        draft.append(parsed.withColumn("landed_in", F.lit(self.run_no)).to(self._schema))
+        draft.append(parsed.withColumn("landed_in", F.lit(self.run_no)).to(self._fields))
 
     def process(self, batch: DataFrame, trigger: str) -> None:
         super().process(batch, trigger)
         if self.table_name:
             self.spark.catalog.refreshTable(self.table_name)
 
-    def rows(self) -> DataFrame:
-        return self.commits.rows(LANDED_SCHEMA)
-
     def _register(self, name: str) -> None:
         folder = self.commits.folder
         folder.make_folder()
         if not self.spark.catalog.tableExists(name):
-            self.spark.catalog.createTable(name, folder.absolute(), "parquet", self._schema, recursiveFileLookup="true")
+            self.spark.catalog.createTable(name, folder.absolute(), "parquet", self._fields, recursiveFileLookup="true")
             return
         details = self.spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": name})
         location = details.where("col_name = 'Location'").first()

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import logging
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodmill.execution import cached
 from moodmill.models.classifier import Classifier
-from moodmill.operators.batching import LEARNED_ARRAYS, SHUFFLE_BITS, random_draw, unbatch, usable_examples
+from moodmill.operators.batching import LEARNED_ARRAYS, random_draw, unbatch, usable_examples
 from moodmill.operators.encoding import encode_examples
 from moodmill.operators.messages import EXAMPLE_KEY, MESSAGE_KEY, count_usable, distinct_messages, parse_messages
 from moodmill.operators.metrics import with_loss
-from moodmill.operators.ordering import Order, with_ordinal
 from moodmill.operators.scoring import score_encodings
-from moodmill.sources.storage import cached
 from moodmill.streaming.consumer import Consumer
 from moodmill.streaming.job import Draft
 from moodmill.training.adam import Learner, constant_rate
@@ -27,7 +28,8 @@ SCORES_SCHEMA = (
     "topic string, partition_no int, msg_offset bigint, pos int, gt int, model_version int, pred int, loss double"
 )
 
-_RANDOM_ORDER = Order("block", MESSAGE_KEY, block_bits=0, position_bits=SHUFFLE_BITS)
+# Messages draw one of this many lots. Only the counts per lot are fetched to form the groups.
+_LOTS = 4096
 
 
 class OnlineTrainer(Consumer):
@@ -45,9 +47,9 @@ class OnlineTrainer(Consumer):
         folder: str,
         model: Classifier,
         recipe: Recipe = Recipe(),
-        groups_per_trigger: int = 6,
+        groups_per_trigger: int = 8,
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, SCORES_SCHEMA)
         self.initial_model = model
         self.recipe = recipe
         self.groups_per_trigger = groups_per_trigger
@@ -59,32 +61,24 @@ class OnlineTrainer(Consumer):
             return Learner(self.initial_model), 0
         return Learner.read(folder), (folder / "version.json").read_json()
 
-    def scores(self) -> DataFrame:
-        return self.commits.rows(SCORES_SCHEMA)
-
     def handle(self, deliveries: DataFrame, draft: Draft) -> None:
         learner, version = self.current()
         parsed = parse_messages(distinct_messages(deliveries)).select(*MESSAGE_KEY, *LEARNED_ARRAYS.values())
-        with cached(parsed.withColumn("n_usable", count_usable()).where("n_usable > 0")) as batches:
-            n_messages, n_examples = batches.agg(F.count("*"), F.sum("n_usable")).first()
-            n_groups = min(self.groups_per_trigger, n_messages)
-            if n_groups:
-                examples = self._grouped_examples(batches, n_messages, n_groups)
-                learner = self._score_and_learn(examples, n_groups, n_examples / n_groups, learner, version, draft)
+        lot = F.pmod(random_draw(MESSAGE_KEY, self.recipe.seed), F.lit(_LOTS))
+        with cached(parsed.withColumns({"lot": lot, "n_usable": count_usable()}).where("n_usable > 0")) as batches:
+            groups = _equal_groups(batches, self.groups_per_trigger)
+            if groups.first_lots:
+                learner = self._score_and_learn(batches, groups, learner, version, draft)
         learner.write(draft.state_folder)
-        (draft.state_folder / "version.json").write_json(version + n_groups)
-
-    def _grouped_examples(self, batches: DataFrame, n_messages: int, n_groups: int) -> DataFrame:
-        block = F.shiftright(random_draw(MESSAGE_KEY, self.recipe.seed), 64 - SHUFFLE_BITS)
-        numbered = with_ordinal(batches.withColumn("block", block), [], _RANDOM_ORDER)
-        grouped = numbered.withColumn("group_no", F.expr(f"int(ordinal * {n_groups} div {n_messages})"))
-        return usable_examples(unbatch(grouped, [*MESSAGE_KEY, "group_no"], LEARNED_ARRAYS))
+        (draft.state_folder / "version.json").write_json(version + len(groups.first_lots))
 
     def _score_and_learn(
-        self, examples: DataFrame, n_groups: int, group_size: float, learner: Learner, version: int, draft: Draft
+        self, batches: DataFrame, groups: _Groups, learner: Learner, version: int, draft: Draft
     ) -> Learner:
-        n_shards = count_shards(group_size)
-        steps, rate = self.recipe.steps_for(group_size / n_shards), constant_rate(self.recipe.lr)
+        n_shards = count_shards(groups.mean_examples)
+        steps, rate = self.recipe.steps_for(groups.mean_examples / n_shards), constant_rate(self.recipe.lr)
+        grouped = batches.withColumn("group_no", groups.number_of(F.col("lot")))
+        examples = usable_examples(unbatch(grouped, [*MESSAGE_KEY, "group_no"], LEARNED_ARRAYS))
         dealt = (
             encode_examples(examples, learner.model.encoder)
             .withColumn("draw", random_draw(EXAMPLE_KEY, self.recipe.seed))
@@ -93,7 +87,7 @@ class OnlineTrainer(Consumer):
         )
         with cached(dealt) as shards:
             versions = []
-            for group_no in range(n_groups):
+            for group_no in range(len(groups.first_lots)):
                 versions.append(learner.model)
                 group = shards.where(f"group_no = {group_no}").select("encoding", "gt")
                 learner, sizes, losses = averaged_pass(TrainingSet(group, n_shards), learner, rate, steps)
@@ -101,5 +95,23 @@ class OnlineTrainer(Consumer):
             scored = with_loss(score_encodings(shards, versions, F.col("group_no")))
             model_version = (F.col("group_no") + version).alias("model_version")
             draft.append(scored.select(*EXAMPLE_KEY, "gt", model_version, "pred", "loss"))
-            draft.flush()
         return learner
+
+
+class _Groups(NamedTuple):
+    """Each group is a run of lots, which begins at its entry of ``first_lots``."""
+
+    first_lots: list[int]
+    mean_examples: float
+
+    def number_of(self, lot: Column) -> Column:
+        return F.array_size(F.filter(F.lit(self.first_lots), lambda first: first <= lot)) - 1
+
+
+def _equal_groups(batches: DataFrame, most_groups: int) -> _Groups:
+    """Cut the lots into groups of equally many messages, none of them empty."""
+    counts = batches.groupBy("lot").agg(F.count("*"), F.sum("n_usable")).toArrow().sort_by("lot")
+    lots, n_messages, n_examples = (column.to_numpy() for column in counts.columns)
+    group_nos = (np.cumsum(n_messages) - n_messages) * most_groups // max(1, n_messages.sum())
+    first_lots = lots[np.unique(group_nos, return_index=True)[1]].tolist()
+    return _Groups(first_lots, n_examples.sum() / max(1, len(first_lots)))

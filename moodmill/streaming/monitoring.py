@@ -15,6 +15,7 @@ from moodmill.operators.scoring import score_deliveries
 from moodmill.streaming.consumer import Consumer
 from moodmill.streaming.job import Draft, StreamJob
 
+PREDICTIONS_SCHEMA = "topic string, partition_no int, msg_offset bigint, pos int, gt int, pred int"
 METRICS_SCHEMA = (
     "topic string, label_id int, support bigint, n_predicted bigint, n_correct bigint, "
     "class_precision double, class_recall double, class_f1 double"
@@ -30,15 +31,16 @@ _CLASS_KEY = ["topic", "label_id"]
 class RunningMetrics(Consumer):
     """Keeps precision, recall and F1 per topic and class, over all usable examples seen so far.
 
-    A trigger scores only its new messages and upserts the rows whose counts they change.
+    A trigger appends the predictions for its new messages, and upserts the metrics whose counts they change.
     """
 
     def __init__(self, spark: SparkSession, folder: str, model: Classifier):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, PREDICTIONS_SCHEMA)
         self.model = model
 
     def handle(self, deliveries: DataFrame, draft: Draft) -> None:
-        counts = class_counts(score_deliveries(deliveries, self.model).where(F.col("gt").isNotNull()), ["topic"])
+        draft.append(score_deliveries(deliveries, self.model).where(F.col("gt").isNotNull()))
+        counts = class_counts(draft.appended(self.schema), ["topic"])
         earlier = self.state("metrics", METRICS_SCHEMA)
         if earlier is not None:
             added = draft.keep_now("added", counts)

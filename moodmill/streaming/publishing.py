@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodmill.execution import cached
 from moodmill.operators.batching import (
     BATCH_ARRAYS,
     BATCH_SIZE,
@@ -20,7 +21,6 @@ from moodmill.operators.joins import join_lookup
 from moodmill.operators.messages import PAYLOAD_SCHEMA, key_as_batch_id
 from moodmill.operators.ordering import Order, with_ordinal
 from moodmill.sources.split_files import FILE_ORDER, REJECTS_SCHEMA, complete_only, parse_split_files, rejects
-from moodmill.sources.storage import cached
 from moodmill.sources.topics import ORIGINS_TYPE, TRACED_ARRAYS, Topics, origin
 from moodmill.streaming.job import StreamJob
 
@@ -88,7 +88,8 @@ class Collator(StreamJob):
         if self.commits.labelled(trigger):
             return
         unfinished = self.state_or_empty("unfinished", _BATCH_SCHEMA)
-        self._settle(self._pack(batch, unfinished), unfinished, trigger)
+        with cached(routed(batch).select("topic", "record_id", *BATCH_ARRAYS)) as arrived:
+            self._settle(self._pack(arrived, unfinished), unfinished, trigger)
 
     def flush(self) -> None:
         """Send the unfinished batches short. Call this once the stream has been drained or stopped."""
@@ -104,10 +105,9 @@ class Collator(StreamJob):
         records = sent.select("topic", "batch_id", F.posexplode("origins.source_id").alias("pos", "record_id"))
         return records.select("record_id", "topic", "batch_id", "pos")
 
-    def _pack(self, records: DataFrame, unfinished: DataFrame) -> DataFrame:
+    def _pack(self, arrived: DataFrame, unfinished: DataFrame) -> DataFrame:
         opened = unfinished.withColumn("first_batch", F.col("batch_id"))
         starts = opened.select("topic", "first_batch", F.array_size("origins").alias("n_waiting"))
-        arrived = routed(records).select("topic", "record_id", *BATCH_ARRAYS)
         numbered = (
             join_lookup(with_ordinal(arrived, ["topic"], RECORD_ORDER), starts, ["topic"], "left", salt_by="ordinal")
             .fillna(0, ["first_batch", "n_waiting"])

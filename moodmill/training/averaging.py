@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from moodmill.models.classifier import Classifier
 from moodmill.operators.batching import SEED, random_draw
 from moodmill.operators.encoding import encode_examples
-from moodmill.sources.storage import cached
 from moodmill.training.adam import Learner, Schedule
 from moodmill.training.passes import TrainingSet, kept_for_passes, mini_batches
 
@@ -80,23 +79,23 @@ def train_classifier(
     """Fine-tune all of a model's weights on examples with a ``sentence`` and a ``gt``.
 
     The ``identity`` columns decide an example's shard and its place there, so the result depends on neither
-    the order of the input nor the size of the cluster.
+    the order of the input nor the size of the cluster. ``examples`` is counted first, and then read once.
     """
+    n_examples = examples.count()
+    n_shards = count_shards(n_examples)
+    steps = recipe.steps_for(n_examples / n_shards)
+    schedule = Schedule(recipe.lr, recipe.warmup_steps, recipe.epochs * steps.number)
     drawn = examples.select("sentence", "gt", random_draw(identity, recipe.seed).alias("draw"))
+    dealt = encode_examples(drawn, model.encoder).repartition(n_shards, "draw").sortWithinPartitions("draw")
+
     learner, curve = Learner(model), []
-    with cached(encode_examples(drawn, model.encoder)) as encoded:
-        n_examples = encoded.count()
-        n_shards = count_shards(n_examples)
-        steps = recipe.steps_for(n_examples / n_shards)
-        schedule = Schedule(recipe.lr, recipe.warmup_steps, recipe.epochs * steps.number)
-        dealt = encoded.repartition(n_shards, "draw").sortWithinPartitions("draw").drop("draw")
-        with kept_for_passes(dealt) as shards:
-            for epoch_no in range(recipe.epochs if n_examples else 0):
-                learner, sizes, losses = averaged_pass(shards, learner, schedule.rate, steps)
-                for step_no, (size, loss) in enumerate(zip(sizes, losses / sizes), epoch_no * steps.number):
-                    log.debug("step %d: loss %.4f", step_no, loss)
-                    curve.append((epoch_no, step_no, int(size), loss))
-                log.info("epoch %d: loss %.4f", epoch_no, losses.sum() / n_examples)
+    with kept_for_passes(dealt.drop("draw")) as shards:
+        for epoch_no in range(recipe.epochs if n_examples else 0):
+            learner, sizes, losses = averaged_pass(shards, learner, schedule.rate, steps)
+            for step_no, (size, loss) in enumerate(zip(sizes, losses / sizes), epoch_no * steps.number):
+                log.debug("step %d: loss %.4f", step_no, loss)
+                curve.append((epoch_no, step_no, int(size), loss))
+            log.info("epoch %d: loss %.4f", epoch_no, losses.sum() / n_examples)
     schema = pa.schema({"epoch_no": "int32", "step_no": "int64", "n_examples": "int64", "mean_loss": "double"})
     return Trained(learner.model, pa.Table.from_struct_array(pa.array(curve, pa.struct(schema))))
 

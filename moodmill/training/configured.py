@@ -12,12 +12,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodmill.execution import task_count
 from moodmill.models.classifier import Classifier
 from moodmill.models.sequences import Sequences, rows_to_arrow
 from moodmill.models.store import MEMBER_SCHEMA
 from moodmill.operators.batching import replay_epochs
 from moodmill.sharing import share
-from moodmill.sources.storage import task_count
 from moodmill.training.adam import Learner, Schedule
 
 

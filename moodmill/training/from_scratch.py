@@ -10,12 +10,12 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodmill.execution import cached
 from moodmill.functions.examples import NUM_LABELS
 from moodmill.functions.logits import argmax
 from moodmill.models.bag_of_tokens import LinearClassifier
 from moodmill.models.tokenizer import UNLIMITED, Encoder, HashingTokenizer
 from moodmill.sources.commits import Commits
-from moodmill.sources.storage import cached
 from moodmill.sources.tables import collect_model_table
 
 # A term is a run of letters and digits, or one other visible character.

@@ -14,12 +14,12 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodmill.execution import cached
 from moodmill.models.sequences import Sequences, rows_to_arrow
 from moodmill.sharing import share
-from moodmill.sources.storage import cached
 
-# If all tasks' vectors together hold at most this many numbers (64 MB), they are fetched as they are.
-MAX_FETCHED_NUMBERS = 8_000_000
+# If all tasks' vectors together hold at most this many numbers (8 MB), they are fetched as they are.
+MAX_FETCHED_NUMBERS = 1_000_000
 
 # Vectors travel in chunks, and chunks of zeros are left out.
 _CHUNK = 512

@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from moodmill.execution import task_count
 from moodmill.models.classifier import Classifier
 from moodmill.models.sequences import rows_to_arrow
 from moodmill.operators.batching import SEED, random_draw
 from moodmill.operators.joins import join_lookup
 from moodmill.sharing import share
-from moodmill.sources.storage import materialize, task_count
+from moodmill.sources.storage import materialize
 from moodmill.training.adam import Learner, Schedule
 from moodmill.training.averaging import Recipe
 

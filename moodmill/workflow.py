@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodmill.execution import run_together
 from moodmill.functions.examples import require_split
 from moodmill.models.classifier import Classifier
 from moodmill.models.pretrained import read_linear_model
@@ -25,7 +26,7 @@ from moodmill.settings import Settings
 from moodmill.sources import split_files
 from moodmill.sources.commits import commit_table
 from moodmill.sources.predictions import write_predictions
-from moodmill.sources.storage import materialize, run_together
+from moodmill.sources.storage import materialize
 from moodmill.sources.tables import SCHEMAS
 from moodmill.sources.topics import TRACED_ARRAYS, open_topics, origin
 from moodmill.streaming.landing import Landing
@@ -37,10 +38,11 @@ _EXAMPLE_ORDER = Order("msg_offset", ("partition_no", "pos"))
 
 
 class Evaluation(NamedTuple):
-    """A prediction per example, and the metrics per topic."""
+    """The stored ``predictions`` and ``metrics`` per topic. ``scored`` also has the texts, and scores them anew."""
 
     predictions: DataFrame
     metrics: DataFrame
+    scored: DataFrame
 
 
 def publish(spark: SparkSession, settings: Settings, split: str, *more_splits: str, label: str = "") -> None:
@@ -89,7 +91,7 @@ def evaluate(spark: SparkSession, settings: Settings, split: str = "test") -> Ev
     ``<save_dir>/metrics_<split>``. Those over all topics are logged.
     """
     scored = score_texts(consume(spark, settings, split), load_model(spark, settings.model_dir))
-    predictions = materialize(scored.drop("logits"), "predictions")
+    predictions = materialize(scored.select(*EXAMPLE_KEY, "gt", "pred"), "predictions")
     by_topic = batch_metrics(predictions, ["topic"], n_examples=F.count("*"))
     metrics, overall, _ = run_together(
         spark,
@@ -98,7 +100,7 @@ def evaluate(spark: SparkSession, settings: Settings, split: str = "test") -> Ev
         partial(write_predictions, predictions, "topic", _EXAMPLE_ORDER, f"{settings.save_dir}/results_{split}"),
     )
     log.info("%s: %s", split, overall.asDict())
-    return Evaluation(predictions, metrics)
+    return Evaluation(predictions, metrics, scored)
 
 
 def consume(spark: SparkSession, settings: Settings, split: str) -> DataFrame:

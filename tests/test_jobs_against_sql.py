@@ -7,9 +7,9 @@ import pytest
 
 from moodmill import plans
 from moodmill.cli import find_jobs
+from moodmill.execution import run_together
 from moodmill.operators import joins
 from moodmill.plans.sql import job_sql
-from moodmill.sources.storage import run_together
 from tests.helpers import assert_same_rows, frame_rows, sql_rows
 
 STATEMENTS = sorted(path for path in Path(plans.__file__).parent.glob("*/*.sql") if path.parent.name != "shared_sql")

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodmill import workflow
+from moodmill.execution import task_count
 from moodmill.operators import batching
 from moodmill.operators.messages import PAYLOAD, PAYLOAD_SCHEMA, parse_messages
 from moodmill.plans.inputs import feedback_examples
@@ -18,7 +19,6 @@ from moodmill.plans.sql import job_sql
 from moodmill.plans.topics import jobs as topic_jobs
 from moodmill.settings import Settings
 from moodmill.sources.split_files import parse_split_files
-from moodmill.sources.storage import task_count
 from moodmill.sources.topics import (
     ORIGINS_TYPE,
     FileTopics,

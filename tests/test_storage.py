@@ -1,6 +1,7 @@
 """Scratch space and all-or-nothing commits."""
 
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -18,7 +19,8 @@ def session_without_shared_folder(master: str) -> SimpleNamespace:
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
-    assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert files and all(urlparse(file).path.startswith(urlparse(shared).path) for file in files)
 
 
 def test_a_cluster_must_name_its_shared_folder():

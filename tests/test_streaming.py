@@ -149,8 +149,8 @@ def test_online_training_equals_a_run_without_crashes(spark, awkward_dir, tmp_pa
     calm.drain(stream)
     shaken = drain_with_crashes(lambda: trainer("shaken"), stream)
 
-    scores = frame_rows(shaken.scores())
-    assert_same_rows(scores, frame_rows(calm.scores()))
+    scores = frame_rows(shaken.rows())
+    assert_same_rows(scores, frame_rows(calm.rows()))
     assert sorted(map(example_key, scores)) == sorted(map(example_key, tables_of(awkward_dir).examples("train")))
     (learner, version), (expected, _) = shaken.current(), calm.current()
     assert {row["model_version"] for row in scores} == set(range(version)) and version == 6

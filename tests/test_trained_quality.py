@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from moodmill.execution import run_together
 from moodmill.models.pretrained import read_linear_model
 from moodmill.models.store import load_model
 from moodmill.plans.end_to_end.jobs import publish_train_test, train_from_topics
@@ -15,7 +16,6 @@ from moodmill.plans.inputs import labelled_documents, usable_feedback
 from moodmill.plans.sql import job_sql
 from moodmill.plans.streaming.jobs import stream_train_classifier
 from moodmill.plans.training import jobs
-from moodmill.sources.storage import run_together
 from moodmill.training.averaging import Recipe, train_classifier
 from tests.brute_force import accuracy, example_key, losses, macro_f1, tables_of
 from tests.helpers import frame_rows, spark_setting, sql_rows, table_rows, with_table

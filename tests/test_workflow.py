@@ -73,11 +73,25 @@ def test_unknown_modes_are_refused(spark, tmp_path, mode):
 )
 def test_bad_settings_are_refused(tmp_path, line, complaint):
     config = tmp_path / "config.yml"
-    config.write_text(f"topics: t\nwork_dir: w\nsave_dir: s\n{line}")
+    config.write_text(f"save: out\n{line}")
     with pytest.raises(ValueError, match=complaint):
         Settings.from_yaml(config)
 
 
+def test_a_short_configuration_with_nested_sections(tmp_path, caplog):
+    config = tmp_path / "config.yml"
+    config.write_text("data: {val: v.json}\nsave: out\ntraining: {device: cpu, epochs: 2, tokenizer: {max_length: 9}}")
+    assert Settings.from_yaml(config) == Settings(
+        split_files={"feedback": {"val": "v.json"}},
+        topics="out/topics",
+        work_dir="out/work",
+        save_dir="out",
+        epochs=2,
+        max_length=9,
+    )
+    assert "no effect: device" in caplog.text
+
+
 def test_the_example_configuration_loads():
     assert Settings.from_yaml(Path(__file__).parents[1] / "examples" / "config.yml").batch_size == 4
 

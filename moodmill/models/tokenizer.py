@@ -8,6 +8,8 @@ import zlib
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
+from heapq import heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -87,19 +89,32 @@ class BytePairTokenizer(Tokenizer):
         return type(self), (self.vocabulary, self.merges)
 
     def _word_rows(self, word: str) -> list[int]:
-        ranks = self._ranks
-        pieces = [*word[:-1], word[-1] + WORD_END] if word else []
-        while pairs := [pair for pair in zip(pieces, pieces[1:]) if pair in ranks]:
-            left, right = min(pairs, key=ranks.__getitem__)
-            joined = pieces[:1]
-            for piece in pieces[1:]:
-                if piece == right and joined[-1] == left:
-                    joined[-1] = left + right
-                else:
-                    joined.append(piece)
-            pieces = joined
+        pieces = self._merged([*word[:-1], word[-1] + WORD_END]) if word else []
         return [self._rows.get(piece, self.unknown) for piece in pieces]
 
+    def _merged(self, characters: list[str]) -> list[str]:
+        """Join all occurrences of the pair of lowest rank, left to right, for as long as there is a pair.
+
+        With a queue of pairs and links between the pieces, even a megabyte without white space takes seconds.
+        """
+        ranks, pieces = self._ranks, [None, *characters, None]
+        before, after = list(range(-1, len(pieces))), list(range(1, len(pieces) + 1))
+        queue = sorted((ranks[pair], left) for left, pair in enumerate(pairwise(pieces)) if pair in ranks)
+        while queue:
+            lowest, places = queue[0][0], []
+            while queue and queue[0][0] == lowest:
+                places.append(heappop(queue)[1])
+            for left in places:
+                right = after[left]
+                if ranks.get((pieces[left], pieces[right])) != lowest:
+                    continue
+                pieces[left], pieces[right] = pieces[left] + pieces[right], None
+                after[left], before[after[right]] = after[right], left
+                for place in (before[left], left):
+                    if (pair := (pieces[place], pieces[after[place]])) in ranks:
+                        heappush(queue, (ranks[pair], place))
+        return [piece for piece in pieces if piece]
+
 
 class HashingTokenizer(Tokenizer):
     """Needs no vocabulary: hashes each term to one of ``size`` rows, and lists a text's rows once each.

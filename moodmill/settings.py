@@ -9,7 +9,6 @@ from pathlib import Path
 
 import yaml
 
-from moodmill.models.tokenizer import MAX_LENGTH
 from moodmill.operators.batching import BATCH_SIZE, SEED
 from moodmill.training.averaging import Recipe
 
@@ -49,6 +48,7 @@ class Settings:
         batches_per_epoch: How many mini-batches of each topic a run reads; all of them if None.
         step_size: Examples per update within a shard of the training data.
         max_step_size: How far ``step_size`` may grow on large data.
+        max_length, add_special_tokens: Override the settings of the model's encoder, unless they are None.
     """
 
     topics: str
@@ -65,8 +65,8 @@ class Settings:
     step_size: int = Recipe.step_size
     max_step_size: int = Recipe.max_step_size
     num_warmup_steps: int = Recipe.warmup_steps
-    max_length: int = MAX_LENGTH
-    add_special_tokens: bool = True
+    max_length: int | None = None
+    add_special_tokens: bool | None = None
 
     def __post_init__(self):
         for name, minimum in _MINIMUMS.items():
@@ -108,6 +108,12 @@ class Settings:
     def recipe(self) -> Recipe:
         return Recipe(self.epochs, self.lr, self.step_size, self.max_step_size, self.num_warmup_steps, self.seed)
 
+    @property
+    def encoding(self) -> dict:
+        """The encoder settings that are given."""
+        values = {"max_length": self.max_length, "add_special_tokens": self.add_special_tokens}
+        return {name: value for name, value in values.items() if value is not None}
+
     @property
     def model_dir(self) -> str:
         return f"{self.save_dir}/model"

@@ -10,14 +10,17 @@ from moodmill.operators.ordering import Order, with_ordinal
 from moodmill.sources.commits import Commits
 
 
-def write_predictions(predictions: DataFrame, key: str, order: Order, folder: str) -> None:
+def write_predictions(
+    predictions: DataFrame, key: str, order: Order, folder: str, unsplit_lines: int = 50_000
+) -> None:
     """Write the ``gt`` and ``pred`` of each ``key`` to a subfolder of its own, replacing the earlier result.
 
-    A large result spans several files. Taken by name, they hold its lines in index order.
+    A result of more than ``unsplit_lines`` may span several files. Taken by name, they are in index order.
     """
+    stretch = F.expr(f"row_no div {unsplit_lines:d}")
     lines = (
         with_ordinal(predictions.select(key, order.position, *order.ties, "gt", "pred"), [key], order, "row_no")
-        .repartitionByRange(task_count(predictions.sparkSession), key, "row_no")
+        .repartitionByRange(task_count(predictions.sparkSession), key, stretch)
         .sortWithinPartitions(key, "row_no")
         .select(F.col("row_no").alias(""), "gt", "pred", key)
     )

@@ -90,7 +90,8 @@ def evaluate(spark: SparkSession, settings: Settings, split: str = "test") -> Ev
     The prediction files go to ``<save_dir>/results_<split>`` and the metrics of each topic to
     ``<save_dir>/metrics_<split>``. Those over all topics are logged.
     """
-    scored = score_texts(consume(spark, settings, split), load_model(spark, settings.model_dir))
+    model = load_model(spark, settings.model_dir).with_encoding(**settings.encoding)
+    scored = score_texts(consume(spark, settings, split), model)
     predictions = materialize(scored.select(*EXAMPLE_KEY, "gt", "pred"), "predictions")
     by_topic = batch_metrics(predictions, ["topic"], n_examples=F.count("*"))
     metrics, overall, _ = run_together(
@@ -118,7 +119,7 @@ def pretrained_model(spark: SparkSession, settings: Settings) -> Classifier:
         model = read_linear_model(spark, settings.model_tables, settings.model_name)
     else:
         model = load_model(spark, settings.model_name)
-    return model.with_encoding(max_length=settings.max_length, add_special_tokens=settings.add_special_tokens)
+    return model.with_encoding(**settings.encoding)
 
 
 def _files_of(spark: SparkSession, settings: Settings, splits: list[str]) -> DataFrame:

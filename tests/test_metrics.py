@@ -14,7 +14,7 @@ from moodmill.plans.topics.jobs import approx_distinct_batches
 from moodmill.sources.predictions import read_predictions, write_predictions
 from moodmill.sources.tables import local_table
 from tests.brute_force import tables_of
-from tests.helpers import assert_same_rows, frame_rows, spark_setting, table_rows, with_table
+from tests.helpers import assert_same_rows, frame_rows, table_rows, with_table
 
 # How often each (gt, pred) occurs in a run of 1,000 predictions that never predicts class 1.
 CONFUSION = {(0, 0): 403, (0, 2): 29, (1, 0): 29, (1, 2): 28, (2, 0): 42, (2, 2): 469}
@@ -77,14 +77,14 @@ def test_prediction_files_hold_their_lines_in_order_and_are_replaced(spark, tmp_
     def write(size: int) -> None:
         columns = "if(id < 3, 'b', 'a') AS run", "-id AS step", "int(id % 3) AS gt", "1 AS pred"
         rows = spark.range(size).selectExpr(*columns)
-        with spark_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
-            write_predictions(rows, "run", Order("step", block_bits=4), str(tmp_path))
+        write_predictions(rows, "run", Order("step", block_bits=4), str(tmp_path), unsplit_lines=100)
 
     write(2003)
     files = [path.read_text().splitlines() for path in sorted(tmp_path.glob("commit=*/run=a/*.csv"))]
     assert len(files) > 1 and {lines[0] for lines in files} == {",gt,pred"}
     assert [line for lines in files for line in lines[1:]] == [f"{n},{(2002 - n) % 3},1" for n in range(2000)]
     write(2)
+    assert len(list(tmp_path.glob("commit=*1/run=b/*.csv"))) == 1
     assert sorted(read_predictions(spark, str(tmp_path), "run", "string").collect()) == [("b", 0, 1, 1), ("b", 1, 0, 1)]
 
 

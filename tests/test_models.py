@@ -43,6 +43,12 @@ def test_encodings_equal_the_obvious_algorithm(tokenizer, awkward_dir, texts, ma
     assert ids == [tables_of(awkward_dir).encoding(text or "", max_length, markers) for text in texts[skipped:]]
 
 
+def test_a_very_long_word_is_tokenized_whole(tokenizer, awkward_dir):
+    word = "".join(np.random.default_rng(0).choice(list("aaabbcé?"), 20_000))
+    rows = tokenizer.tokenize(pa.array([word])).values
+    assert tokenizer.token_ids[rows].tolist() == tables_of(awkward_dir).tokens(word)
+
+
 def test_a_used_tokenizer_is_pickled_without_its_cache(tokenizer):
     before = len(pickle.dumps(tokenizer))
     tokenizer.tokenize(pa.array([f"word{number}" for number in range(500)]))

@@ -71,6 +71,12 @@ class FileTopics:
         self.folder = Location(spark, folder)
         self.history = history
 
+    def create(self) -> FileTopics:
+        """Make the log if it is absent, so that consumers can subscribe before anything is published."""
+        if not self.folder.exists():
+            self.folder.make_folder()
+        return self
+
     def publish(self, batches: DataFrame, label: str = "") -> None:
         commits = Commits(self.spark, self.folder.path)
         if label and commits.labelled(label):
@@ -106,8 +112,9 @@ class FileTopics:
         return self.spark.read.schema(LOG_SCHEMA).parquet(commit.path)
 
     def stream(self, *splits: str) -> DataFrame:
-        if not self.folder.exists():
-            self.folder.make_folder()
+        if not self._paths():
+            raise FileNotFoundError(f"there is no message log at {self.folder.path}")
+        self.create()
         parts = (stream_parquet(self.spark, path, SCHEMAS["topic_messages"]) for path in self._paths())
         return _subscribed(reduce(DataFrame.unionByName, parts), splits)
 

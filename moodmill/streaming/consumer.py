@@ -71,7 +71,9 @@ def _with_bit(rows: DataFrame) -> DataFrame:
 
 
 def _mark_seen(rows: DataFrame, seen: DataFrame | None) -> DataFrame:
-    arrived = _with_bit(rows).groupBy(*_BITMAP_KEY).agg(F.bitmap_construct_agg("bit_no").alias("bitmap"))
+    # A task holds only a few rows of each bitmap, so the bit numbers are shuffled instead of partial bitmaps.
+    bits = _with_bit(rows).repartition(*_BITMAP_KEY)
+    arrived = bits.groupBy(*_BITMAP_KEY).agg(F.bitmap_construct_agg("bit_no").alias("bitmap"))
     if seen is None:
         return arrived
     return arrived.unionByName(seen).groupBy(*_BITMAP_KEY).agg(F.bitmap_or_agg("bitmap").alias("bitmap"))

@@ -69,6 +69,7 @@ class StreamJob(ABC):
 
         It triggers ``every`` interval, such as ``"5 seconds"``, or else ends once the present input is done.
         """
+        self.commits = Commits(self.spark, self.commits.folder.path)
         pace = {"processingTime": every} if every else {"availableNow": True}
         writer = stream.writeStream.option("checkpointLocation", (self.folder / "checkpoint").path)
         return writer.trigger(**pace).foreachBatch(self._on_trigger).start()

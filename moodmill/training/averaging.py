@@ -82,6 +82,8 @@ def train_classifier(
     the order of the input nor the size of the cluster. ``examples`` is counted first, and then read once.
     """
     n_examples = examples.count()
+    if not n_examples:
+        log.warning("there are no training examples, so the model stays as it is")
     n_shards = count_shards(n_examples)
     steps = recipe.steps_for(n_examples / n_shards)
     schedule = Schedule(recipe.lr, recipe.warmup_steps, recipe.epochs * steps.number)

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
-from itertools import groupby
+from contextlib import contextmanager
+from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.execution import task_count
-from moodmill.models.classifier import Classifier
+from moodmill.models.bag_of_tokens import LinearClassifier
 from moodmill.models.sequences import Sequences, rows_to_arrow
 from moodmill.models.store import MEMBER_SCHEMA
 from moodmill.operators.batching import replay_epochs
@@ -33,7 +35,7 @@ class _Run(NamedTuple):
     n_batches: int
 
 
-def train_runs(batches: DataFrame, models: Mapping[str, Classifier]) -> DataFrame:
+def train_runs(batches: DataFrame, models: Mapping[str, LinearClassifier]) -> DataFrame:
     """Train every run of :func:`~moodmill.operators.run_configs.run_batches` as it is configured.
 
     One row per run: ``config_id``, its model as a member of a collection, ``n_steps`` per epoch and the
@@ -64,17 +66,18 @@ def _stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[_Run, pa.Rec
             start = stop
 
 
-def _train_run(run: _Run, start: Classifier, stretches: Iterable[pa.RecordBatch]) -> pa.RecordBatch:
+def _train_run(run: _Run, start: LinearClassifier, stretches: Iterable[pa.RecordBatch]) -> pa.RecordBatch:
     learner = Learner(start.with_encoding(max_length=run.max_length, add_special_tokens=run.add_special_tokens))
     schedule = Schedule(run.lr, run.num_warmup_steps, run.epochs * run.batches_per_epoch)
     losses = [0.0] * run.epochs
     for stretch in stretches:
         encodings = learner.model.encoder.encode_tokens(Sequences.from_arrow(stretch["tokens"].flatten()))
         gts = Sequences.from_arrow(stretch["gts"])
-        for first, stop in zip(gts.offsets, gts.offsets[1:]):
-            step = learner.steps
-            loss = learner.learn(encodings.slice(first, stop), gts.values[first:stop], schedule.rate(step))
-            losses[step // run.n_batches] += loss
+        with _narrowed(learner, encodings) as (narrow, renumbered):
+            for first, stop in pairwise(gts.offsets.tolist()):
+                step = narrow.steps
+                loss = narrow.learn(renumbered.slice(first, stop), gts.values[first:stop], schedule.rate(step))
+                losses[step // run.n_batches] += loss
     return pa.record_batch(
         {
             "config_id": [run.config_id],
@@ -85,3 +88,20 @@ def _train_run(run: _Run, start: Classifier, stretches: Iterable[pa.RecordBatch]
             "epoch_losses": [[loss / run.n_batches for loss in losses]],
         }
     )
+
+
+@contextmanager
+def _narrowed(learner: Learner, encodings: Sequences) -> Iterator[tuple[Learner, Sequences]]:
+    """Learn on only the tokens that occur now or did before, as Adam leaves all others where they are.
+
+    A step of a few sentences would otherwise cost as much as the vocabulary is large.
+    """
+    weights = learner.model.tensors["weights"]
+    moments = learner.moments.reshape(2, *weights.shape)
+    rows = np.union1d(encodings.values, np.flatnonzero(moments.any(axis=(0, 2))))
+    model = LinearClassifier(learner.model.encoder, {"weights": weights[rows]})
+    narrow = Learner(model, moments[:, rows].reshape(2, len(model.parameters)), learner.steps)
+    yield narrow, Sequences(np.searchsorted(rows, encodings.values), encodings.lengths)
+    weights[rows] = narrow.model.tensors["weights"]
+    moments[:, rows] = narrow.moments.reshape(2, *model.shapes["weights"])
+    learner.steps = narrow.steps

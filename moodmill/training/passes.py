@@ -21,11 +21,12 @@ from moodmill.sharing import share
 # If all tasks' vectors together hold at most this many numbers (8 MB), they are fetched as they are.
 MAX_FETCHED_NUMBERS = 1_000_000
 
+# Where the limit allows it, no task of that shuffle adds up many more vectors than this.
+_VECTORS_PER_SUM = 1000
+
 # Vectors travel in chunks, and chunks of zeros are left out.
 _CHUNK = 512
 
-_VECTORS_PER_SUM = 1000
-
 State = TypeVar("State")
 
 

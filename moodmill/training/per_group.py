@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -104,7 +104,7 @@ def _deal(examples: DataFrame, sized: DataFrame, identity: Sequence[str], seed:
     return counted.withColumn("shard", F.pmod("draw", F.coalesce("n_shards", F.lit(1)))).drop("n_shards")
 
 
-def _pair(shards: DataFrame, examples: DataFrame, key: str):
+def _pair(shards: DataFrame, examples: DataFrame, key: str) -> PandasCogroupedOps:
     n_tasks = task_count(shards.sparkSession)
     left, right = (side.repartition(n_tasks, key, "shard").groupBy(key, "shard") for side in (shards, examples))
     return left.cogroup(right)

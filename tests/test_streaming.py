@@ -93,7 +93,7 @@ def test_sql_sees_the_table_grow_until_the_caller_stops_the_stream(spark, tmp_pa
 
     inbox = tmp_path / "inbox"
     landing = Landing(spark, str(tmp_path / "landed"), "live_batches")
-    query = landing.start(FileTopics(spark, str(inbox)).stream(), every="200 milliseconds")
+    query = landing.start(FileTopics(spark, str(inbox)).create().stream(), every="200 milliseconds")
     try:
         wait_for(0)
         for total in (4, 9):
@@ -118,6 +118,12 @@ def test_a_file_with_an_old_modification_time_is_still_read(spark, tmp_path):
     assert landing.rows().count() == 2
 
 
+def test_a_mistyped_log_path_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no message log"):
+        FileTopics(spark, str(tmp_path / "absent")).stream()
+    assert not (tmp_path / "absent").exists()
+
+
 def test_starting_offsets_stay_fixed_across_restarts(spark, tmp_path):
     write_table(tmp_path, "topic_messages", [message(3, days=-1), message(5), message(6, days=-9)])
     stream_from_latest(spark, str(tmp_path), out_dir=tmp_path / "out")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodmill.execution import run_together
-from moodmill.models.pretrained import read_linear_model
+from moodmill.models.pretrained import read_linear_model, read_network
 from moodmill.models.store import load_model
 from moodmill.plans.end_to_end.jobs import publish_train_test, train_from_topics
 from moodmill.plans.inputs import labelled_documents, usable_feedback
@@ -17,6 +17,7 @@ from moodmill.plans.sql import job_sql
 from moodmill.plans.streaming.jobs import stream_train_classifier
 from moodmill.plans.training import jobs
 from moodmill.training.averaging import Recipe, train_classifier
+from moodmill.training.passes import TrainingSet
 from tests.brute_force import accuracy, example_key, losses, macro_f1, tables_of
 from tests.helpers import frame_rows, spark_setting, sql_rows, table_rows, with_table
 
@@ -62,6 +63,20 @@ def test_training_depends_on_neither_partitioning_nor_arrow_batches(spark, data_
     np.testing.assert_allclose(mixed.model.parameters, plain.model.parameters, atol=1e-12)
 
 
+def test_losing_the_cached_examples_changes_nothing(spark, small_dir, monkeypatch):
+    base, examples = read_linear_model(spark, small_dir, "base"), usable_feedback(spark, small_dir, "train")
+    calm = train_classifier(examples, ["record_id"], base)
+    add_up = TrainingSet.add_up
+
+    def add_up_without_cache(*arguments):
+        spark.catalog.clearCache()
+        return add_up(*arguments)
+
+    monkeypatch.setattr(TrainingSet, "add_up", add_up_without_cache)
+    shaken = train_classifier(examples, ["record_id"], base)
+    np.testing.assert_array_equal(shaken.model.parameters, calm.model.parameters)
+
+
 def test_stream_training_scores_before_it_learns(spark, data_dir):
     rows = {example_key(row): row for row in frame_rows(stream_train_classifier(spark, data_dir))}
     tables = tables_of(data_dir)
@@ -124,7 +139,7 @@ def test_finetune_network(spark, data_dir, tmp_path):
     assert all(row["pred_before"] == untouched[row["record_id"]] for row in rows)
     assert accuracy(rows, "pred_after") >= accuracy(rows, "pred_before") + 0.03
     assert {row["pred_after"] for row in rows} == {0, 1, 2}
-    before, after = jobs.read_network(spark, data_dir).tensors, load_model(spark, str(tmp_path / "model")).tensors
+    before, after = read_network(spark, data_dir).tensors, load_model(spark, str(tmp_path / "model")).tensors
     assert all(after[name].shape == tensor.shape and (after[name] != tensor).any() for name, tensor in before.items())
 
 

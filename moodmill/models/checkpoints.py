@@ -1,6 +1,7 @@
 """Transformer models in the folder layout in which they are commonly published.
 
-A checkpoint folder holds its tokenizer as the fastBPE files ``vocab.txt`` and ``bpe.codes``, and either
+A checkpoint folder holds its tokenizer, as ``tokenizer.json`` or as the fastBPE files ``vocab.txt`` and
+``bpe.codes``, and either
 
 * ``config.json`` and ``model.safetensors`` of a RoBERTa sequence classifier, which can be scored and trained;
 * or ``model.onnx``, an export of any architecture, which can only be scored.
@@ -17,12 +18,19 @@ from pyspark.sql import SparkSession
 
 from moodmill.models.classifier import Tensors
 from moodmill.models.sequences import Sequences
-from moodmill.models.tokenizer import SPECIAL_PIECES, WORD_END, BytePairTokenizer, Encoder
+from moodmill.models.tokenizer import (
+    SPECIAL_PIECES,
+    WORD_END,
+    BytePairTokenizer,
+    Encoder,
+    PublishedTokenizer,
+    Tokenizer,
+)
 from moodmill.models.transformer import TransformerClassifier
 from moodmill.sources.storage import Location
 
-# A weights file is handed to every executor, and so may be no larger than this.
-MAX_WEIGHTS_BYTES = 1 << 30
+# A file of a checkpoint is handed to every executor, and so may be no larger than this.
+MAX_FILE_BYTES = 1 << 30
 
 # In fastBPE files the special pieces take the first ids, and a suffix marks the pieces that don't end a word.
 _CONTINUES = "@@"
@@ -62,7 +70,7 @@ class ExportedModel:
 
 
 def is_checkpoint(spark: SparkSession, folder: str) -> bool:
-    return (Location(spark, folder) / "vocab.txt").exists()
+    return (Location(spark, folder) / "model.safetensors").exists()
 
 
 def read_exported_model(spark: SparkSession, folder: str) -> ExportedModel | None:
@@ -70,7 +78,7 @@ def read_exported_model(spark: SparkSession, folder: str) -> ExportedModel | Non
     checkpoint = Location(spark, folder)
     if not (checkpoint / "model.onnx").exists():
         return None
-    return ExportedModel(Encoder(_read_tokenizer(checkpoint)), _read_weights_file(checkpoint / "model.onnx"))
+    return ExportedModel(Encoder(_read_tokenizer(checkpoint)), _read_bounded(checkpoint / "model.onnx"))
 
 
 def read_checkpoint(spark: SparkSession, folder: str) -> TransformerClassifier:
@@ -78,7 +86,7 @@ def read_checkpoint(spark: SparkSession, folder: str) -> TransformerClassifier:
     config = (checkpoint / "config.json").read_json()
     if (config.get("model_type"), config.get("hidden_act")) != ("roberta", "gelu"):
         raise ValueError(f"{folder} is no RoBERTa model with GELU; export it as model.onnx to score with it")
-    tensors = _parse_safetensors(_read_weights_file(checkpoint / "model.safetensors"))
+    tensors = _parse_safetensors(_read_bounded(checkpoint / "model.safetensors"))
     if "classifier.out_proj.weight" not in tensors:
         raise ValueError(f"the model in {folder} has no classification head")
     used = {name: tensor for name, tensor in tensors.items() if ".pooler." not in name}
@@ -86,9 +94,9 @@ def read_checkpoint(spark: SparkSession, folder: str) -> TransformerClassifier:
     return TransformerClassifier(Encoder(_read_tokenizer(checkpoint)), used, **options)
 
 
-def _read_weights_file(file: Location) -> bytes:
-    if file.size() > MAX_WEIGHTS_BYTES:
-        raise ValueError(f"{file.path} is larger than {MAX_WEIGHTS_BYTES:,} bytes, too large to broadcast")
+def _read_bounded(file: Location) -> bytes:
+    if file.size() > MAX_FILE_BYTES:
+        raise ValueError(f"{file.path} is larger than {MAX_FILE_BYTES:,} bytes, too large to broadcast")
     return file.read_bytes()
 
 
@@ -103,9 +111,13 @@ def _parse_safetensors(content: bytes) -> Tensors:
     }
 
 
-def _read_tokenizer(checkpoint: Location) -> BytePairTokenizer:
+def _read_tokenizer(checkpoint: Location) -> Tokenizer:
+    definition = checkpoint / "tokenizer.json"
+    if definition.exists():
+        return PublishedTokenizer(json.loads(_read_bounded(definition)))
+
     def fields(name: str) -> list[list[str]]:
-        return [line.decode().split(" ") for line in (checkpoint / name).read_bytes().splitlines() if line]
+        return [line.decode().split(" ") for line in _read_bounded(checkpoint / name).splitlines() if line]
 
     spelled = (line[0] for line in fields("vocab.txt"))
     pieces = [piece.removesuffix(_CONTINUES) if piece.endswith(_CONTINUES) else piece + WORD_END for piece in spelled]

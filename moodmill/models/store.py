@@ -6,7 +6,7 @@ even under a job that is loading it. A commit is self-contained::
     model.json             the kind of classifier, its tensors' shapes and its encoder settings
     parameters.parquet     the weights
     vocab_pieces.parquet   the vocabulary of a byte-pair tokenizer
-    bpe_merges.parquet     its merges
+    bpe_merges.parquet     its merges; other kinds of tokenizer have one JSON file instead
     members/member=<key>   only in a collection: the weights and encoder settings of each member
 """
 
@@ -19,14 +19,15 @@ from pyspark.sql import functions as F
 from moodmill.models.bag_of_tokens import LinearClassifier, NetworkClassifier
 from moodmill.models.checkpoints import is_checkpoint, read_checkpoint, read_exported_model
 from moodmill.models.classifier import Classifier, Scorer, unflatten
-from moodmill.models.tokenizer import BytePairTokenizer, Encoder, HashingTokenizer
+from moodmill.models.tokenizer import BytePairTokenizer, Encoder, HashingTokenizer, PublishedTokenizer
 from moodmill.models.transformer import TransformerClassifier
 from moodmill.sources.commits import Commits
 from moodmill.sources.storage import Location
 
 MEMBER_SCHEMA = "max_length int, add_special_tokens boolean, parameters array<double>"
 
-_KINDS = {kind.kind: kind for kind in (LinearClassifier, NetworkClassifier, TransformerClassifier)}
+_CLASSIFIERS = {kind.kind: kind for kind in (LinearClassifier, NetworkClassifier, TransformerClassifier)}
+_TOKENIZERS = {kind.kind: kind for kind in (BytePairTokenizer, HashingTokenizer, PublishedTokenizer)}
 
 
 def save_model(spark: SparkSession, model: Classifier, folder: str, **reports: pa.Table) -> None:
@@ -79,37 +80,32 @@ def load_scorer(spark: SparkSession, folder: str) -> Scorer:
 def write_model(folder: Location, model: Classifier) -> None:
     """Write a model's files into a commit that is being drafted."""
     tokenizer = model.encoder.tokenizer
-    is_hashed = isinstance(tokenizer, HashingTokenizer)
     description = {
         "kind": model.kind,
         "shapes": model.shapes,
         "options": model.options,
-        "hashed_rows": len(tokenizer) if is_hashed else None,
+        "tokenizer": tokenizer.kind,
         "max_length": model.encoder.max_length,
         "add_special_tokens": model.encoder.add_special_tokens,
     }
-    (folder / "model.json").write_json(description)
-    (folder / "parameters.parquet").write_arrow(pa.table({"value": model.parameters}))
-    if not is_hashed:
-        (folder / "vocab_pieces.parquet").write_arrow(tokenizer.vocabulary)
-        (folder / "bpe_merges.parquet").write_arrow(tokenizer.merges)
+    contents = {"model.json": description, "parameters.parquet": pa.table({"value": model.parameters})}
+    for name, content in (*contents.items(), *zip(tokenizer.files, tokenizer.parts)):
+        write = Location.write_json if name.endswith(".json") else Location.write_arrow
+        write(folder / name, content)
 
 
 def read_model(folder: Location) -> Classifier:
     """Read what :func:`write_model` wrote."""
 
-    def required(name: str) -> Location:
+    def read(name: str):
         file = folder / name
         if not file.exists():
             raise FileNotFoundError(f"the model in {folder.path} is incomplete: it lacks {name}")
-        return file
-
-    description = required("model.json").read_json()
-    if description["hashed_rows"]:
-        tokenizer = HashingTokenizer(description["hashed_rows"])
-    else:
-        tables = (required(name).read_arrow() for name in ("vocab_pieces.parquet", "bpe_merges.parquet"))
-        tokenizer = BytePairTokenizer(*tables)
+        return file.read_json() if name.endswith(".json") else file.read_arrow()
+
+    description = read("model.json")
+    tokenizer_type = _TOKENIZERS[description["tokenizer"]]
+    tokenizer = tokenizer_type(*map(read, tokenizer_type.files))
     encoder = Encoder(tokenizer, description["max_length"], description["add_special_tokens"])
-    tensors = unflatten(required("parameters.parquet").read_arrow()["value"].to_numpy(), description["shapes"])
-    return _KINDS[description["kind"]](encoder, tensors, **description["options"])
+    tensors = unflatten(read("parameters.parquet")["value"].to_numpy(), description["shapes"])
+    return _CLASSIFIERS[description["kind"]](encoder, tensors, **description["options"])

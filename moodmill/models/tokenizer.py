@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import re
 import unicodedata
 import zlib
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 from heapq import heappop, heappush
 from itertools import pairwise
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +24,9 @@ from moodmill.models.sequences import Sequences
 SPECIAL_PIECES = ("<s>", "<pad>", "</s>", "<unk>")
 WORD_END = "</w>"
 
+# The same special pieces as BERT vocabularies spell them.
+_BERT_PIECES = ("[CLS]", "[PAD]", "[SEP]", "[UNK]")
+
 MAX_LENGTH = 32
 
 # A max_length that cuts nothing.
@@ -31,28 +37,43 @@ _TERM = re.compile(r"\w+|\S")
 
 
 class Tokenizer(ABC):
-    """Splits sentences at ASCII white space, and each word into tokens.
+    """Turns sentences into tokens.
 
     Ids need not be dense, so inside the package a token is its *row*: its place among the sorted ids. Models
     index their weights by row, and ``token_ids[row]`` gives the id back. ``start``, ``pad``, ``end`` and
     ``unknown`` are the rows of the special pieces.
+
+    ``parts`` are the arguments that make the tokenizer again. They are all that is pickled, and are saved under
+    the names in ``files``.
     """
 
-    def __init__(self, token_ids: np.ndarray, special_rows: list[int]):
+    kind: ClassVar[str]
+    files: ClassVar[tuple[str, ...]]
+
+    def __init__(self, parts: tuple, token_ids: np.ndarray, special_rows: Iterable[int]):
+        self.parts = parts
         self.token_ids = token_ids
         self.start, self.pad, self.end, self.unknown = special_rows
 
+    def __reduce__(self):
+        return type(self), self.parts
+
     def __len__(self) -> int:
         return len(self.token_ids)
 
     def token_id(self, row: int) -> int:
         return int(self.token_ids[row])
 
+    @abstractmethod
     def tokenize(self, sentences: pa.Array) -> Sequences:
-        """All tokens of each sentence; none for a null one.
+        """All tokens of each sentence, without markers; none for a null one."""
 
-        Arrow cuts the batch into words and finds the distinct ones. Only those are looked at in Python.
-        """
+
+class WordTokenizer(Tokenizer):
+    """Splits sentences at ASCII white space, and gives a word the same tokens wherever it stands."""
+
+    def tokenize(self, sentences: pa.Array) -> Sequences:
+        # Arrow cuts the batch into words and finds the distinct ones. Only those are looked at in Python.
         words = pc.ascii_split_whitespace(sentences.fill_null(""))
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
@@ -69,12 +90,15 @@ class Tokenizer(ABC):
         return lru_cache(_CACHED_WORDS)(self._word_rows)
 
 
-class BytePairTokenizer(Tokenizer):
+class BytePairTokenizer(WordTokenizer):
     """Joins a word's characters into pieces by ``merges``, and looks the pieces up in ``vocabulary``.
 
     The two tables have the columns of ``bpe_merges`` and ``vocab_pieces``.
     """
 
+    kind = "byte_pair"
+    files = ("vocab_pieces.parquet", "bpe_merges.parquet")
+
     def __init__(self, vocabulary: pa.Table, merges: pa.Table):
         self.vocabulary = vocabulary.sort_by("token_id")
         self.merges = merges.sort_by("merge_rank")
@@ -83,10 +107,8 @@ class BytePairTokenizer(Tokenizer):
         self._ranks = {pair: rank for rank, pair in enumerate(pairs)}
         if missing := [piece for piece in SPECIAL_PIECES if piece not in self._rows]:
             raise ValueError(f"the vocabulary lacks {', '.join(missing)}")
-        super().__init__(self.vocabulary["token_id"].to_numpy(), [self._rows[piece] for piece in SPECIAL_PIECES])
-
-    def __reduce__(self):
-        return type(self), (self.vocabulary, self.merges)
+        special_rows = (self._rows[piece] for piece in SPECIAL_PIECES)
+        super().__init__((self.vocabulary, self.merges), self.vocabulary["token_id"].to_numpy(), special_rows)
 
     def _word_rows(self, word: str) -> list[int]:
         pieces = self._merged([*word[:-1], word[-1] + WORD_END]) if word else []
@@ -116,17 +138,17 @@ class BytePairTokenizer(Tokenizer):
         return [piece for piece in pieces if piece]
 
 
-class HashingTokenizer(Tokenizer):
+class HashingTokenizer(WordTokenizer):
     """Needs no vocabulary: hashes each term to one of ``size`` rows, and lists a text's rows once each.
 
     A term is a run of letters and digits, or one other visible character, in lower case and composed form.
     """
 
-    def __init__(self, size: int):
-        super().__init__(np.arange(size), list(range(len(SPECIAL_PIECES))))
+    kind = "hashing"
+    files = ("hashed_rows.json",)
 
-    def __reduce__(self):
-        return type(self), (len(self),)
+    def __init__(self, size: int):
+        super().__init__((size,), np.arange(size), range(len(SPECIAL_PIECES)))
 
     def tokenize(self, sentences: pa.Array) -> Sequences:
         return super().tokenize(sentences).distinct()
@@ -137,6 +159,31 @@ class HashingTokenizer(Tokenizer):
         return [reserved + zlib.crc32(term.encode()) % (len(self) - reserved) for term in terms]
 
 
+class PublishedTokenizer(Tokenizer):
+    """The content of a model's ``tokenizer.json``. Needs the package ``tokenizers`` on the executors."""
+
+    kind = "published"
+    files = ("tokenizer.json",)
+
+    def __init__(self, definition: dict):
+        import tokenizers
+
+        backend = self._backend = tokenizers.Tokenizer.from_str(json.dumps(definition))
+        backend.no_truncation()
+        backend.no_padding()
+        # A marker that is typed in a sentence is ordinary text.
+        backend.encode_special_tokens = True
+        spelled = ([backend.token_to_id(piece) for piece in pieces] for pieces in (SPECIAL_PIECES, _BERT_PIECES))
+        special_rows = next((rows for rows in spelled if None not in rows), None)
+        if special_rows is None:
+            raise ValueError(f"the tokenizer has neither all of {SPECIAL_PIECES} nor all of {_BERT_PIECES}")
+        super().__init__((definition,), np.arange(max(backend.get_vocab().values()) + 1), special_rows)
+
+    def tokenize(self, sentences: pa.Array) -> Sequences:
+        encoded = self._backend.encode_batch_fast(sentences.fill_null("").to_pylist(), add_special_tokens=False)
+        return Sequences.from_arrow(pa.array([own.ids for own in encoded], pa.list_(pa.int32())))
+
+
 @dataclass(frozen=True)
 class Encoder:
     """A tokenizer with its settings. ``max_length`` includes the start and end marker, if they are added."""

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -9,12 +10,15 @@ from pyspark.sql import functions as F
 
 from moodmill.operators import metrics
 from moodmill.operators.ordering import Order
+from moodmill.plans.end_to_end.jobs import configured_test_runs, evaluate_from_topics
 from moodmill.plans.scoring.jobs import sampled_accuracy
+from moodmill.plans.sql import job_sql
 from moodmill.plans.topics.jobs import approx_distinct_batches
 from moodmill.sources.predictions import read_predictions, write_predictions
 from moodmill.sources.tables import local_table
+from tests.awkward import write_table
 from tests.brute_force import tables_of
-from tests.helpers import assert_same_rows, frame_rows, table_rows, with_table
+from tests.helpers import assert_same_rows, frame_rows, sql_rows, table_rows, with_table
 
 # How often each (gt, pred) occurs in a run of 1,000 predictions that never predicts class 1.
 CONFUSION = {(0, 0): 403, (0, 2): 29, (1, 0): 29, (1, 2): 28, (2, 0): 42, (2, 2): 469}
@@ -88,6 +92,45 @@ def test_prediction_files_hold_their_lines_in_order_and_are_replaced(spark, tmp_
     assert sorted(read_predictions(spark, str(tmp_path), "run", "string").collect()) == [("b", 0, 1, 1), ("b", 1, 0, 1)]
 
 
+def csv_lines(folder: Path) -> list[str]:
+    return [line for path in sorted(folder.glob("*.csv")) for line in path.read_text().splitlines()]
+
+
+def expected_lines(data_dir: str, examples: list[dict], model_name: str, **settings) -> list[str]:
+    tables = tables_of(data_dir)
+    counts, gts = tables.matrix(examples, **settings)
+    preds = (counts @ tables.weights(model_name)).argmax(axis=1)
+    return [",gt,pred", *(f"{index},{gt},{pred}" for index, (gt, pred) in enumerate(zip(gts, preds)))]
+
+
+def test_test_mode_writes_predictions_in_offset_order(spark, awkward_dir, tmp_path):
+    evaluate_from_topics(spark, awkward_dir, out_dir=tmp_path)
+    [folder] = (tmp_path / "save" / "results_test").glob("commit=*/topic=main_test")
+    examples = [example for example in tables_of(awkward_dir).examples("test") if example["topic"] == "main_test"]
+    assert csv_lines(folder) == expected_lines(awkward_dir, examples, "saved")
+
+
+def test_each_configured_run_writes_its_own_predictions(spark, awkward_dir, tmp_path):
+    runs = frame_rows(configured_test_runs(spark, awkward_dir, out_dir=tmp_path))
+    configs = {config["config_id"]: config for config in table_rows(awkward_dir, "run_configs")}
+    examples = tables_of(awkward_dir).examples("test")
+    for run in runs:
+        config = configs[run["config_id"]]
+        own = [example for example in examples if example["topic"] == f"{config['dataset']}_test"]
+        settings = {"max_length": config["max_length"], "markers": config["add_special_tokens"]}
+        expected = expected_lines(awkward_dir, own[: run["n_examples"]], config["model_name"], **settings)
+        [folder] = (tmp_path / "results").glob(f"commit=*/config_id={run['config_id']}")
+        assert csv_lines(folder) == expected
+    refused = sql_rows(awkward_dir, f"SELECT config_id FROM ({job_sql('check_run_configs')}) WHERE status = 'refused'")
+    assert_same_rows(frame_rows(spark.read.parquet(str(tmp_path / "refused")).select("config_id")), refused)
+
+
+def test_distinct_batches_of_a_large_topic_are_estimated_closely(spark, tmp_path):
+    rows = [("t", offset % 2, offset, None, b"%d" % (offset % 60_001), 0) for offset in range(150_000)]
+    write_table(tmp_path, "topic_messages", rows)
+    assert approx_distinct_batches(spark, str(tmp_path)).first() == ("t", 150_000, pytest.approx(60_001, rel=0.03))
+
+
 def test_distinct_batches_are_estimated_closely(spark, any_dir):
     values = defaultdict(dict)
     for row in table_rows(any_dir, "topic_messages"):

@@ -9,7 +9,8 @@ import pyarrow as pa
 import pytest
 
 from moodmill.models.checkpoints import ExportedModel
-from moodmill.models.store import load_model, load_scorer
+from moodmill.models.store import load_model, load_scorer, save_model
+from moodmill.operators.encoding import tokenize_corpus
 from moodmill.operators.scoring import score_texts
 from moodmill.plans.scoring.jobs import score_with_transformer
 from moodmill.plans.training.jobs import finetune_transformer
@@ -180,3 +181,20 @@ def test_an_onnx_export_is_preferred_for_scoring(spark, checkpoint):
     scored = score_texts(spark.createDataFrame([(sentence,) for sentence in SENTENCES], "sentence string"), model)
     for row in scored.collect():
         np.testing.assert_allclose(row.logits, table[SENTENCES[row.sentence]].sum(axis=0), atol=1e-5)
+
+
+def test_a_published_tokenizer_is_used_and_saved_with_the_model(spark, checkpoint, tmp_path):
+    tokenizers = pytest.importorskip("tokenizers")
+    pieces = ["[UNK]", "[PAD]", "[CLS]", "[SEP]", "a", "##b", "c"]
+    backend = tokenizers.Tokenizer(tokenizers.models.WordPiece({piece: row for row, piece in enumerate(pieces)}))
+    backend.pre_tokenizer = tokenizers.pre_tokenizers.WhitespaceSplit()
+    backend.enable_truncation(2)
+    backend.enable_padding(length=9)
+    backend.save(str(Path(checkpoint) / "tokenizer.json"))
+
+    save_model(spark, load_model(spark, checkpoint), str(tmp_path / "saved"))
+    model = load_model(spark, str(tmp_path / "saved"))
+    sentences = spark.createDataFrame([("abb c z",), ("",), (None,)], "sentence string")
+    rows = score_texts(tokenize_corpus(sentences, model.encoder.tokenizer), model).collect()
+    assert [(row.token_ids, row.n_unknown) for row in rows] == [([4, 5, 5, 6, 0], 1), ([], 0), (None, None)]
+    np.testing.assert_allclose(rows[0].logits, token_by_token([2, 4, 5, 5, 6, 0, 3]), atol=1e-5)

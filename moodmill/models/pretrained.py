@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from moodmill.execution import run_together
 from moodmill.models.bag_of_tokens import LinearClassifier, NetworkClassifier
 from moodmill.models.tokenizer import BytePairTokenizer, Encoder, Tokenizer
-from moodmill.sources.tables import collect_model_table, read_table
+from moodmill.sources.tables import MAX_MODEL_ROWS, collect_model_table, read_table
 
 _WEIGHT_COLUMNS = ("w0", "w1", "w2")
 
@@ -38,8 +38,11 @@ def read_linear_models(spark: SparkSession, data_dir: str, *names: str) -> dict[
     if names:
         stored = stored.where(F.col("model_name").isin(*names))
     tokenizer, weights = _fetch(spark, data_dir, model_weights=stored)
+    names = names or sorted(weights["model_name"].unique().to_pylist())
+    if len(names) * len(tokenizer) > MAX_MODEL_ROWS:
+        raise ValueError(f"{len(names):,} models are too many to hand to every task; name those that are needed")
     models = {}
-    for name in names or sorted(weights["model_name"].unique().to_pylist()):
+    for name in names:
         own = weights.filter(pc.field("model_name") == name)
         if not own.num_rows:
             raise LookupError(f"model_weights holds no model named {name!r}")

@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodmill.execution import task_count
+
 # A window over block totals holds at most 2 ** 25 narrow rows.
 _TOTALS_BITS = 25
 
@@ -141,7 +143,7 @@ def expand_range(rows: DataFrame, name: str, first: Column, last: Column, keys:
     chunks = (
         bounded.where(F.col("_first") <= F.col("_last"))
         .withColumn("_first", F.explode(F.sequence("_first", "_last", F.lit(_RANGE_CHUNK))))
-        .repartition(*keys, "_first")
+        .repartition(task_count(rows.sparkSession), *keys, "_first")
     )
     chunk_end = F.least("_last", F.col("_first") + (_RANGE_CHUNK - 1))
     return chunks.withColumn(name, F.explode(F.sequence("_first", chunk_end))).drop("_first", "_last")

@@ -92,7 +92,8 @@ def run_batches(runs: DataFrame, deliveries: DataFrame, tokenizer: Tokenizer) ->
     sized = join_lookup(runs, lengths, ["topic"], salt_by="config_id")
     bounded = sized.withColumn("n_batches", F.least("n_batches", "batches_per_epoch"))
     wanted = expand_range(bounded, "batch_no", F.lit(0), F.col("n_batches") - 1, ["config_id"])
-    return wanted.join(batches, ["topic", "batch_no"])
+    # Spark would take `wanted` to be as small as the configurations it was expanded from, and broadcast it.
+    return wanted.join(batches.hint("merge"), ["topic", "batch_no"])
 
 
 def predict_test_runs(batches: DataFrame, models: dict[str, Classifier]) -> DataFrame:

@@ -20,7 +20,7 @@ from moodmill.operators.scoring import score_texts
 from moodmill.plans import output_folder
 from moodmill.plans.inputs import deliveries, labelled_documents
 from moodmill.settings import Settings
-from moodmill.sources.commits import commit_table
+from moodmill.sources.commits import commit_table, committed
 from moodmill.sources.predictions import write_predictions
 from moodmill.sources.storage import materialize
 from moodmill.sources.tables import read_table, table_path
@@ -83,7 +83,7 @@ def configured_train_runs(spark: SparkSession, data_dir: str, *, out_dir: str |
     with cached(train_runs(_run_batches(spark, data_dir, "train", models, folder), models)) as trained:
         save_models(trained, "config_id", template, f"{folder}/models")
         losses = trained.select("config_id", "n_steps", F.posexplode("epoch_losses").alias("epoch_no", "mean_loss"))
-        return commit_table(losses.select("config_id", "epoch_no", "n_steps", "mean_loss"), f"{folder}/losses")
+        return committed(losses.select("config_id", "epoch_no", "n_steps", "mean_loss"), f"{folder}/losses")
 
 
 def configured_test_runs(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:

@@ -40,13 +40,13 @@ def route_splits(spark: SparkSession, data_dir: str, *, out_dir: str | None = No
     folder = output_folder(spark, out_dir)
     records = batching.route_splits(feedback_examples(spark, data_dir))
     # Rebalancing gives a small topic one file, and splits a large one over many tasks.
-    accepted = records.where("accepted").hint("rebalance", "topic")
-    written, rejected = run_together(
+    accepted = records.where("accepted").drop("accepted").hint("rebalance", "topic")
+    run_together(
         spark,
         partial(commit_table, accepted, f"{folder}/accepted", partition_by="topic"),
-        partial(commit_table, records.where("NOT accepted"), f"{folder}/rejected"),
+        partial(commit_table, records.where("NOT accepted").drop("accepted", "topic"), f"{folder}/rejected"),
     )
-    return written.unionByName(rejected).select("record_id", "accepted", "topic")
+    return records.select("record_id", "accepted", "topic")
 
 
 def shuffle_examples(spark: SparkSession, data_dir: str, *, seed: int = SEED) -> DataFrame:

@@ -11,7 +11,7 @@ from moodmill.operators.messages import MESSAGE_KEY, PAYLOAD, distinct_messages
 from moodmill.operators.ordering import with_ordinal
 from moodmill.plans import output_folder
 from moodmill.plans.inputs import deliveries, feedback_examples
-from moodmill.sources.commits import commit_table
+from moodmill.sources.commits import committed
 from moodmill.sources.storage import materialize
 
 BATCHES_PER_RUN = 250
@@ -27,7 +27,7 @@ def parse_messages(spark: SparkSession, data_dir: str, *, out_dir: str | None =
     raw = (F.when(~F.col("is_valid"), F.col(name)).alias(name) for name in ("msg_key", "msg_value"))
     summary = [*MESSAGE_KEY, "batch_id", "status", "n_examples"]
     folder = f"{output_folder(spark, out_dir)}/messages"
-    return commit_table(parsed.select(*summary, *PAYLOAD, *raw), folder, partition_by="status").select(summary)
+    return committed(parsed.select(*summary, *PAYLOAD, *raw), folder, partition_by="status").select(summary)
 
 
 def unbatch(spark: SparkSession, data_dir: str) -> DataFrame:

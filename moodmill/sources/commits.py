@@ -62,16 +62,19 @@ class Commits:
         self._names.append(name)
 
 
-def commit_table(frame: DataFrame, folder: str, label: str = "", partition_by: str | None = None) -> DataFrame:
-    """Write ``frame`` as a folder's next commit, unless its ``label`` is there, and read that commit back."""
-    spark = frame.sparkSession
-    commits = Commits(spark, folder)
-    written = commits.labelled(label) if label else None
-    if written is None:
-        with commits.commit(label) as draft:
-            frame.write.parquet(draft.path, mode="append", partitionBy=partition_by)
-        written = commits.latest()
-    return spark.read.schema(frame.schema).parquet(written.path).select(frame.columns)
+def commit_table(frame: DataFrame, folder: str, label: str = "", partition_by: str | None = None) -> Location:
+    """Write ``frame`` as a folder's next commit, unless its ``label`` is there, and return that commit."""
+    commits = Commits(frame.sparkSession, folder)
+    if label and (earlier := commits.labelled(label)):
+        return earlier
+    with commits.commit(label) as draft:
+        frame.write.parquet(draft.path, mode="append", partitionBy=partition_by)
+    return commits.latest()
+
+
+def committed(frame: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+    """Commit ``frame`` and return the written table in its place."""
+    return commit_table(frame, folder, partition_by=partition_by).read_table(frame.schema).select(frame.columns)
 
 
 def _label_of(name: str) -> str:

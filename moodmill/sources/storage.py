@@ -11,6 +11,7 @@ from functools import cached_property
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from moodmill.execution import is_local
 
@@ -71,6 +72,9 @@ class Location:
         finally:
             stream.close()
 
+    def read_table(self, schema: str | StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self.path)
+
     def read_json(self):
         return json.loads(self.read_bytes())
 
@@ -118,4 +122,4 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     table = Location(spark, scratch_path(spark, purpose))
     frame.write.parquet(table.path)
     table._file_system.deleteOnExit(table._hadoop_path)
-    return spark.read.schema(frame.schema).parquet(table.path)
+    return table.read_table(frame.schema)

@@ -86,7 +86,8 @@ class FileTopics:
         with commits.commit(label) as draft:
             if starts is not None:
                 starts.write.parquet((draft / _STARTS).path)
-                messages = join_lookup(messages, self._starts(draft), ["topic"], "left", salt_by="sequence_no")
+                stored = (draft / _STARTS).read_table(_STARTS_SCHEMA)
+                messages = join_lookup(messages, stored, ["topic"], "left", salt_by="sequence_no")
                 offset += F.coalesce("next_offset", F.lit(0))
             envelope = messages.select(
                 "topic",
@@ -109,7 +110,7 @@ class FileTopics:
         commit = Commits(self.spark, self.folder.path).labelled(label)
         if commit is None:
             raise LookupError(f"{self.folder.path} holds no publication labelled {label!r}")
-        return self.spark.read.schema(LOG_SCHEMA).parquet(commit.path)
+        return commit.read_table(LOG_SCHEMA)
 
     def stream(self, *splits: str) -> DataFrame:
         if not self._paths():
@@ -121,17 +122,14 @@ class FileTopics:
     def _paths(self) -> list[str]:
         return ([self.history] if self.history else []) + ([self.folder.path] if self.folder.exists() else [])
 
-    def _starts(self, commit: Location) -> DataFrame:
-        return self.spark.read.schema(_STARTS_SCHEMA).parquet((commit / _STARTS).path)
-
     def _next_offsets(self, latest: Location | None) -> DataFrame | None:
         """Where each topic goes on. A commit keeps where it began, so only the first one scans the log."""
         if latest is None and not self._paths():
             return None
-        messages = self.read() if latest is None else self.spark.read.schema(LOG_SCHEMA).parquet(latest.path)
+        messages = self.read() if latest is None else latest.read_table(LOG_SCHEMA)
         ends = messages.where("partition_no = 0").select("topic", (F.col("msg_offset") + 1).alias("next_offset"))
         if latest is not None and (latest / _STARTS).exists():
-            ends = ends.unionByName(self._starts(latest))
+            ends = ends.unionByName((latest / _STARTS).read_table(_STARTS_SCHEMA))
         return ends.groupBy("topic").agg(F.max("next_offset").alias("next_offset"))
 
 

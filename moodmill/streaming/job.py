@@ -22,7 +22,6 @@ class Draft:
     """A trigger's commit while it is being filled."""
 
     def __init__(self, folder: Location):
-        self.spark = folder.spark
         self.folder = folder
         self.state_folder = folder / _STATE
         self._pending = []
@@ -33,7 +32,7 @@ class Draft:
 
     def appended(self, schema: str) -> DataFrame:
         """The rows that this trigger has added."""
-        return self.spark.read.schema(schema).parquet(self.folder.path)
+        return self.folder.read_table(schema)
 
     def keep(self, name: str, state: DataFrame) -> None:
         """Hand a table on to the next trigger. Such tables are written side by side, just before the commit."""
@@ -41,12 +40,12 @@ class Draft:
 
     def keep_now(self, name: str, state: DataFrame) -> DataFrame:
         """Like :meth:`keep`, but write at once and return the written table, to derive more from it."""
-        path = (self.state_folder / name).path
-        state.write.parquet(path)
-        return self.spark.read.schema(state.schema).parquet(path)
+        table = self.state_folder / name
+        state.write.parquet(table.path)
+        return table.read_table(state.schema)
 
     def finish(self) -> None:
-        run_together(self.spark, *self._pending)
+        run_together(self.folder.spark, *self._pending)
 
 
 class StreamJob(ABC):
@@ -85,7 +84,7 @@ class StreamJob(ABC):
     def state(self, name: str, schema: str) -> DataFrame | None:
         """A table that the latest commit kept; None before the first commit."""
         folder = self.state_folder()
-        return folder and self.spark.read.schema(schema).parquet((folder / name).path)
+        return folder and (folder / name).read_table(schema)
 
     def state_or_empty(self, name: str, schema: str) -> DataFrame:
         state = self.state(name, schema)

@@ -55,8 +55,7 @@ class SteppedRun:
         run_no = history[-1]["run_no"] + 1 if history else 1
         stop = schedule.total_steps if last_step is None else min(last_step + 1, schedule.total_steps)
 
-        table = self._commits.labelled("start") / "steps"
-        steps = self.spark.read.schema("encoding array<int>, gt int, step_no int").parquet(table.path)
+        steps = (self._commits.labelled("start") / "steps").read_table("encoding array<int>, gt int, step_no int")
         examples, n_tasks = steps.withColumn("held_out", F.lit(False)), steps.rdd.getNumPartitions()
         for step in range(learner.steps, stop):
             [measured] = measure(TrainingSet(examples.where(f"step_no = {step}"), n_tasks), [learner.model])

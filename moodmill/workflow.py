@@ -24,7 +24,7 @@ from moodmill.operators.run_configs import RUN_MODES
 from moodmill.operators.scoring import score_texts
 from moodmill.settings import Settings
 from moodmill.sources import split_files
-from moodmill.sources.commits import commit_table
+from moodmill.sources.commits import commit_table, committed
 from moodmill.sources.predictions import write_predictions
 from moodmill.sources.storage import materialize
 from moodmill.sources.tables import SCHEMAS
@@ -96,7 +96,7 @@ def evaluate(spark: SparkSession, settings: Settings, split: str = "test") -> Ev
     by_topic = batch_metrics(predictions, ["topic"], n_examples=F.count("*"))
     metrics, overall, _ = run_together(
         spark,
-        partial(commit_table, by_topic, f"{settings.save_dir}/metrics_{split}"),
+        partial(committed, by_topic, f"{settings.save_dir}/metrics_{split}"),
         batch_metrics(predictions, n_examples=F.count("*")).first,
         partial(write_predictions, predictions, "topic", _EXAMPLE_ORDER, f"{settings.save_dir}/results_{split}"),
     )

@@ -5,6 +5,9 @@ import re
 import pytest
 
 from moodmill.cli import find_jobs
+from moodmill.models.pretrained import read_tokenizer
+from moodmill.operators.run_configs import run_batches, sound_runs
+from moodmill.sources.tables import read_table
 from tests.helpers import physical_plan
 
 JOBS = find_jobs()
@@ -64,3 +67,10 @@ def test_filters_and_projections_reach_the_scan(spark, small_dir):
 @pytest.mark.parametrize("name", ["peek_batches", "take_batches", "worst_mistakes", "sampled_accuracy"])
 def test_top_rows_are_picked_before_the_shuffle(spark, small_dir, name):
     assert re.search("WindowGroupLimit.*Partial", physical_plan(JOBS[name](spark, small_dir)))
+
+
+def test_expanded_runs_are_never_broadcast(spark, small_dir):
+    runs = sound_runs(read_table(spark, small_dir, "run_configs"), "test", ["base", "saved"])
+    batches = run_batches(runs, read_table(spark, small_dir, "topic_messages"), read_tokenizer(spark, small_dir))
+    assert batches.collect()
+    assert re.search(r"\w+Join", physical_plan(batches))[0] == "SortMergeJoin"

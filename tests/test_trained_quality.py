@@ -17,6 +17,7 @@ from moodmill.plans.sql import job_sql
 from moodmill.plans.streaming.jobs import stream_train_classifier
 from moodmill.plans.training import jobs
 from moodmill.training.averaging import Recipe, train_classifier
+from moodmill.training.from_scratch import DocumentClassifier
 from moodmill.training.passes import TrainingSet
 from tests.brute_force import accuracy, example_key, losses, macro_f1, tables_of
 from tests.helpers import frame_rows, spark_setting, sql_rows, table_rows, with_table
@@ -162,8 +163,10 @@ def test_a_class_without_training_examples_still_has_a_probability(spark, awkwar
     assert 2 not in {row["pred"] for row in rows}
 
 
-def test_train_document_classifier(spark, data_dir):
-    rows = frame_rows(jobs.train_document_classifier(spark, data_dir))
+def test_train_document_classifier(spark, data_dir, tmp_path):
+    rows = frame_rows(jobs.train_document_classifier(spark, data_dir, out_dir=tmp_path))
+    reloaded = DocumentClassifier.load(spark, str(tmp_path / "model")).classify(labelled_documents(spark, data_dir))
+    assert {(row["doc_id"], row["pred"]) for row in rows} <= set(reloaded.select("doc_id", "pred").collect())
     documents = {row["doc_id"]: row for row in frame_rows(labelled_documents(spark, data_dir))}
     train = [document for doc_id, document in documents.items() if doc_id % 10 <= 6]
     assert sorted(row["doc_id"] for row in rows) == sorted(doc_id for doc_id in documents if doc_id % 10 >= 8)

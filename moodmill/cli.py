@@ -7,6 +7,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import is_dataclass, replace
 from importlib import import_module
 
 import yaml
@@ -32,6 +33,19 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def job_arguments(job: Callable[..., DataFrame], assignments: Sequence[str]) -> dict:
+    """Read ``key=value`` pairs as YAML. A mapping changes single fields of a recipe or schedule."""
+    parameters, keywords = inspect.signature(job).parameters, {}
+    for key, _, text in (assignment.partition("=") for assignment in assignments):
+        if key not in parameters:
+            raise SystemExit(f"{job.__name__} has no argument {key!r}")
+        value, default = yaml.safe_load(text), parameters[key].default
+        if is_dataclass(default):
+            value = replace(default, **{name: type(getattr(default, name))(own) for name, own in value.items()})
+        keywords[key] = float(value) if isinstance(default, float) else value
+    return keywords
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
@@ -84,9 +98,9 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _job(options: argparse.Namespace) -> None:
-    pairs = (setting.partition("=") for setting in options.set)
-    keywords = {key: yaml.safe_load(value) for key, _, value in pairs}
-    result = find_jobs()[options.name](_session(), options.data_dir, **keywords)
+    job = find_jobs()[options.name]
+    keywords = job_arguments(job, options.set)
+    result = job(_session(), options.data_dir, **keywords)
     if options.output:
         result.write.parquet(options.output)
     else:

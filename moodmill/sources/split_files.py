@@ -30,7 +30,7 @@ REJECTS_SCHEMA = "file_id bigint, dataset string, split string, record_no int, r
 def read_json_files(spark: SparkSession, paths: Mapping[str, Mapping[str, str]]) -> DataFrame:
     """The table of files for ``paths[dataset][split]``, each a file, a folder or a pattern.
 
-    Ids rise with the files' paths, so a split that spans several files is ordered by their names.
+    Each file also has its ``path``. Ids rise with the paths, so a split of several files is ordered by name.
     """
     scans = (
         spark.read.text(path, wholetext=True).select(
@@ -45,7 +45,7 @@ def read_json_files(spark: SparkSession, paths: Mapping[str, Mapping[str, str]])
     files = reduce(DataFrame.unionByName, scans)
     key = ["dataset", "split", "path"]
     ids = materialize(files.select(key).orderBy(key).withColumn("file_id", F.monotonically_increasing_id()), "ids")
-    return files.join(ids, key).select("file_id", "dataset", "split", "file_text")
+    return files.join(ids, key).select("file_id", "dataset", "split", "path", "file_text")
 
 
 def parse_split_files(files: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def rejects(parsed: DataFrame) -> DataFrame:
     incomplete = F.filter("records", lambda record: ~is_complete(record))["record_no"]
     record_nos = F.when(file_reason.isNull(), incomplete).otherwise(F.array(F.lit(None).cast("int")))
     reason = F.coalesce(file_reason, F.lit("incomplete")).alias("reason")
-    return parsed.select("file_id", "dataset", "split", F.explode(record_nos).alias("record_no"), reason)
+    return parsed.select("*", F.explode(record_nos).alias("record_no"), reason).drop("records")
 
 
 def validate_split_files(parsed: DataFrame) -> DataFrame:

@@ -3,12 +3,14 @@
 import json
 from dataclasses import replace
 from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 import yaml
 
 from moodmill import cli, workflow
 from moodmill.settings import Settings
+from moodmill.training.adam import Schedule
 from tests.awkward import payload, write_table
 
 WORDS = {"a": 0, "b": 1, "c": 2}
@@ -42,6 +44,8 @@ def test_from_json_files_to_prediction_files(spark, awkward_dir, tmp_path, capsy
     lines = [line.split(",") for part in parts for line in part.read_text().splitlines()[1:]]
     assert [int(index) for index, _, _ in lines] == list(range(7))
     assert all(gt == pred for _, gt, pred in lines)
+    [reject] = spark.read.parquet(str(tmp_path / "work_dir" / "rejects")).collect()
+    assert reject.reason == "unreadable" and unquote(reject.path).endswith("3 cut off.json")
     assert "campus_test" in capsys.readouterr().out and not (tmp_path / "save_dir").exists()
 
 
@@ -101,3 +105,16 @@ def test_a_job_runs_from_the_command_line(spark, awkward_dir, tmp_path, capsys):
     assert {row.place for row in spark.read.parquet(str(tmp_path / "out")).collect()} == {1, 2}
     cli.main(["jobs"])
     assert "peek_batches" in capsys.readouterr().out
+
+
+def test_job_arguments_take_the_types_of_their_defaults():
+    jobs = cli.find_jobs()
+    assert cli.job_arguments(jobs["train_early_stopping"], ["lr=5e-5", "patience=2"]) == {"lr": 5e-5, "patience": 2}
+    assert cli.job_arguments(jobs["finetune_weights"], ["schedule={lr: 1e-2}"]) == {"schedule": Schedule(0.01, 4, 20)}
+    with pytest.raises(SystemExit, match="no argument 'rate'"):
+        cli.job_arguments(jobs["finetune_weights"], ["rate=1"])
+
+
+def test_every_job_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in cli.find_jobs() if f"| `{name}` |" not in guide] == []

@@ -18,6 +18,7 @@ from moodmill.sources import predictions
 from moodmill.sources.tables import read_table
 
 _RUN = ["run_id"]
+_EPOCH = ["run_id", "epoch_no"]
 _BATCH = ["run_id", "batch_no"]
 _OUTPUT = ["run_id", "batch_no", "pos"]
 
@@ -52,6 +53,21 @@ def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.accuracy(_distinct(blanked, "gt", "pred"), _RUN)
 
 
+def precision(spark: SparkSession, data_dir: str, *, average: str | None = "macro") -> DataFrame:
+    """Follow each run's precision from epoch to epoch: averaged, or per class if ``average`` is None."""
+    return metrics.precision(_predicted(spark, data_dir), _EPOCH, average=average)
+
+
+def recall(spark: SparkSession, data_dir: str, *, average: str | None = "macro") -> DataFrame:
+    """Follow each run's recall from epoch to epoch: averaged, or per class if ``average`` is None."""
+    return metrics.recall(_predicted(spark, data_dir), _EPOCH, average=average)
+
+
+def f1(spark: SparkSession, data_dir: str, *, average: str | None = "macro") -> DataFrame:
+    """Follow each run's F1 from epoch to epoch: averaged, or per class if ``average`` is None."""
+    return metrics.f1(_predicted(spark, data_dir), _EPOCH, average=average)
+
+
 def class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give precision, recall and F1 for each class of each run."""
     return metrics.class_metrics(_predicted(spark, data_dir), _RUN)
@@ -88,7 +104,7 @@ def epoch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = metrics.with_loss(metrics.predict_labels(_outputs(spark, data_dir)))
     batches = (
         _distinct(judged, "epoch_no", "gt", "pred", "loss")
-        .groupBy("run_id", "epoch_no", "batch_no")
+        .groupBy(*_EPOCH, "batch_no")
         .agg(
             F.count_if(F.col("pred").isNull()).alias("n_unscored"),
             F.count("loss").alias("n_usable"),
@@ -96,7 +112,7 @@ def epoch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             F.avg("loss").alias("mean_loss"),
         )
     )
-    epochs = batches.groupBy("run_id", "epoch_no").agg(
+    epochs = batches.groupBy(_EPOCH).agg(
         F.count("*").alias("n_batches"),
         F.sum("n_unscored").alias("n_unscored"),
         F.sum("n_usable").alias("n_usable"),
@@ -130,4 +146,4 @@ def _distinct(outputs: DataFrame, *columns: str) -> DataFrame:
 
 
 def _predicted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _distinct(metrics.predict_labels(_outputs(spark, data_dir).where("usable")), "gt", "pred")
+    return _distinct(metrics.predict_labels(_outputs(spark, data_dir).where("usable")), "epoch_no", "gt", "pred")

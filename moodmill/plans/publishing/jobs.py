@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from moodmill import workflow
 from moodmill.execution import run_together
-from moodmill.functions.examples import SPLITS, is_known_split, topic_name
+from moodmill.functions.examples import SPLITS, is_known_split, is_usable, topic_name
 from moodmill.operators import batching, messages
 from moodmill.operators.batching import BATCH_SIZE, SEED
 from moodmill.operators.ordering import with_ordinal
@@ -35,6 +35,12 @@ def validate_split_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_files.validate_split_files(_parsed_files(spark, data_dir))
 
 
+def project_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the loaded feedback the columns of :func:`read_examples`, and mark what a model can learn from."""
+    usable = is_usable(F.col("sentence"), F.col("label_id")).eqNullSafe(True)
+    return feedback_examples(spark, data_dir).withColumn("is_usable", usable)
+
+
 def route_splits(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Write each record to the folder of its topic, set those of unknown splits aside, and list both."""
     folder = output_folder(spark, out_dir)

@@ -17,6 +17,19 @@ from moodmill.sources.storage import materialize
 BATCHES_PER_RUN = 250
 
 
+def decode_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each message's key and value as text, and how often it was delivered."""
+    log = deliveries(spark, data_dir)
+    decoded = messages.decode_envelope(log.groupBy(log.columns).agg(F.count("*").alias("n_deliveries")))
+    return decoded.select(*MESSAGE_KEY, "key_text", "value_text", "n_deliveries")
+
+
+def project_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Query the valid mini-batches straight from the log, with their batch numbers, without landing them."""
+    parsed = messages.parse_messages(distinct_messages(deliveries(spark, data_dir)))
+    return parsed.where("is_valid").select(*MESSAGE_KEY, "batch_id", *PAYLOAD)
+
+
 def parse_messages(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Parse every message and quarantine the bad ones with a reason.
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, RegexTokenizer
+from pyspark.ml.feature import CountVectorizerModel, RegexTokenizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,32 +33,32 @@ def blank_text_model(size: int = HASHED_TERMS) -> LinearClassifier:
 
 
 class DocumentClassifier:
-    """A sparse regression on the hashed terms of long texts with few labels and unbalanced classes.
+    """A regression on the most telling terms, for long texts with few labels and unbalanced classes.
 
-    A long text has hundreds of terms of which only a few tell its class, so an L1 penalty picks those. Every
-    class weighs the same in the loss. A classifier that has seen no example finds all classes alike.
+    A long text has hundreds of terms of which only a few tell its class; fitting all of them would learn the
+    texts by heart. Every class weighs the same in the loss. A classifier that has seen no term finds all
+    classes alike.
     """
 
     def __init__(self, stages: PipelineModel):
         self.stages = stages
 
     @classmethod
-    def fit(cls, examples: DataFrame, *, l1: float = 0.01, max_iterations: int = 15) -> DocumentClassifier:
+    def fit(
+        cls, examples: DataFrame, *, n_terms: int = 128, l2: float = 0.01, max_iterations: int = 15
+    ) -> DocumentClassifier:
         """Fit from ``sentence`` to ``gt``."""
-        encoder = [
-            RegexTokenizer(inputCol="sentence", outputCol="terms", pattern=TERM_PATTERN, gaps=False),
-            HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True),
-        ]
-        encoded = PipelineModel(encoder).transform(examples)
-        with cached(encoded.select("features", "gt", _class_column(F.col("gt"), NUM_LABELS))) as labelled:
-            sizes = labelled.agg(*(F.count_if(F.col("gt") == k) for k in range(NUM_LABELS))).first()
-            if not any(sizes):
-                return cls(PipelineModel(encoder))
-            weight = F.get(F.lit([sum(sizes) / max(size, 1) for size in sizes]), "gt")
-            regression = _regression(
-                regParam=l1, elasticNetParam=1.0, standardization=False, weightCol="weight", maxIter=max_iterations
-            )
-            return cls(PipelineModel([*encoder, regression.fit(labelled.withColumn("weight", weight))]))
+        splitter = RegexTokenizer(inputCol="sentence", outputCol="terms", pattern=TERM_PATTERN, gaps=False)
+        with cached(splitter.transform(examples).select(F.array_distinct("terms").alias("terms"), "gt")) as texts:
+            sizes = texts.agg(*_class_counts()).first()
+            vocabulary = _telling_terms(texts, sizes, n_terms) if any(sizes) else []
+            if not vocabulary:
+                return cls(PipelineModel([splitter]))
+            counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
+            weight = F.get(F.lit([sum(sizes) / max(size, 1) for size in sizes]), "gt").alias("weight")
+            labelled = counter.transform(texts).select("features", _class_column(F.col("gt"), NUM_LABELS), weight)
+            regression = _regression(regParam=l2, standardization=False, weightCol="weight", maxIter=max_iterations)
+            return cls(PipelineModel([splitter, counter, regression.fit(labelled)]))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> DocumentClassifier:
@@ -103,6 +105,19 @@ class VectorClassifier:
         return probs.withColumn("pred", F.get(F.lit(self.classes), argmax(F.col("probs"))))
 
 
+def _class_counts() -> list[Column]:
+    return [F.count_if(F.col("gt") == k) for k in range(NUM_LABELS)]
+
+
+def _telling_terms(texts: DataFrame, class_sizes: Sequence[int], n_terms: int) -> list[str]:
+    """The terms whose presence depends most on the class, by the chi-squared statistic."""
+    share = F.count("*") / sum(class_sizes)
+    deviations = ((count - share * size) ** 2 / size for count, size in zip(_class_counts(), class_sizes) if size)
+    chi_squared = F.try_divide(sum(deviations), share * (1 - share)).alias("chi_squared")
+    scores = texts.select(F.explode("terms").alias("term"), "gt").groupBy("term").agg(chi_squared)
+    return [row.term for row in scores.orderBy(F.desc("chi_squared"), "term").take(n_terms)]
+
+
 def _regression(**settings) -> LogisticRegression:
     return LogisticRegression(family="multinomial", labelCol="class", **settings)
 

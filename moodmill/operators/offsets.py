@@ -20,7 +20,10 @@ from moodmill.operators.ordering import (
     with_previous_max,
 )
 
-OFFSET_ORDER = Order("msg_offset", ("partition_no",))
+# Every partition of a topic may have the same offsets, so a block spans only a few of them.
+OFFSET_ORDER = Order("msg_offset", ("partition_no",), block_bits=8)
+EXAMPLE_ORDER = Order("msg_offset", ("partition_no", "pos"), block_bits=8)
+
 RANGES_SCHEMA = "topic string, partition_no int, first_offset bigint, last_offset bigint"
 
 _BY_OFFSET = ("msg_offset", "partition_no")

@@ -9,13 +9,16 @@ again gives the same answer.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmill.execution import task_count
+from moodmill.sources.storage import materialize
 
 # A window over block totals holds at most 2 ** 25 narrow rows.
 _TOTALS_BITS = 25
@@ -85,6 +88,7 @@ def _fold(
     """Replace ``columns`` by their running ``combine``; ``total`` gets that of the first over the group."""
     frame = (Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     if order.position_bits <= order.block_bits:
+        # Only the coarsest totals get here.
         group = Window.partitionBy(*keys).orderBy(order.position, *order.ties)
         folded = {name: combine(name).over(group.rowsBetween(*frame)) for name in columns}
         if total:
@@ -107,6 +111,31 @@ def _fold(
     return together.withColumns(folded).where("_own").drop(block, "_own")
 
 
+def equal_parts(table: DataFrame, order_by: Sequence[str], n_parts: int) -> Column:
+    """An expression that puts the i-th of a table's n rows, counted from 0, into part ``n_parts * i // n``.
+
+    Only the ``order_by`` columns are sorted, to find the row at which each part begins. They may be of any
+    type and must leave no ties. The rows themselves stay where they are, so every part is spread over all tasks.
+    """
+    in_order = table.select(*order_by).orderBy(*order_by)
+    places = {"_task": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    keys = materialize(in_order.withColumns(places), "keys")
+
+    # Each task of the sort has numbered its rows consecutively, and one row per task says from where.
+    stretches = sorted(keys.groupBy("_task").agg(F.min("_id"), F.count("*")).collect())
+    starts = list(accumulate((size for _, _, size in stretches), initial=0))
+    n_rows, first_ids = starts[-1], []
+    for part in range(1, n_parts):
+        if (ordinal := (part * n_rows + n_parts - 1) // n_parts) < n_rows:
+            task = bisect_right(starts, ordinal) - 1
+            first_ids.append(stretches[task][1] + ordinal - starts[task])
+
+    firsts = {row["_id"]: row for row in keys.where(F.col("_id").isin(first_ids)).collect()}
+    bounds = (F.struct(*(F.lit(firsts[first][name]).alias(name) for name in order_by)) for first in first_ids)
+    key = F.struct(*order_by)
+    return sum(((key >= bound).cast("int") for bound in bounds), F.lit(0))
+
+
 def first_rows(
     rows: DataFrame,
     keys: Sequence[str],

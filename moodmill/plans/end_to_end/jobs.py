@@ -92,7 +92,8 @@ def configured_test_runs(spark: SparkSession, data_dir: str, *, out_dir: str | N
     folder = output_folder(spark, out_dir)
     batches = _run_batches(spark, data_dir, "test", models, folder)
     predictions = materialize(run_configs.predict_test_runs(batches, models), "predictions")
-    write_predictions(predictions, "config_id", Order("batch_no", ("pos",), position_bits=32), f"{folder}/results")
+    order = Order("batch_no", ("pos",), block_bits=10, position_bits=32)
+    write_predictions(predictions, "config_id", order, f"{folder}/results")
     return metrics.batch_metrics(predictions, ["config_id", "n_batches"], n_examples=F.count("*"))
 
 

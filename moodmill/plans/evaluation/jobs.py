@@ -37,7 +37,8 @@ def predict_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_predictions(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Write each run's true and predicted classes as CSV with a running index, and read the files back."""
     folder = f"{output_folder(spark, out_dir)}/results"
-    predictions.write_predictions(_predicted(spark, data_dir), "run_id", Order("batch_no", ("pos",)), folder)
+    order = Order("batch_no", ("pos",), block_bits=10)
+    predictions.write_predictions(_predicted(spark, data_dir), "run_id", order, folder)
     return predictions.read_predictions(spark, folder, "run_id", "bigint")
 
 

@@ -18,7 +18,6 @@ from moodmill.operators.batching import usable_examples
 from moodmill.operators.joins import join_lookup
 from moodmill.operators.messages import EXAMPLE_KEY, distinct_messages, message_examples
 from moodmill.operators.metrics import class_probabilities
-from moodmill.operators.ordering import Order
 from moodmill.operators.scoring import score_texts, score_with_each
 from moodmill.plans import model_folder, output_folder
 from moodmill.plans.inputs import deliveries, feedback_examples, labelled_documents, split_by_id, usable_feedback
@@ -34,8 +33,8 @@ SCRATCH_RECIPE = averaging.Recipe(lr=0.05, step_size=64)
 NETWORK_RECIPE = averaging.Recipe(step_size=128)
 TRANSFORMER_RECIPE = averaging.Recipe(epochs=2, lr=0.01, step_size=64, warmup_steps=5, max_step_size=256)
 
-# All topics side by side. Most of them share their low offsets, so a block is a single offset.
-_ACROSS_TOPICS = Order("msg_offset", ("partition_no", "topic", "pos"), block_bits=0)
+# Reads all topics side by side, rather than one after the other.
+_ACROSS_TOPICS = ("msg_offset", "partition_no", "topic", "pos")
 
 
 def loss_gradient(spark: SparkSession, data_dir: str, *, model_name: str = "base") -> DataFrame:

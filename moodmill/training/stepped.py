@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from moodmill.models.classifier import Classifier
 from moodmill.operators.encoding import encode_examples
-from moodmill.operators.ordering import Order, with_ordinal
+from moodmill.operators.ordering import equal_parts
 from moodmill.sources.commits import Commits
 from moodmill.sources.storage import Location, materialize
 from moodmill.sources.tables import local_table
@@ -35,16 +36,14 @@ class SteppedRun:
         self.spark = spark
         self._commits = Commits(spark, folder)
 
-    def prepare(self, examples: DataFrame, order: Order, model: Classifier, schedule: Schedule) -> None:
+    def prepare(self, examples: DataFrame, order_by: Sequence[str], model: Classifier, schedule: Schedule) -> None:
         """Cut examples with a ``sentence`` and a ``gt`` into equal steps. Does nothing if that has been done."""
         if self._commits.latest():
             return
-        needed = examples.select(order.position, *order.ties, "sentence", "gt")
-        encoded = materialize(encode_examples(needed, model.encoder), "encoded")
-        numbered = with_ordinal(encoded, [], order, total="n_examples")
-        step_no = F.expr(f"int({schedule.total_steps:d} * ordinal div n_examples)").alias("step_no")
+        encoded = materialize(encode_examples(examples.select(*order_by, "sentence", "gt"), model.encoder), "encoded")
+        step_no = equal_parts(encoded, order_by, schedule.total_steps).alias("step_no")
         with self._commits.commit("start") as draft:
-            numbered.select("encoding", "gt", step_no).write.partitionBy("step_no").parquet((draft / "steps").path)
+            encoded.select("encoding", "gt", step_no).write.partitionBy("step_no").parquet((draft / "steps").path)
             _write_state(draft, Learner(model), schedule, [])
 
     def advance(self, last_step: int | None = None, save_every: int = 10) -> Classifier:

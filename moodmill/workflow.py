@@ -18,8 +18,7 @@ from moodmill.models.store import load_model, save_model
 from moodmill.operators import batching
 from moodmill.operators.messages import EXAMPLE_KEY, MESSAGE_KEY
 from moodmill.operators.metrics import batch_metrics
-from moodmill.operators.offsets import take_batches
-from moodmill.operators.ordering import Order
+from moodmill.operators.offsets import EXAMPLE_ORDER, take_batches
 from moodmill.operators.run_configs import RUN_MODES
 from moodmill.operators.scoring import score_texts
 from moodmill.settings import Settings
@@ -34,8 +33,6 @@ from moodmill.training.averaging import Trained, train_classifier
 
 log = logging.getLogger(__name__)
 
-_EXAMPLE_ORDER = Order("msg_offset", ("partition_no", "pos"))
-
 
 class Evaluation(NamedTuple):
     """The stored ``predictions`` and ``metrics`` per topic. ``scored`` also has the texts, and scores them anew."""
@@ -98,7 +95,7 @@ def evaluate(spark: SparkSession, settings: Settings, split: str = "test") -> Ev
         spark,
         partial(committed, by_topic, f"{settings.save_dir}/metrics_{split}"),
         batch_metrics(predictions, n_examples=F.count("*")).first,
-        partial(write_predictions, predictions, "topic", _EXAMPLE_ORDER, f"{settings.save_dir}/results_{split}"),
+        partial(write_predictions, predictions, "topic", EXAMPLE_ORDER, f"{settings.save_dir}/results_{split}"),
     )
     log.info("%s: %s", split, overall.asDict())
     return Evaluation(predictions, metrics, scored)

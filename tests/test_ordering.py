@@ -8,7 +8,15 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from moodmill.operators.offsets import take_batches
-from moodmill.operators.ordering import Order, expand_range, first_rows, running_sums, with_ordinal, with_previous_max
+from moodmill.operators.ordering import (
+    Order,
+    equal_parts,
+    expand_range,
+    first_rows,
+    running_sums,
+    with_ordinal,
+    with_previous_max,
+)
 from moodmill.sources.tables import local_table
 from tests.helpers import spark_setting
 
@@ -67,6 +75,18 @@ def test_first_rows_count_copies_once(spark, rows, limit):
     assert collected(kept) == sorted(expected, key=repr)
 
 
+@few_examples
+@given(rows=ROWS, n_parts=st.integers(1, 25))
+@example(rows=[("a", position, 0, 0) for position in range(3)], n_parts=20)
+def test_equal_parts(spark, rows, n_parts):
+    table = local_table(spark, rows, SCHEMA)
+    with spark_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+        parts = table.withColumn("part", equal_parts(table, ["tie", "team", "position"], n_parts))
+    in_order = sorted(rows, key=lambda row: (row[2], row[0] or "", row[1]))
+    expected = [(*row, n_parts * index // len(rows)) for index, row in enumerate(in_order)]
+    assert collected(parts) == sorted(expected, key=repr)
+
+
 def test_one_group_is_numbered_by_many_tasks(spark):
     rows = spark.range(0, 3_000_000, 3).withColumn("team", F.lit("all"))
     with spark_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):

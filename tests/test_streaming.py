@@ -13,7 +13,7 @@ from moodmill.models.pretrained import read_linear_model
 from moodmill.operators.batching import project_examples, unbatch
 from moodmill.operators.messages import MESSAGE_KEY, PAYLOAD, parse_messages
 from moodmill.plans.sql import job_sql
-from moodmill.plans.streaming.jobs import SUBSCRIBED_AT, stream_from_latest
+from moodmill.plans.streaming.jobs import SUBSCRIBED_AT, stream_collate_batches, stream_from_latest
 from moodmill.sources.storage import Location
 from moodmill.sources.tables import stream_table
 from moodmill.sources.topics import TRACED_ARRAYS, FileTopics
@@ -214,9 +214,7 @@ def test_collator_carries_unfinished_batches(spark, awkward_dir, tmp_path, drain
 
 
 def test_records_after_a_flush_start_a_new_batch(spark, tmp_path):
-    job = Collator(spark, str(tmp_path / "collator"), FileTopics(spark, str(tmp_path / "topics")), batch_size=2)
     for record_ids in ((1, 2, 3), (4,)):
         write_table(tmp_path, "feedback", [(record_id, "d", "val", "a", "x", 0) for record_id in record_ids])
-        job.drain(project_examples(stream_table(spark, tmp_path, "feedback")))
-        job.flush()
-    assert sorted(job.placements().drop("topic").collect()) == [(1, 0, 0), (2, 0, 1), (3, 1, 0), (4, 2, 0)]
+        placements = stream_collate_batches(spark, str(tmp_path), batch_size=2, out_dir=tmp_path / "out")
+    assert sorted(placements.drop("topic").collect()) == [(1, 0, 0), (2, 0, 1), (3, 1, 0), (4, 2, 0)]

@@ -9,9 +9,7 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.execution import cached
@@ -61,7 +59,7 @@ class TrainingSet:
         parts = self.frame.mapInArrow(task, "chunk bigint, amounts array<double>")
         if self.n_tasks * padded_size > MAX_FETCHED_NUMBERS:
             n_sums = max(1, min(self.n_tasks // _VECTORS_PER_SUM, MAX_FETCHED_NUMBERS // padded_size))
-            added = vector_to_array(Summarizer.sum(array_to_vector(F.col("amounts")))).alias("amounts")
+            added = _elementwise_sum(F.col("amounts")).alias("amounts")
             parts = parts.withColumn("sum_no", F.spark_partition_id() % n_sums).groupBy("chunk", "sum_no").agg(added)
         total = np.zeros(padded_size).reshape(-1, _CHUNK)
         for part in parts.toArrow().to_batches():
@@ -72,6 +70,14 @@ class TrainingSet:
         return total.ravel()[:size]
 
 
+def _elementwise_sum(arrays: Column) -> Column:
+    # Every Python worker loads this module, and would otherwise spend its first second importing MLlib.
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+    from pyspark.ml.stat import Summarizer
+
+    return vector_to_array(Summarizer.sum(array_to_vector(arrays)))
+
+
 @contextmanager
 def kept_for_passes(encoded: DataFrame) -> Iterator[TrainingSet]:
     """Keep examples on the executors as Arrow batches, so that no later pass converts them row by row."""

@@ -47,4 +47,5 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
 
 
 def is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run inside the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

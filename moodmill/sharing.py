@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import pickle
 import threading
 import weakref
 import zipfile
@@ -13,6 +14,9 @@ from pyspark.sql import SparkSession
 
 from moodmill.sources.storage import Location, scratch_path
 
+# Every Python worker of every executor holds its own copy of a shared value.
+MAX_SHARED_BYTES = 512 << 20
+
 _supplied_contexts = weakref.WeakSet()
 _lock = threading.Lock()
 
@@ -20,12 +24,20 @@ _lock = threading.Lock()
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast a tokenizer, model or optimiser state, along with the code that unpickles it.
 
-    Such values don't grow with the data, and their size was checked when they were loaded.
+    A value of more than ``MAX_SHARED_BYTES`` is refused.
     """
+    arrays = []
+    rest = pickle.dumps(value, protocol=5, buffer_callback=arrays.append)
+    check_model_size(len(rest) + sum(array.raw().nbytes for array in arrays), type(value).__name__)
     ship_package(spark)
     return spark.sparkContext.broadcast(value)
 
 
+def check_model_size(n_bytes: int, what: str) -> None:
+    if n_bytes > MAX_SHARED_BYTES:
+        raise ValueError(f"{what} takes {n_bytes:,} bytes, and a task may be handed {MAX_SHARED_BYTES:,}")
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, once per application, so they need no installation."""
     context = spark.sparkContext

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import base64
 import json
-import tempfile
 import uuid
 from functools import cached_property
 
@@ -13,8 +12,6 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from moodmill.execution import is_local
-
 
 class Location:
     """A file or folder on any file system that Spark can reach. ``location / name`` is a child."""
@@ -99,16 +96,13 @@ class Location:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path in the shared folder that ``spark.checkpoint.dir`` names.
 
-    Only a local session may leave that setting unset, and then gets a temporary folder. On a cluster other
-    machines could not see such a folder, and it would be lost with its machine.
+    Where that setting is unset, the path lies in the warehouse, which all executors share too.
     """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not is_local(spark):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="moodmill-"))
-        root = context.getCheckpointDir()
+    root = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/moodmill-scratch"
+    )
     return f"{root.rstrip('/')}/moodmill-{purpose}-{uuid.uuid4().hex}"
 
 

@@ -3,31 +3,32 @@
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import numpy as np
 import pytest
 
+from moodmill import sharing
 from moodmill.sources.commits import Commits, commit_table
 from moodmill.sources.storage import materialize, scratch_path
 
 
-def session_without_shared_folder(master: str) -> SimpleNamespace:
-    folders = []
-    context = SimpleNamespace(
-        master=master, setCheckpointDir=folders.append, getCheckpointDir=lambda: next(iter(folders), None)
-    )
-    return SimpleNamespace(conf={}, sparkContext=context)
-
-
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert files and all(urlparse(file).path.startswith(urlparse(shared).path) for file in files)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        scratch_path(session_without_shared_folder("yarn"), "numbers")
-    local = session_without_shared_folder("local[2]")
-    assert scratch_path(local, "numbers").startswith(local.sparkContext.getCheckpointDir())
+def test_without_a_checkpoint_folder_scratch_tables_lie_in_the_warehouse():
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs://store/warehouse"}, sparkContext=context)
+    assert scratch_path(session, "numbers").startswith("hdfs://store/warehouse/")
+
+
+def test_a_value_too_large_for_every_task_is_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(sharing, "MAX_SHARED_BYTES", 10_000)
+    assert sharing.share(spark, {"weights": np.zeros(1000)}).value["weights"].size == 1000
+    for value in ({"weights": np.zeros(2000)}, "x" * 20_000):
+        with pytest.raises(ValueError, match="bytes"):
+            sharing.share(spark, value)
 
 
 def test_a_failed_commit_stays_invisible(spark, tmp_path):

@@ -7,10 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodmill.sources.storage import materialize
+
 # Rows of a lookup table are a key and a few numbers, so this many are some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
-_SALTS = 256
+# A key gets one salt for every so many of its rows.
+ROWS_PER_SALT = 250_000
+
+_MAX_SALTED_KEYS = 100_000
+_STREAM_SALTS = 16
 
 
 def join_lookup(
@@ -18,17 +24,28 @@ def join_lookup(
 ) -> DataFrame:
     """Add the columns of ``lookup`` to ``rows``, of which one key may hold most.
 
-    A lookup table that is counted to be small is broadcast. A larger one is copied for each of many salts,
-    and the rows of a key are spread over those by their column ``salt_by``. ``lookup`` is read twice, so it
-    should be cheap to compute. ``rows`` may be a stream.
+    A lookup table that is counted to be small is broadcast. Otherwise both sides are shuffled, and the rows of
+    each heavy key are spread over several copies of its lookup row by their column ``salt_by``. ``rows`` may be
+    a stream, whose keys cannot be counted and all get a few copies. Either side may be read twice.
     """
+    keys = list(keys)
     if lookup.count() <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(salt_by), F.lit(_SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        return rows.join(F.broadcast(lookup), keys, how)
+    if rows.isStreaming:
+        rows, lookup = (side.withColumn("_salts", F.lit(_STREAM_SALTS)) for side in (rows, lookup))
+    else:
+        heavy = F.broadcast(_heavy_keys(rows, keys))
+        rows, lookup = (side.join(heavy, keys, "left").fillna({"_salts": 1}) for side in (rows, lookup))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), "_salts")).drop("_salts")
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))).drop("_salts")
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def _heavy_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    salts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+    return materialize(salts.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(_MAX_SALTED_KEYS), "heavy")
+
+
 def upsert(table: DataFrame | None, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The table with the ``changed`` rows added, in place of any that have the same keys."""
     return changed if table is None else table.join(changed, list(keys), "left_anti").unionByName(changed)

@@ -20,9 +20,6 @@ from pyspark.sql import functions as F
 from moodmill.execution import task_count
 from moodmill.sources.storage import materialize
 
-# A window over block totals holds at most 2 ** 25 narrow rows.
-_TOTALS_BITS = 25
-
 # Up to this rank, Spark drops the rows beyond a rank filter before it shuffles them.
 MAX_PRUNED_RANK = 1000
 
@@ -36,12 +33,14 @@ class Order:
 
     A block spans ``2 ** block_bits`` positions; choose fewer bits where many rows share a position.
     ``position_bits`` is the width of the positions, and narrower ones need fewer levels of totals.
+    A window over totals spans ``2 ** totals_bits`` blocks.
     """
 
     position: str
     ties: tuple[str, ...] = ()
     block_bits: int = 14
     position_bits: int = 64
+    totals_bits: int = 25
 
 
 def with_ordinal(
@@ -99,7 +98,7 @@ def _fold(
     block = f"_block_of_{order.position}"
     blocked = rows.withColumns({block: F.shiftright(order.position, order.block_bits), "_own": F.lit(True)})
     totals = blocked.groupBy(*keys, block).agg(*(combine(name).alias(name) for name in columns))
-    block_order = Order(block, block_bits=_TOTALS_BITS, position_bits=order.position_bits - order.block_bits)
+    block_order = Order(block, (), order.totals_bits, order.position_bits - order.block_bits, order.totals_bits)
     carried = _fold(totals, keys, block_order, columns, combine, inclusive=False, total=total)
 
     # A carried row has a null `_own`, and so sorts in front of its block.

@@ -33,14 +33,12 @@ class Classifier(ABC):
     """A text encoder and named tensors that map its encodings to logits.
 
     The tensors are views of the one flat vector ``parameters``, which is all that an optimiser sees.
-    ``options`` are whatever the tensors' shapes don't tell about the architecture.
     """
 
     kind: ClassVar[str]
 
-    def __init__(self, encoder: Encoder, tensors: Mapping[str, np.ndarray], **options):
+    def __init__(self, encoder: Encoder, tensors: Mapping[str, np.ndarray]):
         self.encoder = encoder
-        self.options = options
         self.shapes = {name: np.shape(tensor) for name, tensor in tensors.items()}
         self.parameters = self._flatten(tensors)
 

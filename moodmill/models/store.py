@@ -17,16 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.models.bag_of_tokens import LinearClassifier, NetworkClassifier
-from moodmill.models.checkpoints import is_checkpoint, read_checkpoint, read_exported_model
 from moodmill.models.classifier import Classifier, Scorer, unflatten
+from moodmill.models.exported import read_exported_model
 from moodmill.models.tokenizer import BytePairTokenizer, Encoder, HashingTokenizer, PublishedTokenizer
-from moodmill.models.transformer import TransformerClassifier
 from moodmill.sources.commits import Commits
 from moodmill.sources.storage import Location
 
 MEMBER_SCHEMA = "max_length int, add_special_tokens boolean, parameters array<double>"
 
-_CLASSIFIERS = {kind.kind: kind for kind in (LinearClassifier, NetworkClassifier, TransformerClassifier)}
+_CLASSIFIERS = {kind.kind: kind for kind in (LinearClassifier, NetworkClassifier)}
 _TOKENIZERS = {kind.kind: kind for kind in (BytePairTokenizer, HashingTokenizer, PublishedTokenizer)}
 
 
@@ -50,11 +49,9 @@ def save_models(members: DataFrame, key: str, template: Classifier, folder: str)
 
 
 def load_model(spark: SparkSession, folder: str, member: str | int | None = None) -> Classifier:
-    """Load the model in a folder, one ``member`` of the collection in it, or a published checkpoint."""
+    """Load the model in a folder, or one ``member`` of the collection in it."""
     saved = Commits(spark, folder).latest()
     if saved is None:
-        if is_checkpoint(spark, folder):
-            return read_checkpoint(spark, folder)
         raise FileNotFoundError(f"no model has been saved in {folder}")
     members = saved / "members"
     if members.exists() == (member is None):
@@ -83,7 +80,6 @@ def write_model(folder: Location, model: Classifier) -> None:
     description = {
         "kind": model.kind,
         "shapes": model.shapes,
-        "options": model.options,
         "tokenizer": tokenizer.kind,
         "max_length": model.encoder.max_length,
         "add_special_tokens": model.encoder.add_special_tokens,
@@ -108,4 +104,4 @@ def read_model(folder: Location) -> Classifier:
     tokenizer = tokenizer_type(*map(read, tokenizer_type.files))
     encoder = Encoder(tokenizer, description["max_length"], description["add_special_tokens"])
     tensors = unflatten(read("parameters.parquet")["value"].to_numpy(), description["shapes"])
-    return _CLASSIFIERS[description["kind"]](encoder, tensors, **description["options"])
+    return _CLASSIFIERS[description["kind"]](encoder, tensors)

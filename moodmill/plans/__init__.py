@@ -13,8 +13,3 @@ from moodmill.sources.storage import scratch_path
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return str(out_dir).rstrip("/") if out_dir else scratch_path(spark, "job")
-
-
-def model_folder(data_dir: str, models_dir: str | None, model_name: str) -> str:
-    """Where a named model is kept: in ``models_dir``, which is ``<data_dir>/models`` by default."""
-    return f"{models_dir or f'{data_dir}/models'}/{model_name}"

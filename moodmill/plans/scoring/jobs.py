@@ -18,13 +18,18 @@ from moodmill.models.store import load_model, load_scorer, save_model
 from moodmill.operators import metrics, scoring
 from moodmill.operators.batching import SEED, random_draw, with_sentence
 from moodmill.operators.ordering import first_rows
-from moodmill.plans import model_folder, output_folder
+from moodmill.plans import output_folder
 from moodmill.plans.inputs import feedback_examples, usable_feedback
 
 
-def score_texts(spark: SparkSession, data_dir: str, *, model_name: str = "saved") -> DataFrame:
-    """Give the logits and the predicted sentiment of every record."""
-    model = read_linear_model(spark, data_dir, model_name)
+def score_texts(
+    spark: SparkSession, data_dir: str, *, model_name: str = "saved", model_dir: str | None = None
+) -> DataFrame:
+    """Give the logits and the predicted sentiment of every record.
+
+    ``model_dir``, the folder of a saved model or of an ONNX export, takes the place of the named model.
+    """
+    model = load_scorer(spark, model_dir) if model_dir else read_linear_model(spark, data_dir, model_name)
     scored = scoring.score_texts(feedback_examples(spark, data_dir), model)
     return scored.select("record_id", *per_class("logit", F.col("logits")), "pred")
 
@@ -36,16 +41,6 @@ def score_with_network(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("record_id", "prob_0", "prob_1", "prob_2", "pred")
 
 
-def score_with_transformer(
-    spark: SparkSession, data_dir: str, *, model_name: str, models_dir: str | None = None
-) -> DataFrame:
-    """Score every sentence with the pretrained transformer of that name in ``models_dir``."""
-    model = load_scorer(spark, model_folder(data_dir, models_dir, model_name))
-    records = spread(with_sentence(feedback_examples(spark, data_dir)).select("record_id", "sentence"), "record_id")
-    scored = metrics.class_probabilities(scoring.score_texts(records, model))
-    return scored.select("record_id", "prob_0", "prob_1", "prob_2", "pred")
-
-
 def save_and_load_model(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Export each stored model with its tokenizer to a folder, and score the val split from those folders."""
     root = output_folder(spark, out_dir)

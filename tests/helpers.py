@@ -2,6 +2,7 @@
 
 import math
 import shutil
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
@@ -9,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodmill.sources.tables import SCHEMAS
 from tests.awkward import write_table
@@ -62,6 +64,17 @@ def physical_plan(frame: DataFrame) -> str:
         return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_task_share(frame: DataFrame) -> float:
+    """The share of the rows in the fullest task of the last stage, when small size merges and broadcasts nothing."""
+    spark = frame.sparkSession
+    with (
+        spark_setting(spark, "spark.sql.adaptive.enabled", False),
+        spark_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+    ):
+        tasks = frame.select("*", F.spark_partition_id().alias("task_no")).toArrow()["task_no"].to_pylist()
+    return max(Counter(tasks).values()) / len(tasks)
+
+
 def _sort_key(row: dict) -> str:
     return repr([None if isinstance(value, float) else value for value in row.values()])
 

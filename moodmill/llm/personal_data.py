@@ -154,7 +154,16 @@ def pattern_spans(text: str) -> Iterator[Span]:
 
 
 def is_valid(kind: str, value: str) -> bool:
-    """IPv4 parts go up to 255, cards have 13 to 19 digits that pass Luhn's check, phones 9 to 15 (7 without +)."""
+    """Whether a value can be of its kind at all.
+
+    An e-mail address has an at and a dot, as signs or words. IPv4 parts go up to 255. A card has 13 to 19 digits
+    that pass Luhn's check. A phone number has 9 to 15 digits, or from 7 without a country code. A name has up to
+    five words.
+    """
+    if kind == "name":
+        return len(value.split()) <= 5
+    if kind == "email":
+        return all(re.search(part, value, re.IGNORECASE) for part in (r"@|\bat\b", r"\.\w|\bdot\b"))
     digits = re.sub("[^0-9]", "", value)
     if kind == "ip" and ":" not in value:
         parts = value.split(".")

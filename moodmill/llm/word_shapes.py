@@ -69,7 +69,7 @@ class Words:
     def features(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pairs of a small table of feature numbers and, for each word, the row of it that applies."""
         letters, offsets = self.data[self._inside].tobytes(), offsets_of(self.ends - self.starts)
-        shapes = cut_bytes(np.frombuffer(letters.translate(_SHAPE), np.uint8), offsets).dictionary_encode()
+        shapes = cut_bytes(_shape_bytes(letters), offsets).dictionary_encode()
         described = [_describe(shape.decode()) for shape in shapes.dictionary.to_pylist()] or [_describe("")]
         yield from self._around("shape", described, shapes.indices.to_numpy(), (0,))
         yield from self._around("outline", [own[:1] for own in described], shapes.indices.to_numpy(), (-1, 1))
@@ -95,6 +95,14 @@ class Words:
             yield np.array(table), shifted
 
 
+def _shape_bytes(letters: bytes) -> np.ndarray:
+    """Beyond ASCII, À to Þ are capitals and all else is small. A character takes as many places as it has bytes."""
+    data, shapes = np.frombuffer(letters, np.uint8), np.frombuffer(bytearray(letters).translate(_SHAPE), np.uint8)
+    capitals = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] <= 0x9E))
+    shapes[capitals] = shapes[capitals + 1] = ord("A")
+    return shapes
+
+
 def _describe(shape: str) -> list[str]:
     """A shape's outline, its outline with the digits counted, its characters by length and by unrest, and a bias."""
     outline, characters = re.sub(r"(?<=(.))\1+", "", shape), "".join(sorted(set(shape)))

@@ -49,13 +49,13 @@ def job_arguments(job: Callable[..., DataFrame], assignments: Sequence[str]) ->
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
-    logging.getLogger("moodmill").setLevel(logging.DEBUG if options.verbose else logging.INFO)
+    logging.getLogger("moodmill").setLevel(logging.WARNING if options.quiet else logging.INFO)
     options.action(options)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="moodmill", description="Text classification over topics, on Spark.")
-    parser.add_argument("--verbose", "-v", action="store_true", help="log the loss of every training step")
+    parser.add_argument("--quiet", "-q", action="store_true", help="log no losses, metrics or paths")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     publish = commands.add_parser("publish", help="publish splits as mini-batches")
@@ -68,6 +68,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--config", "-c", required=True, help="a YAML file of settings")
     run.add_argument("--mode", required=True, choices=RUN_MODES)
     run.add_argument("--save-dir", help="overrides the configured save_dir")
+    run.add_argument("--datasets", nargs="+", help="overrides the configured datasets")
+    run.add_argument("--every", metavar="INTERVAL", help="keep training until stopped, say every '5 seconds'")
     run.set_defaults(action=_run)
 
     job = commands.add_parser("job", help="run one job on a folder of tables")
@@ -92,7 +94,17 @@ def _publish(options: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     settings = Settings.from_yaml(options.config)
-    result = workflow.run(_session(), settings, options.mode, options.save_dir)
+    overrides = {name: value for name in ("datasets", "save_dir") if (value := getattr(options, name))}
+    settings = replace(settings, **overrides)
+    if options.every:
+        if options.mode != "train":
+            raise SystemExit("--every needs --mode train")
+        workflow.start_training(_session(), settings, options.every).awaitTermination()
+        return
+    try:
+        result = workflow.run(_session(), settings, options.mode)
+    except workflow.NothingToLearn as error:
+        raise SystemExit(str(error)) from error
     if isinstance(result, workflow.Evaluation):
         result.metrics.orderBy("topic").show(truncate=False)
 

@@ -44,6 +44,6 @@ def is_label(label_id: Column, num_labels: int = NUM_LABELS) -> Column:
     return label_id.between(0, num_labels - 1)
 
 
-def is_usable(sentence: Column, label_id: Column) -> Column:
+def is_usable(sentence: Column, label_id: Column, num_labels: int = NUM_LABELS) -> Column:
     """Whether a model can learn from an example: it has a sentence, even an empty one, and a known class."""
-    return sentence.isNotNull() & is_label(label_id)
+    return sentence.isNotNull() & is_label(label_id, num_labels)

@@ -55,5 +55,6 @@ def per_class(prefix: str, values: Column | list[Column], num_labels: int = NUM_
 
 
 def _relative_odds(logits: Column, num_labels: int) -> list[Column]:
-    largest = F.array_max(logits)
+    mismatch = F.raise_error(f"the logits are not those of {num_labels} classes; pass the model's num_labels")
+    largest = F.when(F.array_size(logits) != num_labels, mismatch).otherwise(F.array_max(logits))
     return [F.exp(F.get(logits, k) - largest) for k in range(num_labels)]

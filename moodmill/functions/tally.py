@@ -49,10 +49,13 @@ class Tally:
         self.names = [name for names in self._names for name in names]
 
     def aggregates(self) -> list[Column]:
-        """Count rows by their ``gt`` and ``pred``. Rows in which both are null count nowhere."""
+        """Count rows by their ``gt`` and ``pred``. Nulls count nowhere, and an unknown class fails the job."""
+        last = len(self._names) - 1
+        complaint = f"a class lies outside 0 to {last}; pass num_labels"
+        gt = F.expr(f"IF(least(gt, pred) < 0 OR greatest(gt, pred) > {last}, raise_error('{complaint}'), gt)")
         counts = []
         for k, names in enumerate(self._names):
-            true, predicted = F.col("gt") == k, F.col("pred") == k
+            true, predicted = gt == k, F.col("pred") == k
             tests = (true, predicted, true & predicted)
             counts += [F.count_if(test).alias(name) for test, name in zip(tests, names)]
         return counts

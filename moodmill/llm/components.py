@@ -1,26 +1,24 @@
 """Connected components of a graph that is spread over the cluster.
 
-Every node has a home task. In each round a task gets the links of its nodes, finds the components among them, and
-replaces them by two-level stars: a node points to the first node that shares its home, and that one to the first
-node of all. The centre of a huge component thus gets one link per task, not one per node. The rounds end when no
-task changes a link. See Kim, Han and Park, "UniCon", PLOS ONE 2022.
+Every node has a home, one of a few groups of bounded size. In each round a home gets the links of its nodes, finds
+the components among them, and replaces them by two-level stars: a node points to the first node that shares its
+home, and that one to the first node of all. The centre of a huge component thus ends with one link per home, not one
+per node. The rounds end when no home changes a link. See Kim, Han and Park, "UniCon", PLOS ONE 2022.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from moodmill.execution import task_count
 from moodmill.sharing import ship_package
 from moodmill.sources.storage import materialize
 
-_LINKS_PER_TASK = 1_000_000
+_LINKS_PER_HOME = 1_000_000
 
 # Multiplying by an odd number permutes the 64-bit integers. Chains contract faster in this scrambled order.
 _SCRAMBLE = np.int64(0x1E3779B97F4A7C15)
@@ -36,13 +34,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     spark = links.sparkSession
     ship_package(spark)
     stars = materialize(links.select("node", "other").where(F.col("node") != F.col("other")), "links")
-    n_homes = max(task_count(spark), math.ceil(stars.count() / _LINKS_PER_TASK))
+    # On the way, every home may send a centre one link per home. With the cube root, that is one home's fair share.
+    n_links = stars.count()
+    n_homes = math.ceil(max(1, n_links ** (1 / 3), n_links / _LINKS_PER_HOME))
     homes = {f"{end}_home": F.pmod(F.hash(end), F.lit(n_homes)) for end in ("node", "other")}
     while True:
         addressed = stars.select("node", "other").withColumns(homes)
-        sent = addressed.withColumn("task", F.explode(F.array_distinct(F.array(*homes))))
+        sent = addressed.withColumn("home", F.explode(F.array_distinct(F.array(*homes))))
         progress = Observation()
-        contracted = sent.repartitionById(n_homes, "task").mapInArrow(_contract, _STARS)
+        contracted = sent.groupBy("home").applyInArrow(_contract, _STARS)
         stars = materialize(contracted.observe(progress, F.bool_or("changed").alias("changed")), "stars")
         if not progress.get["changed"]:
             return stars.where("at_home").select("node", "root")
@@ -59,10 +59,7 @@ def merge_links(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nd
     return roots
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if not (received := list(batches)):
-        return
-    links = pa.Table.from_batches(received)
+def _contract(links: pa.Table) -> pa.Table:
     ends = np.concatenate([links["node"].to_numpy(), links["other"].to_numpy()])
     end_homes = np.concatenate([links["node_home"].to_numpy(), links["other_home"].to_numpy()])
     _, first_seen, ranks = np.unique(ends * _SCRAMBLE, return_index=True, return_inverse=True)
@@ -75,12 +72,12 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     children = np.flatnonzero(roots != own)
     parents = np.where(hubs == own, roots, hubs)[children]
     before = np.unique(np.maximum(left, right) << 32 | np.minimum(left, right))
-    yield pa.record_batch(
+    return pa.table(
         {
             "node": nodes[children],
             "other": nodes[parents],
             "root": nodes[roots[children]],
-            "at_home": homes[children] == links["task"][0].as_py(),
+            "at_home": homes[children] == links["home"][0].as_py(),
             "changed": np.full(len(children), not np.array_equal(before, children << 32 | parents)),
         }
     )

@@ -35,6 +35,7 @@ CELL_ROWS = 4096
 # A cell that near copies have crowded is cut into slabs of this size, and each pair of slabs is its own work item.
 SLAB_ROWS = 8192
 
+_CHILDREN = 16
 _SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
 
@@ -138,8 +139,16 @@ def _link_slabs(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.R
             roots, shift = np.arange(len(nodes)), len(left) if len(right) else 0
             for in_left, in_right in close_pairs(left, right if len(right) else left, radius):
                 roots = merge_links(roots, in_left, in_right + shift)
-            if (linked := nodes[roots] != nodes).any():
-                yield pa.record_batch({"node": nodes[linked], "other": nodes[roots[linked]]})
+            children, parents = (nodes[own] for own in _as_trees(roots))
+            yield pa.record_batch({"node": children, "other": parents})
+
+
+def _as_trees(roots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Link the members of each component as a shallow tree. The centre of a star would be a hot key."""
+    members = np.argsort(roots, kind="stable")
+    firsts = np.searchsorted(roots[members], roots[members])
+    places = np.arange(len(roots)) - firsts
+    return members[places > 0], members[firsts + (places - 1) // _CHILDREN][places > 0]
 
 
 def _by_set_bits(values: np.ndarray) -> np.ndarray:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import os
-from dataclasses import dataclass
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -21,23 +20,24 @@ from moodmill.sources.storage import Location
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# Large batches pay, since each distinct word of a batch is tokenized once.
 ENCODE_BYTES = 16 << 20
 
+# A worker remembers the ids of the first so many distinct words that it meets, in some tens of megabytes.
+REMEMBERED_WORDS = 1 << 20
+_REMEMBERED_BYTES = 32 << 20
+
 # The tokenizer's own results take about a hundred bytes per token.
 _CALL_BYTES = 1 << 18
 _WORDS_PER_STRING = 256
 
-# Bytes with which no white space character begins.
-_SOLID = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
-
 
-@dataclass(frozen=True)
 class DocumentEncoder:
     """A tokenizer, as the text of its JSON file, and the id that ends each document. No other ids are added."""
 
-    definition: str
-    end_id: int
+    def __init__(self, definition: str, end_id: int):
+        self.definition = definition
+        self.end_id = end_id
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
     @classmethod
     def load(cls, spark: SparkSession, end_id: int, path: str | None = None) -> DocumentEncoder:
@@ -78,7 +78,7 @@ class DocumentEncoder:
             and (splitter.get("type"), splitter.get("add_prefix_space")) == ("ByteLevel", False)
             and splitter.get("use_regex", True)
             and not any(spec["model"].get(mark) for mark in ("continuing_subword_prefix", "end_of_word_suffix"))
-            and not any(own["lstrip"] or own["rstrip"] or " " in own["content"] for own in added)
+            and not any(own["lstrip"] or own["rstrip"] or set(own["content"]) & set(" .,\n") for own in added)
             and all(byte in vocabulary for byte in ByteLevel.alphabet())
         )
         if not plain:
@@ -97,27 +97,42 @@ class DocumentEncoder:
         return np.concatenate(ids), offsets_of(lengths)
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Tokenize only the distinct words. A token always begins at a space that stands before something solid."""
+        """Cut the texts where a token must begin, and tokenize only the words that have not been met before."""
         data, offsets = flat_bytes(texts)
-        cuts = _word_starts(data, offsets)
+        cuts = _spaced_starts(data, offsets) | _other_starts(data)
         cuts[offsets] = True
         cuts = np.flatnonzero(cuts)
-        first_words, words = np.searchsorted(cuts, offsets), cut_bytes(data, cuts).dictionary_encode()
-        id_bytes, byte_offsets = flat_bytes(self._encode_words(words.dictionary).take(words.indices))
-        return id_bytes.view(self.dtype), byte_offsets[first_words] // self.dtype.itemsize
+        n_known = len(self._known_words)
+        words = pa.concat_arrays([self._known_words, cut_bytes(data, cuts)]).dictionary_encode()
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(words.dictionary[n_known:])])
+        remembered = next(slices(words.dictionary[:REMEMBERED_WORDS], _REMEMBERED_BYTES), slice(0))
+        self._known_words, self._known_ids = words.dictionary[remembered], ids[remembered]
+        id_bytes, byte_offsets = flat_bytes(ids.take(words.indices[n_known:]))
+        return id_bytes.view(self.dtype), byte_offsets[np.searchsorted(cuts, offsets)] // self.dtype.itemsize
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Each word's ids as a binary. Words are tokenized in strings of many, and told apart by their bytes."""
         data, offsets = flat_bytes(words)
-        starts_string = ~_word_starts(data, offsets)[offsets]
+        starts_string = ~_spaced_starts(data, offsets)[offsets]
         starts_string[::_WORDS_PER_STRING] = True
         ids, _ = self._encode_whole(cut_bytes(data, offsets[starts_string]).view(pa.large_string()))
         return cut_bytes(ids, np.searchsorted(self._token_bytes[ids].cumsum(), offsets, "right"))
 
 
-def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _spaced_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Marks each space that is followed, within its text, by something other than white space."""
-    starts = np.zeros(len(data) + 1, bool)
-    starts[: len(data) - 1] = (data[:-1] == 0x20) & _SOLID[data[1:]]
+    starts, following = np.zeros(len(data) + 1, bool), data[1:]
+    # White space beyond ASCII begins with the byte C2, E1, E2 or E3.
+    solid = (following > 0x20) & (following != 0xC2) & ((following < 0xE1) | (following > 0xE3))
+    starts[: len(data) - 1] = (data[:-1] == 0x20) & solid
     starts[offsets - 1] = False
     return starts
+
+
+def _other_starts(data: np.ndarray) -> np.ndarray:
+    """Marks a full stop or comma after an ASCII letter, and such a letter after a full stop and a line break."""
+    starts, lowered, stop = np.zeros(len(data) + 1, bool), data | 0x20, data == ord(".")
+    letter = (lowered >= ord("a")) & (lowered <= ord("z"))
+    starts[1:-1] = letter[:-1] & (stop | (data == ord(",")))[1:]
+    starts[2:-1] |= stop[:-2] & (data[1:-1] == ord("\n")) & letter[2:]
+    return starts

@@ -50,6 +50,10 @@ class Classifier(ABC):
     def tensors(self) -> Tensors:
         return unflatten(self.parameters, self.shapes)
 
+    @property
+    def num_labels(self) -> int:
+        return self.logits(Sequences(np.zeros(0, np.int32), np.zeros(1, np.int32))).shape[1]
+
     def logits(self, encodings: Sequences) -> np.ndarray:
         return self.forward(encodings)[0]
 

@@ -8,10 +8,13 @@ even under a job that is loading it. A commit is self-contained::
     vocab_pieces.parquet   the vocabulary of a byte-pair tokenizer
     bpe_merges.parquet     its merges; other kinds of tokenizer have one JSON file instead
     members/member=<key>   only in a collection: the weights and encoder settings of each member
+    <report>.parquet       tables that were saved along, such as the loss curve
 """
 
 from __future__ import annotations
 
+from functools import cached_property, partial
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +23,7 @@ from moodmill.models.bag_of_tokens import LinearClassifier, NetworkClassifier
 from moodmill.models.classifier import Classifier, Scorer, unflatten
 from moodmill.models.exported import read_exported_model
 from moodmill.models.tokenizer import BytePairTokenizer, Encoder, HashingTokenizer, PublishedTokenizer
+from moodmill.sharing import check_model_size
 from moodmill.sources.commits import Commits
 from moodmill.sources.storage import Location
 
@@ -29,15 +33,48 @@ _CLASSIFIERS = {kind.kind: kind for kind in (LinearClassifier, NetworkClassifier
 _TOKENIZERS = {kind.kind: kind for kind in (BytePairTokenizer, HashingTokenizer, PublishedTokenizer)}
 
 
+class SavedModel:
+    """The latest commit of a model folder. It stays that commit when a newer model is saved meanwhile."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.commit = Commits(spark, folder).latest()
+        if self.commit is None:
+            raise FileNotFoundError(f"no model has been saved in {folder}")
+
+    @cached_property
+    def model(self) -> Classifier:
+        """The model, or for a collection the one whose tokenizer and shape its members share."""
+        return read_model(self.commit)
+
+    @property
+    def is_collection(self) -> bool:
+        return (self.commit / "members").exists()
+
+    def members(self) -> DataFrame:
+        # Spark stores an empty partition value as null.
+        return (self.commit / "members").read_table(f"{MEMBER_SCHEMA}, member string").fillna({"member": ""})
+
+    def member(self, key: str | int) -> Classifier:
+        """One member of a collection, read without listing the others."""
+        folder = (self.commit / "members").partition("member", str(key))
+        if not folder.exists():
+            raise LookupError(f"{self.commit.path} holds no model for {key!r}")
+        row = folder.read_table(MEMBER_SCHEMA).first()
+        model = self.model.with_encoding(max_length=row.max_length, add_special_tokens=row.add_special_tokens)
+        return model.with_parameters(pa.array(row.parameters).to_numpy())
+
+    def report(self, name: str) -> DataFrame:
+        return self.spark.read.parquet((self.commit / f"{name}.parquet").path)
+
+
 def save_model(spark: SparkSession, model: Classifier, folder: str, **reports: pa.Table) -> None:
     """Save a classifier with its tokenizer. ``reports``, such as a loss curve, are kept beside it."""
     with Commits(spark, folder).commit() as draft:
-        write_model(draft, model)
-        for name, report in reports.items():
-            (draft / f"{name}.parquet").write_arrow(report)
+        write_model(draft, model, **reports)
 
 
-def save_models(members: DataFrame, key: str, template: Classifier, folder: str) -> None:
+def save_models(members: DataFrame, key: str, template: Classifier, folder: str, **reports: DataFrame) -> None:
     """Save a collection of models straight from the executors, one row of :data:`MEMBER_SCHEMA` each.
 
     The members share the tokenizer and shape of ``template``. Each gets a folder by its ``key``.
@@ -45,28 +82,18 @@ def save_models(members: DataFrame, key: str, template: Classifier, folder: str)
     rows = members.select(F.col(key).cast("string").alias("member"), "max_length", "add_special_tokens", "parameters")
     with Commits(members.sparkSession, folder).commit() as draft:
         rows.write.partitionBy("member").parquet((draft / "members").path)
+        for name, report in reports.items():
+            report.write.parquet((draft / f"{name}.parquet").path)
         write_model(draft, template)
 
 
 def load_model(spark: SparkSession, folder: str, member: str | int | None = None) -> Classifier:
     """Load the model in a folder, or one ``member`` of the collection in it."""
-    saved = Commits(spark, folder).latest()
-    if saved is None:
-        raise FileNotFoundError(f"no model has been saved in {folder}")
-    members = saved / "members"
-    if members.exists() == (member is None):
+    saved = SavedModel(spark, folder)
+    if saved.is_collection == (member is None):
         holds = "a collection of models; name a member" if member is None else "a single model, without members"
         raise ValueError(f"{folder} holds {holds}")
-    model = read_model(saved)
-    if member is None:
-        return model
-    # Spark stores an empty partition value as null.
-    wanted = F.col("member").eqNullSafe(str(member) or None)
-    row = spark.read.schema(f"{MEMBER_SCHEMA}, member string").parquet(members.path).where(wanted).first()
-    if row is None:
-        raise LookupError(f"{folder} holds no model for {member!r}")
-    model = model.with_encoding(max_length=row.max_length, add_special_tokens=row.add_special_tokens)
-    return model.with_parameters(pa.array(row.parameters).to_numpy())
+    return saved.model if member is None else saved.member(member)
 
 
 def load_scorer(spark: SparkSession, folder: str) -> Scorer:
@@ -74,7 +101,7 @@ def load_scorer(spark: SparkSession, folder: str) -> Scorer:
     return read_exported_model(spark, folder) or load_model(spark, folder)
 
 
-def write_model(folder: Location, model: Classifier) -> None:
+def write_model(folder: Location, model: Classifier, **reports: pa.Table) -> None:
     """Write a model's files into a commit that is being drafted."""
     tokenizer = model.encoder.tokenizer
     description = {
@@ -85,6 +112,7 @@ def write_model(folder: Location, model: Classifier) -> None:
         "add_special_tokens": model.encoder.add_special_tokens,
     }
     contents = {"model.json": description, "parameters.parquet": pa.table({"value": model.parameters})}
+    contents |= {f"{name}.parquet": report for name, report in reports.items()}
     for name, content in (*contents.items(), *zip(tokenizer.files, tokenizer.parts)):
         write = Location.write_json if name.endswith(".json") else Location.write_arrow
         write(folder / name, content)
@@ -92,16 +120,19 @@ def write_model(folder: Location, model: Classifier) -> None:
 
 def read_model(folder: Location) -> Classifier:
     """Read what :func:`write_model` wrote."""
-
-    def read(name: str):
-        file = folder / name
-        if not file.exists():
-            raise FileNotFoundError(f"the model in {folder.path} is incomplete: it lacks {name}")
-        return file.read_json() if name.endswith(".json") else file.read_arrow()
-
+    read = partial(read_model_file, folder)
     description = read("model.json")
     tokenizer_type = _TOKENIZERS[description["tokenizer"]]
     tokenizer = tokenizer_type(*map(read, tokenizer_type.files))
     encoder = Encoder(tokenizer, description["max_length"], description["add_special_tokens"])
     tensors = unflatten(read("parameters.parquet")["value"].to_numpy(), description["shapes"])
     return _CLASSIFIERS[description["kind"]](encoder, tensors)
+
+
+def read_model_file(folder: Location, name: str):
+    """A JSON or Parquet file of a model, unless it is too large to be handed to every task."""
+    file = folder / name
+    if not file.exists():
+        raise FileNotFoundError(f"the model in {folder.path} is incomplete: it lacks {name}")
+    check_model_size(file.size(), file.path)
+    return file.read_json() if name.endswith(".json") else file.read_arrow()

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.functions.examples import is_known_split, is_usable, topic_name
+from moodmill.functions.examples import NUM_LABELS, is_known_split, is_usable, topic_name
 from moodmill.operators.ordering import Order, with_ordinal
 
 BATCH_SIZE = 4
@@ -38,9 +38,10 @@ def with_sentence(examples: DataFrame) -> DataFrame:
     return examples.where(F.col("sentence").isNotNull())
 
 
-def usable_examples(examples: DataFrame) -> DataFrame:
+def usable_examples(examples: DataFrame, num_labels: int = NUM_LABELS) -> DataFrame:
     """The examples that a model can learn from or be judged on, with their true class as ``gt``."""
-    return examples.where(is_usable(F.col("sentence"), F.col("label_id"))).withColumnRenamed("label_id", "gt")
+    usable = is_usable(F.col("sentence"), F.col("label_id"), num_labels)
+    return examples.where(usable).withColumnRenamed("label_id", "gt")
 
 
 def route_splits(records: DataFrame) -> DataFrame:
@@ -76,6 +77,12 @@ def shuffle_examples(
     return with_ordinal(placed, keys, order).drop("_position", "_draw")
 
 
+def number_at_random(examples: DataFrame, keys: Sequence[str], identity: Sequence[str], seed: int = SEED) -> DataFrame:
+    """The ``ordinal`` that :func:`shuffle_examples` gives a shuffled split, at the cost of one shuffle less."""
+    drawn = examples.withColumn("_draw", random_draw(identity, seed))
+    return with_ordinal(drawn, keys, Order("_draw", tuple(identity), block_bits=64 - _SHUFFLE_BITS)).drop("_draw")
+
+
 def assign_batches(numbered: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Turn each example's ``ordinal`` into a ``batch_id`` and a ``pos``. Only a last batch can be short."""
     if batch_size < 1:

@@ -20,16 +20,23 @@ _STREAM_SALTS = 16
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, salt_by: str
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    salt_by: str,
+    n_lookup_rows: int | None = None,
 ) -> DataFrame:
     """Add the columns of ``lookup`` to ``rows``, of which one key may hold most.
 
     A lookup table that is counted to be small is broadcast. Otherwise both sides are shuffled, and the rows of
     each heavy key are spread over several copies of its lookup row by their column ``salt_by``. ``rows`` may be
-    a stream, whose keys cannot be counted and all get a few copies. Either side may be read twice.
+    a stream, whose keys cannot be counted and all get a few copies. Either side may be read twice;
+    ``n_lookup_rows`` spares the count where the caller knows it more cheaply.
     """
     keys = list(keys)
-    if lookup.count() <= MAX_BROADCAST_ROWS:
+    if (lookup.count() if n_lookup_rows is None else n_lookup_rows) <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), keys, how)
     if rows.isStreaming:
         rows, lookup = (side.withColumn("_salts", F.lit(_STREAM_SALTS)) for side in (rows, lookup))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.functions.examples import is_usable
+from moodmill.functions.examples import NUM_LABELS, is_usable
 from moodmill.functions.once import evaluated_once
 from moodmill.functions.parsing import STRICT_JSON, utf8_text
 from moodmill.operators.batching import BATCH_ARRAYS, unbatch
@@ -90,9 +90,9 @@ def project_payload(judged: DataFrame) -> DataFrame:
     return judged.withColumn("is_valid", F.col("status") == "valid").withColumns(columns).drop("payload")
 
 
-def count_usable() -> Column:
+def count_usable(num_labels: int = NUM_LABELS) -> Column:
     """How many usable examples a parsed message holds; 0 if it is invalid."""
-    usable = F.filter("label_ids", lambda label_id, pos: is_usable(F.get("sentences", pos), label_id))
+    usable = F.filter("label_ids", lambda label_id, pos: is_usable(F.get("sentences", pos), label_id, num_labels))
     return F.coalesce(F.array_size(usable), F.lit(0))
 
 

@@ -22,7 +22,6 @@ from moodmill.operators.ordering import (
 
 # Every partition of a topic may have the same offsets, so a block spans only a few of them.
 OFFSET_ORDER = Order("msg_offset", ("partition_no",), block_bits=8)
-EXAMPLE_ORDER = Order("msg_offset", ("partition_no", "pos"), block_bits=8)
 
 RANGES_SCHEMA = "topic string, partition_no int, first_offset bigint, last_offset bigint"
 
@@ -57,12 +56,12 @@ def peek_batches(deliveries: DataFrame, position: int, limit: int) -> DataFrame:
     return first_rows(seek_offset(deliveries, position), ["topic"], _BY_OFFSET, limit, identity=MESSAGE_KEY)
 
 
-def take_batches(deliveries: DataFrame, limit: int) -> DataFrame:
+def take_batches(deliveries: DataFrame, limit: int, order: Order = OFFSET_ORDER) -> DataFrame:
     """Each topic's first ``limit`` messages, with their ``batch_no`` from 0."""
     if limit <= MAX_PRUNED_RANK:
-        taken = first_rows(deliveries, ["topic"], _BY_OFFSET, limit, identity=MESSAGE_KEY)
+        taken = first_rows(deliveries, ["topic"], (order.position, *order.ties), limit, identity=MESSAGE_KEY)
         return taken.withColumn("batch_no", F.col("place").cast("bigint") - 1).drop("place")
-    numbered = with_ordinal(distinct_messages(deliveries), ["topic"], OFFSET_ORDER, "batch_no")
+    numbered = with_ordinal(distinct_messages(deliveries), ["topic"], order, "batch_no")
     return numbered.where(F.col("batch_no") < limit)
 
 

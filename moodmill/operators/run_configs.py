@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.functions.examples import is_usable, topic_name
+from moodmill.functions.examples import NUM_LABELS, is_usable, topic_name
 from moodmill.models.classifier import Classifier
 from moodmill.models.sequences import nest_like
 from moodmill.models.tokenizer import Encoder, Tokenizer
@@ -17,7 +17,7 @@ from moodmill.operators.batching import unbatch
 from moodmill.operators.joins import join_lookup
 from moodmill.operators.messages import MESSAGE_KEY, count_usable, distinct_messages, parse_messages
 from moodmill.operators.offsets import take_batches
-from moodmill.operators.ordering import expand_range
+from moodmill.operators.ordering import MAX_PRUNED_RANK, expand_range
 from moodmill.operators.scoring import score_encodings
 from moodmill.sharing import share
 from moodmill.sources.storage import materialize
@@ -70,24 +70,25 @@ def check_run_configs(configs: DataFrame, deliveries: DataFrame, model_names: Co
 def run_batches(runs: DataFrame, deliveries: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """One row per run and mini-batch: its topic's first ``batches_per_epoch`` that hold a usable example.
 
-    Adds ``batch_no``, the run's ``n_batches``, and the ``tokens`` and ``gts`` of the usable examples. A
-    message is parsed and tokenized once, however many runs read it. Runs meet messages by topic and batch
-    number, so a topic that many runs share is spread over many tasks.
+    Adds ``batch_no``, the run's ``n_batches``, and the columns of :func:`tokenize_usable`. Only topics with a run are
+    parsed, each is tokenized up to its own runs' bound, and neither happens twice however many runs read it. Runs
+    meet messages by topic and batch number, so a topic that many runs share is spread over many tasks.
     """
-    most_batches, longest = runs.agg(F.max("batches_per_epoch"), F.max("max_length")).first()
-    pairs = F.arrays_zip("sentences", "label_ids")
-    usable = F.filter(pairs, lambda pair: is_usable(pair["sentences"], pair["label_ids"]))
-    useful = parse_messages(deliveries).select(*MESSAGE_KEY, usable.alias("usable")).where(F.size("usable") > 0)
-    shared = share(runs.sparkSession, Encoder(tokenizer, longest or 2, add_special_tokens=False))
-
-    @F.arrow_udf("array<array<int>>")
-    def tokenize(sentences: pa.Array) -> pa.Array:
-        return nest_like(sentences, shared.value.encode(sentences.flatten()).to_arrow())
-
-    taken = take_batches(useful, most_batches or 1).select(
-        "topic", "batch_no", tokenize("usable.sentences").alias("tokens"), F.col("usable.label_ids").alias("gts")
-    )
-    batches = materialize(taken, "run-batches")
+    bound, is_short = F.col("bound"), F.col("bound") <= MAX_PRUNED_RANK
+    topics = runs.groupBy("topic").agg(F.max("batches_per_epoch").alias("bound"), F.max("max_length").alias("length"))
+    short, most, longest = topics.agg(F.max(F.when(is_short, bound)), F.max(bound), F.max("length")).first()
+
+    def take(chosen: Column, limit: int) -> DataFrame:
+        own = join_lookup(deliveries, topics.where(chosen), ["topic"], salt_by="msg_offset")
+        useful = parse_messages(own).where(count_usable() > 0).select(*MESSAGE_KEY, "bound", "sentences", "label_ids")
+        return take_batches(useful, limit).where(F.col("batch_no") < bound)
+
+    # Short bounds are applied before the shuffle. The few topics with a long one are numbered on their own.
+    taken = take(is_short, short or 1)
+    if most != short:
+        taken = taken.unionByName(take(~is_short, most))
+    tokenized = tokenize_usable(taken, tokenizer, longest or 2)
+    batches = materialize(tokenized.select("topic", "batch_no", "tokens", "gts"), "run-batches")
     lengths = batches.groupBy("topic").agg(F.count("*").alias("n_batches"))
     sized = join_lookup(runs, lengths, ["topic"], salt_by="config_id")
     bounded = sized.withColumn("n_batches", F.least("n_batches", "batches_per_epoch"))
@@ -96,6 +97,21 @@ def run_batches(runs: DataFrame, deliveries: DataFrame, tokenizer: Tokenizer) ->
     return wanted.join(batches.hint("merge"), ["topic", "batch_no"])
 
 
+def tokenize_usable(
+    batches: DataFrame, tokenizer: Tokenizer, max_tokens: int, num_labels: int = NUM_LABELS
+) -> DataFrame:
+    """Add, for the usable examples of each mini-batch, their first ``max_tokens`` ``tokens`` and their ``gts``."""
+    shared = share(batches.sparkSession, Encoder(tokenizer, max_tokens, add_special_tokens=False))
+
+    @F.arrow_udf("array<array<int>>")
+    def tokenize(sentences: pa.Array) -> pa.Array:
+        return nest_like(sentences, shared.value.encode(sentences.flatten()).to_arrow())
+
+    pairs = F.arrays_zip("sentences", "label_ids")
+    usable = F.filter(pairs, lambda pair: is_usable(pair["sentences"], pair["label_ids"], num_labels))
+    return batches.withColumns({"tokens": tokenize(usable["sentences"]), "gts": usable["label_ids"]})
+
+
 def predict_test_runs(batches: DataFrame, models: dict[str, Classifier]) -> DataFrame:
     """``gt`` and ``pred`` of each example of :func:`run_batches`, under its run's model and encoder settings."""
     tokenizer = next(iter(models.values())).encoder.tokenizer

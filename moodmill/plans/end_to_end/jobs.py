@@ -2,36 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from moodmill import workflow
-from moodmill.execution import cached, run_together
+from moodmill.execution import run_together, task_count
 from moodmill.functions.examples import is_topic_of, topic_dataset
 from moodmill.models.classifier import Classifier
 from moodmill.models.pretrained import read_linear_model, read_linear_models, read_model_names
 from moodmill.models.store import load_model, save_model, save_models
 from moodmill.operators import batching, messages, metrics, run_configs
-from moodmill.operators.ordering import Order, with_ordinal
+from moodmill.operators.joins import join_lookup
+from moodmill.operators.ordering import Order
 from moodmill.operators.scoring import score_texts
 from moodmill.plans import output_folder
 from moodmill.plans.inputs import deliveries, labelled_documents
 from moodmill.settings import Settings
-from moodmill.sources.commits import commit_table, committed
+from moodmill.sources.commits import commit_table
 from moodmill.sources.predictions import write_predictions
 from moodmill.sources.storage import materialize
-from moodmill.sources.tables import read_table, table_path
-from moodmill.training.configured import train_runs
+from moodmill.sources.tables import local_table, read_table, table_path
+from moodmill.training.per_message import train_runs
+
+log = logging.getLogger(__name__)
+
+_TESTED_BATCHES = (
+    "dataset string, partition_no int, msg_offset bigint, n_updates bigint, n_usable int, mean_loss double, "
+    "accuracy double, macro_precision double, macro_recall double, macro_f1 double"
+)
 
 
 def train_from_topics(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Train mode: fine-tune ``base`` on the train topics and save it, then predict the test topics with it."""
     settings = _settings(spark, data_dir, out_dir, topics=table_path(data_dir, "topic_messages"))
     _, examples = run_together(
-        spark, partial(workflow.run, spark, settings, "train"), partial(workflow.consume, spark, settings, "test")
+        spark, partial(_train_or_keep, spark, settings), partial(workflow.consume, spark, settings, "test")
     )
     scored = score_texts(examples, load_model(spark, settings.model_dir))
     return scored.select(*messages.EXAMPLE_KEY, "gt", "pred")
@@ -64,9 +74,31 @@ def publish_train_test(spark: SparkSession, data_dir: str, *, out_dir: str | Non
     """The whole sequence: publish train and test files, fine-tune ``base``, save, reload and test it."""
     settings = _settings(spark, data_dir, out_dir)
     workflow.publish(spark, settings, "train", "test", label="train-test")
-    workflow.run(spark, settings, "train")
-    scored = workflow.run(spark, settings, "test").scored
-    return scored.select(topic_dataset("test").alias("dataset"), "sentence", "gt", "pred")
+    _train_or_keep(spark, settings)
+    predictions = workflow.evaluate(spark, settings, keep=["sentence"]).predictions
+    return predictions.select(topic_dataset("test").alias("dataset"), "sentence", "gt", "pred")
+
+
+def train_then_test_topics(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    datasets: Sequence[str] | None = None,
+    epochs: int = 1,
+    lr: float = 0.001,
+    num_warmup_steps: int = 50,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Train each dataset's own model with one update per message, then give the metrics of each test mini-batch."""
+    schedule = {"update_per_message": True, "epochs": epochs, "lr": lr, "num_warmup_steps": num_warmup_steps}
+    topics = table_path(data_dir, "topic_messages")
+    settings = _settings(spark, data_dir, out_dir, topics=topics, datasets=datasets, **schedule)
+    try:
+        updates = workflow.run(spark, settings, "train").groupBy("dataset").agg(F.count("*").alias("n_updates"))
+    except workflow.NothingToLearn:
+        return local_table(spark, [], _TESTED_BATCHES)
+    tested = workflow.run(spark, settings, "test").batch_metrics.withColumn("dataset", topic_dataset("test"))
+    return join_lookup(tested, updates, ["dataset"], salt_by="msg_offset").to(StructType.fromDDL(_TESTED_BATCHES))
 
 
 def check_run_configs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,10 +112,10 @@ def configured_train_runs(spark: SparkSession, data_dir: str, *, out_dir: str |
     models = read_linear_models(spark, data_dir)
     template = next(iter(models.values()))
     folder = output_folder(spark, out_dir)
-    with cached(train_runs(_run_batches(spark, data_dir, "train", models, folder), models)) as trained:
-        save_models(trained, "config_id", template, f"{folder}/models")
-        losses = trained.select("config_id", "n_steps", F.posexplode("epoch_losses").alias("epoch_no", "mean_loss"))
-        return committed(losses.select("config_id", "epoch_no", "n_steps", "mean_loss"), f"{folder}/losses")
+    members, losses = train_runs(_run_batches(spark, data_dir, "train", models, folder), "config_id", models)
+    save_models(members, "config_id", template, f"{folder}/models", losses=losses)
+    epochs = losses.groupBy("config_id", "epoch_no")
+    return epochs.agg(F.count("*").alias("n_steps"), F.avg("mean_loss").alias("mean_loss"))
 
 
 def configured_test_runs(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
@@ -109,11 +141,13 @@ def document_class_metrics(
 ) -> DataFrame:
     """Send long documents through batching and messages, score them, and give each class's metrics.
 
-    ``scorer`` is any expression from a text to its logits.
+    ``scorer`` is any expression from a text to its logits. The batches need no order, so each task packs its own
+    share of a split, and may end it with a short batch.
     """
-    documents = materialize(labelled_documents(spark, data_dir), "documents")
-    numbered = with_ordinal(documents, ["split"], Order("doc_id", block_bits=10))
-    sent = messages.encode_messages(batching.collate_batches(batching.assign_batches(numbered), ["split"]))
+    dealt = labelled_documents(spark, data_dir).withColumn("share", F.pmod(F.hash("doc_id"), F.lit(task_count(spark))))
+    ordinal = F.row_number().over(Window.partitionBy("split", "share").orderBy("doc_id")) - 1
+    assigned = batching.assign_batches(dealt.withColumn("ordinal", ordinal))
+    sent = messages.encode_messages(batching.collate_batches(assigned, ["split", "share"]))
     received = batching.usable_examples(batching.unbatch(messages.parse_messages(sent), ["split"]))
     predictions = metrics.predict_labels(received.withColumn("logits", scorer(F.col("sentence"))))
     return metrics.class_metrics(predictions, ["split"])
@@ -124,6 +158,15 @@ def _settings(spark: SparkSession, data_dir: str, out_dir: str | None, **overrid
     return Settings.within(output_folder(spark, out_dir), split_files=files, model_tables=data_dir, **overrides)
 
 
+def _train_or_keep(spark: SparkSession, settings: Settings) -> None:
+    """Run train mode. Where there is nothing to learn from, these jobs go on with the model they started from."""
+    try:
+        workflow.run(spark, settings, "train")
+    except workflow.NothingToLearn as reason:
+        log.warning("%s, so %s is tested as it is", reason, settings.model_name)
+        _install_model(spark, settings, settings.model_name)
+
+
 def _install_model(spark: SparkSession, settings: Settings, model_name: str) -> None:
     """Put a stored model where train mode would have saved it."""
     save_model(spark, read_linear_model(spark, settings.model_tables, model_name), settings.model_dir)
@@ -135,10 +178,10 @@ def _run_batches(
     """The mini-batches of a mode's sound runs. Configurations that aren't sound go to ``<folder>/refused``."""
     configs = read_table(spark, data_dir, "run_configs")
     runs = run_configs.sound_runs(configs, run_mode, models)
-    log = deliveries(spark, data_dir).where(is_topic_of(run_mode))
+    delivered = deliveries(spark, data_dir).where(is_topic_of(run_mode))
     batches, _ = run_together(
         spark,
-        partial(run_configs.run_batches, runs, log, next(iter(models.values())).encoder.tokenizer),
+        partial(run_configs.run_batches, runs, delivered, next(iter(models.values())).encoder.tokenizer),
         partial(commit_table, run_configs.refused_configs(configs, models), f"{folder}/refused"),
     )
     return batches

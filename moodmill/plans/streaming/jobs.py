@@ -24,7 +24,7 @@ from moodmill.sources.tables import stream_table, table_path
 from moodmill.sources.topics import FileTopics
 from moodmill.streaming.consumer import Appender
 from moodmill.streaming.landing import Landing, stream_from
-from moodmill.streaming.learning import OnlineTrainer
+from moodmill.streaming.learning import GROUPS_PER_TRIGGER, STREAM_LR, OnlineTrainer
 from moodmill.streaming.monitoring import OffsetTracker, RunningMetrics
 from moodmill.streaming.publishing import Collator, FilePublisher
 
@@ -121,10 +121,20 @@ def stream_running_metrics(
 
 
 def stream_train_classifier(
-    spark: SparkSession, data_dir: str, *, model_name: str = "base", out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_name: str = "base",
+    lr: float = STREAM_LR,
+    groups_per_trigger: int = GROUPS_PER_TRIGGER,
+    out_dir: str | None = None,
 ) -> DataFrame:
-    """Keep training while train batches arrive, scoring each one before learning from it."""
-    job = OnlineTrainer(spark, output_folder(spark, out_dir), read_linear_model(spark, data_dir, model_name))
+    """Keep training while train batches arrive, scoring each one before learning from it.
+
+    Each trigger makes up to ``groups_per_trigger`` updates, and saves the model to ``<out_dir>/model``.
+    """
+    model = read_linear_model(spark, data_dir, model_name)
+    job = OnlineTrainer(spark, output_folder(spark, out_dir), model, lr, groups_per_trigger)
     job.drain(_topics(spark, data_dir).stream("train"))
     return job.rows()
 

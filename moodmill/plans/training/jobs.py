@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from moodmill.execution import spread, task_count
 from moodmill.functions.examples import is_topic_of, is_usable
 from moodmill.functions.logits import argmax
-from moodmill.models.classifier import Scorer
 from moodmill.models.pretrained import read_linear_model, read_network, weights_table
 from moodmill.models.store import load_model, save_model, save_models
 from moodmill.operators.batching import usable_examples
@@ -23,14 +22,16 @@ from moodmill.plans import output_folder
 from moodmill.plans.inputs import deliveries, feedback_examples, labelled_documents, split_by_id, usable_feedback
 from moodmill.sources.storage import materialize
 from moodmill.sources.tables import local_table, read_table
-from moodmill.training import averaging, descent, per_group
+from moodmill.training import descent, per_group, synchronous
 from moodmill.training.adam import Schedule
 from moodmill.training.from_scratch import DocumentClassifier, VectorClassifier, blank_text_model
 from moodmill.training.stepped import SteppedRun
+from moodmill.training.synchronous import Recipe
 
 FINETUNING = Schedule(lr=0.05, warmup_steps=4, total_steps=20)
-SCRATCH_RECIPE = averaging.Recipe(lr=0.05, step_size=64)
-NETWORK_RECIPE = averaging.Recipe(step_size=128)
+SCRATCH_RECIPE = Recipe(lr=0.2)
+NETWORK_RECIPE = Recipe(lr=0.08)
+PER_DATASET_RECIPE = Recipe(epochs=3, lr=0.1)
 
 # Reads all topics side by side, rather than one after the other.
 _ACROSS_TOPICS = ("msg_offset", "partition_no", "topic", "pos")
@@ -104,7 +105,12 @@ def tune_learning_rate(
 
 
 def train_per_dataset(
-    spark: SparkSession, data_dir: str, *, shard_size: int = per_group.SHARD_SIZE, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    recipe: Recipe = PER_DATASET_RECIPE,
+    shard_size: int = per_group.SHARD_SIZE,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Fine-tune ``base`` separately for every dataset, save the models, and test each on its own dataset."""
     model = read_linear_model(spark, data_dir, "base")
@@ -113,7 +119,7 @@ def train_per_dataset(
     sizes = materialize(feedback_examples(spark, data_dir).groupBy("dataset").agg(*counts), "datasets")
 
     train = usable_feedback(spark, data_dir, "train")
-    members = per_group.train_per_group(train, sizes.drop("n_test"), ["record_id"], model, shard_size=shard_size)
+    members = per_group.train_per_group(train, sizes.drop("n_test"), ["record_id"], model, recipe, shard_size)
     save_models(members, "dataset", model, f"{output_folder(spark, out_dir)}/models")
 
     test = usable_feedback(spark, data_dir, "test").drop("split")
@@ -123,22 +129,24 @@ def train_per_dataset(
 
 
 def finetune_network(
-    spark: SparkSession, data_dir: str, *, recipe: averaging.Recipe = NETWORK_RECIPE, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, recipe: Recipe = NETWORK_RECIPE, out_dir: str | None = None
 ) -> DataFrame:
     """Fine-tune all layers of the pretrained network, and give its test predictions before and after."""
     network = read_network(spark, data_dir)
-    trained = averaging.train_classifier(usable_feedback(spark, data_dir, "train"), ["record_id"], network, recipe)
+    trained = synchronous.train_classifier(usable_feedback(spark, data_dir, "train"), ["record_id"], network, recipe)
     save_model(spark, trained.model, f"{output_folder(spark, out_dir)}/model", losses=trained.losses)
-    return _before_and_after(usable_feedback(spark, data_dir, "test"), ["record_id"], network, trained.model)
+    scored = score_with_each(usable_feedback(spark, data_dir, "test"), [network, trained.model])
+    before, after = (argmax(F.col("scores")[index]["logits"]) for index in range(2))
+    return scored.select("record_id", "gt", before.alias("pred_before"), after.alias("pred_after"))
 
 
 def train_classifier(
-    spark: SparkSession, data_dir: str, *, recipe: averaging.Recipe = SCRATCH_RECIPE, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, recipe: Recipe = SCRATCH_RECIPE, out_dir: str | None = None
 ) -> DataFrame:
     """Fit a sentiment classifier from scratch, save and reload it, and predict the val and test splits."""
     folder = f"{output_folder(spark, out_dir)}/model"
     train = usable_feedback(spark, data_dir, "train")
-    trained = averaging.train_classifier(train, ["record_id"], blank_text_model(), recipe)
+    trained = synchronous.train_classifier(train, ["record_id"], blank_text_model(), recipe)
     save_model(spark, trained.model, folder, losses=trained.losses)
     scored = score_texts(usable_feedback(spark, data_dir, "val", "test"), load_model(spark, folder))
     return class_probabilities(scored).select("record_id", "split", "gt", "prob_0", "prob_1", "prob_2", "pred")
@@ -171,12 +179,6 @@ def _topic_examples(spark: SparkSession, data_dir: str, *splits: str) -> DataFra
     return usable_examples(message_examples(messages))
 
 
-def _before_and_after(examples: DataFrame, key: Sequence[str], before: Scorer, after: Scorer) -> DataFrame:
-    old, new = (argmax(F.col("scores")[index]["logits"]) for index in range(2))
-    scored = score_with_each(examples, [before, after])
-    return scored.select(*key, "gt", old.alias("pred_before"), new.alias("pred_after"))
-
-
 def _prepared_run(spark: SparkSession, data_dir: str, folder: str, schedule: Schedule) -> SteppedRun:
     run = SteppedRun(spark, folder)
     model = read_linear_model(spark, data_dir, "base")

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields
 from pathlib import Path
 
 import yaml
 
 from moodmill.operators.batching import BATCH_SIZE, SEED
-from moodmill.training.averaging import Recipe
+from moodmill.training.synchronous import Recipe
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +27,7 @@ _MINIMUMS = {
     "batch_size": 1,
     "batches_per_epoch": 1,
     "epochs": 1,
-    "step_size": 1,
+    "steps_per_epoch": 1,
     "num_warmup_steps": 0,
     "max_length": 2,
 }
@@ -42,12 +42,13 @@ class Settings:
         work_dir: Where landed tables, stream progress and rejected input are kept.
         save_dir: Where the trained model, the predictions and the metrics go.
         split_files: A Parquet table of split files, or JSON paths as ``{dataset: {split: path}}``.
+        datasets: The datasets whose topics are used. By default those that ``split_files`` names, or else all.
         model_name: The model that training starts from: a folder, or a name in ``model_tables``.
         model_tables: A data folder with ``model_weights``, ``vocab_pieces`` and ``bpe_merges``.
         batch_size: Examples per message.
         batches_per_epoch: How many mini-batches of each topic a run reads; all of them if None.
-        step_size: Examples per update within a shard of the training data.
-        max_step_size: How far ``step_size`` may grow on large data.
+        update_per_message: See :attr:`per_message`.
+        steps_per_epoch: Updates per epoch, or per trigger of a live stream, unless each message makes one.
         max_length, add_special_tokens: Override the settings of the model's encoder, unless they are None.
     """
 
@@ -55,6 +56,7 @@ class Settings:
     work_dir: str
     save_dir: str
     split_files: str | Mapping[str, Mapping[str, str]] | None = None
+    datasets: Sequence[str] | None = None
     model_name: str = "base"
     model_tables: str | None = None
     batch_size: int = BATCH_SIZE
@@ -62,8 +64,8 @@ class Settings:
     seed: int = SEED
     epochs: int = Recipe.epochs
     lr: float = Recipe.lr
-    step_size: int = Recipe.step_size
-    max_step_size: int = Recipe.max_step_size
+    update_per_message: bool | None = None
+    steps_per_epoch: int = Recipe.steps_per_epoch
     num_warmup_steps: int = Recipe.warmup_steps
     max_length: int | None = None
     add_special_tokens: bool | None = None
@@ -75,6 +77,8 @@ class Settings:
                 raise ValueError(f"{name} must be at least {minimum}, not {value}")
         if not 0 < self.lr < float("inf"):
             raise ValueError(f"lr must be a finite number above 0, not {self.lr}")
+        if self.datasets is not None and (isinstance(self.datasets, str) or not self.datasets):
+            raise ValueError(f"datasets must be a list of at least one name, not {self.datasets!r}")
 
     @classmethod
     def from_yaml(cls, path: str | Path) -> Settings:
@@ -104,9 +108,23 @@ class Settings:
         paths = {"topics": f"{folder}/topics", "work_dir": f"{folder}/work", "save_dir": f"{folder}/save"}
         return cls(**(paths | values))
 
+    @property
+    def chosen_datasets(self) -> list[str] | None:
+        named = self.datasets or (self.split_files if isinstance(self.split_files, Mapping) else None)
+        return None if named is None else list(named)
+
+    @property
+    def per_message(self) -> bool:
+        """Whether each dataset trains a model of its own, with one update per message in the order of publication.
+
+        Otherwise all datasets train one model, in ``steps_per_epoch`` updates that the whole cluster shares.
+        Unless ``update_per_message`` says which, a run with ``batches_per_epoch`` updates per message.
+        """
+        return self.batches_per_epoch is not None if self.update_per_message is None else self.update_per_message
+
     @property
     def recipe(self) -> Recipe:
-        return Recipe(self.epochs, self.lr, self.step_size, self.max_step_size, self.num_warmup_steps, self.seed)
+        return Recipe(self.epochs, self.steps_per_epoch, self.lr, self.num_warmup_steps, self.seed)
 
     @property
     def encoding(self) -> dict:

@@ -29,6 +29,13 @@ class Commits:
         self.spark = spark
         self.folder = Location(spark, path)
         self._names = self.folder.names("commit=*")
+        self._by_label = {_label_of(name): name for name in self._names}
+
+    def __len__(self) -> int:
+        return len(self._names)
+
+    def __getitem__(self, index: int) -> Location:
+        return self.folder / self._names[index]
 
     def latest(self) -> Location | None:
         return self.folder / self._names[-1] if self._names else None
@@ -37,7 +44,7 @@ class Commits:
         return _label_of(self._names[-1])
 
     def labelled(self, label: str) -> Location | None:
-        return next((self.folder / name for name in self._names if _label_of(name) == label), None)
+        return self.folder / self._by_label[label] if label in self._by_label else None
 
     def rows(self, schema: str) -> DataFrame:
         """The Parquet rows of all commits. Spark skips subfolders whose names start with ``_``."""
@@ -60,6 +67,7 @@ class Commits:
         name = f"{numbered}-{label}" if label else numbered
         draft.rename_to(self.folder / name)
         self._names.append(name)
+        self._by_label[label] = name
 
 
 def commit_table(frame: DataFrame, folder: str, label: str = "", partition_by: str | None = None) -> Location:

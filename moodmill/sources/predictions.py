@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +11,15 @@ from moodmill.execution import task_count
 from moodmill.operators.ordering import Order, with_ordinal
 from moodmill.sources.commits import Commits
 
+log = logging.getLogger(__name__)
+
 
 def write_predictions(
     predictions: DataFrame, key: str, order: Order, folder: str, unsplit_lines: int = 50_000
-) -> None:
-    """Write the ``gt`` and ``pred`` of each ``key`` to a subfolder of its own, replacing the earlier result.
+) -> str:
+    """Write the ``gt`` and ``pred`` of each ``key`` to a subfolder of its own, and return the folder that holds these.
 
+    That is a new commit inside ``folder``. Earlier results stay beside it, so outside readers want the returned path.
     A result of more than ``unsplit_lines`` may span several files. Taken by name, they are in index order.
     """
     stretch = F.expr(f"row_no div {unsplit_lines:d}")
@@ -24,8 +29,11 @@ def write_predictions(
         .sortWithinPartitions(key, "row_no")
         .select(F.col("row_no").alias(""), "gt", "pred", key)
     )
-    with Commits(predictions.sparkSession, folder).commit() as draft:
+    commits = Commits(predictions.sparkSession, folder)
+    with commits.commit() as draft:
         lines.write.mode("append").partitionBy(key).csv(draft.path, header=True, emptyValue="")
+    log.info("the predictions are in %s", commits.latest().path)
+    return commits.latest().path
 
 
 def read_predictions(spark: SparkSession, folder: str, key: str, key_type: str) -> DataFrame:

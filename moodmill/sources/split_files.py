@@ -6,7 +6,7 @@ they are parsed in parallel and a bad one spoils no other.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 from moodmill.functions.examples import is_known_split, is_label
 from moodmill.functions.once import evaluated_once
 from moodmill.functions.parsing import STRICT_JSON
-from moodmill.operators.ordering import Order
+from moodmill.operators.joins import join_lookup
+from moodmill.operators.ordering import Order, with_ordinal
 from moodmill.sources.storage import materialize
 
 # The fields of a record as the files spell them. The label id stays a variant until its type is checked.
 RECORD_SCHEMA = "struct<Sentence: string, Sentiment: string, Encoded_sentiment: variant>"
 
-# Files hold many records each, so a block spans fewer of them than usual.
-FILE_ORDER = Order("file_id", ("record_no",), block_bits=10)
+# A variant keeps a whole number of more digits than 38 only as a rounded double.
+_LONG_NUMBER = "[0-9]{39}"
 
 REJECTS_SCHEMA = "file_id bigint, dataset string, split string, record_no int, reason string"
 
@@ -58,6 +59,10 @@ def parse_split_files(files: DataFrame) -> DataFrame:
     bracketed = F.concat(F.lit("["), "file_text", F.lit("]"))
     values = evaluated_once(F.from_json(bracketed, "array<array<variant>>", STRICT_JSON))
     elements = F.when(F.array_size("values") == 1, F.get("values", 0)).try_cast(f"array<{RECORD_SCHEMA}>")
+    # The rare file with such a number is read again, element by element, to keep its digits.
+    texts = F.get(F.from_json(bracketed, "array<array<string>>", STRICT_JSON), 0)
+    exact = F.zip_with(elements, texts, lambda own, text: F.when(own.isNotNull(), F.from_json(text, RECORD_SCHEMA)))
+    elements = F.when(F.col("file_text").rlike(_LONG_NUMBER), exact).otherwise(elements)
     records = evaluated_once(F.transform(elements, _record))
     return files.withColumn("values", values).withColumn("records", records).drop("file_text", "values")
 
@@ -85,6 +90,24 @@ def complete_only(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("records", F.filter("records", is_complete))
 
 
+def with_complete_count(parsed: DataFrame) -> DataFrame:
+    return parsed.withColumn("n_complete", F.array_size(F.filter("records", is_complete)))
+
+
+def number_in_file_order(files: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per record, with its ``ordinal`` in its group. A file holds only its ``n_complete`` complete records.
+
+    Only the files are numbered, as narrow rows, and the records stay in the tasks that read them. ``files`` is
+    read twice, and should be a stored table.
+    """
+    sizes = files.select(*keys, "file_id", "n_complete")
+    starts = with_ordinal(sizes, keys, Order("file_id"), "start", weight=F.col("n_complete")).select("file_id", "start")
+    placed = join_lookup(files, starts, ["file_id"], salt_by="file_id", n_lookup_rows=sizes.count())
+    records = placed.select("*", F.posexplode("records").alias("index", "record"))
+    ordinal = (F.col("start") + F.col("index")).alias("ordinal")
+    return records.select(*files.drop("records").columns, "record.*", ordinal)
+
+
 def rejects(parsed: DataFrame) -> DataFrame:
     """What cannot be published, and why: whole files, and single records with their ``record_no``."""
     file_reason = _file_fault()

@@ -23,6 +23,11 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    def partition(self, column: str, value: str) -> Location:
+        """The subfolder to which Spark writes the rows with this value of a partition column."""
+        names = getattr(self.spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
+        return self / names.getPartitionPathString(column, value)
+
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

@@ -21,6 +21,7 @@ from moodmill.functions.examples import SPLITS, is_topic_of, require_split
 from moodmill.operators.batching import BATCH_ARRAYS
 from moodmill.operators.joins import join_lookup
 from moodmill.operators.messages import encode_messages
+from moodmill.operators.ordering import Order
 from moodmill.sources.commits import Commits
 from moodmill.sources.storage import Location
 from moodmill.sources.tables import SCHEMAS, local_table, stream_parquet
@@ -29,6 +30,9 @@ ORIGINS_TYPE = "array<struct<source_id: bigint, record_no: int>>"
 TRACED_ARRAYS = BATCH_ARRAYS | {"origin": "origins"}
 LOG_SCHEMA = f"{SCHEMAS['topic_messages']}, origins {ORIGINS_TYPE}"
 
+# The order in which a topic's mini-batches were published. Its first column comes from Topics.position.
+PUBLISHED_ORDER = Order("position", ("msg_offset", "partition_no"), block_bits=8)
+
 _KAFKA_SCHEME = "kafka://"
 _STARTS = "_state/starts"
 _STARTS_SCHEMA = "topic string, next_offset bigint"
@@ -41,8 +45,11 @@ class Topics(Protocol):
     def read(self, *splits: str) -> DataFrame:
         """The deliveries so far, on all topics or on those of the given splits."""
 
-    def stream(self, *splits: str) -> DataFrame:
-        """The same deliveries as a stream."""
+    def stream(self, *splits: str, datasets: Sequence[str] | None = None) -> DataFrame:
+        """The same deliveries as a stream; with ``datasets``, only on the topics of exactly these."""
+
+    def position(self) -> Column:
+        """A number that rises in the order in which a topic's parsed messages were published."""
 
 
 def open_topics(spark: SparkSession, address: str) -> Topics:
@@ -112,12 +119,15 @@ class FileTopics:
             raise LookupError(f"{self.folder.path} holds no publication labelled {label!r}")
         return commit.read_table(LOG_SCHEMA)
 
-    def stream(self, *splits: str) -> DataFrame:
+    def stream(self, *splits: str, datasets: Sequence[str] | None = None) -> DataFrame:
         if not self._paths():
             raise FileNotFoundError(f"there is no message log at {self.folder.path}")
         self.create()
         parts = (stream_parquet(self.spark, path, SCHEMAS["topic_messages"]) for path in self._paths())
-        return _subscribed(reduce(DataFrame.unionByName, parts), splits)
+        return _subscribed(reduce(DataFrame.unionByName, parts), splits, datasets)
+
+    def position(self) -> Column:
+        return F.col("msg_offset")
 
     def _paths(self) -> list[str]:
         return ([self.history] if self.history else []) + ([self.folder.path] if self.folder.exists() else [])
@@ -150,14 +160,20 @@ class KafkaTopics:
     def read(self, *splits: str) -> DataFrame:
         return from_kafka_records(self.spark.read.format("kafka").load(**self.subscription(*splits)))
 
-    def stream(self, *splits: str) -> DataFrame:
-        return from_kafka_records(self.spark.readStream.format("kafka").load(**self.subscription(*splits)))
+    def stream(self, *splits: str, datasets: Sequence[str] | None = None) -> DataFrame:
+        options = self.subscription(*splits, datasets=datasets)
+        return from_kafka_records(self.spark.readStream.format("kafka").load(**options))
 
-    def subscription(self, *splits: str) -> dict[str, str]:
-        """The source options for the topics of the given splits, or of all splits."""
+    def position(self) -> Column:
+        """Tasks send a topic's batches side by side, so only the key tells their order. Without one, the offset does."""
+        return F.coalesce("batch_id", "msg_offset")
+
+    def subscription(self, *splits: str, datasets: Sequence[str] | None = None) -> dict[str, str]:
+        """The source options for the topics of the given splits and datasets, or of all."""
         pattern = f".*_({'|'.join(map(require_split, splits or SPLITS))})"
+        chosen = {"subscribePattern": pattern} if datasets is None else {"subscribe": ",".join(_names(splits, datasets))}
         defaults = {
-            "subscribePattern": pattern,
+            **chosen,
             "startingOffsets": "earliest",
             "includeHeaders": "true",
             # Lets several tasks share one large partition.
@@ -202,5 +218,11 @@ def _outgoing(batches: DataFrame) -> DataFrame:
     return encode_messages(batches.withColumns(absent))
 
 
-def _subscribed(deliveries: DataFrame, splits: Sequence[str]) -> DataFrame:
+def _subscribed(deliveries: DataFrame, splits: Sequence[str], datasets: Sequence[str] | None = None) -> DataFrame:
+    if datasets is not None:
+        return deliveries.where(F.col("topic").isin(_names(splits, datasets)))
     return deliveries.where(is_topic_of(*splits)) if splits else deliveries
+
+
+def _names(splits: Sequence[str], datasets: Sequence[str]) -> list[str]:
+    return [f"{dataset}_{require_split(split)}" for dataset in datasets for split in splits or SPLITS]

@@ -2,8 +2,12 @@
 
 Senders' clocks cannot be trusted, so no watermark could bound the state of ``dropDuplicates``, which would
 keep a key per message for ever. A consumer keeps one bit per message instead, in bitmaps of 32,768
-consecutive offsets. The bitmaps are committed together with the output. A trigger that Spark repeats
+consecutive offsets. The bits are committed together with the output. A trigger that Spark repeats
 therefore finds all its messages seen, and adds nothing.
+
+A commit holds only the bits that its trigger set, and a trigger reads only the bitmaps in which its messages lie.
+Every 16th commit also takes up the 15 before it, every 256th the 255 before it, and so on, which leaves few tables
+to read however long the stream has run.
 """
 
 from __future__ import annotations
@@ -14,15 +18,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodmill.operators.messages import PARTITION_KEY
+from moodmill.execution import cached
+from moodmill.operators.messages import PARTITION_KEY, distinct_messages
 from moodmill.streaming.job import Draft, StreamJob
 
 # Up to this many bitmaps of 4 KB are broadcast; more are joined by a shuffle.
 MAX_BROADCAST_BITMAPS = 16_384
 
+MERGED_COMMITS = 16
+
 _BITMAP_BITS = 15
+_BUCKETS = 4096
 _BITMAP_KEY = (*PARTITION_KEY, "bitmap_no")
-_SEEN_SCHEMA = "topic string, partition_no int, bitmap_no bigint, bitmap binary"
+_SEEN_SCHEMA = "topic string, partition_no int, bitmap_no bigint, bitmap binary, bucket int"
 
 
 class Consumer(StreamJob):
@@ -45,14 +53,29 @@ class Consumer(StreamJob):
         """
 
     def process(self, batch: DataFrame, trigger: str) -> None:
-        seen = self.state("seen", _SEEN_SCHEMA)
+        n_commits, merged = len(self.commits), _span(len(self.commits) + 1) - 1
         with self.commit() as draft:
-            self.handle(batch if seen is None else _unseen(batch, seen), draft)
-            draft.keep("seen", _mark_seen(draft.appended(self.schema), seen))
+            if n_commits:
+                with cached(batch):
+                    self.handle(_unseen(batch, self._seen(last=n_commits)), draft)
+            else:
+                self.handle(batch, draft)
+            bitmaps = _bitmaps_of(draft.appended(self.schema))
+            if merged:
+                bitmaps = _merge(bitmaps.unionByName(self._seen(last=merged).drop("bucket")))
+            draft.keep("seen", _with_bucket(bitmaps).sortWithinPartitions("bucket"))
 
     def rows(self) -> DataFrame:
         return self.commits.rows(self.schema)
 
+    def _seen(self, last: int) -> DataFrame:
+        """The bits that the ``last`` so many commits have set. A bitmap may have several rows."""
+        paths, reached = [], len(self.commits)
+        while reached > len(self.commits) - last:
+            paths.append((self.state_folder(reached - 1) / "seen").path)
+            reached -= _span(reached)
+        return self.spark.read.schema(_SEEN_SCHEMA).parquet(*paths)
+
 
 class Appender(Consumer):
     """Appends ``transform(deliveries)``, in which the transform has merged the copies."""
@@ -65,23 +88,41 @@ class Appender(Consumer):
         draft.append(self.transform(deliveries))
 
 
+def _span(nth: int) -> int:
+    """For how many commits, up to and including itself, the ``nth`` commit holds the bits."""
+    return 1 if nth % MERGED_COMMITS else MERGED_COMMITS * _span(nth // MERGED_COMMITS)
+
+
 def _with_bit(rows: DataFrame) -> DataFrame:
     bit_no = F.col("msg_offset").bitwiseAND((1 << _BITMAP_BITS) - 1)
     return rows.withColumns({"bitmap_no": F.shiftright("msg_offset", _BITMAP_BITS), "bit_no": bit_no})
 
 
-def _mark_seen(rows: DataFrame, seen: DataFrame | None) -> DataFrame:
+def _with_bucket(bitmaps: DataFrame) -> DataFrame:
+    return bitmaps.withColumn("bucket", F.pmod(F.hash(*_BITMAP_KEY), F.lit(_BUCKETS)))
+
+
+def _bitmaps_of(rows: DataFrame) -> DataFrame:
     # A task holds only a few rows of each bitmap, so the bit numbers are shuffled instead of partial bitmaps.
     bits = _with_bit(rows).repartition(*_BITMAP_KEY)
-    arrived = bits.groupBy(*_BITMAP_KEY).agg(F.bitmap_construct_agg("bit_no").alias("bitmap"))
-    if seen is None:
-        return arrived
-    return arrived.unionByName(seen).groupBy(*_BITMAP_KEY).agg(F.bitmap_or_agg("bitmap").alias("bitmap"))
+    return bits.groupBy(*_BITMAP_KEY).agg(F.bitmap_construct_agg("bit_no").alias("bitmap"))
+
+
+def _merge(bitmaps: DataFrame) -> DataFrame:
+    return bitmaps.groupBy(*_BITMAP_KEY).agg(F.bitmap_or_agg("bitmap").alias("bitmap"))
 
 
-def _unseen(deliveries: DataFrame, seen: DataFrame) -> DataFrame:
+def _unseen(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
+    touched = _with_bit(deliveries).select(*_BITMAP_KEY).distinct()
+    per_bucket = dict(_with_bucket(touched).groupBy("bucket").count().collect())
+    if not per_bucket:
+        return deliveries
     # Bitmaps compress so well that their size on disk would mislead Spark's own choice of join.
-    strategy = "broadcast" if seen.count() <= MAX_BROADCAST_BITMAPS else "merge"
+    strategy = "broadcast" if sum(per_bucket.values()) <= MAX_BROADCAST_BITMAPS else "merge"
+    if strategy == "merge":
+        deliveries = distinct_messages(deliveries)
+    nearby = stored.where(f"bucket IN ({', '.join(map(str, per_bucket))})")
+    seen = _merge(nearby.join(touched.hint(strategy), list(_BITMAP_KEY), "left_semi"))
     byte = F.conv(F.hex(F.substring("bitmap", F.shiftright("bit_no", 3).cast("int") + 1, 1)), 16, 10)
     is_seen = F.getbit(byte.cast("int"), (F.col("bit_no") % 8).cast("int")).eqNullSafe(1)
     marked = _with_bit(deliveries).join(seen.hint(strategy), list(_BITMAP_KEY), "left")

@@ -77,9 +77,8 @@ class StreamJob(ABC):
         """Process the input that is there and has not been processed, then return."""
         self.start(stream).awaitTermination()
 
-    def state_folder(self) -> Location | None:
-        latest = self.commits.latest()
-        return latest and latest / _STATE
+    def state_folder(self, commit_no: int = -1) -> Location | None:
+        return self.commits[commit_no] / _STATE if len(self.commits) else None
 
     def state(self, name: str, schema: str) -> DataFrame | None:
         """A table that the latest commit kept; None before the first commit."""

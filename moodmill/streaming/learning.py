@@ -6,21 +6,23 @@ import logging
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.execution import cached
 from moodmill.models.classifier import Classifier
+from moodmill.models.store import write_model
 from moodmill.operators.batching import LEARNED_ARRAYS, random_draw, unbatch, usable_examples
 from moodmill.operators.encoding import encode_examples
 from moodmill.operators.messages import EXAMPLE_KEY, MESSAGE_KEY, count_usable, distinct_messages, parse_messages
 from moodmill.operators.metrics import with_loss
 from moodmill.operators.scoring import score_encodings
+from moodmill.sources.commits import Commits
 from moodmill.streaming.consumer import Consumer
 from moodmill.streaming.job import Draft
-from moodmill.training.adam import Learner, constant_rate
-from moodmill.training.averaging import Recipe, averaged_pass, count_shards
-from moodmill.training.passes import TrainingSet
+from moodmill.training.adam import Learner
+from moodmill.training.passes import kept_by_step
 
 log = logging.getLogger(__name__)
 
@@ -28,17 +30,29 @@ SCORES_SCHEMA = (
     "topic string, partition_no int, msg_offset bigint, pos int, gt int, model_version int, pred int, loss double"
 )
 
-# Messages draw one of this many lots. Only the counts per lot are fetched to form the groups.
-_LOTS = 4096
+STREAM_LR = 0.1
+GROUPS_PER_TRIGGER = 8
+
+# Messages draw lots, this many for each group. Only the counts per lot are fetched to form the groups.
+_LOTS_PER_GROUP = 512
+
+
+class Progress(NamedTuple):
+    """How many groups of messages, and how many examples, a model has learned from."""
+
+    version: int = 0
+    n_learned: int = 0
 
 
 class OnlineTrainer(Consumer):
     """Scores each arriving example with the model as it is, then learns from it once.
 
-    A trigger's messages are dealt into up to ``groups_per_trigger`` equal groups. Learning from a group makes
-    the next *version* of the model, so the logged scores show its quality on text it had not seen. Scores,
-    weights, optimiser, version and the messages seen are committed together. Of the ``recipe``, the epochs and
-    the warm-up don't apply: a stream is one pass at a constant rate.
+    A trigger's messages are dealt into up to ``groups_per_trigger`` equal groups. Each group is one synchronous update
+    at the constant rate ``lr`` and makes the next *version* of the model, so the logged scores show its quality on
+    text it had not seen. Scores, weights, optimiser, version and the messages seen are committed together.
+
+    After each trigger the latest version is saved to ``model_dir``, by default ``<folder>/model``, with its
+    :class:`Progress` as the report ``progress``. Other jobs can load it from there while the stream runs.
     """
 
     def __init__(
@@ -46,72 +60,64 @@ class OnlineTrainer(Consumer):
         spark: SparkSession,
         folder: str,
         model: Classifier,
-        recipe: Recipe = Recipe(),
-        groups_per_trigger: int = 8,
+        lr: float = STREAM_LR,
+        groups_per_trigger: int = GROUPS_PER_TRIGGER,
+        model_dir: str | None = None,
     ):
         super().__init__(spark, folder, SCORES_SCHEMA)
         self.initial_model = model
-        self.recipe = recipe
+        self.lr = lr
         self.groups_per_trigger = groups_per_trigger
+        self.model_dir = model_dir or (self.folder / "model").path
 
-    def current(self) -> tuple[Learner, int]:
-        """The latest committed learner and its version."""
+    def current(self) -> tuple[Learner, Progress]:
+        """The latest committed learner, and how far it has come."""
         folder = self.state_folder()
         if folder is None:
-            return Learner(self.initial_model), 0
-        return Learner.read(folder), (folder / "version.json").read_json()
+            return Learner(self.initial_model), Progress()
+        return Learner.read(folder), Progress(**(folder / "progress.json").read_json())
+
+    def process(self, batch: DataFrame, trigger: str) -> None:
+        super().process(batch, trigger)
+        # If this fails, Spark repeats the trigger, which learns nothing new and saves the same version.
+        (learner, progress), saved = self.current(), Commits(self.spark, self.model_dir)
+        if progress.version and not saved.labelled(label := f"{trigger.partition('.')[0]}.v{progress.version}"):
+            with saved.commit(label) as draft:
+                write_model(draft, learner.model, progress=pa.Table.from_pylist([progress._asdict()]))
 
     def handle(self, deliveries: DataFrame, draft: Draft) -> None:
-        learner, version = self.current()
+        learner, progress = self.current()
         parsed = parse_messages(distinct_messages(deliveries)).select(*MESSAGE_KEY, *LEARNED_ARRAYS.values())
-        lot = F.pmod(random_draw(MESSAGE_KEY, self.recipe.seed), F.lit(_LOTS))
-        with cached(parsed.withColumns({"lot": lot, "n_usable": count_usable()}).where("n_usable > 0")) as batches:
-            groups = _equal_groups(batches, self.groups_per_trigger)
-            if groups.first_lots:
-                learner = self._score_and_learn(batches, groups, learner, version, draft)
+        lot = F.pmod(random_draw(MESSAGE_KEY), F.lit(_LOTS_PER_GROUP * self.groups_per_trigger))
+        with cached(parsed.where(count_usable(learner.model.num_labels) > 0).withColumn("lot", lot)) as batches:
+            if first_lots := _equal_groups(batches, self.groups_per_trigger):
+                group_no = F.array_size(F.filter(F.lit(first_lots), lambda first: first <= F.col("lot"))) - 1
+                grouped = batches.withColumn("step", group_no)
+                progress = self._score_and_learn(grouped, len(first_lots), learner, progress, draft)
         learner.write(draft.state_folder)
-        (draft.state_folder / "version.json").write_json(version + len(groups.first_lots))
+        (draft.state_folder / "progress.json").write_json(progress._asdict())
 
     def _score_and_learn(
-        self, batches: DataFrame, groups: _Groups, learner: Learner, version: int, draft: Draft
-    ) -> Learner:
-        n_shards = count_shards(groups.mean_examples)
-        steps, rate = self.recipe.steps_for(groups.mean_examples / n_shards), constant_rate(self.recipe.lr)
-        grouped = batches.withColumn("group_no", groups.number_of(F.col("lot")))
-        examples = usable_examples(unbatch(grouped, [*MESSAGE_KEY, "group_no"], LEARNED_ARRAYS))
-        dealt = (
-            encode_examples(examples, learner.model.encoder)
-            .withColumn("draw", random_draw(EXAMPLE_KEY, self.recipe.seed))
-            .repartition(n_shards, "draw")
-            .sortWithinPartitions("group_no", "draw")
-        )
-        with cached(dealt) as shards:
-            versions = []
-            for group_no in range(len(groups.first_lots)):
-                versions.append(learner.model)
-                group = shards.where(f"group_no = {group_no}").select("encoding", "gt")
-                learner, sizes, losses = averaged_pass(TrainingSet(group, n_shards), learner, rate, steps)
-                log.info("version %d: loss %.4f", version + group_no, losses.sum() / sizes.sum())
-            scored = with_loss(score_encodings(shards, versions, F.col("group_no")))
-            model_version = (F.col("group_no") + version).alias("model_version")
-            draft.append(scored.select(*EXAMPLE_KEY, "gt", model_version, "pred", "loss"))
-        return learner
-
-
-class _Groups(NamedTuple):
-    """Each group is a run of lots, which begins at its entry of ``first_lots``."""
-
-    first_lots: list[int]
-    mean_examples: float
-
-    def number_of(self, lot: Column) -> Column:
-        return F.array_size(F.filter(F.lit(self.first_lots), lambda first: first <= lot)) - 1
-
-
-def _equal_groups(batches: DataFrame, most_groups: int) -> _Groups:
-    """Cut the lots into groups of equally many messages, none of them empty."""
-    counts = batches.groupBy("lot").agg(F.count("*"), F.sum("n_usable")).toArrow().sort_by("lot")
-    lots, n_messages, n_examples = (column.to_numpy() for column in counts.columns)
+        self, batches: DataFrame, n_groups: int, learner: Learner, progress: Progress, draft: Draft
+    ) -> Progress:
+        model, versions, n_learned = learner.model, [], progress.n_learned
+        examples = usable_examples(unbatch(batches, [*MESSAGE_KEY, "step"], LEARNED_ARRAYS), model.num_labels)
+        with kept_by_step(examples, model) as groups:
+            for group_no in range(n_groups):
+                versions.append(learner.copy().model)
+                size, loss, gradient = groups.add_up(group_no, model.parameters)
+                learner.update(gradient / size, self.lr)
+                n_learned += size
+                log.info("version %d: loss %.4f", progress.version + group_no, loss / size)
+        scored = score_encodings(encode_examples(examples, model.encoder), versions, F.col("step"))
+        model_version = (F.col("step") + progress.version).alias("model_version")
+        draft.append(with_loss(scored, model.num_labels).select(*EXAMPLE_KEY, "gt", model_version, "pred", "loss"))
+        return Progress(progress.version + n_groups, n_learned)
+
+
+def _equal_groups(batches: DataFrame, most_groups: int) -> list[int]:
+    """The lots at which groups of equally many messages begin. No group is empty."""
+    counts = batches.groupBy("lot").count().toArrow().sort_by("lot")
+    lots, n_messages = (column.to_numpy() for column in counts.columns)
     group_nos = (np.cumsum(n_messages) - n_messages) * most_groups // max(1, n_messages.sum())
-    first_lots = lots[np.unique(group_nos, return_index=True)[1]].tolist()
-    return _Groups(first_lots, n_examples.sum() / max(1, len(first_lots)))
+    return lots[np.unique(group_nos, return_index=True)[1]].tolist()

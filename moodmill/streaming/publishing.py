@@ -20,7 +20,7 @@ from moodmill.operators.batching import (
 from moodmill.operators.joins import join_lookup
 from moodmill.operators.messages import PAYLOAD_SCHEMA, key_as_batch_id
 from moodmill.operators.ordering import Order, with_ordinal
-from moodmill.sources.split_files import FILE_ORDER, REJECTS_SCHEMA, complete_only, parse_split_files, rejects
+from moodmill.sources.split_files import REJECTS_SCHEMA, complete_only, parse_split_files, rejects
 from moodmill.sources.topics import ORIGINS_TYPE, TRACED_ARRAYS, Topics, origin
 from moodmill.streaming.job import StreamJob
 
@@ -29,7 +29,7 @@ _OUTBOX_SCHEMA = f"{_BATCH_SCHEMA}, sequence_no bigint, finished boolean"
 
 
 class FilePublisher(StreamJob):
-    """Publishes each arriving split file once. Batches never span files, and nothing is shuffled.
+    """Publishes each arriving split file once. Batches never span files, so only files need numbering.
 
     The job's own table lists the files and records that were set aside.
     """
@@ -53,11 +53,13 @@ class FilePublisher(StreamJob):
     def _batches(self, parsed: DataFrame) -> DataFrame:
         n_batches = F.ceil(F.array_size("records") / self.batch_size)
         files = complete_only(routed(parsed)).withColumn("n_batches", n_batches).where("n_batches > 0")
-        order = Order("file_id", block_bits=FILE_ORDER.block_bits)
+        sizes = files.select("topic", "file_id", "n_batches")
+        starts = with_ordinal(sizes, ["topic"], Order("file_id"), "first_no", weight=F.col("n_batches"))
+        lookup = starts.select("file_id", "first_no")
         members = F.slice("records", (F.col("batch_id") * self.batch_size + 1).cast("int"), self.batch_size)
         origins = F.transform("members", lambda member: origin(F.col("file_id"), member["record_no"]))
         return (
-            with_ordinal(files, ["topic"], order, "first_no", weight=F.col("n_batches"))
+            join_lookup(files, lookup, ["file_id"], salt_by="file_id", n_lookup_rows=parsed.count())
             .withColumn("batch_id", F.explode(F.sequence(F.lit(0), F.col("n_batches") - 1)))
             .withColumn("members", members)
             .select(

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,7 +10,7 @@ import pyarrow as pa
 
 from moodmill.models.classifier import Classifier
 from moodmill.models.sequences import Sequences
-from moodmill.models.store import read_model, write_model
+from moodmill.models.store import read_model, read_model_file, write_model
 from moodmill.sources.storage import Location
 
 # The decay of Adam's two moments, and the term that is added after the root (Kingma and Ba, 2015).
@@ -32,11 +31,6 @@ class Schedule:
         return self.lr * max(0, self.total_steps - step) / max(1, self.total_steps - self.warmup_steps)
 
 
-def constant_rate(lr: float) -> Callable[[int], float]:
-    """The schedule of a stream, which has no last step to decay towards."""
-    return lambda step: lr
-
-
 class Learner:
     """A model under training: its own copy of the weights, Adam's moments and the number of updates."""
 
@@ -83,6 +77,6 @@ class Learner:
 
     @classmethod
     def read(cls, folder: Location) -> Learner:
-        saved = (folder / "optimizer.parquet").read_arrow()
+        saved = read_model_file(folder, "optimizer.parquet")
         moments = np.stack([saved["mean"].to_numpy(), saved["square"].to_numpy()])
         return cls(read_model(folder), moments, int(saved.schema.metadata[b"steps"]))

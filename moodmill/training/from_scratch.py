@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizerModel, RegexTokenizer
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, RegexTokenizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +25,9 @@ TERM_PATTERN = r"[\p{L}\p{M}\p{N}]+|\S"
 HASHED_TERMS = 1 << 15
 MAX_CLASSES = 10_000
 
+# A chi-squared statistic that chance hardly reaches among a hundred thousand terms.
+_CLEAR_DEPENDENCE = 25
+
 
 def blank_text_model(size: int = HASHED_TERMS) -> LinearClassifier:
     """A linear model of zeros over the hashed terms of whole texts. Any trainer can start from it."""
@@ -33,11 +35,12 @@ def blank_text_model(size: int = HASHED_TERMS) -> LinearClassifier:
 
 
 class DocumentClassifier:
-    """A regression on the most telling terms, for long texts with few labels and unbalanced classes.
+    """A regression on all terms of long texts, for few labels and unbalanced classes.
 
-    A long text has hundreds of terms of which only a few tell its class; fitting all of them would learn the
-    texts by heart. Every class weighs the same in the loss. A classifier that has seen no term finds all
-    classes alike.
+    A long text has hundreds of terms of which only a few tell its class; fitting all of them alike would learn the
+    texts by heart. So each hashed term is scaled by how much its presence depends on the class, which regularises
+    the others strongly but leaves none out. Every class weighs the same in the loss. A classifier that has seen
+    no such dependence finds all classes alike.
     """
 
     def __init__(self, stages: PipelineModel):
@@ -45,20 +48,20 @@ class DocumentClassifier:
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, *, n_terms: int = 128, l2: float = 0.01, max_iterations: int = 15
+        cls, examples: DataFrame, *, n_features: int = 1 << 17, l2: float = 0.01, max_iterations: int = 15
     ) -> DocumentClassifier:
-        """Fit from ``sentence`` to ``gt``."""
+        """Fit from ``sentence`` to ``gt``. The terms are hashed to ``n_features`` places."""
         splitter = RegexTokenizer(inputCol="sentence", outputCol="terms", pattern=TERM_PATTERN, gaps=False)
-        with cached(splitter.transform(examples).select(F.array_distinct("terms").alias("terms"), "gt")) as texts:
-            sizes = texts.agg(*_class_counts()).first()
-            vocabulary = _telling_terms(texts, sizes, n_terms) if any(sizes) else []
-            if not vocabulary:
+        hasher = HashingTF(inputCol="terms", outputCol="present", numFeatures=n_features, binary=True)
+        with cached(hasher.transform(splitter.transform(examples)).select("present", "gt")) as texts:
+            sizes, relevance = _relevance(texts, n_features)
+            if not relevance.any():
                 return cls(PipelineModel([splitter]))
-            counter = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
-            weight = F.get(F.lit([sum(sizes) / max(size, 1) for size in sizes]), "gt").alias("weight")
-            labelled = counter.transform(texts).select("features", _class_column(F.col("gt"), NUM_LABELS), weight)
+            scaler = ElementwiseProduct(scalingVec=relevance, inputCol="present", outputCol="features")
+            weight = F.get(F.lit((sizes.sum() / np.maximum(sizes, 1)).tolist()), "gt").alias("weight")
+            labelled = scaler.transform(texts).select("features", _class_column(F.col("gt"), NUM_LABELS), weight)
             regression = _regression(regParam=l2, standardization=False, weightCol="weight", maxIter=max_iterations)
-            return cls(PipelineModel([splitter, counter, regression.fit(labelled)]))
+            return cls(PipelineModel([splitter, hasher, scaler, regression.fit(labelled)]))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> DocumentClassifier:
@@ -105,17 +108,15 @@ class VectorClassifier:
         return probs.withColumn("pred", F.get(F.lit(self.classes), argmax(F.col("probs"))))
 
 
-def _class_counts() -> list[Column]:
-    return [F.count_if(F.col("gt") == k) for k in range(NUM_LABELS)]
-
-
-def _telling_terms(texts: DataFrame, class_sizes: Sequence[int], n_terms: int) -> list[str]:
-    """The terms whose presence depends most on the class, by the chi-squared statistic."""
-    share = F.count("*") / sum(class_sizes)
-    deviations = ((count - share * size) ** 2 / size for count, size in zip(_class_counts(), class_sizes) if size)
-    chi_squared = F.try_divide(sum(deviations), share * (1 - share)).alias("chi_squared")
-    scores = texts.select(F.explode("terms").alias("term"), "gt").groupBy("term").agg(chi_squared)
-    return [row.term for row in scores.orderBy(F.desc("chi_squared"), "term").take(n_terms)]
+def _relevance(texts: DataFrame, n_features: int) -> tuple[np.ndarray, np.ndarray]:
+    """The size of each class, and for each feature a scale from 0 to 1 that rises with its chi-squared statistic."""
+    sizes, counts = np.zeros(NUM_LABELS), np.zeros((NUM_LABELS, n_features))
+    for gt, size, present in texts.groupBy("gt").agg(F.count("*"), Summarizer.sum(F.col("present"))).collect():
+        sizes[gt], counts[gt] = size, present.toArray().round()
+    share = counts.sum(axis=0) / max(sizes.sum(), 1)
+    deviations = (counts - np.outer(sizes, share)) ** 2 / np.maximum(sizes, 1)[:, None]
+    chi_squared = deviations.sum(axis=0) / np.maximum(share * (1 - share), 1e-12)
+    return sizes, (chi_squared / (chi_squared + _CLEAR_DEPENDENCE)) ** 2
 
 
 def _regression(**settings) -> LogisticRegression:

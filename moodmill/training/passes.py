@@ -5,16 +5,20 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.execution import cached
+from moodmill.models.classifier import Classifier
 from moodmill.models.sequences import Sequences, rows_to_arrow
-from moodmill.sharing import share
+from moodmill.sharing import check_model_size, share
 
 # If all tasks' vectors together hold at most this many numbers (8 MB), they are fetched as they are.
 MAX_FETCHED_NUMBERS = 1_000_000
@@ -47,6 +51,7 @@ class TrainingSet:
         Beyond :data:`MAX_FETCHED_NUMBERS` the vectors are added by a shuffle first. However many tasks
         there are, what is fetched stays within that limit or the size of a single vector.
         """
+        check_model_size(8 * size, "the sum of a pass")
         shared, packed = share(self.frame.sparkSession, state), self.packed
         padded_size = size + -size % _CHUNK
 
@@ -59,7 +64,7 @@ class TrainingSet:
         parts = self.frame.mapInArrow(task, "chunk bigint, amounts array<double>")
         if self.n_tasks * padded_size > MAX_FETCHED_NUMBERS:
             n_sums = max(1, min(self.n_tasks // _VECTORS_PER_SUM, MAX_FETCHED_NUMBERS // padded_size))
-            added = _elementwise_sum(F.col("amounts")).alias("amounts")
+            added = elementwise_sum(F.col("amounts")).alias("amounts")
             parts = parts.withColumn("sum_no", F.spark_partition_id() % n_sums).groupBy("chunk", "sum_no").agg(added)
         total = np.zeros(padded_size).reshape(-1, _CHUNK)
         for part in parts.toArrow().to_batches():
@@ -70,7 +75,31 @@ class TrainingSet:
         return total.ravel()[:size]
 
 
-def _elementwise_sum(arrays: Column) -> Column:
+@dataclass(frozen=True)
+class Steps:
+    """Encoded examples in ``blocks`` by ``step``, and the ``model`` whose weights the steps are to change."""
+
+    blocks: DataFrame
+    n_tasks: int
+    model: Broadcast
+
+    def add_up(self, step: int, parameters: np.ndarray) -> tuple[int, float, np.ndarray]:
+        """A step's number of examples, and the sums of their losses and gradients. Only the weights travel."""
+        examples = TrainingSet(self.blocks.where(f"step = {step}"), self.n_tasks, packed=True)
+        sums = examples.add_up(partial(_sum_gradients, self.model), parameters, 2 + len(parameters))
+        return int(sums[0]), float(sums[1]), sums[2:]
+
+
+def _sum_gradients(shared: Broadcast, parameters: np.ndarray, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    model, sums = shared.value.with_parameters(parameters), np.zeros(2 + len(parameters))
+    for batch in batches:
+        loss, gradient = model.loss_and_gradient(*examples_of(batch))
+        sums[:2] += batch.num_rows, loss
+        sums[2:] += gradient
+    return sums
+
+
+def elementwise_sum(arrays: Column) -> Column:
     # Every Python worker loads this module, and would otherwise spend its first second importing MLlib.
     from pyspark.ml.functions import array_to_vector, vector_to_array
     from pyspark.ml.stat import Summarizer
@@ -85,12 +114,40 @@ def kept_for_passes(encoded: DataFrame) -> Iterator[TrainingSet]:
         yield TrainingSet(blocks, blocks.rdd.getNumPartitions(), packed=True)
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+@contextmanager
+def kept_by_step(examples: DataFrame, model: Classifier) -> Iterator[Steps]:
+    """Tokenize examples with a ``sentence``, a ``gt`` and a ``step``, and keep them where they are, sorted by step."""
+    shared = share(examples.sparkSession, model)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for own in stretches(batches, "step"):
+            encoding = shared.value.encoder.encode(own["sentence"]).to_arrow()
+            block = _as_bytes(pa.record_batch({"encoding": encoding, "gt": own["gt"]}))
+            yield pa.record_batch({"step": own["step"][:1], "block": [block]})
+
+    in_order = examples.select("sentence", "gt", "step").sortWithinPartitions("step")
+    with cached(in_order.mapInArrow(encode, "step int, block binary")) as blocks:
+        yield Steps(blocks, blocks.rdd.getNumPartitions(), shared)
+
+
+def stretches(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches wherever the column ``key`` changes."""
     for batch in batches:
-        content = pa.BufferOutputStream()
-        with pa.ipc.new_stream(content, batch.schema) as writer:
-            writer.write(batch)
-        yield pa.record_batch({"block": [content.getvalue().to_pybytes()]})
+        start = 0
+        for stop in pc.run_end_encode(batch[key]).run_ends.to_pylist():
+            yield batch[start:stop]
+            start = stop
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (pa.record_batch({"block": [_as_bytes(batch)]}) for batch in batches)
+
+
+def _as_bytes(batch: pa.RecordBatch) -> bytes:
+    content = pa.BufferOutputStream()
+    with pa.ipc.new_stream(content, batch.schema) as writer:
+        writer.write(batch)
+    return content.getvalue().to_pybytes()
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,18 +159,3 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def examples_of(batch: pa.RecordBatch) -> tuple[Sequences, np.ndarray]:
     """The encodings and true classes of an Arrow batch."""
     return Sequences.from_arrow(batch["encoding"]), batch["gt"].to_numpy()
-
-
-def mini_batches(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[tuple[Sequences, np.ndarray]]:
-    """Cut a task's examples into runs of ``size``, wherever the Arrow batches happen to end."""
-    rest = None
-    for batch in batches:
-        if rest:
-            batch = pa.concat_batches([rest, batch])
-        encodings, gt = examples_of(batch)
-        whole = len(gt) - len(gt) % size
-        for start in range(0, whole, size):
-            yield encodings.slice(start, start + size), gt[start : start + size]
-        rest = batch.slice(whole)
-    if rest:
-        yield examples_of(rest)

@@ -10,21 +10,25 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from moodmill.execution import task_count
+from moodmill.execution import cached, task_count
 from moodmill.models.classifier import Classifier
-from moodmill.models.sequences import rows_to_arrow
-from moodmill.operators.batching import SEED, random_draw
+from moodmill.models.sequences import Sequences, rows_to_arrow
 from moodmill.operators.joins import join_lookup
+from moodmill.operators.metrics import predict_labels
 from moodmill.sharing import share
 from moodmill.sources.storage import materialize
-from moodmill.training.adam import Learner, Schedule
-from moodmill.training.averaging import Recipe
+from moodmill.training.adam import Learner
+from moodmill.training.passes import elementwise_sum
+from moodmill.training.synchronous import Recipe
 
-SHARD_SIZE = 50_000
+SHARD_SIZE = 250_000
+
+_LEARNER = "n_shards bigint, parameters array<double>, moments array<double>, steps bigint"
 
 
 def train_per_group(
@@ -35,29 +39,23 @@ def train_per_group(
     recipe: Recipe = Recipe(),
     shard_size: int = SHARD_SIZE,
 ) -> DataFrame:
-    """Fine-tune ``model`` once per group. Every shard trains alone, and a group's shards are averaged.
+    """Give each group the weights that :func:`~moodmill.training.synchronous.train_classifier` would.
+
+    ``shard_size`` only chooses the plan. A group within it takes all its steps in one task. Larger groups take each
+    step together, adding up the gradients of their shards.
 
     ``groups`` has two columns, the key and the group's number of ``examples``; one without any keeps the
     given weights. The result has the key and the columns of a member of a model collection.
     """
-    spark, key = examples.sparkSession, groups.columns[0]
-    shared = share(spark, model)
+    key, shared = groups.columns[0], share(examples.sparkSession, model)
     sized = _with_shard_count(groups, shard_size)
-
-    def fit(shard: pa.Table, own: pa.Table) -> pa.Table:
-        parameters = _fit(shared.value, own.sort_by("draw"), recipe)
-        return shard.select([key, "n_shards"]).append_column("parameters", rows_to_arrow(parameters[None]))
-
-    dealt = _deal(examples.select(key, *identity, "sentence", "gt"), sized, identity, recipe.seed)
-    schema = StructType([groups.schema[key], *StructType.fromDDL("n_shards bigint, parameters array<double>")])
-    fitted = materialize(_pair(_each_shard(sized), dealt.drop(*identity), key).applyInArrow(fit, schema), "shards")
-    whole = fitted.where("n_shards = 1").select(key, "parameters")
-    return whole.unionByName(_average(fitted.where("n_shards > 1"), key)).withColumns(
-        {
-            "max_length": F.lit(model.encoder.max_length),
-            "add_special_tokens": F.lit(model.encoder.add_special_tokens),
-        }
-    )
+    stepped = examples.select(key, *identity, "sentence", "gt", recipe.step_of(identity))
+    dealt = _deal(stepped, sized, identity).drop(*identity)
+    fitted = _train_within_tasks(sized.where("n_shards = 1"), dealt.where("n_shards = 1"), shared, recipe)
+    if not (large := sized.where("n_shards > 1")).isEmpty():
+        fitted = fitted.unionByName(_train_across_tasks(large, dealt.where("n_shards > 1"), shared, recipe))
+    settings = {name: F.lit(getattr(model.encoder, name)) for name in ("max_length", "add_special_tokens")}
+    return fitted.withColumns(settings)
 
 
 def predict_per_group(
@@ -68,23 +66,72 @@ def predict_per_group(
     template: Classifier,
     shard_size: int = SHARD_SIZE,
 ) -> DataFrame:
-    """Replace each ``sentence`` by the ``pred`` of its own group's model among ``members``.
+    """Add the ``logits`` and ``pred`` of each ``sentence`` under its own group's model among ``members``.
 
-    ``groups`` is as in :func:`train_per_group`. A model is copied to each shard of its group.
+    ``groups`` is as in :func:`train_per_group`. A model is copied to each shard of its group, and the examples of a
+    group without a model are left out.
     """
-    key = groups.columns[0]
+    key, columns = groups.columns[0], examples.columns
     shared = share(examples.sparkSession, template)
     sized = _with_shard_count(groups, shard_size)
-    kept = examples.drop("sentence").schema
 
     def predict(member: pa.Table, own: pa.Table) -> pa.Table:
-        model = shared.value.with_parameters(member["parameters"][0].values.to_numpy())
-        logits = model.logits(model.encoder.encode(own["sentence"].combine_chunks()))
-        return own.select(kept.names).append_column("pred", pa.array(logits.argmax(axis=1), pa.int32()))
+        model, own = (_model_of(member, shared), own) if member.num_rows else (shared.value, own[:0])
+        return own.select(columns).append_column("logits", rows_to_arrow(model.logits(_encodings(own, model))))
+
+    copies = _each_shard(members.select(key, "parameters").hint("merge").join(sized, key))
+    pairs = _pair(copies, _deal(examples, sized, identity), key, "shard")
+    return predict_labels(pairs.applyInArrow(predict, _extended(examples, "logits array<double>")))
+
+
+def _train_within_tasks(groups: DataFrame, examples: DataFrame, shared: Broadcast, recipe: Recipe) -> DataFrame:
+    key = groups.columns[0]
 
-    copies = _each_shard(members.select(key, "parameters").join(sized, key))
-    pairs = _pair(copies, _deal(examples, sized, identity, SEED), key)
-    return pairs.applyInArrow(predict, StructType([*kept, *StructType.fromDDL("pred int")]))
+    def fit(group: pa.Table, own: pa.Table) -> pa.Table:
+        learner, encodings = Learner(shared.value), _encodings(own, shared.value)
+        steps, gt = own["step"].to_numpy(), own["gt"].to_numpy()
+        for step_no in range(recipe.schedule.total_steps):
+            if len(rows := np.flatnonzero(steps == step_no % recipe.steps_per_epoch)):
+                learner.learn(encodings.take(rows), gt[rows], recipe.schedule.rate(step_no))
+        return group.select([key]).append_column("parameters", rows_to_arrow(learner.model.parameters[None]))
+
+    fitted = _pair(groups, examples, key).applyInArrow(fit, _extended(groups.select(key), "parameters array<double>"))
+    return materialize(fitted, "models")
+
+
+def _train_across_tasks(groups: DataFrame, examples: DataFrame, shared: Broadcast, recipe: Recipe) -> DataFrame:
+    """The learners are a table, which each step writes anew. No model passes through the session's own process."""
+    key = groups.columns[0]
+    untrained = {field.name: F.lit(None).cast(field.dataType) for field in StructType.fromDDL(_LEARNER)[1:]}
+    learners = groups.withColumns(untrained)
+    with cached(examples.sortWithinPartitions("step")):
+        for step_no in range(recipe.schedule.total_steps):
+            own = examples.where(F.col("step") == step_no % recipe.steps_per_epoch)
+            learners = materialize(_step(learners, own, shared, recipe.schedule.rate(step_no)), "learners")
+    return learners.select(key, "parameters")
+
+
+def _step(learners: DataFrame, examples: DataFrame, shared: Broadcast, rate: float) -> DataFrame:
+    key = learners.columns[0]
+
+    def differentiate(shard: pa.Table, own: pa.Table) -> pa.Table:
+        model = _model_of(shard, shared)
+        _, gradient = model.loss_and_gradient(_encodings(own, model), own["gt"].to_numpy())
+        return pa.table({key: shard[key], "size": [own.num_rows], "gradient": rows_to_arrow(gradient[None])})
+
+    def update(state: pa.Table, total: pa.Table) -> pa.Table:
+        if not (size := total["size"][0].as_py()):
+            return state
+        steps = state["steps"][0].as_py() or 0
+        learner = Learner(_model_of(state, shared), _vector(state, "moments").reshape(2, -1) if steps else None, steps)
+        learner.update(_vector(total, "gradient") / size, rate)
+        vectors = (rows_to_arrow(own.reshape(1, -1)) for own in (learner.model.parameters, learner.moments))
+        return pa.table([state[key], state["n_shards"], *vectors, [learner.steps]], state.column_names)
+
+    shards = _pair(_each_shard(learners.drop("moments")), examples, key, "shard")
+    parts = shards.applyInArrow(differentiate, _extended(learners.select(key), "size bigint, gradient array<double>"))
+    totals = parts.groupBy(key).agg(F.sum("size").alias("size"), elementwise_sum(F.col("gradient")).alias("gradient"))
+    return _pair(learners, totals, key).applyInArrow(update, learners.schema)
 
 
 def _with_shard_count(groups: DataFrame, shard_size: int) -> DataFrame:
@@ -96,33 +143,31 @@ def _each_shard(sized: DataFrame) -> DataFrame:
     return sized.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
 
 
-def _deal(examples: DataFrame, sized: DataFrame, identity: Sequence[str], seed: int) -> DataFrame:
-    """Add a random ``shard``. Only the few groups with several shards are looked up."""
-    large = sized.where("n_shards > 1")
-    drawn = examples.withColumn("draw", random_draw(identity, seed))
-    counted = join_lookup(drawn, large, sized.columns[:1], "left", salt_by="draw")
-    return counted.withColumn("shard", F.pmod("draw", F.coalesce("n_shards", F.lit(1)))).drop("n_shards")
+def _deal(examples: DataFrame, sized: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Add the group's ``n_shards`` and a random ``shard``. Only the few groups with several shards are looked up."""
+    drawn = examples.withColumn("shard", F.hash(*identity))
+    counted = join_lookup(drawn, sized.where("n_shards > 1"), sized.columns[:1], "left", salt_by="shard")
+    return counted.fillna({"n_shards": 1}).withColumn("shard", F.pmod("shard", "n_shards"))
 
 
-def _pair(shards: DataFrame, examples: DataFrame, key: str) -> PandasCogroupedOps:
-    n_tasks = task_count(shards.sparkSession)
-    left, right = (side.repartition(n_tasks, key, "shard").groupBy(key, "shard") for side in (shards, examples))
+def _pair(left: DataFrame, right: DataFrame, *keys: str) -> PandasCogroupedOps:
+    n_tasks = task_count(left.sparkSession)
+    left, right = (side.repartition(n_tasks, *keys).groupBy(*keys) for side in (left, right))
     return left.cogroup(right)
 
 
-def _fit(model: Classifier, examples: pa.Table, recipe: Recipe) -> np.ndarray:
-    encodings, gt = model.encoder.encode(examples["sentence"].combine_chunks()), examples["gt"].to_numpy()
-    steps = recipe.steps_for(len(gt))
-    schedule = Schedule(recipe.lr, recipe.warmup_steps, recipe.epochs * steps.number)
-    learner = Learner(model)
-    for _ in range(recipe.epochs):
-        for start in range(0, len(gt), steps.size):
-            stop = start + steps.size
-            learner.learn(encodings.slice(start, stop), gt[start:stop], schedule.rate(learner.steps))
-    return learner.model.parameters
+def _extended(frame: DataFrame, more_columns: str) -> StructType:
+    return StructType([*frame.schema, *StructType.fromDDL(more_columns)])
+
+
+def _vector(row: pa.Table, name: str) -> np.ndarray:
+    return row[name][0].values.to_numpy()
+
+
+def _model_of(row: pa.Table, shared: Broadcast) -> Classifier:
+    """The shared model with the row's ``parameters``, or with its own if those are null."""
+    return shared.value.with_parameters(_vector(row, "parameters")) if row["parameters"][0].is_valid else shared.value
 
 
-def _average(fitted: DataFrame, key: str) -> DataFrame:
-    cells = fitted.select(key, F.posexplode("parameters").alias("index", "value"))
-    means = cells.groupBy(key, "index").agg(F.avg("value").alias("value"))
-    return means.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("index", "value")))["value"].alias("parameters"))
+def _encodings(examples: pa.Table, model: Classifier) -> Sequences:
+    return model.encoder.encode(examples["sentence"].combine_chunks())

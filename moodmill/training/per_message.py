@@ -5,26 +5,37 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from itertools import groupby, pairwise
-from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from moodmill.execution import task_count
 from moodmill.models.bag_of_tokens import LinearClassifier
-from moodmill.models.sequences import Sequences, rows_to_arrow
+from moodmill.models.classifier import Classifier
+from moodmill.models.sequences import Sequences
 from moodmill.models.store import MEMBER_SCHEMA
 from moodmill.operators.batching import replay_epochs
 from moodmill.sharing import share
+from moodmill.sources.storage import materialize
 from moodmill.training.adam import Learner, Schedule
+from moodmill.training.passes import stretches
+
+_UPDATE_SCHEMA = "epoch_no int, step_no bigint, n_examples bigint, mean_loss double"
+
+
+class TrainedRuns(NamedTuple):
+    """By the runs' key: each model as a member of a collection, and the loss before each update."""
+
+    members: DataFrame
+    losses: DataFrame
 
 
 class _Run(NamedTuple):
-    config_id: int
     model_name: str
     epochs: int
     batches_per_epoch: int
@@ -35,59 +46,51 @@ class _Run(NamedTuple):
     n_batches: int
 
 
-def train_runs(batches: DataFrame, models: Mapping[str, LinearClassifier]) -> DataFrame:
-    """Train every run of :func:`~moodmill.operators.run_configs.run_batches` as it is configured.
+def train_runs(batches: DataFrame, key: str, models: Mapping[str, Classifier]) -> TrainedRuns:
+    """Train one run per ``key``, from mini-batches as :func:`~moodmill.operators.run_configs.run_batches` gives them.
 
-    One row per run: ``config_id``, its model as a member of a collection, ``n_steps`` per epoch and the
-    ``epoch_losses``. Each step of a run needs the weights of the step before, so the runs are what is spread
-    over the cluster. Spark sorts the steps, and a task streams through them holding one model at a time.
+    Each step of a run needs the weights of the step before, so the runs are what is spread over the cluster.
+    Spark sorts the steps, and a task streams through them holding one model at a time.
     """
     spark = batches.sparkSession
     shared = share(spark, dict(models))
+    member, update = StructType.fromDDL(MEMBER_SCHEMA), StructType.fromDDL(_UPDATE_SCHEMA)
+    schema = StructType([batches.schema[key], *member, *update])
+    arrow_schema = to_arrow_schema(schema)
 
     def train(arrow_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run, stretches in groupby(_stretches(arrow_batches), itemgetter(0)):
-            yield _train_run(run, shared.value[run.model_name], map(itemgetter(1), stretches))
+        for (name, run), own in groupby(stretches(arrow_batches, key), lambda stretch: _run_of(stretch, key)):
+            for rows in _train_run(run, shared.value[run.model_name], own):
+                yield pa.RecordBatch.from_pylist([{key: name, **row} for row in rows], arrow_schema)
 
-    return (
-        replay_epochs(batches.repartition(task_count(spark), "config_id"), F.col("epochs"))
-        .sortWithinPartitions("config_id", "step_no")
-        .select(*_Run._fields, "tokens", "gts")
-        .mapInArrow(train, f"config_id bigint, {MEMBER_SCHEMA}, n_steps bigint, epoch_losses array<double>")
-    )
+    steps = replay_epochs(batches.repartition(task_count(spark), key), F.col("epochs"))
+    in_order = steps.sortWithinPartitions(key, "step_no").select(key, *_Run._fields, "tokens", "gts")
+    trained, is_model = materialize(in_order.mapInArrow(train, schema), "runs"), F.isnull("step_no")
+    members, losses = trained.where(is_model), trained.where(~is_model)
+    return TrainedRuns(members.select(key, *member.names), losses.select(key, *update.names))
 
 
-def _stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[_Run, pa.RecordBatch]]:
-    """Cut Arrow batches wherever another run begins."""
-    for batch in batches:
-        start = 0
-        for stop in pc.run_end_encode(batch["config_id"]).run_ends.to_pylist():
-            yield _Run(*(batch[name][start].as_py() for name in _Run._fields)), batch[start:stop]
-            start = stop
+def _run_of(stretch: pa.RecordBatch, key: str) -> tuple[object, _Run]:
+    return stretch[key][0].as_py(), _Run(*(stretch[name][0].as_py() for name in _Run._fields))
 
 
-def _train_run(run: _Run, start: LinearClassifier, stretches: Iterable[pa.RecordBatch]) -> pa.RecordBatch:
-    learner = Learner(start.with_encoding(max_length=run.max_length, add_special_tokens=run.add_special_tokens))
+def _train_run(run: _Run, start: Classifier, own_stretches: Iterable[pa.RecordBatch]) -> Iterator[list[dict]]:
+    """The updates of each stretch of mini-batches, and at last the model."""
+    encoding = {"max_length": run.max_length, "add_special_tokens": run.add_special_tokens}
+    learner = Learner(start.with_encoding(**encoding))
     schedule = Schedule(run.lr, run.num_warmup_steps, run.epochs * run.batches_per_epoch)
-    losses = [0.0] * run.epochs
-    for stretch in stretches:
+    for stretch in own_stretches:
         encodings = learner.model.encoder.encode_tokens(Sequences.from_arrow(stretch["tokens"].flatten()))
-        gts = Sequences.from_arrow(stretch["gts"])
+        gts, updates = Sequences.from_arrow(stretch["gts"]), []
         with _narrowed(learner, encodings) as (narrow, renumbered):
             for first, stop in pairwise(gts.offsets.tolist()):
                 step = narrow.steps
                 loss = narrow.learn(renumbered.slice(first, stop), gts.values[first:stop], schedule.rate(step))
-                losses[step // run.n_batches] += loss
-    return pa.record_batch(
-        {
-            "config_id": [run.config_id],
-            "max_length": pa.array([run.max_length], pa.int32()),
-            "add_special_tokens": [run.add_special_tokens],
-            "parameters": rows_to_arrow(learner.model.parameters[None]),
-            "n_steps": [run.n_batches],
-            "epoch_losses": [[loss / run.n_batches for loss in losses]],
-        }
-    )
+                updates.append(
+                    {"epoch_no": step // run.n_batches, "step_no": step, "n_examples": stop - first, "mean_loss": loss}
+                )
+        yield updates
+    yield [{**encoding, "parameters": learner.model.parameters}]
 
 
 @contextmanager
@@ -96,6 +99,9 @@ def _narrowed(learner: Learner, encodings: Sequences) -> Iterator[tuple[Learner,
 
     A step of a few sentences would otherwise cost as much as the vocabulary is large.
     """
+    if not isinstance(learner.model, LinearClassifier):
+        yield learner, encodings
+        return
     weights = learner.model.tensors["weights"]
     moments = learner.moments.reshape(2, *weights.shape)
     rows = np.union1d(encodings.values, np.flatnonzero(moments.any(axis=(0, 2))))

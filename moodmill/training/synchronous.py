@@ -1,130 +1,71 @@
-"""Mini-batch training that needs one Spark job per epoch instead of one per mini-batch.
+"""Training in synchronous steps, each one update from a gradient that all tasks add up.
 
-The examples are dealt into random shards. In an epoch every shard runs mini-batch Adam from the same start,
-and the results are averaged (iterative parameter mixing: McDonald, Hall and Mann, 2010). The number of
-shards and their size both grow with the square root of the data, and a task streams its shard.
+An epoch is cut into a configured number of steps by a hash of the examples. The examples are tokenized once and stay
+where they were read. More data makes every step wider, but changes neither the method nor the number of steps.
 """
 
 from __future__ import annotations
 
 import logging
-import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from moodmill.models.classifier import Classifier
 from moodmill.operators.batching import SEED, random_draw
-from moodmill.operators.encoding import encode_examples
 from moodmill.training.adam import Learner, Schedule
-from moodmill.training.passes import TrainingSet, kept_for_passes, mini_batches
+from moodmill.training.passes import kept_by_step
 
 log = logging.getLogger(__name__)
 
-# Up to this many examples make one shard.
-_SINGLE_SHARD = 2000
-
-_ENOUGH_STEPS = 256
+_CURVE = pa.struct({"epoch_no": pa.int32(), "step_no": pa.int64(), "n_examples": pa.int64(), "mean_loss": pa.float64()})
 
 
 @dataclass(frozen=True)
 class Recipe:
-    """How to train. A *step* is one update of every shard, from a mini-batch of its examples.
-
-    A mini-batch has ``step_size`` examples. Where that would make over 256 steps per epoch it grows, up to
-    ``max_step_size``, because further small steps cost time and add more noise than progress.
-    """
+    """How to train. A step without examples, which only tiny tables have, makes no update."""
 
-    epochs: int = 3
-    lr: float = 0.03
-    step_size: int = 32
-    max_step_size: int = 2048
+    epochs: int = 2
+    steps_per_epoch: int = 8
+    lr: float = 0.15
     warmup_steps: int = 0
     seed: int = SEED
 
-    def steps_for(self, shard_size: float) -> Steps:
-        size = max(self.step_size, min(self.max_step_size, math.ceil(shard_size / _ENOUGH_STEPS)))
-        return Steps(size, math.ceil(shard_size / size))
-
+    @property
+    def schedule(self) -> Schedule:
+        return Schedule(self.lr, self.warmup_steps, self.epochs * self.steps_per_epoch)
 
-class Steps(NamedTuple):
-    """How a shard of average size is cut into mini-batches."""
-
-    size: int
-    number: int
+    def step_of(self, identity: Sequence[str]) -> Column:
+        """The step of each epoch to which an example belongs."""
+        return F.pmod(random_draw(identity, self.seed), F.lit(self.steps_per_epoch)).cast("int").alias("step")
 
 
 class Trained(NamedTuple):
-    """A model and its loss curve: ``epoch_no``, ``step_no``, ``n_examples`` and ``mean_loss`` of each step."""
+    """A model and its loss curve: ``epoch_no``, ``step_no``, ``n_examples`` and ``mean_loss`` before each update."""
 
     model: Classifier
     losses: pa.Table
 
 
-class Epoch(NamedTuple):
-    """A learner after one pass, and how many examples and how much loss each step of the pass had."""
-
-    learner: Learner
-    sizes: np.ndarray
-    losses: np.ndarray
-
-
 def train_classifier(
     examples: DataFrame, identity: Sequence[str], model: Classifier, recipe: Recipe = Recipe()
 ) -> Trained:
     """Fine-tune all of a model's weights on examples with a ``sentence`` and a ``gt``.
 
-    The ``identity`` columns decide an example's shard and its place there, so the result depends on neither
-    the order of the input nor the size of the cluster. ``examples`` is counted first, and then read once.
+    The ``identity`` columns decide an example's step, so the result depends on neither the order of the input nor
+    the size of the cluster. Without examples, the model stays as it is and the loss curve is empty.
     """
-    n_examples = examples.count()
-    if not n_examples:
-        log.warning("there are no training examples, so the model stays as it is")
-    n_shards = count_shards(n_examples)
-    steps = recipe.steps_for(n_examples / n_shards)
-    schedule = Schedule(recipe.lr, recipe.warmup_steps, recipe.epochs * steps.number)
-    drawn = examples.select("sentence", "gt", random_draw(identity, recipe.seed).alias("draw"))
-    dealt = encode_examples(drawn, model.encoder).repartition(n_shards, "draw").sortWithinPartitions("draw")
-
     learner, curve = Learner(model), []
-    with kept_for_passes(dealt.drop("draw")) as shards:
-        for epoch_no in range(recipe.epochs if n_examples else 0):
-            learner, sizes, losses = averaged_pass(shards, learner, schedule.rate, steps)
-            for step_no, (size, loss) in enumerate(zip(sizes, losses / sizes), epoch_no * steps.number):
-                log.debug("step %d: loss %.4f", step_no, loss)
-                curve.append((epoch_no, step_no, int(size), loss))
-            log.info("epoch %d: loss %.4f", epoch_no, losses.sum() / n_examples)
-    schema = pa.schema({"epoch_no": "int32", "step_no": "int64", "n_examples": "int64", "mean_loss": "double"})
-    return Trained(learner.model, pa.Table.from_struct_array(pa.array(curve, pa.struct(schema))))
-
-
-def count_shards(n_examples: float) -> int:
-    return max(1, math.ceil(math.sqrt(n_examples / _SINGLE_SHARD)))
-
-
-def averaged_pass(shards: TrainingSet, start: Learner, rate: Callable[[int], float], steps: Steps) -> Epoch:
-    """Let every shard learn from each of its examples once, and average the learners by their examples.
-
-    A shard that is larger than the average books its surplus on the last step.
-    """
-    n_parameters, n_steps = len(start.model.parameters), steps.number
-
-    def learn_from_shard(shared: Learner, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        learner = shared.copy()
-        sizes, losses = np.zeros((2, n_steps))
-        for index, (encodings, gt) in enumerate(mini_batches(batches, steps.size)):
-            step = min(index, n_steps - 1)
-            losses[step] += len(gt) * learner.learn(encodings, gt, rate(shared.steps + step))
-            sizes[step] += len(gt)
-        change = learner.model.parameters - shared.model.parameters
-        return np.concatenate([sizes, losses, sizes.sum() * change, sizes.sum() * learner.moments.ravel()])
-
-    sums = shards.add_up(learn_from_shard, start, 2 * n_steps + 3 * n_parameters)
-    sizes, losses, state = np.split(sums, [n_steps, 2 * n_steps])
-    state = state.reshape(3, n_parameters) / sizes.sum()
-    model = start.model.with_parameters(start.model.parameters + state[0])
-    return Epoch(Learner(model, state[1:], start.steps + n_steps), sizes, losses)
+    with kept_by_step(examples.select("sentence", "gt", recipe.step_of(identity)), model) as steps:
+        for step_no in range(recipe.schedule.total_steps):
+            epoch_no, step = divmod(step_no, recipe.steps_per_epoch)
+            size, loss, gradient = steps.add_up(step, learner.model.parameters)
+            if size:
+                learner.update(gradient / size, recipe.schedule.rate(step_no))
+                curve.append((epoch_no, step_no, size, loss / size))
+                log.info("epoch %d, step %d: %d examples, loss %.4f", *curve[-1])
+    return Trained(learner.model, pa.Table.from_struct_array(pa.array(curve, _CURVE)))

@@ -1,25 +1,29 @@
-"""The three entry points: publish splits, train on their topics, and test the saved model."""
+"""The entry points: publish splits, train on their topics, and test what has been saved."""
 
 from __future__ import annotations
 
+import hashlib
 import logging
+from collections.abc import Sequence
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from moodmill.execution import run_together
-from moodmill.functions.examples import require_split
+from moodmill.functions.examples import NUM_LABELS, require_split, topic_dataset
 from moodmill.models.classifier import Classifier
 from moodmill.models.pretrained import read_linear_model
-from moodmill.models.store import load_model, save_model
+from moodmill.models.store import SavedModel, load_model, save_model, save_models
 from moodmill.operators import batching
-from moodmill.operators.messages import EXAMPLE_KEY, MESSAGE_KEY
-from moodmill.operators.metrics import batch_metrics
-from moodmill.operators.offsets import EXAMPLE_ORDER, take_batches
-from moodmill.operators.run_configs import RUN_MODES
+from moodmill.operators.messages import EXAMPLE_KEY, MESSAGE_KEY, count_usable
+from moodmill.operators.metrics import batch_metrics, with_loss
+from moodmill.operators.offsets import take_batches
+from moodmill.operators.ordering import with_ordinal
+from moodmill.operators.run_configs import RUN_MODES, tokenize_usable
 from moodmill.operators.scoring import score_texts
 from moodmill.settings import Settings
 from moodmill.sources import split_files
@@ -27,43 +31,62 @@ from moodmill.sources.commits import commit_table, committed
 from moodmill.sources.predictions import write_predictions
 from moodmill.sources.storage import materialize
 from moodmill.sources.tables import SCHEMAS
-from moodmill.sources.topics import TRACED_ARRAYS, open_topics, origin
+from moodmill.sources.topics import PUBLISHED_ORDER, TRACED_ARRAYS, open_topics, origin
 from moodmill.streaming.landing import Landing
-from moodmill.training.averaging import Trained, train_classifier
+from moodmill.streaming.learning import OnlineTrainer
+from moodmill.training.per_group import predict_per_group
+from moodmill.training.per_message import train_runs
+from moodmill.training.synchronous import train_classifier
 
 log = logging.getLogger(__name__)
 
 
+class NothingToLearn(LookupError):
+    """The chosen train topics hold no usable example."""
+
+
 class Evaluation(NamedTuple):
-    """The stored ``predictions`` and ``metrics`` per topic. ``scored`` also has the texts, and scores them anew."""
+    """What test mode has stored. ``results_dir`` holds the prediction files, and ``saved`` is what it loaded."""
 
     predictions: DataFrame
     metrics: DataFrame
-    scored: DataFrame
+    batch_metrics: DataFrame
+    results_dir: str
+    saved: SavedModel
 
 
 def publish(spark: SparkSession, settings: Settings, split: str, *more_splits: str, label: str = "") -> None:
-    """Publish splits of every dataset as mini-batches, each to its topic ``<dataset>_<split>``.
+    """Publish splits of the chosen datasets as mini-batches, each to its topic ``<dataset>_<split>``.
 
     Train keeps file order; val and test are shuffled. Unreadable files and incomplete records are listed in
     ``<work_dir>/rejects``. A failed call publishes nothing, and one whose ``label`` has been published is
     skipped.
     """
     splits = [require_split(name) for name in (split, *more_splits)]
-    parsed = materialize(split_files.parse_split_files(_files_of(spark, settings, splits)), "records")
-    examples = split_files.read_examples(split_files.complete_only(batching.routed(parsed).drop("dataset")))
-    ordered = batching.shuffle_examples(examples, ["topic"], split_files.FILE_ORDER, seed=settings.seed)
-    assigned = batching.assign_batches(ordered, settings.batch_size)
-    traced = assigned.withColumn("origin", origin(F.col("file_id"), F.col("record_no")))
-    batches = batching.collate_batches(traced, ["topic"], TRACED_ARRAYS)
-    run_together(
-        spark,
-        partial(open_topics(spark, settings.topics).publish, batches, label),
-        partial(commit_table, split_files.rejects(parsed), f"{settings.work_dir}/rejects", label),
-    )
+    files = split_files.parse_split_files(_files_of(spark, settings, splits))
+    parsed = materialize(split_files.with_complete_count(files), "records")
+
+    def send() -> None:
+        assigned = batching.assign_batches(number_records(parsed, splits, settings.seed), settings.batch_size)
+        traced = assigned.withColumn("origin", origin(F.col("file_id"), F.col("record_no")))
+        open_topics(spark, settings.topics).publish(batching.collate_batches(traced, ["topic"], TRACED_ARRAYS), label)
+
+    rejects = split_files.rejects(parsed.drop("n_complete"))
+    run_together(spark, send, partial(commit_table, rejects, f"{settings.work_dir}/rejects", label))
+
+
+def number_records(parsed: DataFrame, splits: Sequence[str], seed: int) -> DataFrame:
+    """The complete records of files with their ``n_complete``, each with its ``ordinal`` on its ``topic``."""
+    files, parts = split_files.complete_only(batching.routed(parsed).drop("dataset")), []
+    if in_order := [split for split in splits if split not in batching.SHUFFLED_SPLITS]:
+        parts.append(split_files.number_in_file_order(files.where(F.col("split").isin(in_order)), ["topic"]))
+    if shuffled := [split for split in splits if split in batching.SHUFFLED_SPLITS]:
+        records = split_files.read_examples(files.where(F.col("split").isin(shuffled)))
+        parts.append(batching.number_at_random(records, ["topic"], ["file_id", "record_no"], seed))
+    return reduce(DataFrame.unionByName, parts)
 
 
-def run(spark: SparkSession, settings: Settings, mode: str, save_dir: str | None = None) -> Trained | Evaluation:
+def run(spark: SparkSession, settings: Settings, mode: str, save_dir: str | None = None) -> DataFrame | Evaluation:
     """Run mode ``train`` or ``test``. ``save_dir`` overrides the configured one, for both alike."""
     if mode not in RUN_MODES:
         raise ValueError(f"unknown mode {mode!r}; expected one of {', '.join(RUN_MODES)}")
@@ -71,44 +94,83 @@ def run(spark: SparkSession, settings: Settings, mode: str, save_dir: str | None
     return train(spark, settings) if mode == "train" else evaluate(spark, settings)
 
 
-def train(spark: SparkSession, settings: Settings) -> Trained:
-    """Fine-tune the pretrained model on the train topics, and save it with its tokenizer and loss curve."""
-    examples, model = run_together(
-        spark, partial(consume, spark, settings, "train"), partial(pretrained_model, spark, settings)
+def train(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Fine-tune the pretrained model on the chosen train topics, save it, and return the loss of each update.
+
+    :attr:`Settings.per_message` says whether all datasets train one model or each its own. Without a usable
+    example, :class:`NothingToLearn` is raised and nothing is saved.
+    """
+    landed, model = run_together(
+        spark, partial(land, spark, settings, "train"), partial(pretrained_model, spark, settings)
     )
-    trained = train_classifier(examples, EXAMPLE_KEY, model, settings.recipe)
-    save_model(spark, trained.model, settings.model_dir, losses=trained.losses)
-    return trained
+    if landed.where(count_usable(model.num_labels) > 0).isEmpty():
+        raise NothingToLearn(f"the chosen train topics in {settings.topics} hold no usable example")
+    batches = _batches_of_run(landed, settings, model.num_labels)
+    if settings.per_message:
+        _train_each_dataset(batches, model, settings)
+    else:
+        trained = train_classifier(_examples(batches, model.num_labels), EXAMPLE_KEY, model, settings.recipe)
+        save_model(spark, trained.model, settings.model_dir, losses=trained.losses)
+    saved = SavedModel(spark, settings.model_dir)
+    log.info("the model and the loss of each update are in %s", saved.commit.path)
+    return saved.report("losses")
+
+
+def start_training(spark: SparkSession, settings: Settings, every: str) -> StreamingQuery:
+    """Keep one model learning from the chosen train topics until the caller stops the returned stream.
+
+    It triggers ``every`` interval, makes up to ``steps_per_epoch`` updates from what has arrived, and saves the
+    model where test mode finds it. Started again, it goes on from there.
+    """
+    folder, model = _work_folder(settings, "learning"), pretrained_model(spark, settings)
+    trainer = OnlineTrainer(spark, folder, model, settings.lr, settings.steps_per_epoch, settings.model_dir)
+    return trainer.start(open_topics(spark, settings.topics).stream("train", datasets=settings.chosen_datasets), every)
 
 
-def evaluate(spark: SparkSession, settings: Settings, split: str = "test") -> Evaluation:
-    """Score a split's topics with the saved model.
+def evaluate(spark: SparkSession, settings: Settings, split: str = "test", keep: Sequence[str] = ()) -> Evaluation:
+    """Score a split of the chosen datasets with the latest saved model, or each dataset with its own if it has one.
 
-    The prediction files go to ``<save_dir>/results_<split>`` and the metrics of each topic to
-    ``<save_dir>/metrics_<split>``. Those over all topics are logged.
+    In ``save_dir``, the prediction files go to ``results_<split>``, the metrics of each topic to ``metrics_<split>``
+    and those of each mini-batch to ``batch_metrics_<split>``. The metrics over all topics are logged. ``keep`` names
+    further columns of the examples, such as ``sentence``, to have in the returned predictions.
     """
-    model = load_model(spark, settings.model_dir).with_encoding(**settings.encoding)
-    scored = score_texts(consume(spark, settings, split), model)
-    predictions = materialize(scored.select(*EXAMPLE_KEY, "gt", "pred"), "predictions")
-    by_topic = batch_metrics(predictions, ["topic"], n_examples=F.count("*"))
-    metrics, overall, _ = run_together(
+    saved = SavedModel(spark, settings.model_dir)
+    model = saved.model.with_encoding(**settings.encoding)
+    examples, num_labels = consume(spark, settings, split, model.num_labels), model.num_labels
+    if saved.is_collection:
+        examples = examples.withColumn("member", topic_dataset(split))
+        sizes = materialize(examples.groupBy("member").count(), "sizes")
+        scored = predict_per_group(examples, sizes, EXAMPLE_KEY, saved.members(), model)
+    else:
+        scored = score_texts(examples, model)
+    judged = with_loss(scored, num_labels).select(*EXAMPLE_KEY, PUBLISHED_ORDER.position, *keep, "gt", "pred", "loss")
+    predictions = materialize(judged, "predictions")
+
+    def report(name: str, keys: Sequence[str], **extras) -> DataFrame:
+        return committed(batch_metrics(predictions, keys, num_labels, **extras), f"{settings.save_dir}/{name}_{split}")
+
+    by_place = replace(PUBLISHED_ORDER, ties=(*PUBLISHED_ORDER.ties, "pos"))
+    by_topic, by_batch, results_dir, overall = run_together(
         spark,
-        partial(committed, by_topic, f"{settings.save_dir}/metrics_{split}"),
-        batch_metrics(predictions, n_examples=F.count("*")).first,
-        partial(write_predictions, predictions, "topic", EXAMPLE_ORDER, f"{settings.save_dir}/results_{split}"),
+        partial(report, "metrics", ["topic"], n_examples=F.count("*")),
+        partial(report, "batch_metrics", MESSAGE_KEY, n_usable=F.count("*").cast("int"), mean_loss=F.avg("loss")),
+        partial(write_predictions, predictions, "topic", by_place, f"{settings.save_dir}/results_{split}"),
+        lambda: batch_metrics(predictions, (), num_labels, n_examples=F.count("*")).first(),
     )
     log.info("%s: %s", split, overall.asDict())
-    return Evaluation(predictions, metrics, scored)
+    return Evaluation(predictions, by_topic, by_batch, results_dir, saved)
+
 
+def land(spark: SparkSession, settings: Settings, split: str) -> DataFrame:
+    """Land what is new on a split's chosen topics, and return all their valid mini-batches with their ``position``."""
+    topics, landing = open_topics(spark, settings.topics), Landing(spark, _work_folder(settings, f"landed_{split}"))
+    landing.drain(topics.stream(require_split(split), datasets=settings.chosen_datasets))
+    return landing.rows().where("is_valid").withColumn(PUBLISHED_ORDER.position, topics.position())
 
-def consume(spark: SparkSession, settings: Settings, split: str) -> DataFrame:
-    """Land what is new on a split's topics, and return the usable examples of everything landed."""
-    landing = Landing(spark, f"{settings.work_dir}/landed_{require_split(split)}")
-    landing.drain(open_topics(spark, settings.topics).stream(split))
-    batches = landing.rows().where("is_valid")
-    if settings.batches_per_epoch:
-        batches = take_batches(batches, settings.batches_per_epoch)
-    return batching.usable_examples(batching.unbatch(batches, MESSAGE_KEY, batching.LEARNED_ARRAYS))
+
+def consume(spark: SparkSession, settings: Settings, split: str, num_labels: int = NUM_LABELS) -> DataFrame:
+    """The usable examples that a run reads from a split's chosen topics, after landing what is new there."""
+    return _examples(_batches_of_run(land(spark, settings, split), settings, num_labels), num_labels)
 
 
 def pretrained_model(spark: SparkSession, settings: Settings) -> Classifier:
@@ -119,13 +181,51 @@ def pretrained_model(spark: SparkSession, settings: Settings) -> Classifier:
     return model.with_encoding(**settings.encoding)
 
 
+def _batches_of_run(landed: DataFrame, settings: Settings, num_labels: int) -> DataFrame:
+    useful = landed.where(count_usable(num_labels) > 0)
+    return take_batches(useful, settings.batches_per_epoch, PUBLISHED_ORDER) if settings.batches_per_epoch else useful
+
+
+def _examples(batches: DataFrame, num_labels: int) -> DataFrame:
+    examples = batching.unbatch(batches, [*MESSAGE_KEY, PUBLISHED_ORDER.position], batching.LEARNED_ARRAYS)
+    return batching.usable_examples(examples, num_labels)
+
+
+def _train_each_dataset(batches: DataFrame, model: Classifier, settings: Settings) -> None:
+    tokenized = tokenize_usable(batches, model.encoder.tokenizer, model.encoder.max_length, model.num_labels)
+    numbered = with_ordinal(tokenized, ["topic"], PUBLISHED_ORDER, "batch_no", total="n_batches")
+    runs = numbered.withColumns(
+        {
+            "dataset": topic_dataset("train"),
+            "model_name": F.lit(settings.model_name),
+            "epochs": F.lit(settings.epochs),
+            "batches_per_epoch": F.coalesce(F.lit(settings.batches_per_epoch), "n_batches"),
+            "num_warmup_steps": F.lit(settings.num_warmup_steps),
+            "lr": F.lit(settings.lr),
+            "max_length": F.lit(model.encoder.max_length),
+            "add_special_tokens": F.lit(model.encoder.add_special_tokens),
+        }
+    )
+    members, losses = train_runs(runs, "dataset", {settings.model_name: model})
+    save_models(members, "dataset", model, settings.model_dir, losses=losses)
+
+
+def _work_folder(settings: Settings, name: str) -> str:
+    """A stream has passed over the topics it did not want for good, so each choice of datasets has its own folder."""
+    chosen = settings.chosen_datasets
+    suffix = "" if chosen is None else "_" + hashlib.sha256(repr(sorted(chosen)).encode()).hexdigest()[:12]
+    return f"{settings.work_dir}/{name}{suffix}"
+
+
 def _files_of(spark: SparkSession, settings: Settings, splits: list[str]) -> DataFrame:
+    chosen = settings.chosen_datasets
     if isinstance(settings.split_files, str):
         table = spark.read.schema(SCHEMAS["split_files"]).parquet(settings.split_files)
-        return table.where(F.col("split").isin(splits))
+        return table.where(F.col("split").isin(splits) & (chosen is None or F.col("dataset").isin(*chosen)))
     paths = {
         dataset: {split: path for split, path in own.items() if require_split(split) in splits}
         for dataset, own in (settings.split_files or {}).items()
+        if dataset in chosen
     }
     if not any(paths.values()):
         raise ValueError(f"the settings name no split_files for {', '.join(splits)}")

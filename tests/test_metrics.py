@@ -164,3 +164,13 @@ def test_a_sample_depends_on_the_seed_only(spark, awkward_dir, tmp_path):
     )
     assert_same_rows(first, second)
     assert first != other
+
+
+def test_more_classes_than_stated_are_refused(spark):
+    pairs = spark.createDataFrame([(0, 0), (1, 1), (3, 4), (4, 3)], "gt int, pred int")
+    scored = spark.createDataFrame([([0.0, 0.0, 0.0, 5.0, 1.0],)], "logits array<double>")
+    for frame in (metrics.accuracy(pairs), metrics.f1(pairs), metrics.class_probabilities(scored)):
+        with pytest.raises(Exception, match="num_labels"):
+            frame.collect()
+    assert metrics.accuracy(pairs, num_labels=5).first().accuracy == 0.5
+    assert metrics.class_probabilities(scored, num_labels=5).first().prob_3 > 0.9

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from moodmill.cli import find_jobs
 from moodmill.models.pretrained import read_tokenizer
@@ -74,3 +75,19 @@ def test_expanded_runs_are_never_broadcast(spark, small_dir):
     batches = run_batches(runs, read_table(spark, small_dir, "topic_messages"), read_tokenizer(spark, small_dir))
     assert batches.collect()
     assert re.search(r"\w+Join", physical_plan(batches))[0] == "SortMergeJoin"
+
+
+def test_a_huge_bound_adds_no_work_on_other_topics(spark, data_dir):
+    log = read_table(spark, data_dir, "topic_messages")
+    greedy, modest = (row.topic for row in log.groupBy("topic").count().orderBy(F.desc("count"), "topic").take(2))
+    rows = [(1, greedy, 10**9, 32), (2, modest, 3, 32)]
+    runs = spark.createDataFrame(rows, "config_id bigint, topic string, batches_per_epoch int, max_length int")
+    batches = run_batches(runs, log, read_tokenizer(spark, data_dir))
+    tokenized = dict(spark.read.parquet(*batches.inputFiles()).groupBy("topic").count().collect())
+    assert tokenized == dict(batches.groupBy("topic").count().collect()) and tokenized[modest] == 3 < tokenized[greedy]
+
+
+def test_documents_are_packed_with_one_shuffle_of_their_text(spark, small_dir):
+    plan = physical_plan(JOBS["document_class_metrics"](spark, small_dir))
+    packing = plan[plan.index("collect_list") :]
+    assert packing.count("Exchange hashpartitioning") == 1 and "documents.parquet" in packing

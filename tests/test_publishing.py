@@ -13,21 +13,25 @@ from moodmill import workflow
 from moodmill.execution import task_count
 from moodmill.operators import batching
 from moodmill.operators.messages import PAYLOAD, PAYLOAD_SCHEMA, parse_messages
+from moodmill.operators.offsets import take_batches
 from moodmill.plans.inputs import feedback_examples
 from moodmill.plans.publishing import jobs
 from moodmill.plans.sql import job_sql
 from moodmill.plans.topics import jobs as topic_jobs
 from moodmill.settings import Settings
-from moodmill.sources.split_files import parse_split_files
+from moodmill.sources.split_files import parse_split_files, with_complete_count
+from moodmill.sources.storage import materialize
+from moodmill.sources.tables import SCHEMAS, read_table
 from moodmill.sources.topics import (
     ORIGINS_TYPE,
+    PUBLISHED_ORDER,
     FileTopics,
     KafkaTopics,
     from_kafka_records,
     open_topics,
     to_kafka_records,
 )
-from tests.helpers import assert_same_rows, frame_rows, sql_rows, table_rows
+from tests.helpers import assert_same_rows, frame_rows, largest_task_share, sql_rows, table_rows
 
 BATCHES = f"topic string, batch_id bigint, {PAYLOAD_SCHEMA}"
 
@@ -107,6 +111,24 @@ def test_text_after_the_array_makes_a_file_unreadable(spark):
     assert [row.records is None for row in parse_split_files(files).collect()] == [True, True, False]
 
 
+def test_a_long_whole_number_keeps_its_digits(spark):
+    record = {"Sentence": int("1" * 45), "Sentiment": "é", "Encoded_sentiment": 2}
+    text = json.dumps([record, 7, json.dumps(record), None, record | {"Encoded_sentiment": "2"}])
+    [row] = parse_split_files(spark.createDataFrame([(text,)], "file_text string")).collect()
+    assert [own[1:] for own in row.records] == [("1" * 45, "é", 2), *[(None, None, None)] * 3, ("1" * 45, "é", None)]
+
+
+def test_the_files_of_one_train_topic_are_numbered_by_many_tasks(spark, tmp_path):
+    records = [{"Sentence": "a", "Sentiment": "x", "Encoded_sentiment": None if n == 3 else 0} for n in range(50)]
+    rows = [(file_id, "d", "train", json.dumps(records)) for file_id in range(200)]
+    spark.createDataFrame(rows, SCHEMAS["split_files"]).write.parquet(str(tmp_path / "split_files.parquet"))
+    published = jobs.publish_splits(spark, str(tmp_path)).orderBy("file_id", "record_no").collect()
+    assert [4 * row.batch_id + row.pos for row in published] == list(range(200 * 49))
+
+    parsed = materialize(with_complete_count(parse_split_files(read_table(spark, tmp_path, "split_files"))), "records")
+    assert largest_task_share(workflow.number_records(parsed, ["train"], seed=0)) <= 1 / 3
+
+
 @pytest.mark.parametrize("split", ["valid", "Train", ""])
 def test_unknown_splits_are_refused(spark, tmp_path, split):
     with pytest.raises(ValueError, match="unknown split"):
@@ -157,6 +179,18 @@ def test_kafka_subscription(spark):
         "minPartitions": str(task_count(spark)),
     }
     assert KafkaTopics(spark, "broker-1:9092", startingOffsets="latest").subscription()["startingOffsets"] == "latest"
+    chosen = topics.subscription("train", datasets=["a", "b.c"])
+    assert chosen["subscribe"] == "a_train,b.c_train" and "subscribePattern" not in chosen
+
+
+@pytest.mark.parametrize("limit", [10, 1500])
+def test_consumers_restore_the_order_of_kafka_records_from_their_keys(spark, limit):
+    as_they_arrived = {"partition": F.pmod(F.hash("key"), F.lit(3)), "offset": F.abs(F.xxhash64("key"))}
+    stored = to_kafka_records(some_batches(spark, a_train=2000)).withColumns(as_they_arrived)
+    landed = parse_messages(from_kafka_records(stored.withColumn("timestamp", F.lit(datetime(2025, 3, 1)))))
+    placed = landed.withColumn("position", KafkaTopics(spark, "broker-1:9092").position())
+    taken = take_batches(placed, limit, PUBLISHED_ORDER).orderBy("batch_no")
+    assert [row.batch_id for row in taken.collect()] == list(range(limit))
 
 
 def test_batches_survive_the_conversion_to_kafka_records_and_back(spark):

@@ -10,14 +10,17 @@ from pyspark.errors import StreamingQueryException
 
 from moodmill.functions.examples import is_topic_of
 from moodmill.models.pretrained import read_linear_model
+from moodmill.models.store import load_model
 from moodmill.operators.batching import project_examples, unbatch
 from moodmill.operators.messages import MESSAGE_KEY, PAYLOAD, parse_messages
 from moodmill.plans.sql import job_sql
+from moodmill.plans.streaming import jobs
 from moodmill.plans.streaming.jobs import SUBSCRIBED_AT, stream_collate_batches, stream_from_latest
 from moodmill.sources.storage import Location
 from moodmill.sources.tables import stream_table
 from moodmill.sources.topics import TRACED_ARRAYS, FileTopics
 from moodmill.streaming import consumer
+from moodmill.streaming.consumer import Appender
 from moodmill.streaming.landing import Landing
 from moodmill.streaming.learning import OnlineTrainer
 from moodmill.streaming.monitoring import OffsetTracker, RunningMetrics
@@ -84,6 +87,29 @@ def test_every_bit_of_a_bitmap_stands_for_its_own_offset(spark, tmp_path):
     assert sorted((tmp_path / "landed" / "table").rglob("*")) == files
 
 
+@pytest.mark.parametrize("name", ["stream_score_texts", "stream_batch_metrics", "stream_encode_fixed_length"])
+def test_appending_jobs(spark, awkward_dir, tmp_path, drain_with_crashes, monkeypatch, name):
+    def append_with_crashes(deliveries, transform, schema, out_dir):
+        return drain_with_crashes(lambda: Appender(spark, str(out_dir), schema, transform), deliveries).rows()
+
+    monkeypatch.setattr("moodmill.sources.tables.MAX_BYTES_PER_TRIGGER", 1)
+    monkeypatch.setattr(jobs, "_append", append_with_crashes)
+    appended = getattr(jobs, name)(spark, awkward_dir, out_dir=tmp_path)
+    assert_same_rows(frame_rows(appended), sql_rows(awkward_dir, job_sql(name)))
+
+
+def test_a_trigger_writes_only_the_bitmaps_it_changed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(consumer, "MERGED_COMMITS", 4)
+    history = [bitmap_no << 15 for bitmap_no in range(99)]
+    landing, written = Landing(spark, str(tmp_path / "landed")), []
+    for offsets in (history, history[:1], [1, 2], [3], [*history, 1, 3, 4], [2, 4]):
+        write_table(tmp_path, "topic_messages", list(map(message, offsets)))
+        landing.drain(stream_table(spark, tmp_path, "topic_messages"))
+        written.append(landing.state("seen", "bitmap_no bigint").count())
+    assert written == [99, 0, 1, 99, 1, 0]
+    assert sorted(row.msg_offset for row in landing.rows().collect()) == sorted([*history, 1, 2, 3, 4])
+
+
 def test_sql_sees_the_table_grow_until_the_caller_stops_the_stream(spark, tmp_path):
     def wait_for(count: int) -> None:
         deadline = time.monotonic() + 120
@@ -158,9 +184,11 @@ def test_online_training_equals_a_run_without_crashes(spark, awkward_dir, tmp_pa
     scores = frame_rows(shaken.rows())
     assert_same_rows(scores, frame_rows(calm.rows()))
     assert sorted(map(example_key, scores)) == sorted(map(example_key, tables_of(awkward_dir).examples("train")))
-    (learner, version), (expected, _) = shaken.current(), calm.current()
+    (learner, (version, n_learned)), (expected, _) = shaken.current(), calm.current()
     assert {row["model_version"] for row in scores} == set(range(version)) and version == 6
     assert learner.model.parameters.tolist() == expected.model.parameters.tolist()
+    assert load_model(spark, shaken.model_dir).parameters.tolist() == expected.model.parameters.tolist()
+    assert n_learned == len(scores)
 
 
 def assert_offsets_have_no_gaps(topics: FileTopics) -> None:

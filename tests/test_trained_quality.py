@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from moodmill.execution import run_together
 from moodmill.models.pretrained import read_linear_model, read_network
 from moodmill.models.store import load_model
-from moodmill.plans.end_to_end.jobs import publish_train_test, train_from_topics
+from moodmill.plans.end_to_end.jobs import publish_train_test, train_from_topics, train_then_test_topics
 from moodmill.plans.inputs import labelled_documents, usable_feedback
 from moodmill.plans.sql import job_sql
 from moodmill.plans.streaming.jobs import stream_train_classifier
 from moodmill.plans.training import jobs
-from moodmill.training.averaging import Recipe, train_classifier
 from moodmill.training.from_scratch import DocumentClassifier
 from moodmill.training.passes import TrainingSet
-from tests.brute_force import accuracy, example_key, losses, macro_f1, tables_of
+from moodmill.training.per_group import train_per_group
+from moodmill.training.synchronous import Recipe, train_classifier
+from tests.brute_force import Adam, accuracy, example_key, losses, macro_f1, tables_of, warm_then_decay
 from tests.helpers import frame_rows, spark_setting, sql_rows, table_rows, with_table
 
 
@@ -58,12 +59,39 @@ def test_publish_train_test(spark, data_dir, tmp_path):
 
 def test_training_depends_on_neither_partitioning_nor_arrow_batches(spark, data_dir):
     base, examples = read_linear_model(spark, data_dir, "base"), usable_feedback(spark, data_dir, "train")
-    plain = train_classifier(examples, ["record_id"], base, Recipe(epochs=1))
+    plain = train_classifier(examples.coalesce(1), ["record_id"], base, Recipe(epochs=1))
     with spark_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 100):
-        mixed = train_classifier(examples.repartition(5, "sentence"), ["record_id"], base, Recipe(epochs=1))
+        mixed = train_classifier(examples.repartition(8, "sentence"), ["record_id"], base, Recipe(epochs=1))
     np.testing.assert_allclose(mixed.model.parameters, plain.model.parameters, atol=1e-12)
 
 
+@pytest.mark.parametrize("size", ["small_dir", "data_dir"])
+def test_the_configured_steps_are_made_at_every_size(spark, request, size):
+    folder, recipe = request.getfixturevalue(size), Recipe(epochs=2, steps_per_epoch=3, lr=0.1, warmup_steps=2)
+    examples, tables = usable_feedback(spark, folder, "train"), tables_of(folder)
+    trained = train_classifier(examples, ["record_id"], read_linear_model(spark, folder, "base"), recipe)
+
+    rows, adam = frame_rows(examples.select("*", recipe.step_of(["record_id"]))), Adam(tables.weights("base"))
+    steps = [tables.matrix([row for row in rows if row["step"] == step]) for step in range(3)]
+    curve = [adam.step(*steps[step % 3], warm_then_decay(0.1, 2, 6, step)) for step in range(6)]
+    np.testing.assert_allclose(trained.losses["mean_loss"], curve)
+    np.testing.assert_allclose(trained.model.tensors["weights"], adam.weights, atol=1e-9)
+
+
+def test_a_dataset_that_spans_tasks_gets_the_same_weights(spark, small_dir):
+    base, examples = read_linear_model(spark, small_dir, "base"), usable_feedback(spark, small_dir, "train")
+    sizes, recipe = examples.groupBy("dataset").count(), Recipe(epochs=2, steps_per_epoch=2)
+    whole, sharded = (
+        dict(train_per_group(examples, sizes, ["record_id"], base, recipe, limit)["dataset", "parameters"].collect())
+        for limit in (100_000, 50)
+    )
+    largest, size = sizes.orderBy(F.desc("count")).first()
+    assert size > 100 and sharded.keys() == whole.keys()
+    np.testing.assert_allclose([sharded[dataset] for dataset in whole], list(whole.values()), atol=1e-9)
+    alone = train_classifier(examples.where(F.col("dataset") == largest), ["record_id"], base, recipe)
+    np.testing.assert_allclose(sharded[largest], alone.model.parameters, atol=1e-9)
+
+
 def test_losing_the_cached_examples_changes_nothing(spark, small_dir, monkeypatch):
     base, examples = read_linear_model(spark, small_dir, "base"), usable_feedback(spark, small_dir, "train")
     calm = train_classifier(examples, ["record_id"], base)
@@ -176,6 +204,16 @@ def test_train_document_classifier(spark, data_dir, tmp_path):
     assert macro_f1(unseen) >= macro_f1([row | {"pred": majority} for row in unseen]) + 0.10
 
 
+def test_the_document_classifier_uses_a_signal_spread_over_many_terms(spark):
+    rng = np.random.default_rng(0)
+
+    def documents(count: int):
+        texts = (f"c{n % 3}t{rng.integers(200)} " + " ".join(map(str, rng.integers(500, size=20))) for n in range(count))
+        return spark.createDataFrame([(text, n % 3) for n, text in enumerate(texts)], "sentence string, gt int")
+
+    assert macro_f1(frame_rows(DocumentClassifier.fit(documents(4500)).classify(documents(600)))) >= 0.95
+
+
 def test_train_dense_classifier(spark, filled_dir):
     rows = frame_rows(jobs.train_dense_classifier(spark, filled_dir).orderBy(F.col("vec_id")))
     vectors = {
@@ -200,6 +238,7 @@ def test_train_dense_classifier(spark, filled_dir):
 OPEN_JOBS = [
     train_from_topics,
     publish_train_test,
+    train_then_test_topics,
     stream_train_classifier,
     jobs.train_per_dataset,
     jobs.finetune_network,

@@ -1,17 +1,26 @@
 """Settings, the command line, and the path from raw JSON files to prediction files."""
 
 import json
+from collections import defaultdict
 from dataclasses import replace
 from pathlib import Path
 from urllib.parse import unquote
 
+import numpy as np
 import pytest
 import yaml
 
 from moodmill import cli, workflow
+from moodmill.models.bag_of_tokens import LinearClassifier
+from moodmill.models.pretrained import read_linear_model
+from moodmill.models.store import load_model, save_model
+from moodmill.plans.end_to_end.jobs import train_then_test_topics
+from moodmill.plans.streaming.jobs import stream_train_classifier
 from moodmill.settings import Settings
 from moodmill.training.adam import Schedule
 from tests.awkward import payload, write_table
+from tests.brute_force import Adam, example_key, mean_loss, tables_of, warm_then_decay
+from tests.helpers import frame_rows, with_table
 
 WORDS = {"a": 0, "b": 1, "c": 2}
 
@@ -30,7 +39,7 @@ def test_from_json_files_to_prediction_files(spark, awkward_dir, tmp_path, capsy
     config = tmp_path / "config.yml"
     values = {name: str(tmp_path / name) for name in ("topics", "work_dir", "save_dir")}
     files = {"campus": {"train": str(tmp_path / "train"), "test": str(tmp_path / "test.json")}}
-    values |= {"split_files": files, "model_tables": awkward_dir, "step_size": 4}
+    values |= {"split_files": files, "model_tables": awkward_dir, "steps_per_epoch": 16}
     config.write_text(yaml.safe_dump(values) + "lr: 3e-1")
 
     cli.main(["publish", "--config", str(config), "--split", "train"])
@@ -66,6 +75,88 @@ def test_a_run_reads_its_bound_of_batches_and_takes_up_new_ones(spark, tmp_path)
     assert offsets(replace(settings, batches_per_epoch=2)) == [2, 5]
 
 
+def log_settings(data_dir: str, folder: Path, **values) -> Settings:
+    return Settings.within(str(folder), topics=f"{data_dir}/topic_messages.parquet", model_tables=data_dir, **values)
+
+
+def by_message(examples: list[dict]) -> dict[str, dict[tuple, list[dict]]]:
+    topics = defaultdict(lambda: defaultdict(list))
+    for example in examples:
+        topics[example["topic"]][example["partition_no"], example["msg_offset"]].append(example)
+    return topics
+
+
+def test_a_bounded_run_updates_once_per_message_of_its_own_dataset(spark, awkward_dir, tmp_path):
+    rng = np.random.default_rng(0)
+    log = [
+        (topic, 0, offset, None, payload(*((word, "x", WORDS[word]) for word in rng.choice(list(WORDS), 4))), 0)
+        for topic in ("own_train", "not_own_train")
+        for offset in range(300)
+    ]
+    folder = with_table(awkward_dir, tmp_path / "tables", "topic_messages", log)
+    schedule = {"epochs": 1, "batches_per_epoch": 250, "num_warmup_steps": 50, "lr": 0.001}
+    settings = log_settings(folder, tmp_path, datasets=["own"], **schedule)
+    updates = workflow.run(spark, settings, "train").orderBy("step_no").collect()
+
+    tables = tables_of(folder)
+    adam, rates = Adam(tables.weights("base")), [warm_then_decay(0.001, 50, 250, step) for step in range(250)]
+    messages = by_message(tables.examples("train"))["own_train"].values()
+    losses = [adam.step(*tables.matrix(examples), rate) for examples, rate in zip(messages, rates)]
+    assert [(row.dataset, row.step_no) for row in updates] == [("own", step) for step in range(250)]
+    assert max(rates) == rates[50] == 0.001
+    np.testing.assert_allclose([row.mean_loss for row in updates], losses)
+    np.testing.assert_allclose(load_model(spark, settings.model_dir, "own").tensors["weights"], adam.weights, atol=1e-9)
+    assert workflow.consume(spark, replace(settings, datasets=["not_own"]), "train").count() == 1000
+
+
+def test_each_dataset_is_tested_with_its_own_model(spark, small_dir, tmp_path):
+    rows = frame_rows(train_then_test_topics(spark, small_dir, out_dir=tmp_path))
+    tables, expected = tables_of(small_dir), {}
+    tests = by_message(tables.examples("test"))
+    for topic, messages in by_message(tables.examples("train")).items():
+        adam, dataset = Adam(tables.weights("base")), topic.removesuffix("_train")
+        for step, examples in enumerate(messages.values()):
+            adam.step(*tables.matrix(examples), warm_then_decay(0.001, 50, len(messages), step))
+        for key, examples in tests[f"{dataset}_test"].items():
+            counts, gt = tables.matrix(examples)
+            right = np.mean((counts @ adam.weights).argmax(axis=1) == gt)
+            expected[(dataset, *key)] = pytest.approx((len(messages), len(gt), mean_loss(adam.weights, counts, gt), right))
+    assert len(rows) == len(expected) > 0
+    assert {tuple(row.values())[:3]: tuple(row.values())[3:7] for row in rows} == expected
+
+
+def test_train_mode_fails_and_saves_nothing_without_examples(spark, awkward_dir, tmp_path):
+    config = tmp_path / "config.yml"
+    config.write_text(f"save: {tmp_path}\ntopics: {awkward_dir}/topic_messages.parquet\nmodel_tables: {awkward_dir}")
+    with pytest.raises(SystemExit, match="no usable example"):
+        cli.main(["run", "--config", str(config), "--mode", "train", "--datasets", "absent"])
+    assert not (tmp_path / "model").exists()
+
+
+def test_test_mode_takes_the_class_count_from_the_model_and_names_its_files(spark, awkward_dir, tmp_path):
+    log = [("d_test", 0, 0, None, payload(("a", "x", 0), ("a", "x", 3), ("a", "x", 4), ("a", "x", 4)), 0)]
+    settings = log_settings(with_table(awkward_dir, tmp_path / "tables", "topic_messages", log), tmp_path)
+    encoder = read_linear_model(spark, awkward_dir, "base").encoder
+    always_four = np.tile(np.eye(5)[4], (len(encoder.tokenizer), 1))
+    save_model(spark, LinearClassifier(encoder, {"weights": always_four}), settings.model_dir)
+    workflow.evaluate(spark, settings)
+    again = workflow.evaluate(spark, settings)
+    assert again.metrics.first()[1:3] == (4, 0.5) and again.batch_metrics.first().accuracy == 0.5
+    assert spark.read.csv(again.results_dir, header=True).count() == 4
+
+
+def test_test_mode_scores_with_the_latest_model_of_a_stream(spark, small_dir, tmp_path):
+    learned = stream_train_classifier(spark, small_dir, groups_per_trigger=3, out_dir=tmp_path)
+    tested = workflow.run(spark, log_settings(small_dir, tmp_path), "test", save_dir=str(tmp_path))
+    assert tested.saved.report("progress").collect() == [(3, learned.count())]
+
+    tables, weights = tables_of(small_dir), load_model(spark, str(tmp_path / "model")).tensors["weights"]
+    examples = tables.examples("test")
+    expected = dict(zip(map(example_key, examples), (tables.matrix(examples)[0] @ weights).argmax(axis=1)))
+    assert {example_key(row): row["pred"] for row in frame_rows(tested.predictions)} == expected
+    assert (weights != tables.weights("base")).any()
+
+
 @pytest.mark.parametrize("mode", ["val", "Train", ""])
 def test_unknown_modes_are_refused(spark, tmp_path, mode):
     with pytest.raises(ValueError, match="unknown mode"):
@@ -73,7 +164,8 @@ def test_unknown_modes_are_refused(spark, tmp_path, mode):
 
 
 @pytest.mark.parametrize(
-    "line, complaint", [("epoch: 2", "unknown settings: epoch"), ("epochs: 0", "epochs"), ("lr: .nan", "lr")]
+    "line, complaint",
+    [("epoch: 2", "unknown settings: epoch"), ("epochs: 0", "epochs"), ("lr: .nan", "lr"), ("datasets: one", "list")],
 )
 def test_bad_settings_are_refused(tmp_path, line, complaint):
     config = tmp_path / "config.yml"

@@ -13,7 +13,18 @@ from moodmill.llm.documents import text_or_empty
 from moodmill.sharing import share
 
 # Working arrays take some tens of bytes for each byte of text.
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 3 << 20
+
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few megabytes at a time, unless the session has chosen a bound of its own.
+
+    Spark's default suits short rows. A batch of long texts exists several times over, all outside the heap.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, BATCH_BYTES * 2 // 3)
 
 
 def valid_text() -> Column:
@@ -23,16 +34,17 @@ def valid_text() -> Column:
 
 def map_texts(spark: SparkSession, function: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """Apply ``function``, often a model's bound method, to batches of the column ``text``. It is broadcast once."""
+    bound_batches(spark)
     shared = share(spark, function)
 
     @F.arrow_udf(returns)
     def per_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([shared.value(texts[rows]) for rows in slices(texts, BATCH_BYTES)])
+        return pa.concat_arrays([shared.value(texts[rows]) for rows in slices(texts)])
 
     return per_batch(valid_text())
 
 
-def slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
+def slices(texts: pa.Array, max_bytes: int = BATCH_BYTES) -> Iterator[slice]:
     """Consecutive ranges of rows with at most ``max_bytes`` of text. A longer text gets a range to itself."""
     offsets, start = flat_bytes(texts)[1], 0
     while start < len(texts):

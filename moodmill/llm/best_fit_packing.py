@@ -17,8 +17,8 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.llm.batches import cut_bytes, flat_bytes, lists_of, offsets_of, slices, valid_text
-from moodmill.llm.token_ids import ENCODE_BYTES, DocumentEncoder
+from moodmill.llm.batches import bound_batches, cut_bytes, flat_bytes, lists_of, offsets_of, slices, valid_text
+from moodmill.llm.token_ids import DocumentEncoder
 from moodmill.sharing import share
 from moodmill.sources.commits import committed
 
@@ -88,6 +88,7 @@ def pack_best_fit(
     """
     if length < 1:
         raise ValueError(f"a sequence needs room for at least one id, not {length}")
+    bound_batches(docs.sparkSession)
     shared = share(docs.sparkSession, encoder)
     pack = partial(_pack_task, shared=shared, length=length, pad_id=pad_id, pool_tokens=pool_tokens)
     return docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text")).mapInArrow(pack, SEQUENCES)
@@ -118,7 +119,7 @@ def _pack_task(
 def _pools(batches: Iterator[pa.RecordBatch], encoder: DocumentEncoder, pool_tokens: int) -> Iterator[list[tuple]]:
     pool, n_tokens = [], 0
     for batch in batches:
-        for rows in slices(batch["text"], ENCODE_BYTES):
+        for rows in slices(batch["text"]):
             ids, offsets = encoder.encode(batch["text"][rows])
             pool.append((batch["doc_id"][rows], ids, np.diff(offsets)))
             n_tokens += len(ids)

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.llm.documents import WORD, keyed_rows, let, text_hash, text_or_empty
+from moodmill.llm.documents import WORD, keyed_rows, let, number_in_order, row_key, text_hash, text_or_empty
 from moodmill.operators.joins import join_lookup
 from moodmill.operators.ordering import Order, with_ordinal
 from moodmill.sources.storage import materialize
@@ -60,10 +60,9 @@ def plan_mix(
 
 def training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The documents with all their columns, each as often as the plan takes it, range-sorted by position."""
-    key = F.struct("doc_id", "text_hash", "source")
-    copies = plan.select(key.alias("key"), F.explode("positions").alias("position"))
-    # The merge hint keeps Spark from broadcasting texts on the strength of their compressed size.
-    placed = keyed_rows(docs, "source").hint("merge").join(copies, "key")
+    copies = plan.select(row_key("text_hash", "source"), F.explode("positions").alias("position"))
+    # Merging repeated rows and joining share one shuffle. The hint keeps Spark from broadcasting texts.
+    placed = keyed_rows(docs, "source").dropDuplicates(["key"]).hint("merge").join(copies, "key")
     return placed.orderBy("position", "key").select("row.*")
 
 
@@ -98,10 +97,7 @@ def source_targets(sizes: DataFrame, schedules: DataFrame, budget: float, max_ep
 
 def rotating_schedules(docs: DataFrame, schedules: Sequence[Sequence[float]]) -> DataFrame:
     """Hand out ``schedules`` in turn to the sources, taken in the order of their names with null last."""
-    ordered = docs.select("source").distinct().orderBy(F.asc_nulls_last("source"))
-    places = materialize(ordered.withColumn("place", F.monotonically_increasing_id()), "places")
-    # The upper bits of a place are the sort's partition, so each partition is numbered on its own.
-    turn = with_ordinal(places, [], Order("place", block_bits=33, totals_bits=31))
+    turn = number_in_order(docs.select("source").distinct(), [F.asc_nulls_last("source")], "ordinal")
     choices = F.array(*(F.lit([float(weight) for weight in schedule]) for schedule in schedules))
     return turn.select("source", choices[(F.col("ordinal") % len(schedules)).cast("int")].alias("schedule"))
 

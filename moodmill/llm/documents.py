@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmill.execution import task_count
+from moodmill.operators.joins import join_lookup
+from moodmill.operators.ordering import Order, with_ordinal
 from moodmill.sources.storage import materialize
 
 # A word is a run of anything but ASCII white space.
@@ -37,19 +39,38 @@ def text_hash() -> Column:
     return F.xxhash64(text_or_empty()).alias("text_hash")
 
 
-def keyed_rows(docs: DataFrame, *more_keys: str) -> DataFrame:
-    """Each document once: its ``key`` (id, text hash and ``more_keys``), and all its columns as the struct ``row``.
+def row_key(hashed: Column | str, *more_keys: str) -> Column:
+    """A join key, never null, that is equal for rows with the same id, text hash and ``more_keys``."""
+    return F.concat_ws(" ", F.xxhash64(hashed, *more_keys), "doc_id").alias("key")
 
-    A struct key joins even where one of its fields is null.
-    """
-    key = F.struct("doc_id", text_hash(), *more_keys)
-    return docs.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
+
+def keyed_rows(docs: DataFrame, *more_keys: str) -> DataFrame:
+    """Each document's :func:`row_key`, and all its columns as the struct ``row``, where their names cannot clash."""
+    return docs.select(row_key(text_hash(), *more_keys), F.struct("*").alias("row"))
 
 
 def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents that are ``kept`` in ``verdicts``, with all their columns. Repeated rows come once."""
-    kept = verdicts.where("kept").select(F.struct("doc_id", "text_hash").alias("key"))
-    return keyed_rows(docs).join(kept, "key", "left_semi").select("row.*")
+    """The documents that are ``kept`` in ``verdicts``, with all their columns.
+
+    Only the keys of rejected rows are looked up. While those are few enough to broadcast, no text is shuffled.
+    Of repeated rows that are not all kept, one stays at most.
+    """
+    tallies = F.bool_and("kept").alias("all_stay"), F.bool_or("kept").alias("one_stays")
+    rejected = materialize(verdicts.groupBy(row_key("text_hash")).agg(*tallies).where("NOT all_stay"), "rejected")
+    rows = keyed_rows(docs).withColumn("origin", F.spark_partition_id())
+    marked = join_lookup(rows, rejected, ["key"], "left", salt_by="origin")
+    kept = marked.where(F.isnull("one_stays"))
+    if not rejected.where("one_stays").isEmpty():
+        kept = kept.unionByName(marked.where("one_stays").dropDuplicates(["key"]))
+    return kept.select("row.*")
+
+
+def number_in_order(rows: DataFrame, order: Sequence[Column | str], name: str, weight: Column | None = None) -> DataFrame:
+    """Range-sort narrow rows and number them from 0. A row with a ``weight`` takes that many numbers."""
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    places = materialize(in_order.withColumn("place", F.monotonically_increasing_id()), "places")
+    # The upper 31 bits of a place are its range, so a window spans one range, and only the ranges' totals meet.
+    return with_ordinal(places, [], Order("place", block_bits=33, totals_bits=31), name, weight=weight).drop("place")
 
 
 def with_group_totals(

@@ -1,8 +1,8 @@
 """Packing similar documents into the same training sequences, along a Hilbert curve.
 
-A document's hashed words are projected to a point in four dimensions. The Hilbert curve visits nearby points one
-after another, so sorting by the distance along it brings similar documents together. Their ids, end to end, are
-cut into sequences: only the very last one needs padding, and the result does not depend on the partitioning.
+A document's hashed pairs of tokens are projected to a point in four dimensions. The Hilbert curve visits nearby
+points one after another, so sorting by the distance along it brings similar documents together. Their ids, end to
+end, are cut into sequences: only the very last one needs padding, and the result does not depend on the partitioning.
 """
 
 from __future__ import annotations
@@ -12,33 +12,27 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.execution import task_count
-from moodmill.llm.batches import cut_bytes, flat_bytes, map_texts, offsets_of, runs, slices, sums_between, valid_text
-from moodmill.llm.documents import text_hash
-from moodmill.llm.token_ids import ENCODE_BYTES, DocumentEncoder
+from moodmill.llm.batches import bound_batches, cut_bytes, flat_bytes, offsets_of, slices, sums_between, valid_text
+from moodmill.llm.documents import number_in_order
+from moodmill.llm.token_ids import DocumentEncoder
 from moodmill.operators.joins import join_lookup
 from moodmill.sharing import share
 from moodmill.sources.storage import materialize
-from moodmill.sources.tables import local_table
 
 PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
     "curve_key bigint, ids binary"
 )
 
-# A word's 64-bit hash, read as four 16-bit numbers, is its row of the projection matrix.
+# A feature's 64-bit hash, read as four 16-bit numbers, is its row of the projection matrix.
 DIMENSIONS = 4
 _BITS = 15
 
-# A word is hashed by its length and by the eight bytes at either end, which are all of nearly every word.
-_END_BYTES = 8
-
-_ENCODED = "doc_id bigint, curve_key bigint, task int, ids_before bigint, doc_tokens bigint, ids binary"
+_ENCODED = "doc_id bigint, curve_key bigint, doc_tokens bigint, ids binary"
 
 
 def pack_along_curve(docs: DataFrame, encoder: DocumentEncoder, length: int = 2048) -> DataFrame:
@@ -46,31 +40,24 @@ def pack_along_curve(docs: DataFrame, encoder: DocumentEncoder, length: int = 20
 
     A piece has its ``doc_id``, its ``start`` and ``length`` among that document's ``doc_tokens`` ids, its
     ``sequence_id`` (from 0, without gaps) and its ``offset`` there, the ``curve_key``, and its ``ids`` as
-    little-endian unsigned 32-bit integers. The texts are shuffled once and tokenized once.
+    little-endian unsigned 32-bit integers. The texts are tokenized where they are read; only keys and sizes are sorted.
 
     Every row is packed, repeated rows and null ids included. A null or empty text is its end id alone, and lies
     in the middle of the space. Documents with the same key follow each other by id.
     """
     if length < 1:
         raise ValueError(f"a sequence needs room for at least one id, not {length}")
-    spark = docs.sparkSession
-    keyed = docs.select(
-        map_texts(spark, curve_keys, "bigint").alias("curve_key"),
-        F.col("doc_id").cast("bigint"),
-        text_hash(),
-        F.spark_partition_id().alias("origin"),
-        valid_text().alias("text"),
-    )
-    # The columns after the key let the ranges divide any number of copies.
-    order = ["curve_key", "doc_id", "text_hash", "origin"]
-    along = keyed.repartitionByRange(task_count(spark), *order).sortWithinPartitions(*order)
-    encoded = materialize(along.mapInArrow(partial(_encode_task, shared=share(spark, encoder)), _ENCODED), "ids")
+    bound_batches(docs.sparkSession)
+    texts = docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text"))
+    keyed = texts.mapInArrow(partial(_encode_task, shared=share(docs.sparkSession, encoder)), _ENCODED)
+    # These settle ties, and let the ranges divide any number of copies.
+    ties = {"ids_hash": F.xxhash64("ids"), "row_no": F.monotonically_increasing_id()}
+    encoded = materialize(keyed.withColumns(ties), "ids")
 
-    totals = sorted(encoded.groupBy("task").agg(F.sum("doc_tokens")).collect())
-    starts = zip((task for task, _ in totals), offsets_of([total for _, total in totals]).tolist())
-    tasks = local_table(spark, list(starts), "task int, task_start bigint")
-    placed = join_lookup(encoded, tasks, ["task"], salt_by="ids_before")
-    return placed.mapInArrow(partial(_cut_pieces, dtype=encoder.dtype, length=length), PIECES)
+    along = number_in_order(encoded.drop("ids"), ["curve_key", "doc_id", *ties], "ids_before", F.col("doc_tokens"))
+    starts = along.select("row_no", "ids_before")
+    placed = join_lookup(encoded, starts, ["row_no"], salt_by="row_no", n_lookup_rows=encoded.count())
+    return placed.drop(*ties).mapInArrow(partial(_cut_pieces, dtype=encoder.dtype, length=length), PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, length: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -87,26 +74,19 @@ def assemble_sequences(pieces: DataFrame, length: int = 2048, pad_id: int = 0) -
     )
 
 
-def curve_keys(texts: pa.Array) -> pa.Array:
-    """Each text's distance along the curve."""
-    cells = ((project(texts) + 1) * (1 << _BITS - 1)).astype(np.int64).clip(0, (1 << _BITS) - 1)
-    return pa.array(hilbert_distance(cells, _BITS))
+def curve_keys(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The distance along the curve of each document, given as the ids from one offset to the next."""
+    cells = ((project(ids, offsets) + 1) * (1 << _BITS - 1)).astype(np.int64).clip(0, (1 << _BITS) - 1)
+    return hilbert_distance(cells, _BITS)
 
 
-def project(texts: pa.Array) -> np.ndarray:
-    """A random projection of each text's word counts, scaled to length 1. No words give the origin.
-
-    Short words are the common ones, so a word weighs its length, up to eight bytes.
-    """
-    data, offsets = flat_bytes(pc.ascii_lower(texts))
-    starts, ends = runs((data >= 0x80) | ((data >= ord("a")) & (data <= ord("z"))), offsets)
-    weights = np.minimum(ends - starts, _END_BYTES)
-    eight_bytes_from = np.ndarray(len(data), "<u8", np.append(data, np.zeros(_END_BYTES, np.uint8)), strides=1)
-    beyond_word = (8 * (_END_BYTES - weights)).view(np.uint64)
-    head, tail = eight_bytes_from[starts] << beyond_word, eight_bytes_from[ends - weights] << beyond_word
-    hashes = _scramble(_scramble(head) + tail + (ends - starts).view(np.uint64))
-    vectors = hashes.view("<i2").reshape(-1, DIMENSIONS) * weights[:, None]
-    points = sums_between(vectors, np.searchsorted(starts, offsets))
+def project(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A random projection of each document's counts of neighbouring ids, scaled to length 1. One id gives the origin."""
+    pairs = ids.astype(np.uint64) << np.uint64(32)
+    pairs[:-1] |= ids[1:]
+    hashes = _scramble(pairs)
+    hashes[offsets[1:] - 1] = 0
+    points = np.column_stack([sums_between(axis, offsets) for axis in hashes.view("<i2").reshape(-1, DIMENSIONS).T])
     return points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1)
 
 
@@ -133,28 +113,23 @@ def _scramble(values: np.ndarray) -> np.ndarray:
 
 
 def _encode_task(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
-    task, ids_before = TaskContext.get().partitionId(), 0
     for batch in batches:
-        for rows in slices(batch["text"], ENCODE_BYTES):
+        for rows in slices(batch["text"]):
             ids, offsets = shared.value.encode(batch["text"][rows])
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"][rows],
-                    "curve_key": batch["curve_key"][rows],
-                    "task": np.full(len(offsets) - 1, task, np.int32),
-                    "ids_before": ids_before + offsets[:-1],
+                    "curve_key": curve_keys(ids, offsets),
                     "doc_tokens": np.diff(offsets),
                     "ids": cut_bytes(ids, offsets).cast(pa.binary()),
                 }
             )
-            ids_before += len(ids)
 
 
 def _cut_pieces(batches: Iterator[pa.RecordBatch], dtype: np.dtype, length: int) -> Iterator[pa.RecordBatch]:
     for whole in batches:
-        for batch in (whole[rows] for rows in slices(whole["ids"], 4 << 20)):
-            sizes = batch["doc_tokens"].to_numpy()
-            firsts = batch["task_start"].to_numpy() + batch["ids_before"].to_numpy()
+        for batch in (whole[rows] for rows in slices(whole["ids"])):
+            sizes, firsts = batch["doc_tokens"].to_numpy(), batch["ids_before"].to_numpy()
             first_pieces = offsets_of((firsts + sizes - 1) // length - firsts // length + 1)
             docs = np.repeat(np.arange(len(sizes)), np.diff(first_pieces))
             sequences = firsts[docs] // length + np.arange(len(docs)) - first_pieces[docs]

@@ -5,12 +5,13 @@ from __future__ import annotations
 import json
 import os
 from functools import cached_property
-from itertools import chain
+from itertools import chain, islice
 from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -20,11 +21,9 @@ from moodmill.sources.storage import Location
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-ENCODE_BYTES = 16 << 20
-
-# A worker remembers the ids of the first so many distinct words that it meets, in some tens of megabytes.
-REMEMBERED_WORDS = 1 << 20
-_REMEMBERED_BYTES = 32 << 20
+# A worker remembers the ids of the first so many short words that it meets, in some 70 MB.
+REMEMBERED_WORDS = 1 << 19
+_SHORT_WORD_BYTES = 32
 
 # The tokenizer's own results take about a hundred bytes per token.
 _CALL_BYTES = 1 << 18
@@ -37,7 +36,7 @@ class DocumentEncoder:
     def __init__(self, definition: str, end_id: int):
         self.definition = definition
         self.end_id = end_id
-        self._known_words = self._known_ids = pa.array([], pa.large_binary())
+        self._known: dict[bytes, bytes] = {}
 
     @classmethod
     def load(cls, spark: SparkSession, end_id: int, path: str | None = None) -> DocumentEncoder:
@@ -102,14 +101,20 @@ class DocumentEncoder:
         cuts = _spaced_starts(data, offsets) | _other_starts(data)
         cuts[offsets] = True
         cuts = np.flatnonzero(cuts)
-        n_known = len(self._known_words)
-        words = pa.concat_arrays([self._known_words, cut_bytes(data, cuts)]).dictionary_encode()
-        ids = pa.concat_arrays([self._known_ids, self._encode_words(words.dictionary[n_known:])])
-        remembered = next(slices(words.dictionary[:REMEMBERED_WORDS], _REMEMBERED_BYTES), slice(0))
-        self._known_words, self._known_ids = words.dictionary[remembered], ids[remembered]
-        id_bytes, byte_offsets = flat_bytes(ids.take(words.indices[n_known:]))
+        words = cut_bytes(data, cuts).dictionary_encode()
+        id_bytes, byte_offsets = flat_bytes(self._recall(words.dictionary).take(words.indices))
         return id_bytes.view(self.dtype), byte_offsets[np.searchsorted(cuts, offsets)] // self.dtype.itemsize
 
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """Each of the distinct words' ids as a binary, from memory where possible."""
+        ids = pa.array(list(map(self._known.get, _as_list(words))), pa.large_binary())
+        unknown = words.filter(ids.is_null())
+        found = self._encode_words(unknown)
+        if room := REMEMBERED_WORDS - len(self._known):
+            short = (pair for pair in zip(_as_list(unknown), _as_list(found)) if len(pair[0]) <= _SHORT_WORD_BYTES)
+            self._known.update(islice(short, room))
+        return pc.replace_with_mask(ids, ids.is_null(), found)
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Each word's ids as a binary. Words are tokenized in strings of many, and told apart by their bytes."""
         data, offsets = flat_bytes(words)
@@ -119,6 +124,11 @@ class DocumentEncoder:
         return cut_bytes(ids, np.searchsorted(self._token_bytes[ids].cumsum(), offsets, "right"))
 
 
+def _as_list(values: pa.Array) -> list[bytes]:
+    """Several times faster than ``to_pylist``."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def _spaced_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Marks each space that is followed, within its text, by something other than white space."""
     starts, following = np.zeros(len(data) + 1, bool), data[1:]

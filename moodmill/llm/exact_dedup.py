@@ -1,8 +1,8 @@
 """Exact deduplication by chunk recipes, in built-in functions only.
 
-A text is cut into chunks at places that its own content chooses. The chunks are deduplicated, first within each
-task, to verify that each identifier stands for a single content. That is the only time text moves. A document
-then is its *recipe*, the ordered list of its chunks' identifiers, and equal recipes mean equal texts.
+A text is cut into chunks at places that its own content chooses, and stands as its *recipe*, the ordered list of
+its chunks' identifiers. Where recipes agree, their chunks are deduplicated, first within each task, to verify that
+each identifier stands for a single content. That is the only text that moves. Equal recipes then mean equal texts.
 """
 
 from __future__ import annotations
@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.llm.documents import keep_documents, let, matches, text_hash, text_or_empty, with_group_totals
+from moodmill.llm.documents import keep_documents, let, text_hash, text_or_empty, with_group_totals
 from moodmill.sources.storage import materialize
 
-# A sentence or line with its closing character, or a bounded part of a longer one. Together they are the text.
-_SEGMENT = r"[^.\n]{1,2048}+[.\n]?|[.\n]"
+# The texts to verify are marked in a bitmap of this many 64-bit words. A full one only lets more be verified.
+_BITMAP_WORDS = 1 << 20
 
 # Identifiers are distrusted by class, so that the list of suspects is bounded however many of them collide.
 _ID_CLASSES = 1 << 16
@@ -28,8 +28,43 @@ def find_exact_copies(docs: DataFrame, segments_per_chunk: int = 32) -> DataFram
     of them is kept. A null id is the smallest.
     """
     chunks = content_defined_chunks(text_or_empty(), segments_per_chunk)
-    suspects = _colliding_classes(docs.select(F.explode(chunks).alias("chunk")))
+    grouped = _group_recipes(docs, chunks, suspects=[])
+    alike = _texts_among(docs, grouped.where(F.col("group_size") > 1))
+    if suspects := _colliding_classes(alike.select(F.explode(chunks).alias("chunk"))):
+        grouped = _group_recipes(docs, chunks, suspects)
+    return grouped
 
+
+def drop_exact_copies(docs: DataFrame, segments_per_chunk: int = 32) -> DataFrame:
+    """One row, with all its columns, of each group that :func:`find_exact_copies` finds."""
+    return keep_documents(docs, find_exact_copies(docs, segments_per_chunk))
+
+
+def content_defined_chunks(text: Column, segments_per_chunk: int) -> Column:
+    """Cut after each sentence whose hash ``segments_per_chunk`` divides, so that an edit changes only its chunk."""
+
+    def chunks_of(segments: Column) -> Column:
+        def end_after(segment: Column, at: Column) -> Column:
+            return F.when((F.xxhash64(segment) % segments_per_chunk == 0) | (at + 1 == F.size(segments)), at + 1)
+
+        def join_up_to(ends: Column) -> Column:
+            def chunk(end: Column, at: Column) -> Column:
+                places = F.sequence(F.coalesce(F.get(ends, at - 1), F.lit(0)), end - 1)
+                after_last_stop = F.when(end < F.size(segments), "")
+                return F.concat_ws(".", F.transform(places, lambda place: segments[place]), after_last_stop)
+
+            return F.transform(ends, chunk)
+
+        return let(F.array_compact(F.transform(segments, end_after)), join_up_to)
+
+    return let(F.split(text, r"\."), chunks_of)
+
+
+def chunk_id(chunk: Column) -> Column:
+    return F.xxhash64(chunk)
+
+
+def _group_recipes(docs: DataFrame, chunks: Column, suspects: list[int]) -> DataFrame:
     def identify(chunk: Column) -> Column:
         spelled_out = F.when(_id_class(chunk_id(chunk)).isin(suspects), chunk)
         return F.struct(chunk_id(chunk).alias("id"), spelled_out.alias("content"))
@@ -48,7 +83,7 @@ def find_exact_copies(docs: DataFrame, segments_per_chunk: int = 32) -> DataFram
         keeper=(F.max, F.struct("doc_id", "row_no")),
         group_size=(F.sum, F.lit(1)),
     )
-    return grouped.select(
+    verdicts = grouped.select(
         "doc_id",
         F.col("keeper.doc_id").alias("keep_id"),
         "group_size",
@@ -57,34 +92,16 @@ def find_exact_copies(docs: DataFrame, segments_per_chunk: int = 32) -> DataFram
         F.size("recipe").alias("n_chunks"),
         "text_hash",
     )
+    return materialize(verdicts, "copies")
 
 
-def drop_exact_copies(docs: DataFrame, segments_per_chunk: int = 32) -> DataFrame:
-    """One row, with all its columns, of each group that :func:`find_exact_copies` finds."""
-    return keep_documents(docs, find_exact_copies(docs, segments_per_chunk))
-
-
-def content_defined_chunks(text: Column, segments_per_chunk: int) -> Column:
-    """Cut after each sentence or line whose hash ``segments_per_chunk`` divides, so an edit changes only its chunk."""
-
-    def chunks_of(segments: Column) -> Column:
-        def end_after(segment: Column, at: Column) -> Column:
-            return F.when((F.hash(segment) % segments_per_chunk == 0) | (at + 1 == F.size(segments)), at + 1)
-
-        def join_up_to(ends: Column) -> Column:
-            def chunk(end: Column, at: Column) -> Column:
-                places = F.sequence(F.coalesce(F.get(ends, at - 1), F.lit(0)), end - 1)
-                return F.concat_ws("", F.transform(places, lambda place: segments[place]))
-
-            return F.transform(ends, chunk)
-
-        return let(F.array_compact(F.transform(segments, end_after)), join_up_to)
-
-    return let(matches(text, _SEGMENT), chunks_of)
-
-
-def chunk_id(chunk: Column) -> Column:
-    return F.xxhash64(chunk)
+def _texts_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Every ``text`` whose ``text_hash`` is wanted, and a few others, without shuffling any."""
+    word = F.pmod(F.shiftright("text_hash", 6), F.lit(_BITMAP_WORDS)).alias("word")
+    bit = F.expr("shiftleft(1L, int(text_hash & 63))")
+    bitmap = wanted.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    hashed = docs.select("text", text_hash()).select("text", word, bit.alias("bit"))
+    return hashed.join(F.broadcast(bitmap), "word").where("(bits & bit) != 0").select("text")
 
 
 def _id_class(identifier: Column) -> Column:

@@ -22,8 +22,9 @@ from moodmill.sources.storage import materialize
 # The fields of a record as the files spell them. The label id stays a variant until its type is checked.
 RECORD_SCHEMA = "struct<Sentence: string, Sentiment: string, Encoded_sentiment: variant>"
 
-# A variant keeps a whole number of more digits than 38 only as a rounded double.
-_LONG_NUMBER = "[0-9]{39}"
+# A field whose value is a whole number of more than 38 digits, which a variant would round. Within a JSON string,
+# a quotation mark always follows a backslash, so nothing there can match.
+_LONG_NUMBER = r'("(?<=\w")\s*:\s*)(-?[1-9][0-9]{38,})(?=\s*[,}])'
 
 REJECTS_SCHEMA = "file_id bigint, dataset string, split string, record_no int, reason string"
 
@@ -55,14 +56,11 @@ def parse_split_files(files: DataFrame) -> DataFrame:
     A record has ``record_no``, ``sentence``, ``label`` and ``label_id``. Elements are read as variants, so a
     mistyped field or an element that is no object gives nulls there and nowhere else.
     """
+    quoted = F.regexp_replace("file_text", _LONG_NUMBER, '$1"$2"')
     # Within brackets of its own, a lone object or text after the array is an error instead of being accepted.
-    bracketed = F.concat(F.lit("["), "file_text", F.lit("]"))
+    bracketed = F.concat(F.lit("["), quoted, F.lit("]"))
     values = evaluated_once(F.from_json(bracketed, "array<array<variant>>", STRICT_JSON))
     elements = F.when(F.array_size("values") == 1, F.get("values", 0)).try_cast(f"array<{RECORD_SCHEMA}>")
-    # The rare file with such a number is read again, element by element, to keep its digits.
-    texts = F.get(F.from_json(bracketed, "array<array<string>>", STRICT_JSON), 0)
-    exact = F.zip_with(elements, texts, lambda own, text: F.when(own.isNotNull(), F.from_json(text, RECORD_SCHEMA)))
-    elements = F.when(F.col("file_text").rlike(_LONG_NUMBER), exact).otherwise(elements)
     records = evaluated_once(F.transform(elements, _record))
     return files.withColumn("values", values).withColumn("records", records).drop("file_text", "values")
 

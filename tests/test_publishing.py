@@ -118,6 +118,13 @@ def test_a_long_whole_number_keeps_its_digits(spark):
     assert [own[1:] for own in row.records] == [("1" * 45, "é", 2), *[(None, None, None)] * 3, ("1" * 45, "é", None)]
 
 
+def test_long_numbers_in_other_fields_and_within_texts_change_nothing(spark):
+    sentence = f': {"7" * 50}, "id": {"7" * 50}}}'
+    text = json.dumps([{"id": int("9" * 1200), "Sentence": sentence, "Sentiment": "x", "Encoded_sentiment": 0}])
+    [row] = parse_split_files(spark.createDataFrame([(text,)], "file_text string")).collect()
+    assert [own[1:] for own in row.records] == [(sentence, "x", 0)]
+
+
 def test_the_files_of_one_train_topic_are_numbered_by_many_tasks(spark, tmp_path):
     records = [{"Sentence": "a", "Sentiment": "x", "Encoded_sentiment": None if n == 3 else 0} for n in range(50)]
     rows = [(file_id, "d", "train", json.dumps(records)) for file_id in range(200)]

@@ -88,6 +88,8 @@ def _train_within_tasks(groups: DataFrame, examples: DataFrame, shared: Broadcas
     key = groups.columns[0]
 
     def fit(group: pa.Table, own: pa.Table) -> pa.Table:
+        # Rows leave a shuffle in no set order, and rounding would depend on it.
+        own = own.sort_by([("sentence", "ascending"), ("gt", "ascending")])
         learner, encodings = Learner(shared.value), _encodings(own, shared.value)
         steps, gt = own["step"].to_numpy(), own["gt"].to_numpy()
         for step_no in range(recipe.schedule.total_steps):
@@ -152,7 +154,8 @@ def _deal(examples: DataFrame, sized: DataFrame, identity: Sequence[str]) -> Dat
 
 def _pair(left: DataFrame, right: DataFrame, *keys: str) -> PandasCogroupedOps:
     n_tasks = task_count(left.sparkSession)
-    left, right = (side.repartition(n_tasks, *keys).groupBy(*keys) for side in (left, right))
+    # Naming the columns anew tells them apart where both sides stem from one frame.
+    left, right = (side.toDF(*side.columns).repartition(n_tasks, *keys).groupBy(*keys) for side in (left, right))
     return left.cogroup(right)
 
 

@@ -83,10 +83,10 @@ def test_a_dataset_that_spans_tasks_gets_the_same_weights(spark, small_dir):
     sizes, recipe = examples.groupBy("dataset").count(), Recipe(epochs=2, steps_per_epoch=2)
     whole, sharded = (
         dict(train_per_group(examples, sizes, ["record_id"], base, recipe, limit)["dataset", "parameters"].collect())
-        for limit in (100_000, 50)
+        for limit in (100_000, 30)
     )
     largest, size = sizes.orderBy(F.desc("count")).first()
-    assert size > 100 and sharded.keys() == whole.keys()
+    assert math.ceil(size / 30) >= 3 and sharded.keys() == whole.keys()
     np.testing.assert_allclose([sharded[dataset] for dataset in whole], list(whole.values()), atol=1e-9)
     alone = train_classifier(examples.where(F.col("dataset") == largest), ["record_id"], base, recipe)
     np.testing.assert_allclose(sharded[largest], alone.model.parameters, atol=1e-9)

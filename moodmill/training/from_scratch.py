@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import ElementwiseProduct, HashingTF, RegexTokenizer
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, NaiveBayes
+from pyspark.ml.feature import PCA, ElementwiseProduct, HashingTF, RegexTokenizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +27,7 @@ MAX_CLASSES = 10_000
 
 # A chi-squared statistic that chance hardly reaches among a hundred thousand terms.
 _CLEAR_DEPENDENCE = 25
+_SMOOTHING = 0.01
 
 
 def blank_text_model(size: int = HASHED_TERMS) -> LinearClassifier:
@@ -35,12 +36,13 @@ def blank_text_model(size: int = HASHED_TERMS) -> LinearClassifier:
 
 
 class DocumentClassifier:
-    """A regression on all terms of long texts, for few labels and unbalanced classes.
+    """A linear classifier on all terms of long texts, for few labels and unbalanced classes.
 
     A long text has hundreds of terms of which only a few tell its class; fitting all of them alike would learn the
     texts by heart. So each hashed term is scaled by how much its presence depends on the class, which regularises
-    the others strongly but leaves none out. Every class weighs the same in the loss. A classifier that has seen
-    no such dependence finds all classes alike.
+    the others strongly but leaves none out. Naive Bayes adds the scaled terms up to evidence for each class, and a
+    regression on that evidence gives the probabilities. Every class weighs the same. A classifier that has seen no
+    dependence finds all classes alike.
     """
 
     def __init__(self, stages: PipelineModel):
@@ -48,20 +50,26 @@ class DocumentClassifier:
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, *, n_features: int = 1 << 17, l2: float = 0.01, max_iterations: int = 15
+        cls, examples: DataFrame, *, n_features: int = 1 << 17, l2: float = 0.001, max_iterations: int = 15
     ) -> DocumentClassifier:
         """Fit from ``sentence`` to ``gt``. The terms are hashed to ``n_features`` places."""
         splitter = RegexTokenizer(inputCol="sentence", outputCol="terms", pattern=TERM_PATTERN, gaps=False)
         hasher = HashingTF(inputCol="terms", outputCol="present", numFeatures=n_features, binary=True)
         with cached(hasher.transform(splitter.transform(examples)).select("present", "gt")) as texts:
             sizes, relevance = _relevance(texts, n_features)
-            if not relevance.any():
+            if (n_classes := int(np.count_nonzero(sizes))) < 2 or not relevance.any():
                 return cls(PipelineModel([splitter]))
-            scaler = ElementwiseProduct(scalingVec=relevance, inputCol="present", outputCol="features")
-            weight = F.get(F.lit((sizes.sum() / np.maximum(sizes, 1)).tolist()), "gt").alias("weight")
-            labelled = scaler.transform(texts).select("features", _class_column(F.col("gt"), NUM_LABELS), weight)
-            regression = _regression(regParam=l2, standardization=False, weightCol="weight", maxIter=max_iterations)
-            return cls(PipelineModel([splitter, hasher, scaler, regression.fit(labelled)]))
+            scaler = ElementwiseProduct(scalingVec=relevance, inputCol="present", outputCol="scaled")
+            weight = F.get(F.lit((sizes[sizes > 0].min() / np.maximum(sizes, 1)).tolist()), "gt").alias("weight")
+            labelled = scaler.transform(texts).select("scaled", _class_column(F.col("gt"), NUM_LABELS), weight)
+            bayes = NaiveBayes(featuresCol="scaled", labelCol="class", weightCol="weight", smoothing=_SMOOTHING)
+            bayes = bayes.setRawPredictionCol("evidence").fit(labelled).setProbabilityCol("").setPredictionCol("")
+            with cached(bayes.transform(labelled).drop("scaled")) as weighed:
+                # All classes' evidence falls with a text's length. The regression converges on uncorrelated axes.
+                axes = PCA(k=n_classes, inputCol="evidence", outputCol="features").fit(weighed)
+                regression = _regression(regParam=l2, weightCol="weight", maxIter=max_iterations)
+                fitted = regression.fit(axes.transform(weighed))
+        return cls(PipelineModel([splitter, hasher, scaler, bayes, axes, fitted]))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> DocumentClassifier:

@@ -1,6 +1,7 @@
 """Recipes group exactly the identical texts, even where identifiers collide."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from moodmill.llm import exact_dedup, jobs
 from moodmill.llm.exact_dedup import content_defined_chunks, drop_exact_copies, find_exact_copies
 from moodmill.llm.sql import EXACT_COPIES
-from tests.helpers import assert_same_rows, frame_rows, largest_task_share, sql_rows
+from moodmill.operators import joins
+from tests.helpers import assert_same_rows, frame_rows, largest_task_share, physical_plan, sql_rows
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, numbered
 
 
@@ -50,3 +52,18 @@ def test_order_and_content_of_chunks_both_matter(spark, monkeypatch, identifier)
 def test_a_huge_group_of_copies_is_spread_over_the_tasks(spark):
     texts = ["the same" if number % 3 else str(number) for number in range(6000)]
     assert largest_task_share(find_exact_copies(numbered(spark, texts))) < 0.45
+
+
+def test_a_full_bitmap_still_verifies_every_copy(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "chunk_id", F.length)
+    monkeypatch.setattr(exact_dedup, "_BITMAP_WORDS", 1)
+    found = find_exact_copies(numbered(spark, [f"{number % 200:03}" for number in range(300)])).orderBy("doc_id")
+    assert [row.kept for row in found.collect()] == [False] * 100 + [True] * 200
+
+
+def test_texts_are_shuffled_only_if_the_rejected_are_too_many_to_broadcast(spark, odd_docs, monkeypatch):
+    assert "Exchange hashpartitioning" not in physical_plan(drop_exact_copies(numbered(spark, ["a", "b", "a"])))
+    broadcast = Counter(drop_exact_copies(odd_docs).collect())
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 1)
+    assert Counter(drop_exact_copies(odd_docs).collect()) == broadcast

@@ -18,6 +18,7 @@ from moodmill.llm import jobs, token_ids
 from moodmill.llm.best_fit_packing import as_matrix, best_fit_decreasing, pack_best_fit
 from moodmill.llm.curve_packing import assemble_sequences, hilbert_distance, pack_along_curve
 from moodmill.llm.token_ids import DocumentEncoder
+from moodmill.operators import joins
 from tests.helpers import largest_task_share, spark_setting
 from tests.llm.corpora import ODD_ROWS, corpus, numbered, prose
 
@@ -150,3 +151,9 @@ def test_documents_on_one_subject_follow_each_other(spark, encoder):
 
 def test_copies_of_one_row_are_spread_over_the_tasks(spark, encoder):
     assert largest_task_share(pack_along_curve(corpus(spark, [(1, "the same")] * 2000).repartition(8), encoder)) < 0.5
+
+
+def test_the_pieces_are_the_same_when_nothing_can_be_broadcast(odd_docs, encoder, monkeypatch):
+    broadcast = pack_along_curve(odd_docs, encoder).orderBy("sequence_id", "offset").collect()
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    assert pack_along_curve(odd_docs, encoder).orderBy("sequence_id", "offset").collect() == broadcast

@@ -60,9 +60,11 @@ def plan_mix(
 
 def training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The documents with all their columns, each as often as the plan takes it, range-sorted by position."""
-    copies = plan.select(row_key("text_hash", "source"), F.explode("positions").alias("position"))
-    # Merging repeated rows and joining share one shuffle. The hint keeps Spark from broadcasting texts.
-    placed = keyed_rows(docs, "source").dropDuplicates(["key"]).hint("merge").join(copies, "key")
+    due = materialize(plan.select(row_key("text_hash", "source"), "positions"), "positions")
+    rows = keyed_rows(docs, "source")
+    if not due.groupBy("key").count().where(F.col("count") > 1).isEmpty():
+        rows = rows.dropDuplicates(["key"])
+    placed = join_lookup(rows, due, ["key"], salt_by="key").select(F.explode("positions").alias("position"), "key", "row")
     return placed.orderBy("position", "key").select("row.*")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 from functools import cached_property
-from itertools import chain, islice
+from itertools import chain
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -21,9 +21,10 @@ from moodmill.sources.storage import Location
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# A worker remembers the ids of the first so many short words that it meets, in some 70 MB.
+# A worker remembers the ids of so many short words, in 25 MB. A word's hash is its place, which it takes over.
 REMEMBERED_WORDS = 1 << 19
-_SHORT_WORD_BYTES = 32
+_CELL_BYTES = 24
+_HASH_FACTORS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
 # The tokenizer's own results take about a hundred bytes per token.
 _CALL_BYTES = 1 << 18
@@ -36,7 +37,7 @@ class DocumentEncoder:
     def __init__(self, definition: str, end_id: int):
         self.definition = definition
         self.end_id = end_id
-        self._known: dict[bytes, bytes] = {}
+        self._memory = np.zeros((REMEMBERED_WORDS, 2, _CELL_BYTES), np.uint8)
 
     @classmethod
     def load(cls, spark: SparkSession, end_id: int, path: str | None = None) -> DocumentEncoder:
@@ -96,7 +97,7 @@ class DocumentEncoder:
         return np.concatenate(ids), offsets_of(lengths)
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Cut the texts where a token must begin, and tokenize only the words that have not been met before."""
+        """Cut the texts where a token must begin, and tokenize only the words that are not remembered."""
         data, offsets = flat_bytes(texts)
         cuts = _spaced_starts(data, offsets) | _other_starts(data)
         cuts[offsets] = True
@@ -107,13 +108,17 @@ class DocumentEncoder:
 
     def _recall(self, words: pa.Array) -> pa.Array:
         """Each of the distinct words' ids as a binary, from memory where possible."""
-        ids = pa.array(list(map(self._known.get, _as_list(words))), pa.large_binary())
-        unknown = words.filter(ids.is_null())
-        found = self._encode_words(unknown)
-        if room := REMEMBERED_WORDS - len(self._known):
-            short = (pair for pair in zip(_as_list(unknown), _as_list(found)) if len(pair[0]) <= _SHORT_WORD_BYTES)
-            self._known.update(islice(short, room))
-        return pc.replace_with_mask(ids, ids.is_null(), found)
+        spelled = _as_cells(words)
+        numbers = spelled.view(np.uint64)
+        places = ((numbers @ _HASH_FACTORS >> 32) * len(self._memory) >> 32).view(np.int64)
+        held = self._memory.take(places, axis=0)
+        held[(held[:, 0].view(np.uint64) != numbers).any(axis=1), 1, -1] = 0
+        unknown = held[:, 1, -1] == 0
+        found = self._encode_words(words.filter(unknown))
+        learned = np.stack([spelled[unknown], _as_cells(found)], axis=1)
+        fits = learned[:, :, -1].all(axis=1)
+        self._memory[places[unknown][fits]] = learned[fits]
+        return pc.replace_with_mask(_from_cells(held[:, 1]), unknown, found)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Each word's ids as a binary. Words are tokenized in strings of many, and told apart by their bytes."""
@@ -124,9 +129,21 @@ class DocumentEncoder:
         return cut_bytes(ids, np.searchsorted(self._token_bytes[ids].cumsum(), offsets, "right"))
 
 
-def _as_list(values: pa.Array) -> list[bytes]:
-    """Several times faster than ``to_pylist``."""
-    return values.to_numpy(zero_copy_only=False).tolist()
+def _as_cells(values: pa.Array) -> np.ndarray:
+    """Binaries as rows of one width, whose last byte is their length. One that is too long gives an empty cell."""
+    data, offsets = flat_bytes(values)
+    cells, lengths = np.zeros((len(values), _CELL_BYTES), np.uint8), np.diff(offsets)
+    cells[:, -1] = np.where(lengths < _CELL_BYTES, lengths, 0)
+    cells[_filled(cells)] = data[np.repeat(lengths < _CELL_BYTES, lengths)]
+    return cells
+
+
+def _from_cells(cells: np.ndarray) -> pa.Array:
+    return cut_bytes(cells[_filled(cells)], offsets_of(cells[:, -1]))
+
+
+def _filled(cells: np.ndarray) -> np.ndarray:
+    return np.arange(_CELL_BYTES, dtype=np.uint8) < cells[:, -1:]
 
 
 def _spaced_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

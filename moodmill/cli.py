@@ -9,6 +9,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass, replace
 from importlib import import_module
+from types import ModuleType
 
 import yaml
 from pyspark.sql import DataFrame, SparkSession
@@ -18,11 +19,17 @@ from moodmill.functions.examples import SPLITS
 from moodmill.operators.run_configs import RUN_MODES
 from moodmill.settings import Settings
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of ``(spark, data_dir)`` in the ``jobs`` modules, by name."""
+
+def find_jobs() -> Jobs:
+    """The jobs of all areas, by name."""
     areas = [area.name for area in pkgutil.iter_modules(plans.__path__) if area.ispkg]
-    modules = [import_module(f"{plans.__name__}.{area}.jobs") for area in areas]
+    return jobs_of(*(import_module(f"{plans.__name__}.{area}.jobs") for area in areas))
+
+
+def jobs_of(*modules: ModuleType) -> Jobs:
+    """The modules' public functions of ``(spark, data_dir)``, by name."""
     return {
         name: function
         for module in modules
@@ -33,6 +40,14 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def job_command(program: str, jobs: Jobs) -> None:
+    """A command line of its own that runs one of ``jobs``."""
+    parser = argparse.ArgumentParser(prog=program, description=f"Run one of the jobs {', '.join(jobs)}.")
+    _add_job_options(parser, jobs)
+    options = parser.parse_args()
+    options.action(options)
+
+
 def job_arguments(job: Callable[..., DataFrame], assignments: Sequence[str]) -> dict:
     """Read ``key=value`` pairs as YAML. A mapping changes single fields of a recipe or schedule."""
     parameters, keywords = inspect.signature(job).parameters, {}
@@ -72,17 +87,19 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--every", metavar="INTERVAL", help="keep training until stopped, say every '5 seconds'")
     run.set_defaults(action=_run)
 
-    job = commands.add_parser("job", help="run one job on a folder of tables")
-    job.add_argument("name", choices=sorted(find_jobs()), metavar="name", help="see the command 'jobs'")
-    job.add_argument("--data-dir", required=True)
-    job.add_argument("--set", action="append", default=[], metavar="KEY=VALUE", help="an argument of the job")
-    job.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
-    job.set_defaults(action=_job)
-
+    _add_job_options(commands.add_parser("job", help="run one job on a folder of tables"), find_jobs())
     commands.add_parser("jobs", help="list the jobs").set_defaults(action=_list_jobs)
     return parser
 
 
+def _add_job_options(parser: argparse.ArgumentParser, jobs: Jobs) -> None:
+    parser.add_argument("name", choices=sorted(jobs), metavar="name", help="the job to run")
+    parser.add_argument("--data-dir", required=True)
+    parser.add_argument("--set", action="append", default=[], metavar="KEY=VALUE", help="an argument of the job")
+    parser.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
+    parser.set_defaults(action=_job, jobs=jobs)
+
+
 def _session() -> SparkSession:
     return SparkSession.builder.getOrCreate()
 
@@ -110,7 +127,7 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _job(options: argparse.Namespace) -> None:
-    job = find_jobs()[options.name]
+    job = options.jobs[options.name]
     keywords = job_arguments(job, options.set)
     result = job(_session(), options.data_dir, **keywords)
     if options.output:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from moodmill.llm import jobs
 from moodmill.llm.curriculum import plan_mix, rotating_schedules, training_order
 from moodmill.llm.curve_packing import pack_along_curve
+from moodmill.llm.documents import read_corpus
 from moodmill.llm.exact_dedup import drop_exact_copies
 from moodmill.llm.language_id import fit_languages, keep_identified
 from moodmill.llm.simhash import drop_near_copies
@@ -60,7 +61,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each is written to the shared scratch folder for the next."""
-    docs = jobs.read_corpus(spark, sf_dir)
+    docs = read_corpus(spark, sf_dir)
     *earlier, (_, last) = STAGES
     for name, stage in earlier:
         docs = materialize(stage(spark, docs, sf_dir), name)

@@ -64,7 +64,7 @@ def training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
     rows = keyed_rows(docs, "source")
     if not due.groupBy("key").count().where(F.col("count") > 1).isEmpty():
         rows = rows.dropDuplicates(["key"])
-    placed = join_lookup(rows, due, ["key"], salt_by="key").select(F.explode("positions").alias("position"), "key", "row")
+    placed = join_lookup(rows, due, ["key"], salt_by="key").withColumn("position", F.explode("positions"))
     return placed.orderBy("position", "key").select("row.*")
 
 

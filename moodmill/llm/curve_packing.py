@@ -81,7 +81,7 @@ def curve_keys(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def project(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """A random projection of each document's counts of neighbouring ids, scaled to length 1. One id gives the origin."""
+    """A random projection of each document's counts of pairs of ids, scaled to length 1. One id gives the origin."""
     pairs = ids.astype(np.uint64) << np.uint64(32)
     pairs[:-1] |= ids[1:]
     hashes = _scramble(pairs)

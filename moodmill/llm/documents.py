@@ -4,18 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodmill.execution import task_count
 from moodmill.operators.joins import join_lookup
 from moodmill.operators.ordering import Order, with_ordinal
 from moodmill.sources.storage import materialize
+from moodmill.sources.tables import table_path
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def text_or_empty() -> Column:
     return F.coalesce("text", F.lit(""))
 
@@ -65,7 +70,9 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     return kept.select("row.*")
 
 
-def number_in_order(rows: DataFrame, order: Sequence[Column | str], name: str, weight: Column | None = None) -> DataFrame:
+def number_in_order(
+    rows: DataFrame, order: Sequence[Column | str], name: str, weight: Column | None = None
+) -> DataFrame:
     """Range-sort narrow rows and number them from 0. A row with a ``weight`` takes that many numbers."""
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     places = materialize(in_order.withColumn("place", F.monotonically_increasing_id()), "places")

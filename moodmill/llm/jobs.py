@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from moodmill.llm.best_fit_packing import pack_best_fit, write_packed
 from moodmill.llm.curriculum import plan_mix, rotating_schedules
 from moodmill.llm.curve_packing import pack_along_curve
+from moodmill.llm.documents import read_corpus
 from moodmill.llm.exact_dedup import find_exact_copies
 from moodmill.llm.language_id import fit_languages, identify_languages
 from moodmill.llm.personal_data import PATTERNS, annotated_sentences, find_personal_data, fit_tagger
@@ -23,7 +24,6 @@ from moodmill.llm.site_quality import fit_quality, rate_quality, web_documents
 from moodmill.llm.token_ids import DocumentEncoder
 from moodmill.llm.toxicity import fit_toxicity, score_toxicity
 from moodmill.plans import output_folder
-from moodmill.sources.tables import table_path
 
 # Weights at the start, in the middle and at the end of training. Over all of it they come to 3, 1 and 2.
 SCHEDULES = ((4.0, 3.0, 2.0), (0.5, 1.0, 1.5), (1.5, 2.0, 2.5))
@@ -34,10 +34,6 @@ END_ID = 1
 SEQUENCE_LENGTH = 2048
 
 
-def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
-
-
 def site_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate every document and every web page by its text, its host and its path.
 

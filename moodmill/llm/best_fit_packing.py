@@ -27,7 +27,7 @@ SEQUENCES = (
     "doc_ids array<bigint>, doc_starts array<bigint>"
 )
 
-_TOKENS_PER_BATCH = 1 << 21
+_TOKENS_PER_BATCH = 1 << 19
 
 
 class CapacityTree:

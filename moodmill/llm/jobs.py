@@ -56,9 +56,8 @@ def token_matrices(
 ) -> DataFrame:
     """Write all documents as best-fit packed matrices, and list the written sequences with checksums of their rows."""
     packed = pack_best_fit(read_corpus(spark, data_dir), DocumentEncoder.load(spark, END_ID, tokenizer_path), length)
-    written = write_packed(packed, output_folder(spark, out_dir))
     checksums = {"ids_crc32": F.crc32("input_ids"), "positions_crc32": F.crc32("position_ids")}
-    return written.withColumns(checksums).drop("input_ids", "position_ids")
+    return write_packed(packed.withColumns(checksums), output_folder(spark, out_dir)).drop("input_ids", "position_ids")
 
 
 def curriculum_mix(

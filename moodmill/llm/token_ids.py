@@ -21,8 +21,8 @@ from moodmill.sources.storage import Location
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# A worker remembers the ids of so many short words, in 25 MB. A word's hash is its place, which it takes over.
-REMEMBERED_WORDS = 1 << 19
+# A worker remembers the ids of so many short words, in 50 MB. A word's hash is its place, which it takes over.
+REMEMBERED_WORDS = 1 << 20
 _CELL_BYTES = 24
 _HASH_FACTORS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 

@@ -72,13 +72,10 @@ def likelihood_gradient(
 def viterbi(emissions: np.ndarray, transitions: np.ndarray, chain_offsets: np.ndarray) -> np.ndarray:
     """The best labelling of every chain, given each word's score for each label.
 
-    A word whose background score leads by more than any two transitions could make up for is background on the
-    best path. Such words cut the chains into short ones without changing the result.
+    Most words are proven to be background first. They cut the chains into short ones without changing the result.
     """
-    gain = (transitions - transitions[:, :1]).max(axis=0) + (transitions - transitions[:1]).max(axis=1)
-    undecided = (emissions + gain).argmax(axis=1) > 0
     padded, labels = _with_padding(emissions), np.zeros(len(emissions) + 1, np.int64)
-    for words in _batches(*runs(undecided, chain_offsets)):
+    for words in _batches(*runs(_undecided(emissions, transitions), chain_offsets)):
         best, came_from = padded[words[0]], []
         for step in words[1:]:
             paths = best[:, :, None] + transitions
@@ -91,6 +88,23 @@ def viterbi(emissions: np.ndarray, transitions: np.ndarray, chain_offsets: np.nd
     return labels[:-1]
 
 
+def _undecided(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """Marks the words of every stretch that might score more with other labels than as background.
+
+    A stretch gains at most what each of its words gains with its own best label, reached by the best transition.
+    """
+    moves = transitions - transitions[0, 0]
+    opening, continuing = np.full((2, len(emissions)), -np.inf, emissions.dtype)
+    by_label = np.ascontiguousarray(emissions.T)
+    for label in range(1, len(transitions)):
+        np.maximum(opening, by_label[label] + moves[0, label], out=opening)
+        np.maximum(continuing, by_label[label] + moves[1:, label].max(), out=continuing)
+    running = np.cumsum(continuing - by_label[0], dtype=float)
+    best_start = np.maximum.accumulate(opening - by_label[0] - running)
+    best_end = np.maximum.accumulate(running[::-1])[::-1]
+    return best_start + best_end + moves[1:, 0].max() > 0
+
+
 def _with_padding(emissions: np.ndarray) -> np.ndarray:
     """The emissions and, as row -1, those of a word that can only be background."""
     padding = np.full((1, emissions.shape[1]), _IMPOSSIBLE, emissions.dtype)

@@ -14,9 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.llm.documents import labelled_sample, let
+from moodmill.llm.batches import map_texts
+from moodmill.llm.documents import labelled_sample
 from moodmill.llm.logistic import collect_examples, fit_logistic, log_odds, probability
-from moodmill.llm.quality_rules import measures
+from moodmill.llm.text_profile import N_FEATURES, profile
 from moodmill.operators.joins import join_lookup
 from moodmill.sources.storage import materialize
 
@@ -32,7 +33,7 @@ _ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&nbsp;": "
 
 @dataclass(frozen=True)
 class QualityClassifier:
-    """A logistic regression on a text's measures, and the share of good documents among those it was fitted on."""
+    """A logistic regression on a text's profile, and the share of good documents among those it was fitted on."""
 
     weights: tuple[float, ...]
     good_share: float
@@ -40,8 +41,8 @@ class QualityClassifier:
 
 def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> QualityClassifier:
     """Fit on at most ``max_rows`` documents with ``quality`` 0 or 1 in ``labels``. Without any, all texts rate 0.5."""
-    sample = labelled_sample(docs, labels, "quality", max_rows).withColumn("measured", measures())
-    features, good = collect_examples(sample, _features(F.col("measured")), max_rows)
+    sample = _with_profile(labelled_sample(docs, labels, "quality", max_rows))
+    features, good = collect_examples(sample, _features(), max_rows)
     weights = fit_logistic(features, good, [0.0] * (features.shape[1] + 1), penalty=0.1)
     return QualityClassifier(weights, (int(good.sum()) + 1) / (len(good) + 2))
 
@@ -52,8 +53,8 @@ def rate_quality(docs: DataFrame, classifier: QualityClassifier, ids: tuple[str,
     Gives one row per input row: its ``ids``, ``host``, ``path`` and what :func:`add_site_posteriors` adds.
     A null text is empty. Repeated rows each count.
     """
-    odds = let(measures(), lambda measured: log_odds(classifier.weights, _features(measured)))
-    judged = materialize(docs.select(*ids, "host", "path", odds.alias("log_odds")), "judged")
+    odds = log_odds(classifier.weights, _features()).alias("log_odds")
+    judged = materialize(_with_profile(docs).select(*ids, "host", "path", odds), "judged")
     return add_site_posteriors(judged, classifier.good_share)
 
 
@@ -117,18 +118,12 @@ def page_text(html: Column) -> Column:
     return text
 
 
-def _features(measured: Column) -> list[Column]:
-    """The length, and each ratio with its root, which lets the regression bend. All lie from 0 to 1."""
+def _with_profile(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("profile", map_texts(docs.sparkSession, profile, "array<double>"))
 
-    def ratio(count: str, per: str, scale: float = 1.0) -> Column:
-        return F.least(measured[count] / (scale * F.greatest(measured[per], F.lit(1))), F.lit(1.0))
 
-    ratios = [
-        ratio("word_chars", "n_words", scale=12.0),
-        *(ratio(count, "n_words") for count in ("n_symbols", "n_capital_runs", "n_stop_words", "n_repeat_words")),
-        *(ratio(count, "n_lines") for count in ("n_dup_lines", "n_bullet_lines", "n_ellipsis_lines")),
-    ]
-    return [F.least(F.log1p(measured["n_words"]) / 8, F.lit(1.0)), *ratios, *map(F.sqrt, ratios)]
+def _features() -> list[Column]:
+    return [F.col("profile")[at] for at in range(N_FEATURES)]
 
 
 def _strength(groups: DataFrame, n: Column, good: Column, parent_n: Column, parent_good: Column) -> float:

@@ -45,9 +45,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row of the mix, and cut the ids into the pieces of sequences that hold similar documents."""
+    """Tokenize every row of the mix, and pack similar documents together, but a document apart from its repeats."""
     encoder = DocumentEncoder.load(spark, jobs.END_ID)
-    return jobs.with_checksums(pack_along_curve(docs, encoder, jobs.SEQUENCE_LENGTH))
+    return jobs.with_checksums(pack_along_curve(docs, encoder, jobs.SEQUENCE_LENGTH, laps=True))
 
 
 STAGES = [

@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.llm.batches import bound_batches, cut_bytes, flat_bytes, offsets_of, slices, sums_between, valid_text
-from moodmill.llm.documents import number_in_order
+from moodmill.llm.documents import number_in_order, task_order
 from moodmill.llm.token_ids import DocumentEncoder
 from moodmill.operators.joins import join_lookup
+from moodmill.operators.ordering import with_ordinal
 from moodmill.sharing import share
 from moodmill.sources.storage import materialize
 
@@ -35,7 +36,7 @@ _BITS = 15
 _ENCODED = "doc_id bigint, curve_key bigint, doc_tokens bigint, ids binary"
 
 
-def pack_along_curve(docs: DataFrame, encoder: DocumentEncoder, length: int = 2048) -> DataFrame:
+def pack_along_curve(docs: DataFrame, encoder: DocumentEncoder, length: int = 2048, laps: bool = False) -> DataFrame:
     """One row per piece, which is the part of a document that lies in one sequence of ``length`` ids.
 
     A piece has its ``doc_id``, its ``start`` and ``length`` among that document's ``doc_tokens`` ids, its
@@ -44,6 +45,9 @@ def pack_along_curve(docs: DataFrame, encoder: DocumentEncoder, length: int = 20
 
     Every row is packed, repeated rows and null ids included. A null or empty text is its end id alone, and lies
     in the middle of the space. Documents with the same key follow each other by id.
+
+    A mix repeats documents on purpose, and a model would merely copy a repeat that stood beside its original. With
+    ``laps``, the curve is walked several times, and the n-th row with the same id and text lies on the n-th lap.
     """
     if length < 1:
         raise ValueError(f"a sequence needs room for at least one id, not {length}")
@@ -54,8 +58,10 @@ def pack_along_curve(docs: DataFrame, encoder: DocumentEncoder, length: int = 20
     ties = {"ids_hash": F.xxhash64("ids"), "row_no": F.monotonically_increasing_id()}
     encoded = materialize(keyed.withColumns(ties), "ids")
 
-    along = number_in_order(encoded.drop("ids"), ["curve_key", "doc_id", *ties], "ids_before", F.col("doc_tokens"))
-    starts = along.select("row_no", "ids_before")
+    keys, order = encoded.drop("ids"), ["curve_key", "doc_id", *ties]
+    if laps:
+        keys, order = with_ordinal(keys, ["doc_id", "ids_hash"], task_order("row_no"), "lap"), ["lap", *order]
+    starts = number_in_order(keys, order, "ids_before", F.col("doc_tokens")).select("row_no", "ids_before")
     placed = join_lookup(encoded, starts, ["row_no"], salt_by="row_no", n_lookup_rows=encoded.count())
     return placed.drop(*ties).mapInArrow(partial(_cut_pieces, dtype=encoder.dtype, length=length), PIECES)
 

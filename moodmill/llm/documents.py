@@ -76,8 +76,15 @@ def number_in_order(
     """Range-sort narrow rows and number them from 0. A row with a ``weight`` takes that many numbers."""
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     places = materialize(in_order.withColumn("place", F.monotonically_increasing_id()), "places")
-    # The upper 31 bits of a place are its range, so a window spans one range, and only the ranges' totals meet.
-    return with_ordinal(places, [], Order("place", block_bits=33, totals_bits=31), name, weight=weight).drop("place")
+    return with_ordinal(places, [], task_order("place"), name, weight=weight).drop("place")
+
+
+def task_order(column: str) -> Order:
+    """The order of a stored ``monotonically_increasing_id``, whose upper 31 bits are the task that gave it.
+
+    A window spans one task's rows, and only the tasks' totals meet.
+    """
+    return Order(column, block_bits=33, totals_bits=31)
 
 
 def with_group_totals(

@@ -149,8 +149,20 @@ def test_documents_on_one_subject_follow_each_other(spark, encoder):
     assert np.mean(np.diff(subjects) == 0) > 0.6
 
 
-def test_copies_of_one_row_are_spread_over_the_tasks(spark, encoder):
-    assert largest_task_share(pack_along_curve(corpus(spark, [(1, "the same")] * 2000).repartition(8), encoder)) < 0.5
+def test_repeats_lie_on_later_laps_of_the_curve(spark, no_docs, encoder):
+    rows = [(doc_id, prose(seed, 30)) for seed, doc_id in enumerate([None, *range(39)])]
+    mix = corpus(spark, rows + rows[:20] + rows[:5]).repartition(4)
+    pieces = pack_along_curve(mix, encoder, length=200, laps=True).orderBy("sequence_id", "offset").collect()
+    assert_no_gaps(pieces, 200)
+    met = [piece.doc_id for piece in pieces if piece.start == 0]
+    assert met == [doc_id for n_rows in (40, 20, 5) for doc_id in met[:40] if doc_id in dict(rows[:n_rows])]
+    assert len(met) == 65 and pack_along_curve(no_docs, encoder, laps=True).collect() == []
+
+
+@pytest.mark.parametrize("laps", [False, True])
+def test_copies_of_one_row_are_spread_over_the_tasks(spark, encoder, laps):
+    copies = corpus(spark, [(1, "the same")] * 2000).repartition(8)
+    assert largest_task_share(pack_along_curve(copies, encoder, laps=laps)) < 0.5
 
 
 def test_the_pieces_are_the_same_when_nothing_can_be_broadcast(odd_docs, encoder, monkeypatch):

@@ -27,6 +27,7 @@ def test_a_whole_run(spark, data_dir, documents):
     copies = Counter(piece.doc_id for piece in pieces if piece.start == 0)
     assert len({documents[doc_id]["text"] for doc_id in copies}) == len(copies) > 0.75 * len(documents)
     assert set(copies.values()) == {1, 2}
+    assert len({(piece.sequence_id, piece.doc_id) for piece in pieces}) == len(pieces)
     assert sum(piece.length for piece in pieces) == sum(piece.doc_tokens for piece in pieces if piece.start == 0)
 
 

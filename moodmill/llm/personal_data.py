@@ -163,7 +163,7 @@ def is_valid(kind: str, value: str) -> bool:
     if kind == "name":
         return len(value.split()) <= 5
     if kind == "email":
-        return all(re.search(part, value, re.IGNORECASE) for part in (r"@|\bat\b", r"\.\w|\bdot\b"))
+        return all(re.search(part, value, re.IGNORECASE) for part in (r"@|\bat\b", r"\.[\w-]|\bdot\b"))
     digits = re.sub("[^0-9]", "", value)
     if kind == "ip" and ":" not in value:
         parts = value.split(".")

@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from moodmill.llm import jobs, personal_data
@@ -77,6 +77,7 @@ PARTS = ["a", "@", ".", "b.c", "a@b.c", "_", "+", "+1", " ", "-", "(", "1.", "02
 
 @settings(deadline=None, max_examples=1000)
 @given(st.lists(st.sampled_from(PARTS), max_size=30).map("".join))
+@example("a@a.-")
 def test_the_patterns_equal_their_plain_form(text):
     assert [span[:3] for span in personal_data.pattern_spans(text)] == plain_spans(text)
 

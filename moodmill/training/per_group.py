@@ -28,6 +28,9 @@ from moodmill.training.synchronous import Recipe
 
 SHARD_SIZE = 250_000
 
+# Keys reach their tasks by a hash, so spare tasks make it rarer that several share one.
+_TASKS_PER_KEY = 2
+
 _LEARNER = "n_shards bigint, parameters array<double>, moments array<double>, steps bigint"
 
 
@@ -102,18 +105,26 @@ def _train_within_tasks(groups: DataFrame, examples: DataFrame, shared: Broadcas
 
 
 def _train_across_tasks(groups: DataFrame, examples: DataFrame, shared: Broadcast, recipe: Recipe) -> DataFrame:
-    """The learners are a table, which each step writes anew. No model passes through the session's own process."""
-    key = groups.columns[0]
+    """The learners are a table, which each step writes anew. No model passes through the session's own process.
+
+    The examples are read and dealt once, and stay with their shards. Even an idle task reports back to the session,
+    so a step has only as many tasks as its shards and groups call for.
+    """
+    key, max_tasks = groups.columns[0], task_count(groups.sparkSession)
+    n_keys = groups.agg(F.sum("n_shards"), F.count("*")).first()
+    shard_tasks, group_tasks = (min(_TASKS_PER_KEY * count, max_tasks) for count in n_keys)
     untrained = {field.name: F.lit(None).cast(field.dataType) for field in StructType.fromDDL(_LEARNER)[1:]}
     learners = groups.withColumns(untrained)
-    with cached(examples.sortWithinPartitions("step")):
+    with cached(examples.repartition(shard_tasks, key, "shard").sortWithinPartitions("step")) as kept:
         for step_no in range(recipe.schedule.total_steps):
-            own = examples.where(F.col("step") == step_no % recipe.steps_per_epoch)
-            learners = materialize(_step(learners, own, shared, recipe.schedule.rate(step_no)), "learners")
+            own, rate = kept.where(F.col("step") == step_no % recipe.steps_per_epoch), recipe.schedule.rate(step_no)
+            learners = materialize(_step(learners, own, shared, rate, shard_tasks, group_tasks), "learners")
     return learners.select(key, "parameters")
 
 
-def _step(learners: DataFrame, examples: DataFrame, shared: Broadcast, rate: float) -> DataFrame:
+def _step(
+    learners: DataFrame, examples: DataFrame, shared: Broadcast, rate: float, shard_tasks: int, group_tasks: int
+) -> DataFrame:
     key = learners.columns[0]
 
     def differentiate(shard: pa.Table, own: pa.Table) -> pa.Table:
@@ -130,10 +141,10 @@ def _step(learners: DataFrame, examples: DataFrame, shared: Broadcast, rate: flo
         vectors = (rows_to_arrow(own.reshape(1, -1)) for own in (learner.model.parameters, learner.moments))
         return pa.table([state[key], state["n_shards"], *vectors, [learner.steps]], state.column_names)
 
-    shards = _pair(_each_shard(learners.drop("moments")), examples, key, "shard")
+    shards = _pair(_each_shard(learners.drop("moments")), examples, key, "shard", n_tasks=shard_tasks)
     parts = shards.applyInArrow(differentiate, _extended(learners.select(key), "size bigint, gradient array<double>"))
     totals = parts.groupBy(key).agg(F.sum("size").alias("size"), elementwise_sum(F.col("gradient")).alias("gradient"))
-    return _pair(learners, totals, key).applyInArrow(update, learners.schema)
+    return _pair(learners, totals, key, n_tasks=group_tasks).applyInArrow(update, learners.schema)
 
 
 def _with_shard_count(groups: DataFrame, shard_size: int) -> DataFrame:
@@ -152,8 +163,8 @@ def _deal(examples: DataFrame, sized: DataFrame, identity: Sequence[str]) -> Dat
     return counted.fillna({"n_shards": 1}).withColumn("shard", F.pmod("shard", "n_shards"))
 
 
-def _pair(left: DataFrame, right: DataFrame, *keys: str) -> PandasCogroupedOps:
-    n_tasks = task_count(left.sparkSession)
+def _pair(left: DataFrame, right: DataFrame, *keys: str, n_tasks: int | None = None) -> PandasCogroupedOps:
+    n_tasks = n_tasks or task_count(left.sparkSession)
     # Naming the columns anew tells them apart where both sides stem from one frame.
     left, right = (side.toDF(*side.columns).repartition(n_tasks, *keys).groupBy(*keys) for side in (left, right))
     return left.cogroup(right)
